@@ -1,5 +1,7 @@
 """Keeping stored records, and the panel made from them, up to date with the districts' corrections."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from panelcast.jobs.notes import note_years, years_of
@@ -16,14 +18,17 @@ def write_records(out: Draft, records: DataFrame) -> None:
     out.write("records", corrections.as_stored(records), by=EXTRACT_YEAR)
 
 
-def read_records(store: Release) -> DataFrame:
-    """The records as corrected so far."""
-    return corrections.current_records(store.read("records"))
+def read_records(store: Release, students: Lookup | None = None) -> DataFrame:
+    """The records as corrected so far: all of them, or those of some students."""
+    stored = store.read("records", students.as_filter([RECORD_ID])) if students else store.read("records")
+    return corrections.current_records(stored)
 
 
-def merge_changes(out: Draft, changes: DataFrame) -> DataFrame:
-    """Merge changes into the stored records, and return those that had an effect."""
-    accepted = materialise(corrections.accepted_changes(out.read("records"), changes))
+def merge_changes(out: Draft, changes: DataFrame, remember: Sequence[str] = (STUDENT,)) -> DataFrame:
+    """Merge changes into the stored records, and return those that had an effect, as ``accepted_changes`` does."""
+    named = Lookup.of(changes.select(RECORD_ID).distinct())
+    stored = out.read("records", named.as_filter([RECORD_ID]))
+    accepted = materialise(corrections.accepted_changes(stored, changes, remember))
     out.upsert("records", accepted.drop("before"), [RECORD_ID])
     return accepted
 
@@ -60,9 +65,9 @@ def refresh_panel(changes: DataFrame, store_dir: str, exclusions: DataFrame | No
     that the panel was stored with.
     """
     with publish(changes.sparkSession, store_dir, carry_over=True) as out:
-        students = Lookup.of(corrections.touched(merge_changes(out, changes), [STUDENT]))
-        before = students.keep(out.read("panel"), STUDENT_YEAR)
-        after = materialise(clean_panel(students.keep(read_records(out), [RECORD_ID]), years_of(out), exclusions))
+        students = Lookup.of(corrections.affected_students(merge_changes(out, changes)))
+        before = out.read("panel", students.as_filter(STUDENT_YEAR))
+        after = materialise(clean_panel(read_records(out, students), years_of(out), exclusions))
         out.write("panel_changes", differences(before, after, STUDENT_YEAR))
         out.upsert("panel", after, [STUDENT], clear=students.table)
     return out

@@ -5,7 +5,7 @@ indexers and encoders would hold all values in one process and ship them with ev
 """
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
@@ -27,8 +27,10 @@ MISSING_VALUE = -999.0
 PRIOR_ROWS = 20
 # A training row gets the effects learnt from the students of the other folds, so its own label cannot show through.
 FOLDS = 5
+# Rows to score are in no fold, and get the effects learnt from all students.
+NO_FOLD = FOLDS
 
-_EFFECTS_SCHEMA = "column_name string, category string, effect double, effect_without_fold array<double>"
+_EFFECTS_SCHEMA = "column_name string, category string, fold int, effect double"
 
 
 def _category_cells(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
@@ -45,15 +47,20 @@ def _fold() -> Column:
 class InputEncoder:
     """Makes a model's feature vector: numbers as they are, each category as its effect on the mean label."""
 
-    inputs: list[str]
     categories: list[str]
+    numbers: list[str]
     training_rows: int
     mean_label: float
     effects: Lookup
 
+    @property
+    def inputs(self) -> list[str]:
+        """The input columns, in the order of the vector."""
+        return self.categories + self.numbers
+
     @classmethod
-    def fit(cls, train: DataFrame, inputs: Sequence[str], categories: Sequence[str]) -> "InputEncoder":
-        """Learn from labelled rows. ``categories`` are those of the ``inputs`` whose values have no order."""
+    def fit(cls, train: DataFrame, categories: Sequence[str], numbers: Sequence[str]) -> "InputEncoder":
+        """Learn the effects from labelled rows."""
         # Rounding drops the last bits, which depend on the order of summing, so the same rows give the same model.
         rows, mean_label = train.select(F.count("*"), F.round(F.avg(LABEL), 9)).first()
         if not rows:
@@ -62,38 +69,38 @@ class InputEncoder:
         def effect(label: Column) -> Column:
             return F.round(total(label - mean_label) / (F.count(label) + PRIOR_ROWS), 9)
 
-        without_fold = (effect(F.when(F.col("fold") != fold, F.col(LABEL))) for fold in range(FOLDS))
+        without_fold = (effect(F.when(F.col("fold") != fold, F.col(LABEL))) for fold in range(NO_FOLD + 1))
         effects = (
             _category_cells(train.withColumn("fold", _fold()), categories, keep=[LABEL, "fold"])
             .groupBy("column_name", "category")
-            .agg(effect(F.col(LABEL)).alias("effect"), F.array(*without_fold).alias("effect_without_fold"))
+            .agg(F.array(*without_fold).alias("effects"))
+            .select("column_name", "category", F.posexplode("effects").alias("fold", "effect"))
         )
-        return cls(list(inputs), list(categories), rows, mean_label, Lookup.of(effects))
+        return cls(list(categories), list(numbers), rows, mean_label, Lookup.of(effects))
 
     def for_training(self, train: DataFrame) -> DataFrame:
         """Add the ``features`` vector to the rows that the encoder was fitted on."""
-        return self._with_features(train, "effect_without_fold", lambda effects: effects[_fold()])
+        return self._with_features(train, _fold(), self.effects)
 
     def for_scoring(self, rows: DataFrame) -> DataFrame:
         """Add the ``features`` vector. A category that is null or was not seen in training has no effect."""
         require_columns(rows, self.inputs, "the table to score")
-        return self._with_features(rows, "effect", lambda effect: effect)
-
-    def _with_features(self, rows: DataFrame, stored: str, pick: Callable[[Column], Column]) -> DataFrame:
-        values = {name: F.expr(f"coalesce(double({name}), {MISSING_VALUE}D)") for name in self.inputs}
-        joined = rows.selectExpr("*", *(f"concat('{name}=', {name}) AS {name}_key" for name in self.categories))
+        return self._with_features(rows, F.lit(NO_FOLD), self.effects.where(F.col("fold") == NO_FOLD))
+
+    def _with_features(self, rows: DataFrame, fold: Column, effects: Lookup) -> DataFrame:
+        numbers = f"transform(array({', '.join(self.numbers)}), value -> coalesce(value, {MISSING_VALUE}D)) AS numbers"
+        keys = (f"xxhash64(fold, '{name}', CAST({name} AS string)) AS {name}_key" for name in self.categories)
+        joined = rows.withColumn("fold", fold).selectExpr("*", numbers, *keys)
+        # Hashed keys make each of the many joins a lookup of one number.
+        key, effect = F.xxhash64("fold", "column_name", "category"), F.col("effect")
         for name in self.categories:
-            joined = self._effects_of(name, stored).attach(joined, [f"{name}_key"], [STUDENT])
-            values[name] = F.coalesce(pick(F.col(f"{name}_effect")), F.lit(0.0))
-        return joined.withColumn(FEATURES, array_to_vector(F.array(*values.values()))).selectExpr(*rows.columns, FEATURES)
-
-    def _effects_of(self, name: str, stored: str) -> Lookup:
-        """While all effects are small, every column shares one broadcast of them; otherwise each is measured alone."""
-        key = F.concat_ws("=", "column_name", "category").alias(f"{name}_key")
-        value = F.col(stored).alias(f"{name}_effect")
-        if self.effects.is_small:
-            return self.effects.select(key, value)
-        return Lookup.of(self.effects.table.where(F.col("column_name") == name).select(key, value))
+            # While all effects are small, every column shares one broadcast of them; otherwise each is measured alone.
+            own = effects if effects.is_small else Lookup.of(effects.table.where(F.col("column_name") == name))
+            keyed = own.select(key.alias(f"{name}_key"), effect.alias(f"{name}_effect"))
+            joined = keyed.attach(joined, [f"{name}_key"], [STUDENT])
+        found = ", ".join(f"coalesce({name}_effect, 0D)" for name in self.categories)
+        vector = array_to_vector(F.expr(f"concat(array({found}), numbers)"))
+        return joined.withColumn(FEATURES, vector).selectExpr(*rows.columns, FEATURES)
 
     def save(self, spark: SparkSession, folder: str) -> None:
         self.effects.table.write.parquet(f"{folder}/category_effects")

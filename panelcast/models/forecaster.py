@@ -27,7 +27,7 @@ def fit_encoder(train: DataFrame, key: Sequence[str] = (STUDENT,)) -> InputEncod
     """Take all columns but the key and the label as inputs; text columns and attributes are the categories."""
     types = {name: kind for name, kind in train.dtypes if name not in (*key, LABEL)}
     categories = [name for name, kind in types.items() if kind == "string" or name in ATTRIBUTES]
-    return InputEncoder.fit(train, list(types), categories)
+    return InputEncoder.fit(train, categories, [name for name in types if name not in categories])
 
 
 def fit_trees(encoded: DataFrame, rows: int, settings: Settings, key: Sequence[str] = (STUDENT,)) -> GBTRegressionModel:

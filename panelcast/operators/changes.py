@@ -30,12 +30,11 @@ def as_patch(rows: DataFrame, cleared_keys: DataFrame | None, number: int) -> Da
     return patch.withColumn("patch_number", F.lit(number))
 
 
-def apply_patches(rows: DataFrame, patches: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The table after its upserts: each key has the rows of the last patch that names it, or else its own."""
+def patched_rows(patches: DataFrame, key: Sequence[str]) -> DataFrame:
+    """What a series of upserts leaves behind: for each key, the rows of the last patch that names it."""
     newest = patches.groupBy(*key).agg(F.max("patch_number").alias("patch_number"))
     set_rows = patches.where(~F.col("is_removal")).join(newest, [*key, "patch_number"], "left_semi")
-    untouched = rows.join(patches, list(key), "left_anti")
-    return untouched.selectExpr(*rows.columns).union(set_rows.selectExpr(*rows.columns))
+    return set_rows.drop("patch_number", "is_removal")
 
 
 def differences(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:

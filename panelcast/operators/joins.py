@@ -1,6 +1,6 @@
 """Joins of many rows to a table with one row per key, which stay balanced when one key holds most of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -86,15 +86,16 @@ class Lookup:
         """Some of the columns. The size of the whole remains their bound."""
         return replace(self, table=self.table.select(*columns))
 
-    def attach(self, rows: DataFrame, keys: Sequence[str], row_id: Sequence[str], how: str = "left") -> DataFrame:
-        """Join ``rows``, which ``row_id`` tells apart, to this table."""
+    def attach(self, rows: DataFrame, keys: Sequence[str], row_id: Sequence[str]) -> DataFrame:
+        """Left-join ``rows``, which ``row_id`` tells apart, to this table."""
         if self.is_small:
-            return rows.join(F.broadcast(self.table), list(keys), how)
+            return rows.join(F.broadcast(self.table), list(keys), "left")
         # A sliced join reads its rows twice, which would double the work at each link of a chain of lookups.
-        return sliced_join(materialise(rows), self.table, keys, row_id, how)
+        return sliced_join(materialise(rows), self.table, keys, row_id)
 
-    def keep(self, rows: DataFrame, row_id: Sequence[str]) -> DataFrame:
-        """The rows that agree with some row of this table in all of its columns."""
+    def as_filter(self, row_id: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+        """A function that keeps the rows which agree with some row of this table in all of its columns."""
+        keys = self.table.columns
         if self.is_small:
-            return rows.join(F.broadcast(self.table), self.table.columns, "left_semi")
-        return sliced_join(rows, self.table, self.table.columns, row_id, "left_semi")
+            return lambda rows: rows.join(F.broadcast(self.table), keys, "left_semi")
+        return lambda rows: sliced_join(rows, self.table, keys, row_id, "left_semi")

@@ -11,7 +11,7 @@ from panelcast.operators.changes import override
 from panelcast.operators.hierarchy import LEVEL
 from panelcast.operators.joins import Lookup
 from panelcast.operators.panel import in_time_order
-from panelcast.plans.histories import cohort, short_history
+from panelcast.plans.histories import all_histories, split_histories
 from panelcast.schema import DISTRICT, GRADE, LOCATION, PREDICTION, RATE, STUDENT, YEAR, YearRange
 from panelcast.sources.scratch import materialise
 
@@ -19,6 +19,7 @@ from panelcast.sources.scratch import materialise
 PEER_GROUPS = {"district": DISTRICT, "location": LOCATION, "grade": GRADE}
 BLENDED_MEANS = ("own_mean", *(f"{level}_mean" for level in PEER_GROUPS))
 BLEND_COLUMNS = (STUDENT, YEAR, *PEER_GROUPS.values(), RATE)
+OBSERVED_RATE = "observed_rate"
 
 
 def _peer_totals(rows: DataFrame, within: Sequence[str] = ()) -> DataFrame:
@@ -78,19 +79,23 @@ def district_outlook(short: DataFrame) -> DataFrame:
     )
 
 
-def baseline_forecast(panel: DataFrame, years: YearRange) -> DataFrame:
+def baseline_histories(panel: DataFrame, years: YearRange) -> DataFrame:
+    """All histories, with ``observed_rate``: the rate as it was before gap filling rounded the day counts."""
+    return all_histories(panel.withColumn(OBSERVED_RATE, F.col(RATE)), years)
+
+
+def baseline_forecast(history: DataFrame) -> DataFrame:
     """A forecast for everyone due one: the last known rate is ``carried``, unless the ``blend`` has the student.
 
-    ``panel`` is read several times, so it should be a stored table.
+    ``history`` comes from ``baseline_histories``. It is read several times, so it should be a stored table.
     """
-    carried = (
-        panel.groupBy(STUDENT)
-        .agg(last_known(RATE, F.col(YEAR)).alias(PREDICTION), cohort(F.count("*"), F.max(YEAR), years).alias("cohort"))
-        .where(F.col("cohort") != "departed")
-        .selectExpr(STUDENT, "'carried' AS source", PREDICTION)
+    _, short = split_histories(history)
+    carried = history.groupBy(STUDENT).agg(last_known(OBSERVED_RATE, F.col(YEAR)).alias(PREDICTION))
+    return override(
+        carried.selectExpr(STUDENT, "'carried' AS source", PREDICTION),
+        blended_forecast(short).selectExpr(STUDENT, "'blend' AS source", PREDICTION),
+        [STUDENT],
     )
-    blended = blended_forecast(materialise(short_history(panel, years).select(*BLEND_COLUMNS)))
-    return override(carried, blended.selectExpr(STUDENT, "'blend' AS source", PREDICTION), [STUDENT])
 
 
 def baseline_backtest(panel: DataFrame, target_years: Sequence[int]) -> DataFrame:

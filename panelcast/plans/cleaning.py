@@ -61,11 +61,12 @@ def encode_records(records: DataFrame, years: YearRange, order: Sequence[str] =
 
 def reject_records(records: DataFrame, years: YearRange) -> DataFrame:
     """The records that ``encode_records`` leaves out, whole, with the ``reason`` and the ``column_name`` at fault."""
-    faults = (F.when(~condition, f"{reason} {name}") for condition, reason, name in _requirements(years))
+    conditions, reasons, columns = zip(*_requirements(years))
+    first_broken = F.array_position(F.array(*conditions), False) - 1
     return (
-        records.where(~is_usable(years))
-        .withColumn("fault", F.split(F.coalesce(*faults), " "))
-        .selectExpr(*records.columns, "fault[0] AS reason", "fault[1] AS column_name")
+        records.where(~reduce(and_, conditions))
+        .withColumn("fault", first_broken)
+        .selectExpr(*records.columns, f"array{reasons}[fault] AS reason", f"array{columns}[fault] AS column_name")
     )
 
 

@@ -11,14 +11,11 @@ from pyspark.sql import functions as F
 
 from panelcast.functions.aggregates import position
 from panelcast.operators.changes import last_per_key
-from panelcast.operators.joins import Lookup
 from panelcast.plans.merging import without_nan
-from panelcast.schema import EXTRACT_YEAR, RECORD_COLUMNS, RECORD_ID, SCHOOL, STUDENT, YEAR
+from panelcast.schema import EXTRACT_YEAR, RECORD_COLUMNS, RECORD_ID, STUDENT
 
 CHANGE_ORDER = ("sent_at", "change_id")
 STORED_COLUMNS = (RECORD_ID, *CHANGE_ORDER, "is_withdrawal", EXTRACT_YEAR, *RECORD_COLUMNS)
-# The columns that derived tables are keyed by, and that a correction can move a record between.
-PLACING_COLUMNS = (STUDENT, YEAR, *SCHOOL)
 
 
 def as_stored(records: DataFrame) -> DataFrame:
@@ -36,12 +33,13 @@ def current_records(stored: DataFrame) -> DataFrame:
     return stored.where(~F.col("is_withdrawal")).drop("sent_at", "is_withdrawal")
 
 
-def accepted_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    """Each record's newest change, if that is newer than what is stored; ``before`` tells where the record was."""
-    named = Lookup.of(changes.select(RECORD_ID).distinct())
-    replaced = named.keep(stored, [RECORD_ID]).select(
-        RECORD_ID, position(CHANGE_ORDER).alias("stored_change"), F.struct(*PLACING_COLUMNS).alias("before")
-    )
+def accepted_changes(stored: DataFrame, changes: DataFrame, remember: Sequence[str]) -> DataFrame:
+    """Each record's newest change, if that is newer than what is stored.
+
+    ``before`` holds the ``remember`` columns of the record that the change replaces, and is null if there is none.
+    """
+    before = F.when(~F.col("is_withdrawal"), F.struct(*remember))
+    replaced = stored.select(RECORD_ID, position(CHANGE_ORDER).alias("stored_change"), before.alias("before"))
     return (
         last_per_key(without_nan(changes), [RECORD_ID], CHANGE_ORDER)
         .join(replaced, RECORD_ID, "left")
@@ -50,7 +48,11 @@ def accepted_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
-def touched(accepted: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The distinct values of some placing columns that accepted changes take records from or bring them to."""
-    left = accepted.select(*(f"before.{name}" for name in columns))
-    return accepted.select(*columns).union(left).dropna().distinct()
+def replaced_records(accepted: DataFrame) -> DataFrame:
+    """The remembered columns of the records that accepted changes did away with."""
+    return accepted.where(F.isnotnull("before")).select("before.*")
+
+
+def affected_students(accepted: DataFrame) -> DataFrame:
+    """The students that accepted changes take a record from or give one to."""
+    return current_records(accepted).select(STUDENT).union(replaced_records(accepted).select(STUDENT)).dropna().distinct()

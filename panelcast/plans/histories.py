@@ -14,7 +14,6 @@ from panelcast.schema import (
     ENROLLED,
     GRADE,
     IS_IMPUTED,
-    LONG_COLUMNS,
     PRESENT,
     RATE,
     STUDENT,
@@ -118,7 +117,7 @@ def all_histories(panel: DataFrame, years: YearRange, grade_fill: GradeFill = "s
         fill_years(panel, years)
         .withColumns({name: F.when(at_school, value) for name, value in values.items()})
         .withColumns({RATE: ratio(PRESENT, ENROLLED), IS_IMPUTED: F.when(is_modelled(), F.col("is_gap").cast("int"))})
-        .selectExpr(*LONG_COLUMNS)
+        .selectExpr(*panel.columns, IS_IMPUTED)
     )
 
 

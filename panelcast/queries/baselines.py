@@ -6,6 +6,7 @@ from panelcast.jobs import predict
 from panelcast.models.tuning import backtest_years
 from panelcast.plans import baselines, predictions
 from panelcast.queries.inputs import YEARS, panel, short_table
+from panelcast.schema import IS_IMPUTED
 from panelcast.sources.releases import Release
 from panelcast.sources.scratch import materialise, scratch_folder
 
@@ -35,7 +36,9 @@ def district_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def baseline_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """A model-free forecast for every student who is due one."""
-    return baselines.baseline_forecast(materialise(panel(spark, data_dir).select(*baselines.BLEND_COLUMNS)), YEARS)
+    history = baselines.baseline_histories(panel(spark, data_dir), YEARS)
+    needed = history.select(*baselines.BLEND_COLUMNS, baselines.OBSERVED_RATE, IS_IMPUTED)
+    return baselines.baseline_forecast(materialise(needed))
 
 
 def baseline_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,23 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.jobs import predict, prepare, train
+from panelcast.jobs import train
 from panelcast.models import evaluation, out_of_time, scoring, tuning
 from panelcast.models.explain import Explainer
 from panelcast.models.settings import QUICK, QUICK_TRIALS
 from panelcast.plans import features, predictions
-from panelcast.queries.inputs import YEARS, feature_table, panel, quick_settings_file, trained_model, wide_table_dir
+from panelcast.queries.inputs import (
+    YEARS,
+    feature_table,
+    panel,
+    published_forecasts,
+    quick_settings_file,
+    trained_model,
+    wide_table_dir,
+)
 from panelcast.schema import YEAR
-from panelcast.sources.releases import Release
 from panelcast.sources.scratch import materialise, scratch_folder
-from panelcast.sources.tables import read_table
-
-
-def _predicted(spark: SparkSession, data_dir: str) -> Release:
-    records, exclusions = read_table(spark, data_dir, "enrolments"), read_table(spark, data_dir, "excluded_years")
-    tables = prepare.prepare_records(records, YEARS, scratch_folder(spark), exclusions, "parquet")
-    trained = train.train(spark, tables.folder, scratch_folder(spark), quick_settings_file(spark))
-    return predict.predict(spark, trained.folder, tables.folder, scratch_folder(spark))
 
 
 def _examples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,12 +63,12 @@ def multi_year_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published predictions table: histories and forecast rows, with district, school and grade means."""
-    return _predicted(spark, data_dir).read("predictions")
+    return published_forecasts(spark, data_dir).read("predictions")
 
 
 def forecast_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published alerts table: every history row with its student's forecasts."""
-    return _predicted(spark, data_dir).read("alerts")
+    return published_forecasts(spark, data_dir).read("alerts")
 
 
 def forecast_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.jobs.notes import note_years
+from panelcast.jobs.predict import predict
+from panelcast.jobs.prepare import prepare_records
 from panelcast.jobs.train import train
 from panelcast.models.settings import QUICK, QUICK_TRIALS
 from panelcast.plans import cleaning, features, histories, merging
@@ -71,3 +73,11 @@ def trained_model(spark: SparkSession, data_dir: str, tune: bool = False) -> Rel
     """What the training job publishes with the quick settings."""
     tables_dir = wide_table_dir(spark, data_dir)
     return train(spark, tables_dir, scratch_folder(spark), quick_settings_file(spark), tune, QUICK_TRIALS)
+
+
+def published_forecasts(spark: SparkSession, data_dir: str) -> Release:
+    """What the prediction job publishes, after the cleaning job and a training job with the quick settings."""
+    records, exclusions = read_table(spark, data_dir, "enrolments"), read_table(spark, data_dir, "excluded_years")
+    tables = prepare_records(records, YEARS, scratch_folder(spark), exclusions, "parquet")
+    trained = train(spark, tables.folder, scratch_folder(spark), quick_settings_file(spark))
+    return predict(spark, trained.folder, tables.folder, scratch_folder(spark))

@@ -8,10 +8,17 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Records compress to a dozen bytes each, so one megabyte of Parquet is already worth a task of its own.
+    "spark.sql.files.openCostInBytes": "1m",
     # Recording a Python call site for every column expression is slow on tables with a column per measure and year.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The jobs share most of their generated code, but one job alone overflows the default cache of 100 classes.
     "spark.sql.codegen.cache.maxEntries": "4000",
+    # Streaming state grows with the students and the corrections, so it belongs on disk and not in executor memory.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from panelcast.functions.codes import matches
 from panelcast.operators.ordering import number_rows
 from panelcast.schema import RECORD_COLUMNS, RECORD_TYPES
+from panelcast.sources.scratch import materialise
 from panelcast.sources.tables import is_table_path, read_as
 
 LINE_ID = "line_id"
@@ -48,34 +49,37 @@ def _fields(line: Column) -> Column:
     )
 
 
-def _typed(field: Column, kind: str) -> Column:
-    if kind == "string":
-        return F.when(field != "", field)
+def _number(field: Column, kind: str) -> Column:
+    """The field as a number; null if it is not spelled as one or does not fit the type."""
     if kind == "double":
         return F.when(matches(field, _DAY_COUNT), field.try_cast(kind))
     return F.when(matches(field, _INTEGER), F.substring_index(field, ".", 1).try_cast(kind))
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Each line that is neither empty nor a header, with a ``status`` and, if that is ``ok``, its record.
+    """Each line that is neither empty nor a header, with a ``status``, its fields, and its text unless it is ``ok``.
 
     ``bad_shape`` means wrong quoting or the wrong number of fields; ``bad_number`` a numeric field that is not one.
+    The result is stored, so that the lines are parsed once for both ``well_formed`` and ``malformed``.
     """
     line = F.col("line_text")
-    fields = {name: F.get("fields", index) for index, name in enumerate(RECORD_COLUMNS)}
-    misread = (F.isnull(name) & (fields[name] != "") for name, kind in RECORD_TYPES.items() if kind != "string")
+    numeric = {name: kind for name, kind in RECORD_TYPES.items() if kind != "string"}
     status = (
-        F.when(~F.array_size("fields").eqNullSafe(len(RECORD_COLUMNS)), "bad_shape")
-        .when(reduce(or_, misread), "bad_number")
+        F.when(~F.col("has_shape"), "bad_shape")
+        .when(reduce(or_, (F.isnull(name) & F.isnotnull(f"{name}_text") for name in numeric)), "bad_number")
         .otherwise("ok")
     )
-    return (
+    fields = (
+        f"nullif(get(fields, {index}), '') AS {name}{'_text' if name in numeric else ''}"
+        for index, name in enumerate(RECORD_COLUMNS)
+    )
+    return materialise(
         lines.where((line != "") & ~line.startswith(HEADER_START))
-        # As a generator, the split is done once per line instead of being copied into every later filter.
-        .withColumn("fields", F.explode(F.array(_fields(line))))
-        .withColumns({name: _typed(fields[name], kind) for name, kind in RECORD_TYPES.items()})
+        .withColumn("fields", _fields(line))
+        .selectExpr(LINE_ID, "line_text", f"array_size(fields) <=> {len(RECORD_COLUMNS)} AS has_shape", *fields)
+        .withColumns({name: _number(F.col(f"{name}_text"), kind) for name, kind in numeric.items()})
         .withColumn("status", status)
-        .selectExpr(LINE_ID, "line_text", "status", *(f"IF(status = 'ok', {name}, NULL) AS {name}" for name in fields))
+        .selectExpr(LINE_ID, "IF(status = 'ok', NULL, line_text) AS line_text", "status", *RECORD_COLUMNS)
     )
 
 

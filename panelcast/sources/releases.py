@@ -6,7 +6,7 @@ stopped run changes nothing, and no file is ever overwritten or deleted.
 """
 
 import json
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from functools import partial
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from panelcast.concurrency import side_by_side
-from panelcast.operators.changes import PATCH_FIELDS, apply_patches, as_patch
+from panelcast.operators.changes import PATCH_FIELDS, as_patch, patched_rows
 from panelcast.sources import files
 
 # Upserts are kept beside a table until there are this many; then the table is rewritten with them applied.
@@ -72,15 +72,18 @@ class Release:
         """The folders that hold a table's files, for other tools. Compact a table first if it has had upserts."""
         return [f"{self.folder}/{name}/{folder}" for folder in self._table(name).folders]
 
-    def read(self, name: str) -> DataFrame:
-        """A table, with the schema it was written with."""
+    def read(self, name: str, only: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """A table, with the schema it was written with.
+
+        ``only`` is a row filter. It is applied before the table's upserts are, so that only the wanted rows are joined.
+        """
         table = self._table(name)
         schema = StructType.fromJson(table.schema)
-        rows = self._scan(name, table.folders, schema, table.file_format)
-        if not table.patches:
-            return rows
-        patches = self._scan(name, table.patches, StructType([*schema, *PATCH_FIELDS]), "parquet")
-        return apply_patches(rows, patches, table.key)
+        rows = only(self._scan(name, table.folders, schema, table.file_format))
+        if table.patches:
+            patches = self._scan(name, table.patches, StructType([*schema, *PATCH_FIELDS]), "parquet")
+            rows = rows.join(patches, table.key, "left_anti").unionByName(only(patched_rows(patches, table.key)))
+        return rows.selectExpr(*schema.names)
 
     def _table(self, name: str) -> _Table:
         if name not in self._tables:
@@ -92,9 +95,7 @@ class Release:
             return self.spark.range(0).select(*(F.lit(None).cast(each.dataType).alias(each.name) for each in schema))
         root = f"{self.folder}/{name}"
         paths = [f"{root}/{folder}" for folder in folders]
-        return self.spark.read.load(paths, file_format, schema, basePath=root, **_READ_OPTIONS[file_format]).selectExpr(
-            *schema.names
-        )
+        return self.spark.read.load(paths, file_format, schema, basePath=root, **_READ_OPTIONS[file_format]).drop("run")
 
 
 class Draft(Release):

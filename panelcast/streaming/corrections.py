@@ -1,10 +1,11 @@
 """Jobs that follow the districts' corrections. Messages come twice or weeks late; neither changes any result."""
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from panelcast.functions.codes import starting_year
 from panelcast.functions.numbers import ratio, utc_date
 from panelcast.jobs.correct import merge_changes, read_records, write_records
 from panelcast.jobs.notes import years_of
@@ -14,9 +15,9 @@ from panelcast.operators.joins import Lookup
 from panelcast.plans import histories
 from panelcast.plans.baselines import BLEND_COLUMNS, blended_forecast
 from panelcast.plans.cleaning import clean_panel, encode_records
-from panelcast.plans.corrections import touched
+from panelcast.plans.corrections import affected_students, current_records, replaced_records
 from panelcast.plans.features import build_features
-from panelcast.schema import DISTRICT, ENROLLED, PREDICTION, PRESENT, RECORD_ID, SCHOOL, STUDENT, YEAR, YearRange
+from panelcast.schema import DISTRICT, ENROLLED, PREDICTION, PRESENT, RECORD_COLUMNS, SCHOOL, STUDENT, YEAR, YearRange
 from panelcast.sources.releases import Draft, Release, publish
 from panelcast.sources.scratch import materialise
 from panelcast.streaming.batches import publish_batches
@@ -38,12 +39,31 @@ def count_activity(changes: DataFrame, out_dir: str, interval: str | None = None
     return publish_batches(counts, out_dir, lambda out, batch: out.write("activity", batch), interval, "complete")
 
 
-def _school_totals(encoded: DataFrame) -> DataFrame:
-    return (
-        encoded.groupBy(*_SCHOOL_YEAR)
-        .agg(F.count("*").alias("records"), F.sum(ENROLLED).alias("days_enrolled"), F.sum(PRESENT).alias("days_present"))
-        .withColumn("pooled_rate", ratio("days_present", "days_enrolled"))
+def _day_counts(records: DataFrame, years: YearRange, weight: int) -> DataFrame:
+    """A row per usable record and day count, standing for ``weight`` records with that number of ``days``."""
+    usable = encode_records(records, years, order=())
+    return usable.unpivot(list(_SCHOOL_YEAR), [ENROLLED, PRESENT], "measure", "days").withColumn("records", F.lit(weight))
+
+
+def _tally(*day_counts: DataFrame) -> DataFrame:
+    """How many records of each school and year have each number of days."""
+    stacked = reduce(DataFrame.unionByName, day_counts)
+    return stacked.groupBy(*_SCHOOL_YEAR, "measure", "days").agg(F.sum("records").alias("records")).where("records > 0")
+
+
+def _write_totals(out: Draft, tally: DataFrame, school_years: DataFrame | None = None) -> None:
+    def summed(measure: str, value: Column) -> Column:
+        return F.sum(F.when(F.col("measure") == measure, value))
+
+    tally, records = materialise(tally), F.col("records")
+    totals = tally.groupBy(*_SCHOOL_YEAR).agg(
+        summed(ENROLLED, records).alias("records"),
+        summed(ENROLLED, records * F.col("days")).alias("days_enrolled"),
+        summed(PRESENT, records * F.col("days")).alias("days_present"),
     )
+    with_rate = totals.withColumn("pooled_rate", ratio("days_present", "days_enrolled"))
+    out.upsert("day_tally", tally, _SCHOOL_YEAR, clear=school_years)
+    out.upsert("school_totals", with_rate, _SCHOOL_YEAR, clear=school_years)
 
 
 def track_school_totals(
@@ -51,18 +71,20 @@ def track_school_totals(
 ) -> StreamingQuery:
     """Keep ``school_totals`` over the corrected ``records``; those given here are the starting point of a first run.
 
-    The school-years that a batch touches are summed afresh rather than adjusted, so no rounding error builds up.
+    A batch takes out the records it replaces and puts in the new ones. It does so in a tally of day counts, not in
+    the sums: whole counts cancel exactly, while subtracting a mistyped 1e18 from a sum would wipe out the rest.
     """
     if not Release(records.sparkSession, out_dir).number:
         with publish(records.sparkSession, out_dir) as first:
             write_records(first, records)
-            first.write("school_totals", _school_totals(encode_records(records, years)))
+            _write_totals(first, _tally(_day_counts(records, years, 1)))
 
     def revise(out: Draft, batch: DataFrame) -> None:
-        places = touched(merge_changes(out, materialise(batch, out.spark)), _SCHOOL_YEAR)
-        groups = Lookup.of(places.withColumn(YEAR, starting_year(F.col(YEAR))).dropna().distinct())
-        members = groups.keep(encode_records(read_records(out), years), [RECORD_ID])
-        out.upsert("school_totals", _school_totals(members), _SCHOOL_YEAR, clear=groups.table)
+        accepted = merge_changes(out, materialise(batch, out.spark), remember=RECORD_COLUMNS)
+        moved = _day_counts(current_records(accepted), years, 1).union(_day_counts(replaced_records(accepted), years, -1))
+        school_years = Lookup.of(moved.select(*_SCHOOL_YEAR).distinct())
+        so_far = out.read("day_tally", school_years.as_filter(["measure", "days"]))
+        _write_totals(out, _tally(so_far, moved), school_years.table)
 
     return publish_batches(changes, out_dir, revise, interval)
 
@@ -100,7 +122,7 @@ def refresh_forecasts(
             forecast(first, records, None)
 
     def revise(out: Draft, batch: DataFrame) -> None:
-        students = Lookup.of(touched(merge_changes(out, materialise(batch, spark)), [STUDENT]))
-        forecast(out, students.keep(read_records(out), [RECORD_ID]), students.table)
+        students = Lookup.of(affected_students(merge_changes(out, materialise(batch, spark))))
+        forecast(out, read_records(out, students), students.table)
 
     return publish_batches(changes, out_dir, revise, interval)

@@ -87,12 +87,12 @@ def resolve_duplicates(extract: DataFrame, previous: DataFrame, out_dir: str, in
 
     def revise(out: Draft, batch: DataFrame) -> None:
         arrived = materialise(batch, out.spark)
-        students = Lookup.of(arrived.select(STUDENT).dropna().distinct())
+        of_same_students = Lookup.of(arrived.select(STUDENT).dropna().distinct()).as_filter([RECORD_ID])
         records = arrived.withColumn("earlier", F.lit(None).cast("struct<bucket: string, branch: int>"))
         if "decisions" in out.names:
-            known = out.read("decisions").select(*judged_by, decision.alias("earlier"))
-            records = materialise(records.unionByName(students.keep(known, [RECORD_ID])))
-        judged = judge_duplicates(records, prior_grades(students.keep(previous, [RECORD_ID])))
+            known = out.read("decisions", of_same_students).select(*judged_by, decision.alias("earlier"))
+            records = materialise(records.unionByName(known))
+        judged = judge_duplicates(records, prior_grades(of_same_students(previous)))
         changed = judged.where(~decision.eqNullSafe(F.col("earlier")))
         out.upsert(
             "decisions", changed.select(*judged_by, "bucket", F.isnotnull("branch").alias("kept"), "branch"), [RECORD_ID]
