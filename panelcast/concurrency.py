@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -11,9 +12,9 @@ PARALLEL_ACTIONS = ("spark.panelcast.parallelActions", "4")
 
 
 def side_by_side[Result](spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
-    """The results of the actions, in order. Each inherits the caller's job group and scheduler pool."""
+    """The results of the actions, in order. Each inherits the caller's job group, scheduler pool and scratch scope."""
     with ThreadPoolExecutor(int(spark.conf.get(*PARALLEL_ACTIONS))) as threads:
-        running = [threads.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [threads.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         try:
             return [each.result() for each in running]
         finally:

@@ -1,4 +1,4 @@
-"""Aggregate expressions. Each combines partial results before the shuffle, so a huge group costs no more than others."""
+"""Aggregate expressions. Each combines partial results before the shuffle, so a huge group is no burden."""
 
 from collections.abc import Sequence
 

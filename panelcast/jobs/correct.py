@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from panelcast.concurrency import side_by_side
 from panelcast.jobs.notes import note_years, years_of
 from panelcast.operators.changes import differences
 from panelcast.operators.joins import Lookup
@@ -11,7 +12,7 @@ from panelcast.plans import corrections
 from panelcast.plans.cleaning import clean_panel
 from panelcast.schema import EXTRACT_YEAR, RECORD_ID, STUDENT, STUDENT_YEAR, YEAR, YearRange
 from panelcast.sources.releases import Draft, Release, publish
-from panelcast.sources.scratch import materialise
+from panelcast.sources.scratch import materialise, scratch_scope
 
 
 def write_records(out: Draft, records: DataFrame) -> None:
@@ -40,6 +41,7 @@ def store_records(records: DataFrame, store_dir: str) -> Release:
     return out
 
 
+@scratch_scope()
 def apply_resubmissions(changes: DataFrame, store_dir: str) -> Release:
     """Merge changes into the stored records. Applying a change again, or an older one later, has no effect."""
     with publish(changes.sparkSession, store_dir, carry_over=True) as out:
@@ -51,13 +53,14 @@ def apply_resubmissions(changes: DataFrame, store_dir: str) -> Release:
 
 def store_panel(records: DataFrame, years: YearRange, store_dir: str, exclusions: DataFrame | None = None) -> Release:
     """Publish the ``records`` together with their clean ``panel``, by school year."""
+    panel = clean_panel(records, years, exclusions)
     with publish(records.sparkSession, store_dir) as out:
-        write_records(out, records)
-        out.write("panel", clean_panel(records, years, exclusions), by=YEAR)
+        side_by_side(out.spark, [lambda: out.write("panel", panel, by=YEAR), lambda: write_records(out, records)])
         note_years(out, years)
     return out
 
 
+@scratch_scope()
 def refresh_panel(changes: DataFrame, store_dir: str, exclusions: DataFrame | None = None) -> Release:
     """Merge changes into the stored records, clean the affected students again, and publish the ``panel_changes``.
 

@@ -9,12 +9,14 @@ from panelcast.jobs.notes import note_years
 from panelcast.plans import merging
 from panelcast.schema import EXTRACT_YEAR, RECORD_COLUMNS
 from panelcast.sources.releases import Release, publish
+from panelcast.sources.scratch import scratch_scope
 from panelcast.sources.workbooks import WORKBOOK_ORDER, Workbooks, fingerprint, read_raw_files, year_range
 from panelcast.vocabulary import FIRST_NEW_LAYOUT_YEAR
 
 logger = logging.getLogger(__name__)
 
 
+@scratch_scope()
 def ingest_workbooks(spark: SparkSession, raw: str, out_dir: str) -> Release:
     """Publish the workbooks under ``raw`` as ``records``, by extract year, and the rest as ``unreadable_workbooks``."""
     workbooks = Workbooks(read_raw_files(spark, raw))
@@ -24,6 +26,7 @@ def ingest_workbooks(spark: SparkSession, raw: str, out_dir: str) -> Release:
     return out
 
 
+@scratch_scope()
 def merge_workbooks(spark: SparkSession, raw: str, out_dir: str) -> Release:
     """Publish the workbooks under ``raw`` as one ``merged`` CSV table, with the columns that order its records.
 
@@ -39,7 +42,8 @@ def merge_workbooks(spark: SparkSession, raw: str, out_dir: str) -> Release:
     harmonised = merging.harmonise(records.where(~is_new), records.where(is_new), WORKBOOK_ORDER)
     merged = merging.merge(harmonised, order=WORKBOOK_ORDER)
     with publish(spark, out_dir) as out:
-        out.write("merged", merged.selectExpr(*WORKBOOK_ORDER, EXTRACT_YEAR, "branch", *RECORD_COLUMNS), file_format="csv")
+        columns = (*WORKBOOK_ORDER, EXTRACT_YEAR, "branch", *RECORD_COLUMNS)
+        out.write("merged", merged.selectExpr(*columns), file_format="csv")
         out.write("unreadable_workbooks", workbooks.unreadable())
         out.write("missing_years", workbooks.missing_years(years))
         out.notes.update(made_from=made_from, order=merging.merged_order(WORKBOOK_ORDER))
@@ -47,6 +51,7 @@ def merge_workbooks(spark: SparkSession, raw: str, out_dir: str) -> Release:
     return out
 
 
+@scratch_scope()
 def merge_extracts(old: DataFrame, new: DataFrame, out_dir: str, exclusions: DataFrame | None = None) -> Release:
     """Publish extracts that are already loaded, in the old and the new layout, as ``merged``, by extract year."""
     merged = merging.merge(merging.harmonise(old, new), exclusions)
@@ -56,6 +61,7 @@ def merge_extracts(old: DataFrame, new: DataFrame, out_dir: str, exclusions: Dat
     return out
 
 
+@scratch_scope()
 def add_extracts(
     old: DataFrame, new: DataFrame, from_year: int, out_dir: str, exclusions: DataFrame | None = None
 ) -> Release:

@@ -1,31 +1,39 @@
 """Cleaning the merged records and preparing the tables that training and prediction read."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from panelcast.concurrency import side_by_side
 from panelcast.jobs.notes import note_years, years_of
 from panelcast.operators.ordering import in_file_order
 from panelcast.plans import cleaning, histories
 from panelcast.schema import RECORD_ID, STUDENT, STUDENT_YEAR, YEAR, YearRange
 from panelcast.sources import merged_csv
 from panelcast.sources.releases import Draft, Release, publish
-from panelcast.sources.scratch import materialise
+from panelcast.sources.scratch import materialise, scratch_scope
 
 
+@scratch_scope()
 def load_merged_csv(spark: SparkSession, merged_file: str, out_dir: str) -> Release:
     """Publish the lines of a stacked CSV file as typed ``records`` and ``malformed_lines``."""
     parsed = merged_csv.parse_lines(merged_csv.read_lines(spark, merged_file))
     with publish(spark, out_dir) as out:
-        out.write_all({"records": merged_csv.well_formed(parsed), "malformed_lines": merged_csv.malformed(parsed)})
+        out.write("records", merged_csv.well_formed(parsed))
+        out.write("malformed_lines", merged_csv.malformed(parsed))
     return out
 
 
+def _quarantine(out: Draft, records: DataFrame, years: YearRange) -> None:
+    out.write("rejected_records", cleaning.reject_records(records, years))
+
+
 def clean(records: DataFrame, years: YearRange, out_dir: str, exclusions: DataFrame | None = None) -> Release:
     """Publish the clean ``panel``, by school year, and the ``rejected_records``."""
+    panel = cleaning.clean_panel(records, years, exclusions)
     with publish(records.sparkSession, out_dir) as out:
-        out.write("panel", cleaning.clean_panel(records, years, exclusions), by=YEAR)
-        out.write("rejected_records", cleaning.reject_records(records, years))
+        side_by_side(out.spark, [lambda: out.write("panel", panel, by=YEAR), lambda: _quarantine(out, records, years)])
     return out
 
 
@@ -44,11 +52,12 @@ def _write_tables(
         "wide": in_file_order(histories.training_wide(long, years), [STUDENT]),
         "short": in_file_order(short, STUDENT_YEAR),
     }
-    out.write_all(tables, file_format)
-    out.write("rejected_records", cleaning.reject_records(records, years))
+    writes = [partial(out.write, name, rows, file_format=file_format) for name, rows in tables.items()]
+    side_by_side(out.spark, [*writes, lambda: _quarantine(out, records, years)])
     note_years(out, years)
 
 
+@scratch_scope()
 def prepare_records(
     records: DataFrame, years: YearRange, out_dir: str, exclusions: DataFrame | None = None, file_format: str = "csv"
 ) -> Release:
@@ -61,6 +70,7 @@ def prepare_records(
     return out
 
 
+@scratch_scope()
 def prepare_csv(
     spark: SparkSession, merged_file: str, years: YearRange, out_dir: str, exclusions: DataFrame | None = None
 ) -> Release:
@@ -72,8 +82,13 @@ def prepare_csv(
     return out
 
 
+@scratch_scope()
 def prepare_merged(
-    spark: SparkSession, merged_dir: str, out_dir: str, years: YearRange | None = None, exclusions: DataFrame | None = None
+    spark: SparkSession,
+    merged_dir: str,
+    out_dir: str,
+    years: YearRange | None = None,
+    exclusions: DataFrame | None = None,
 ) -> Release:
     """Like ``prepare_records``, from the output of a merge job. The years default to those of its workbooks."""
     merged = Release(spark, merged_dir)

@@ -4,19 +4,17 @@ import logging
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from panelcast.functions.aggregates import rmse
 from panelcast.jobs.notes import note_years, years_of
-from panelcast.models.evaluation import evaluate, holdout_error
+from panelcast.models.evaluation import evaluate, holdout_errors
 from panelcast.models.forecaster import Forecaster, training_rows
 from panelcast.models.settings import DEFAULT_TRIALS, Settings
 from panelcast.models.tuning import Search
-from panelcast.operators.wide import dated
 from panelcast.plans.features import build_features, training_matrix
-from panelcast.schema import IS_IMPUTED, STUDENT, YearRange
+from panelcast.schema import YearRange
 from panelcast.sources import files
 from panelcast.sources.releases import Draft, Release, publish
+from panelcast.sources.scratch import scratch_scope
 
 logger = logging.getLogger(__name__)
 
@@ -46,6 +44,15 @@ def _write_search(out: Draft, features: DataFrame, years: YearRange, base: Setti
     return search.best_settings
 
 
+def _save_and_reload(out: Draft, fitted: Forecaster) -> Forecaster:
+    fitted.save(out.spark, out.new_folder("model"))
+    reloaded = load_model(out)
+    if not reloaded.predicts_like(fitted):
+        raise RuntimeError(f"the model read back from {model_folder(out)} is not the one that was saved")
+    return reloaded
+
+
+@scratch_scope()
 def search_settings(
     spark: SparkSession, tables_dir: str, out_dir: str, settings_file: str | None = None, trials: int = DEFAULT_TRIALS
 ) -> Release:
@@ -56,6 +63,7 @@ def search_settings(
     return out
 
 
+@scratch_scope()
 def train(
     spark: SparkSession,
     tables_dir: str,
@@ -77,15 +85,9 @@ def train(
             settings = _write_search(out, features, years, settings, trials)
 
         matrix = training_matrix(features, years.last)
-        Forecaster.fit(training_rows(matrix, settings.seed), settings).save(spark, out.new_folder("model"))
-        out.write("evaluation", evaluate(load_model(out), matrix))
-
-        is_observed = F.col(dated(IS_IMPUTED, years.last)) == 0
-        errors = out.read("evaluation").join(features, STUDENT).select(
-            rmse(holdout_error()).alias("holdout_rmse"),
-            rmse(F.when(is_observed, holdout_error())).alias("observed_holdout_rmse"),
-        )
-        out.notes.update(errors.first().asDict())
+        model = _save_and_reload(out, Forecaster.fit(training_rows(matrix, settings.seed), settings))
+        out.write("evaluation", evaluate(model, matrix))
+        out.notes.update(holdout_errors(out.read("evaluation"), features, years))
     logger.info("Holdout root mean squared error: %s", out.notes["holdout_rmse"])
     return out
 

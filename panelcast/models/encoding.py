@@ -117,7 +117,8 @@ class InputEncoder:
 def category_dictionary(matrix: DataFrame) -> DataFrame:
     """Number the values of every text column from 0 in code-point order, and count the students with each."""
     text_columns = [name for name, kind in matrix.dtypes if kind == "string"]
-    counted = _category_cells(matrix, text_columns).groupBy("column_name", "category").agg(F.count("*").alias("students"))
+    cells = _category_cells(matrix, text_columns)
+    counted = cells.groupBy("column_name", "category").agg(F.count("*").alias("students"))
     in_order = counted.orderBy("column_name", "category")
     numbered = number_rows(in_order, F.spark_partition_id(), "code", start=0, within=["column_name"])
     return numbered.select("column_name", "category", F.col("code").cast("int"), "students")

@@ -21,7 +21,9 @@ from panelcast.sources.tables import small_table
 cloudpickle.register_pickle_by_value(shapley)
 
 
-def _leaves_below(nodes: Mapping[int, Row], node: Row, weight: float, conditions: dict[int, Condition]) -> Iterator[Leaf]:
+def _leaves_below(
+    nodes: Mapping[int, Row], node: Row, weight: float, conditions: dict[int, Condition]
+) -> Iterator[Leaf]:
     if node.leftChild < 0:
         yield Leaf(weight * node.prediction, conditions)
         return
@@ -72,7 +74,9 @@ class Explainer:
 
     def leaves(self) -> list[Leaf]:
         return [
-            leaf for nodes, weight in zip(self._trees, self._weights) for leaf in _leaves_below(nodes, nodes[0], weight, {})
+            leaf
+            for nodes, weight in zip(self._trees, self._weights)
+            for leaf in _leaves_below(nodes, nodes[0], weight, {})
         ]
 
     def contributions(self, scoring: DataFrame) -> DataFrame:
@@ -92,7 +96,7 @@ class Explainer:
         values = F.expr(f"array({', '.join(f'CAST({name} AS string)' for name in inputs)})")
         which, contribution = F.col("col.input"), F.col("col.contribution")
         return (
-            scored.select(STUDENT, PREDICTION, values.alias("values"), ranked(vector_to_array(FEATURES)).alias("ranked"))
+            scored.withColumns({"values": values, "ranked": ranked(vector_to_array(F.col(FEATURES)))})
             .select("*", F.posexplode_outer("ranked"))
             .select(
                 STUDENT,

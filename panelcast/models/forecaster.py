@@ -65,6 +65,15 @@ class Forecaster:
         """Add ``prediction``, which is never null and not clipped. Fails if an input of the model is absent."""
         return self.trees.transform(self.encoder.for_scoring(rows)).drop(FEATURES)
 
+    def predicts_like(self, other: "Forecaster") -> bool:
+        """Whether both have the same inputs, category effects and trees, and so give the same predictions."""
+        ours, theirs = self.encoder.effects.table, other.encoder.effects.table
+        return (
+            self.encoder.inputs == other.encoder.inputs
+            and self.trees.toDebugString == other.trees.toDebugString
+            and ours.union(theirs).groupBy(*ours.columns).count().where("count != 2").isEmpty()
+        )
+
     def save(self, spark: SparkSession, folder: str) -> None:
         self.encoder.save(spark, folder)
         self.trees.save(f"{folder}/trees")

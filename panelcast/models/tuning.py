@@ -77,7 +77,8 @@ def _try_settings(
 ) -> tuple[list[_TargetYear], list[tuple[float | None, ...]]]:
     """The target years, and each candidate's holdout error in each. Every fit is a distributed job of its own."""
     spark, seed = features.sparkSession, candidates[0].seed
-    targets = side_by_side(spark, (partial(_TargetYear.prepare, features, year, seed) for year in backtest_years(years)))
+    preparations = (partial(_TargetYear.prepare, features, year, seed) for year in backtest_years(years))
+    targets = side_by_side(spark, preparations)
     errors = side_by_side(spark, (partial(target.error_of, each) for each in candidates for target in targets))
     return targets, list(batched(errors, len(targets)))
 

@@ -90,7 +90,8 @@ def fill_gaps(
     )
     first, last = span
     here, origin, following = F.col(period), F.col(source), F.col("following")
-    periods = F.sequence(F.when(F.col("is_first"), first).otherwise(origin), F.coalesce(following[source] - 1, F.lit(last)))
+    start = F.when(F.col("is_first"), first).otherwise(origin)
+    periods = F.sequence(start, F.coalesce(following[source] - 1, F.lit(last)))
     if only is not None:
         periods = F.when(only, periods).otherwise(F.array(origin))
 

@@ -24,11 +24,13 @@ def count_distinct_values(table: DataFrame, by: str, columns: Sequence[str]) ->
     slots = {kind: f"value_{index}" for index, kind in enumerate(dict.fromkeys(types[name] for name in columns))}
 
     def cell(index: int, name: str) -> str:
-        values = (f"CAST({name if kind == types[name] else 'NULL'} AS {kind}) AS {slot}" for kind, slot in slots.items())
+        contents = {kind: name if kind == types[name] else "NULL" for kind in slots}
+        values = (f"CAST({content} AS {kind}) AS {slots[kind]}" for kind, content in contents.items())
         return f"struct({index} AS column_index, {name} IS NOT NULL AS filled, {', '.join(values)})"
 
     cells = ", ".join(cell(index, name) for index, name in enumerate(columns))
-    values = table.selectExpr(by, f"inline(array({cells}))").groupBy(by, "column_index", "filled", *slots.values()).count()
+    unpivoted = table.selectExpr(by, f"inline(array({cells}))")
+    values = unpivoted.groupBy(by, "column_index", "filled", *slots.values()).count()
     return values.groupBy(by, F.lit(list(columns))[F.col("column_index")].alias("column_name")).agg(
         F.sum("count").alias("records"),
         F.sum(F.when(F.col("filled"), F.col("count")).otherwise(0)).alias("non_null"),

@@ -34,7 +34,7 @@ def _peer_totals(rows: DataFrame, within: Sequence[str] = ()) -> DataFrame:
 
 def peer_group_means(short: DataFrame) -> DataFrame:
     """The mean rate of every district, school number and grade, over all years."""
-    return _peer_totals(short).select(LEVEL, "group_key", "student_years", ratio("rate_sum", "rates").alias("mean_rate"))
+    return _peer_totals(short).withColumn("mean_rate", ratio("rate_sum", "rates")).drop("rates", "rate_sum")
 
 
 def _blend(students: DataFrame, peer_means: DataFrame, within: Sequence[str] = ()) -> DataFrame:
@@ -126,7 +126,8 @@ def baseline_backtest(panel: DataFrame, target_years: Sequence[int]) -> DataFram
     error = F.col("forecast") - F.col(RATE)
     return (
         _blend(cases, peer_means, ["target_year"])
-        .unpivot(["target_year", RATE], ["last_rate", "own_mean", F.col(PREDICTION).alias("blend")], "method", "forecast")
+        .withColumnRenamed(PREDICTION, "blend")
+        .unpivot(["target_year", RATE], ["last_rate", "own_mean", "blend"], "method", "forecast")
         .groupBy("target_year", "method")
         .agg(F.count("*").alias("students"), rmse(error).alias("rmse"), mae(error).alias("mae"))
     )

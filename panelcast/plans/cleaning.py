@@ -29,6 +29,8 @@ from panelcast.schema import (
 from panelcast.vocabulary import CODE_NUMBERS, FINAL_GRADE
 
 MAX_DAYS_ENROLLED = 300
+# Plans grow with the number of years. A range longer than this comes from a mistyped year, not from real data.
+MAX_YEARS = 50
 OUTLIER_RULES = ("ever_grade_12", "bad_sum", "over_300", "demoted", "hand_listed")
 
 
@@ -72,6 +74,8 @@ def reject_records(records: DataFrame, years: YearRange) -> DataFrame:
 
 def collapse_student_years(records: DataFrame, years: YearRange, order: Sequence[str] = (RECORD_ID,)) -> DataFrame:
     """Sum a student's days over all usable records of a year; the last record gives the grade and attributes."""
+    if len(years) > MAX_YEARS:
+        raise ValueError(f"{years.first} to {years.last} is more than {MAX_YEARS} years; is a workbook misnamed?")
     return collapse(encode_records(records, years, order), STUDENT, YEAR, years, DAY_COUNTS, order)
 
 

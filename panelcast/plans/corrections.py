@@ -55,4 +55,5 @@ def replaced_records(accepted: DataFrame) -> DataFrame:
 
 def affected_students(accepted: DataFrame) -> DataFrame:
     """The students that accepted changes take a record from or give one to."""
-    return current_records(accepted).select(STUDENT).union(replaced_records(accepted).select(STUDENT)).dropna().distinct()
+    gaining, losing = current_records(accepted).select(STUDENT), replaced_records(accepted).select(STUDENT)
+    return gaining.union(losing).dropna().distinct()

@@ -152,7 +152,7 @@ def resolve_duplicates(
 
 def resolve_every_year(records: DataFrame, order: Sequence[str] = (RECORD_ID,)) -> DataFrame:
     """Resolve each extract year in turn against the records kept the year before, with the ``unresolved`` fallback."""
-    records = records.select(EXTRACT_YEAR, *order, STUDENT, GRADE, SCHOOL_NAME)
+    records = materialise(records.select(EXTRACT_YEAR, *order, STUDENT, GRADE, SCHOOL_NAME), by=EXTRACT_YEAR)
     nothing = records.withColumn("branch", F.lit(Branch.SOLE.value)).limit(0)
     kept: dict[int, DataFrame] = {}
     for (year,) in sorted(records.select(EXTRACT_YEAR).distinct().collect()):

@@ -31,7 +31,9 @@ def school_trends(panel: DataFrame) -> DataFrame:
         )
     )
     previous = a_period_earlier("mean_rate", Window.partitionBy(*SCHOOL).orderBy(YEAR), YEAR)
-    return school_years.select(*SCHOOL, YEAR, "students", "mean_rate", previous.alias("previous_mean_rate"), "matched.*")
+    return school_years.select(
+        *SCHOOL, YEAR, "students", "mean_rate", previous.alias("previous_mean_rate"), "matched.*"
+    )
 
 
 def _next_schools(panel: DataFrame) -> DataFrame:
@@ -91,17 +93,18 @@ def school_adjusted_rates(panel: DataFrame, sweeps: int = ADJUSTMENT_SWEEPS) ->
     )
     path = Window.partitionBy("path")
     path_effect = F.sum(F.col("rows") * F.col("effect")).over(path) / F.sum("rows").over(path)
-    effects = stops.select(*SCHOOL, F.lit(0.0).alias("effect")).distinct()
+    effects = Lookup.of(stops.select(*SCHOOL, F.lit(0.0).alias("effect")).distinct())
     for _ in range(sweeps):
-        effects = (
-            Lookup.of(effects)
-            .attach(stops, SCHOOL, ["path"])
+        swept = (
+            effects.attach(stops, SCHOOL, ["path"])
             .withColumn("residual_sum", F.col("above_own_mean") + F.col("rows") * path_effect)
             .groupBy(*SCHOOL)
             .agg((F.sum("residual_sum") / F.sum("rows")).alias("effect"))
         )
+        # Every sweep has the same schools, so the first measurement still holds.
+        effects = Lookup(materialise(swept), effects.size)
 
     mean_rate = F.sum("rate_sum") / F.sum("rows")
     schools = stops.groupBy(*SCHOOL).agg(F.sum("rows").alias("student_years"), mean_rate.alias("mean_rate"))
-    overall_mean = stops.select(mean_rate).scalar()
-    return schools.join(effects, list(SCHOOL)).withColumn("adjusted_rate", overall_mean + F.col("effect")).drop("effect")
+    adjusted_rate = stops.select(mean_rate).scalar() + F.col("effect")
+    return schools.join(effects.table, list(SCHOOL)).withColumn("adjusted_rate", adjusted_rate).drop("effect")

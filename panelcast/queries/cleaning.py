@@ -17,7 +17,8 @@ def encode_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantined records, each with the reason and the column at fault."""
-    quarantine = published("rejected_records", cleaning.reject_records(read_table(spark, data_dir, "enrolments"), YEARS))
+    rejected = cleaning.reject_records(read_table(spark, data_dir, "enrolments"), YEARS)
+    quarantine = published("rejected_records", rejected)
     return quarantine.select(RECORD_ID, EXTRACT_YEAR, STUDENT, DISTRICT, "reason", "column_name")
 
 

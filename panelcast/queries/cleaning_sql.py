@@ -67,10 +67,12 @@ def flagged_years(records: str, exclusions: str, last_year: int = 2024) -> str:
             total_days_present + total_days_unexcused_absent > total_days_enrolled AS bad_sum,
             total_days_enrolled > 300 AS over_300,
             coalesce(
-                student_grade_level < lag(student_grade_level) OVER (PARTITION BY student_id ORDER BY school_year), false
+                student_grade_level < lag(student_grade_level) OVER (PARTITION BY student_id ORDER BY school_year),
+                false
             ) AS demoted,
             EXISTS (
-                FROM {exclusions} AS listed WHERE listed.student_id = y.student_id AND listed.school_year = y.school_year
+                FROM {exclusions} AS listed
+                WHERE listed.student_id = y.student_id AND listed.school_year = y.school_year
             ) AS hand_listed
         FROM ({student_years(records, last_year)}) AS y)"""
 

@@ -16,14 +16,15 @@ _YEARLY_INPUTS = _NUMERIC_INPUTS + _CROSSED_INPUTS
 
 _GRADE_X_GENDER = """coalesce(student_grade_level_#::VARCHAR, '<NA>') || '_' || coalesce(student_gender, 'nan')
     AS grade_x_gender_#"""
-_ECON_X_GRADE_BAND = """if(economic_code = 1, 'F_', 'N_') || CASE WHEN student_grade_level_# BETWEEN 6 AND 8 THEN 'Middle'
+_ECON_X_GRADE_BAND = """if(economic_code = 1, 'F_', 'N_') || CASE
+    WHEN student_grade_level_# BETWEEN 6 AND 8 THEN 'Middle'
     WHEN student_grade_level_# > 8 THEN 'High' ELSE 'Elem' END AS econ_x_grade_band_#"""
 
 FEATURES = f"""
 SELECT *,
     {", ".join(f"attendance_rate_{year - 1} AS att_rate_prev1_{year}" for year in YEARS[1:])},
     {", ".join(f"attendance_rate_{year - 2} AS att_rate_prev2_{year}" for year in YEARS[2:])},
-    {", ".join(f"attendance_rate_{year} - attendance_rate_{year - 1} AS delta_attendance_{year}" for year in YEARS[1:])},
+    {", ".join(f"attendance_rate_{year} - att_rate_prev1_{year} AS delta_attendance_{year}" for year in YEARS[1:])},
     {each(_GRADE_X_GENDER, "2019, 2020, 2021, 2022, 2023, 2024")},
     {each(_ECON_X_GRADE_BAND, "2019, 2020, 2021, 2022, 2023, 2024")}
 FROM ({WIDE_TABLE})"""
@@ -54,9 +55,12 @@ SELECT student_id, count(label) OVER district AS district_peers,
     count(label) OVER school AS school_peers, coalesce(avg(label) OVER school, district_value) AS school_value
 FROM ({TRAINING_MATRIX})
 WINDOW everyone AS (ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING EXCLUDE CURRENT ROW),
-    district AS (PARTITION BY district_code ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING EXCLUDE CURRENT ROW),
+    district AS (
+        PARTITION BY district_code
+        ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING EXCLUDE CURRENT ROW),
     school AS (
-        PARTITION BY district_code, location_id ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING EXCLUDE CURRENT ROW)"""
+        PARTITION BY district_code, location_id
+        ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING EXCLUDE CURRENT ROW)"""
 
 FEATURE_DRIFT = f"WITH training AS ({TRAINING_MATRIX}), scoring AS ({SCORING_MATRIX})" + each(
     """
@@ -75,7 +79,8 @@ targets AS (
     UNION ALL SELECT student_id, 2025, NULL FROM panel WHERE school_year = 2024)
 SELECT student_id, target_year, label, count(*)::INTEGER AS years_before, avg(attendance_rate) AS mean_before,
     max(school_year) AS known_year,
-    {each("arg_max(#, school_year) AS #", "district_code, location_id, student_grade_level, economic_code, special_ed_code")},
+    {each("arg_max(#, school_year) AS #", "district_code, location_id, student_grade_level")},
+    {each("arg_max(#, school_year) AS #", "economic_code, special_ed_code")},
     max(attendance_rate) FILTER (school_year = target_year - 1) AS rate_prev1,
     max(attendance_rate) FILTER (school_year = target_year - 2) AS rate_prev2,
     rate_prev1 - rate_prev2 AS delta_prev

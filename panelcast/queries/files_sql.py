@@ -6,7 +6,8 @@ from panelcast.queries.histories_sql import long_table, short_history
 YEARS_BY_FOLDER = r"""
 WITH named AS (
     SELECT regexp_extract(file_path, '(?s)^(.*)/', 1) AS folder,
-        TRY_CAST(regexp_extract(split_part(file_path, '/', -1), '^([0-9]{4})_attendance_data\.xlsx$', 1) AS INTEGER) AS year
+        split_part(file_path, '/', -1) AS file_name,
+        TRY_CAST(regexp_extract(file_name, '^([0-9]{4})_attendance_data\.xlsx$', 1) AS INTEGER) AS year
     FROM workbooks),
 folders AS (
     SELECT folder, min(year) AS first_year, max(year) AS last_year, count(year) AS workbook_files,
@@ -41,7 +42,8 @@ typed AS (
     FROM named),
 judged AS (
     SELECT t.*, CASE WHEN NOT t.has_shape THEN 'bad_shape'
-        WHEN {each("(n.# IS NOT NULL AND t.# IS NULL)", f"{_IDS}, curr_grade_ord, {DAY_COUNTS}", " OR ")} THEN 'bad_number'
+        WHEN {each("(n.# IS NOT NULL AND t.# IS NULL)", f"{_IDS}, curr_grade_ord, {DAY_COUNTS}", " OR ")}
+        THEN 'bad_number'
         ELSE 'ok' END AS status
     FROM typed AS t JOIN named AS n USING (line_id))
 SELECT line_id, status, {each("if(status = 'ok', #, NULL) AS #", RECORD)} FROM judged"""

@@ -42,7 +42,7 @@ def filled_years(panel: str) -> str:
         ASOF LEFT JOIN observed AS b ON b.student_id = c.student_id AND b.school_year >= c.school_year),
     rounded AS (
         SELECT * REPLACE (
-            {each("CASE WHEN is_empty THEN NULL WHEN cohort = 'impute' THEN round_even(#, 0) ELSE # END AS #", DAY_COUNTS)})
+            {each("if(is_empty, NULL, if(cohort = 'impute', round_even(#, 0), #)) AS #", DAY_COUNTS)})
         FROM estimated)
     SELECT r.student_id, r.school_year,
         s.student_grade_level + (r.school_year <> source_year)::INTEGER AS student_grade_level,

@@ -55,7 +55,8 @@ def judged_records(extract: str, previous: str, fallback_always: bool = True) ->
         WHEN bucket = 'school' AND record_id = max(record_id) OVER (PARTITION BY student_id, school_name) THEN 2
         WHEN bucket = 'grade' AND follows THEN 3
         WHEN bucket = 'grade' AND grade IS NOT NULL AND ({fallback_always} OR NOT bool_or(follows) OVER student)
-            AND row_number() OVER (PARTITION BY student_id, follows ORDER BY grade DESC NULLS LAST, record_id) = 1 THEN 4
+            AND row_number() OVER (PARTITION BY student_id, follows ORDER BY grade DESC NULLS LAST, record_id) = 1
+            THEN 4
         WHEN bucket = 'both' AND record_id = max(record_id) OVER student THEN 5 END AS branch
     FROM (
         SELECT *, coalesce(grade = prior_grade + 1 OR (prior_grade IS NULL AND grade = -1), false) AS follows,
@@ -68,7 +69,8 @@ def judged_records(extract: str, previous: str, fallback_always: bool = True) ->
             FROM (SELECT *, {GRADE_NUMBER} AS grade FROM {extract})
             WINDOW student AS (PARTITION BY student_id))
         LEFT JOIN (
-            SELECT student_id, first({GRADE_NUMBER} ORDER BY record_id) AS prior_grade FROM {previous} GROUP BY student_id
+            SELECT student_id, first({GRADE_NUMBER} ORDER BY record_id) AS prior_grade
+            FROM {previous} GROUP BY student_id
         ) USING (student_id))
     WINDOW student AS (PARTITION BY student_id)"""
 

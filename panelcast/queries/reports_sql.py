@@ -46,7 +46,8 @@ FROM schools AS s LEFT JOIN schools AS p
     ON p.district_code = s.district_code AND p.location_id = s.location_id AND p.school_year = s.school_year - 1"""
 
 FEEDER_GROUPS = f"""
-WITH RECURSIVE attended AS (SELECT student_id, school_year, [district_code, location_id] AS school FROM ({CLEAN_PANEL})),
+WITH RECURSIVE attended AS (
+    SELECT student_id, school_year, [district_code, location_id] AS school FROM ({CLEAN_PANEL})),
 links AS (
     SELECT a.school, b.school AS next, count(*) AS moves
     FROM attended AS a JOIN attended AS b ON b.student_id = a.student_id AND b.school_year = a.school_year + 1

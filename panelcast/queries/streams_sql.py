@@ -18,7 +18,8 @@ SELECT extract_year, district_code, count(*) AS records, count(reason) AS unusab
 FROM ({checked_records("enrolments")})
 GROUP BY extract_year, district_code"""
 
-DUPLICATE_DECISIONS = f"SELECT record_id, student_id, bucket, branch IS NOT NULL AS kept, branch FROM ({JUDGED_RECORDS})"
+DUPLICATE_DECISIONS = f"""
+SELECT record_id, student_id, bucket, branch IS NOT NULL AS kept, branch FROM ({JUDGED_RECORDS})"""
 
 CORRECTED_SCHOOL_TOTALS = f"""
 SELECT school_year, district_code, location_id, count(*) AS records, sum(total_days_enrolled) AS days_enrolled,

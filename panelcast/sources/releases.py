@@ -6,10 +6,9 @@ stopped run changes nothing, and no file is ever overwritten or deleted.
 """
 
 import json
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
-from functools import partial
 from posixpath import basename
 from typing import Any
 from uuid import uuid4
@@ -18,7 +17,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from panelcast.concurrency import side_by_side
 from panelcast.operators.changes import PATCH_FIELDS, as_patch, patched_rows
 from panelcast.sources import files
 
@@ -57,8 +55,8 @@ class Release:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder.rstrip("/")
-        published = [name for name in files.list_names(spark, f"{self.folder}/releases") if name.endswith(".json")]
-        listing = json.loads(files.read_text(spark, f"{self.folder}/releases/{published[-1]}")) if published else {}
+        newest = files.last_match(spark, f"{self.folder}/releases/*.json")
+        listing = json.loads(files.read_text(spark, newest)) if newest else {}
         self.number: int = listing.get("number", 0)
         self.identity: str | None = listing.get("identity")
         self.notes: dict[str, Any] = listing.get("notes", {})
@@ -113,15 +111,12 @@ class Draft(Release):
         folders = self._save(name, rows, by, file_format)
         self._tables[name] = _Table(folders, rows.schema.toNullable().jsonValue(), file_format, by)
 
-    def write_all(self, tables: Mapping[str, DataFrame], file_format: str = "parquet") -> None:
-        """Replace several tables, writing them at the same time."""
-        side_by_side(self.spark, (partial(self.write, name, rows, None, file_format) for name, rows in tables.items()))
-
     def append(self, name: str, rows: DataFrame, by: str | None = None) -> None:
-        """Add rows to a Parquet table."""
-        earlier = self._tables[name].folders if name in self._tables else []
-        self.write(name, rows, by)
-        self._tables[name].folders[:0] = earlier
+        """Add rows to a Parquet table. The first rows decide whether it is partitioned."""
+        if table := self._tables.get(name):
+            table.folders += self._save(name, rows, table.by, table.file_format)
+        else:
+            self.write(name, rows, by)
 
     def replace_partitions(self, name: str, rows: DataFrame) -> None:
         """Replace or add the partitions that ``rows`` fall in. The files of the others are left as they are."""
@@ -145,7 +140,7 @@ class Draft(Release):
             self.compact(name)
 
     def compact(self, name: str) -> None:
-        """Rewrite a table with its upserts applied."""
+        """Rewrite a table in one piece, with its appends and upserts."""
         table = self._table(name)
         self.write(name, self.read(name), table.by, table.file_format)
 

@@ -1,13 +1,18 @@
 """Intermediate tables, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelcast.sources.files import create_temporary_folder
+from panelcast.sources.files import TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. MLlib checkpoints its boosting state there too.
@@ -26,17 +31,32 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made within a block or decorated function as soon as it ends.
+
+    Jobs and stream batches use it, so that a long-lived application does not pile up intermediate tables.
+    """
+    with ExitStack() as cleanup:
+        cleanup.callback(_scope.reset, _scope.set(cleanup))
+        yield
+
+
 def scratch_folder(spark: SparkSession) -> str:
-    """A new, empty folder in the shared folder. It lasts as long as the application."""
-    return create_temporary_folder(spark, shared_folder(spark), "panelcast")
+    """A new, empty folder in the shared folder. It lasts as long as the enclosing scope, or else the application."""
+    folder = TemporaryFolder(spark, shared_folder(spark))
+    if cleanup := _scope.get():
+        cleanup.callback(folder.remove)
+    return folder.path
 
 
-def materialise(table: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def materialise(table: DataFrame, spark: SparkSession | None = None, by: str | None = None) -> DataFrame:
     """Compute a table once and read it back, in ``spark`` if given, with its lineage cut.
 
-    A Parquet copy rather than a checkpoint, so that each later reader scans only the columns it needs.
+    It is a Parquet copy rather than a checkpoint, so that each later reader scans only the columns it needs and,
+    with ``by``, only the values of that column that it asks for.
     """
     spark = spark or table.sparkSession
     path = f"{scratch_folder(spark)}/table"
-    table.write.parquet(path)
+    table.write.parquet(path, partitionBy=by)
     return spark.read.schema(table.schema).parquet(path)

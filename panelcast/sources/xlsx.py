@@ -6,7 +6,6 @@ It yields the cells of a workbook's first sheet as text. Styles, dates and formu
 import posixpath
 from collections.abc import Iterable, Iterator, Sequence
 from decimal import Decimal
-from functools import reduce
 from io import BytesIO
 from itertools import batched
 from xml.etree.ElementTree import Element, fromstring, iterparse
@@ -23,7 +22,7 @@ def _elements(archive: ZipFile, part: str, tag: str) -> Iterator[Element]:
     """Stream the elements of one kind out of an XML part, so that a long sheet is never held as a whole tree."""
     with archive.open(part) as stream:
         for _, element in iterparse(stream):
-            if element.tag.rpartition("}")[2] == tag:
+            if element.tag == tag:
                 yield element
                 element.clear()
 
@@ -39,53 +38,59 @@ def _linked_parts(archive: ZipFile, part: str, kind: str) -> dict[str, str]:
     }
 
 
-def _stored_text(item: Element) -> str:
+def _stored_text(item: Element, namespace: str) -> str:
     """Plain text, or the runs of formatted text joined; pronunciation hints are left out."""
-    return item.findtext("{*}t") or "".join(run.text or "" for run in item.iterfind("{*}r/{*}t"))
+    text_tag = f"{namespace}t"
+    return item.findtext(text_tag) or "".join(run.findtext(text_tag, "") for run in item.findall(f"{namespace}r"))
 
 
 def _plain_decimal(number: str) -> str:
-    """``3`` for ``3.0`` and ``0.001`` for ``1E-3``. Whole numbers keep every digit."""
-    value = Decimal(number)
-    if value == value.to_integral_value() and value.adjusted() < 40:
-        return str(int(value))
-    return format(Decimal(repr(float(value))), "f")
-
-
-def _cell_text(cell: Element, namespace: str, shared_texts: Sequence[str]) -> str | None:
-    kind = cell.get("t", "n")
-    if kind == "inlineStr":
-        return "".join(map(_stored_text, cell.findall(f"{namespace}is")))
-    value = cell.findtext(f"{namespace}v")
-    if value and kind == "s":
-        return shared_texts[int(value)]
-    return _plain_decimal(value) if value and kind == "n" else value
+    """``3`` for ``3.0`` and ``0.001`` for ``1E-3``. A long id keeps every digit, though no float could hold it."""
+    if number.removeprefix("-").isdecimal():
+        return str(int(number))
+    shortest = repr(float(number) + 0.0)
+    return format(Decimal(shortest), "f") if "e" in shortest else shortest.removesuffix(".0")
+
+
+def _cells(row: Element, namespace: str, shared_texts: Sequence[str]) -> Cells:
+    cells, column, value_tag = {}, 0, f"{namespace}v"
+    for cell in row.findall(f"{namespace}c"):
+        address, kind, text = cell.get("r"), cell.get("t", "n"), cell.findtext(value_tag)
+        column = _column_number(address) if address else column + 1
+        if kind == "inlineStr" and (item := cell.find(f"{namespace}is")) is not None:
+            text = _stored_text(item, namespace)
+        elif text and kind == "s":
+            text = shared_texts[int(text)]
+        elif text and kind == "n":
+            text = _plain_decimal(text)
+        if text:
+            cells[column] = text
+    return cells
 
 
 def _column_number(address: str) -> int:
-    return reduce(lambda number, letter: number * 26 + ord(letter) - ord("A") + 1, address.rstrip("0123456789"), 0)
+    number = 0
+    for letter in address.rstrip("0123456789"):
+        number = number * 26 + ord(letter) - ord("A") + 1
+    return number
 
 
 def first_sheet_rows(content: bytes) -> Iterator[tuple[int, Cells]]:
     """The number and the non-empty cells, by column number, of each row of the first listed sheet that has any."""
     with ZipFile(BytesIO(content)) as archive:
-        (book,) = _linked_parts(archive, "", "officeDocument").values()
-        listed_first = fromstring(archive.read(book)).find("{*}sheets/{*}sheet")
-        (link_id,) = (value for name, value in listed_first.attrib.items() if name.endswith("}id"))
+        (book_part,) = _linked_parts(archive, "", "officeDocument").values()
+        book = fromstring(archive.read(book_part))
+        namespace = book.tag.removesuffix("workbook")
+        (link_id,) = (value for name, value in book.find("{*}sheets/{*}sheet").items() if name.endswith("}id"))
         shared_texts = [
-            _stored_text(item)
-            for part in _linked_parts(archive, book, "sharedStrings").values()
-            for item in _elements(archive, part, "si")
+            _stored_text(item, namespace)
+            for part in _linked_parts(archive, book_part, "sharedStrings").values()
+            for item in _elements(archive, part, f"{namespace}si")
         ]
         number = 0
-        for row in _elements(archive, _linked_parts(archive, book, "worksheet")[link_id], "row"):
-            namespace = row.tag.removesuffix("row")
-            number, column, cells = int(row.get("r", number + 1)), 0, {}
-            for cell in row.findall(f"{namespace}c"):
-                column = _column_number(cell.attrib["r"]) if "r" in cell.attrib else column + 1
-                if text := _cell_text(cell, namespace, shared_texts):
-                    cells[column] = text
-            if cells:
+        for row in _elements(archive, _linked_parts(archive, book_part, "worksheet")[link_id], f"{namespace}row"):
+            number = int(row.get("r", number + 1))
+            if cells := _cells(row, namespace, shared_texts):
                 yield number, cells
 
 
@@ -104,7 +109,9 @@ def _read_sheet(path: str, content: bytes, columns: Sequence[str], schema: pa.Sc
     yield pa.RecordBatch.from_pylist([{"file_path": path, "headers": list(headers.items())}], schema)
 
 
-def decode_batches(files: Iterable[pa.RecordBatch], columns: Sequence[str], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+def decode_batches(
+    files: Iterable[pa.RecordBatch], columns: Sequence[str], schema: pa.Schema
+) -> Iterator[pa.RecordBatch]:
     """For each ``(file_path, file_bytes)``: a row of ``cells`` per record, then one row about the file.
 
     A workbook is read to its end before any of it is passed on, so one that breaks off gives no records. The format

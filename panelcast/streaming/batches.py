@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from panelcast.sources.releases import Draft
+from panelcast.sources.scratch import scratch_scope
 
 
 def publish_batches(
@@ -22,9 +23,13 @@ def publish_batches(
     """
     spark = stream.sparkSession
 
+    @scratch_scope()
     def write_once(batch: DataFrame, number: int) -> None:
         out = Draft(spark, out_dir, carry_over=True)
-        if out.notes.get("batch", -1) >= number:
+        last_published = out.notes.get("batch", -1)
+        if number < last_published:
+            raise RuntimeError(f"the checkpoint in {out_dir} is older than the tables published there")
+        if number == last_published:
             # A stateful query saves its state only as its output is read.
             batch.write.format("noop").mode("append").save()
             return

@@ -42,7 +42,8 @@ def count_activity(changes: DataFrame, out_dir: str, interval: str | None = None
 def _day_counts(records: DataFrame, years: YearRange, weight: int) -> DataFrame:
     """A row per usable record and day count, standing for ``weight`` records with that number of ``days``."""
     usable = encode_records(records, years, order=())
-    return usable.unpivot(list(_SCHOOL_YEAR), [ENROLLED, PRESENT], "measure", "days").withColumn("records", F.lit(weight))
+    day_counts = usable.unpivot(list(_SCHOOL_YEAR), [ENROLLED, PRESENT], "measure", "days")
+    return day_counts.withColumn("records", F.lit(weight))
 
 
 def _tally(*day_counts: DataFrame) -> DataFrame:
@@ -81,7 +82,8 @@ def track_school_totals(
 
     def revise(out: Draft, batch: DataFrame) -> None:
         accepted = merge_changes(out, materialise(batch, out.spark), remember=RECORD_COLUMNS)
-        moved = _day_counts(current_records(accepted), years, 1).union(_day_counts(replaced_records(accepted), years, -1))
+        added, removed = current_records(accepted), replaced_records(accepted)
+        moved = _day_counts(added, years, 1).union(_day_counts(removed, years, -1))
         school_years = Lookup.of(moved.select(*_SCHOOL_YEAR).distinct())
         so_far = out.read("day_tally", school_years.as_filter(["measure", "days"]))
         _write_totals(out, _tally(so_far, moved), school_years.table)

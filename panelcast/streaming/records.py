@@ -31,7 +31,9 @@ from panelcast.sources.scratch import materialise
 from panelcast.streaming.batches import publish_batches
 
 
-def track_student_years(records: DataFrame, years: YearRange, out_dir: str, interval: str | None = None) -> StreamingQuery:
+def track_student_years(
+    records: DataFrame, years: YearRange, out_dir: str, interval: str | None = None
+) -> StreamingQuery:
     """Keep ``student_years``: day totals and rate, with the school and grade of the record with the greatest id.
 
     The totals live in Spark's state store, and each batch writes only the student-years that it changed.
@@ -51,7 +53,9 @@ def track_student_years(records: DataFrame, years: YearRange, out_dir: str, inte
     )
 
 
-def quarantine_records(records: DataFrame, years: YearRange, out_dir: str, interval: str | None = None) -> StreamingQuery:
+def quarantine_records(
+    records: DataFrame, years: YearRange, out_dir: str, interval: str | None = None
+) -> StreamingQuery:
     """Append the records that cleaning cannot use to ``rejected_records``, with the reason."""
     rejected = reject_records(records, years)
     return publish_batches(rejected, out_dir, lambda out, batch: out.append("rejected_records", batch), interval)
@@ -75,7 +79,9 @@ def monitor_intake(records: DataFrame, years: YearRange, out_dir: str, interval:
     return publish_batches(totals, out_dir, lambda out, batch: out.write("intake", batch), interval, "complete")
 
 
-def resolve_duplicates(extract: DataFrame, previous: DataFrame, out_dir: str, interval: str | None = None) -> StreamingQuery:
+def resolve_duplicates(
+    extract: DataFrame, previous: DataFrame, out_dir: str, interval: str | None = None
+) -> StreamingQuery:
     """Keep ``decisions``: for each record of one arriving extract, whether it is ``kept`` and why.
 
     A new record can drop an earlier one or bring it back, so all records of a batch's students are judged again,
@@ -93,9 +99,7 @@ def resolve_duplicates(extract: DataFrame, previous: DataFrame, out_dir: str, in
             known = out.read("decisions", of_same_students).select(*judged_by, decision.alias("earlier"))
             records = materialise(records.unionByName(known))
         judged = judge_duplicates(records, prior_grades(of_same_students(previous)))
-        changed = judged.where(~decision.eqNullSafe(F.col("earlier")))
-        out.upsert(
-            "decisions", changed.select(*judged_by, "bucket", F.isnotnull("branch").alias("kept"), "branch"), [RECORD_ID]
-        )
+        changed = judged.where(~decision.eqNullSafe(F.col("earlier"))).withColumn("kept", F.isnotnull("branch"))
+        out.upsert("decisions", changed.select(*judged_by, "bucket", "kept", "branch"), [RECORD_ID])
 
     return publish_batches(extract.select(*judged_by), out_dir, revise, interval)

@@ -93,7 +93,8 @@ def _changes(random: Random, records: list[dict]) -> list[dict]:
         old = records[0] if change_id % 3 == 0 else random.choice(records[:250])
         record_id = old["record_id"] if random.random() < 0.9 else 10**6 + random.randrange(8)
         moved = {**old, "student_id": random.choice(records)["student_id"]}
-        new = random.choice([None, old, moved, {**old, "total_days_present": 20.5}, {**old, "student_grade_level": "12"}])
+        edits = [{**old, "total_days_present": 20.5}, {**old, "student_grade_level": "12"}]
+        new = random.choice([None, old, moved, *edits])
         changes.append(change(change_id, random.randrange(0, 96, 7), record_id, new))
     changes += random.choices(changes, k=30)
     random.shuffle(changes)

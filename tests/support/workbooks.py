@@ -13,6 +13,7 @@ from panelcast.schema import RECORD_COLUMNS
 
 _MAIN = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
 _LINK_TYPES = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+_REMARK = '<row r="2"><c><v>1</v></c></row>'
 _LETTERS = [first + second for first in ("", "A") for second in ascii_uppercase]
 
 
@@ -33,7 +34,7 @@ def workbook_of_xml(rows: str, shared_texts: str = "") -> bytes:
             ("data", "worksheet", "/xl/worksheets/sheet2.xml"),
             ("texts", "sharedStrings", "sharedStrings.xml"),
         ),
-        "xl/worksheets/sheet1.xml": f'<worksheet {_MAIN}><sheetData><row r="2"><c><v>1</v></c></row></sheetData></worksheet>',
+        "xl/worksheets/sheet1.xml": f"<worksheet {_MAIN}><sheetData>{_REMARK}</sheetData></worksheet>",
         "xl/worksheets/sheet2.xml": f"<worksheet {_MAIN}><sheetData>{rows}</sheetData></worksheet>",
         "xl/sharedStrings.xml": f"<sst {_MAIN}>{shared_texts}</sst>",
     }
@@ -65,7 +66,8 @@ def workbook(rows: Iterable[Sequence], inline: bool = False) -> bytes:
 
 
 def workbook_of_records(records: Iterable[Mapping], columns: Sequence[str] = RECORD_COLUMNS, inline=False) -> bytes:
-    return workbook([[name.upper() for name in columns], *([each[name] for name in columns] for each in records)], inline)
+    header = [name.upper() for name in columns]
+    return workbook([header, *([each[name] for name in columns] for each in records)], inline)
 
 
 def packed(files: Mapping[str, bytes]) -> list[dict]:

@@ -58,6 +58,11 @@ def test_a_hand_listed_year_still_counts_for_the_other_rules(panel):
     assert panel(LISTED, "school_year") == [(2019,)]
 
 
+def test_an_absurd_year_range_is_refused(spark):
+    with pytest.raises(ValueError, match="misnamed"):
+        cleaning.clean_panel(table(spark, []), YearRange(202, 2024))
+
+
 def test_unusable_records_are_quarantined_whole_with_their_first_fault(spark, tmp_path):
     records = table(
         spark,

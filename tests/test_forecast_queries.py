@@ -44,7 +44,8 @@ def holdout_errors(scored):
 def test_a_fifth_is_held_out_overall_in_each_large_district_and_in_each_half_of_the_ids(result, feature_table):
     split = result(features.holdout_split).merge(feature_table, how="outer", validate="1:1")
     assert len(split) == len(feature_table) and set(split.split) == {"train", "holdout"}
-    groups = [(None, split), *split.groupby("district_code"), *split.groupby(split.student_id > split.student_id.median())]
+    halves = split.groupby(split.student_id > split.student_id.median())
+    groups = [(None, split), *split.groupby("district_code"), *halves]
     for _, group in groups:
         assert len(group) < 100 or abs((group.split == "holdout").sum() - len(group) / 5) <= 2.5 * np.sqrt(len(group))
 
@@ -77,7 +78,8 @@ def test_the_search_starts_from_the_training_settings_and_marks_its_best_trial(r
 
 
 def test_tuned_training_saves_the_model_of_the_best_trial(spark, medium_dir, result):
-    scored, (best,) = result(forecasts.train_tuned_forecaster), result(forecasts.search_parameters).query("is_best").itertuples()
+    scored = result(forecasts.train_tuned_forecaster)
+    (best,) = result(forecasts.search_parameters).query("is_best").itertuples()
     assert set(scored.trial) == {best.trial} and scored.search_rmse.unique() == pytest.approx([best.mean_rmse])
     model_error, constant_error = holdout_errors(scored)
     assert model_error == pytest.approx(best.rmse_2024) and model_error <= 0.8 * constant_error
@@ -96,7 +98,8 @@ def test_next_years_forecast_follows_the_last_year_more_than_the_one_before(resu
 
 def test_later_years_build_on_the_first_years_forecast(result):
     ahead = result(forecasts.multi_year_forecast)
-    rates, grades = (ahead.pivot(index="student_id", columns="school_year", values=name) for name in ("prediction", "expected_grade"))
+    by_year = ahead.pivot(index="student_id", columns="school_year")
+    rates, grades = by_year.prediction, by_year.expected_grade
     assert rates[2025].equals(result(forecasts.score_next_year).set_index("student_id").prediction.sort_index())
     assert list(rates.columns) == [2025, 2026, 2027] and np.isfinite(rates).all(axis=None)
     assert 0.85 < rates[2027].corr(rates[2026]) < 1
@@ -117,7 +120,8 @@ def test_the_predictions_files_are_in_order_of_student_and_year(spark, medium_di
 
 
 def test_the_rollup_agrees_with_the_predictions_table(result, feature_table):
-    rollup, coming = result(forecasts.forecast_rollup), result(forecasts.forecast_predictions).query("school_year == 2025")
+    rollup = result(forecasts.forecast_rollup)
+    coming = result(forecasts.forecast_predictions).query("school_year == 2025")
     totals = rollup.groupby("group_level")[["students", "modelled_students"]].sum()
     assert totals.to_numpy().tolist() == [[len(coming), len(feature_table)]] * 3
     schools = coming.merge(rollup.query("group_level == 'school'"), on=["district_code", "location_id"], how="left")

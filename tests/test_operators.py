@@ -68,7 +68,8 @@ def test_collapse_sums_and_keeps_the_last_record_whatever_the_partitioning(spark
 @a_few_examples
 @given(st.dictionaries(st.tuples(st.integers(0, 3), st.integers(1, 7)), halves, min_size=1))
 def test_fill_gaps_interpolates_inside_and_holds_the_ends(spark, observed):
-    panel = spark.createDataFrame([(*key, days) for key, days in observed.items()], "entity int, period int, days double")
+    rows = [(*key, days) for key, days in observed.items()]
+    panel = spark.createDataFrame(rows, "entity int, period int, days double")
     filled = rows_of(fill_gaps(panel, "entity", "period", (1, 7), ["days"], "source"), "entity", "period", "days")
     expected = []
     for entity in sorted({entity for entity, _ in observed}):
@@ -78,7 +79,8 @@ def test_fill_gaps_interpolates_inside_and_holds_the_ends(spark, observed):
 
 
 def test_pivot_has_a_column_for_every_year_and_the_last_known_attribute(spark):
-    long = spark.createDataFrame([(1, 2019, 0.5, "A"), (1, 2021, 0.7, None)], "id int, year int, rate double, name string")
+    rows = [(1, 2019, 0.5, "A"), (1, 2021, 0.7, None)]
+    long = spark.createDataFrame(rows, "id int, year int, rate double, name string")
     wide = pivot_years(long, "id", "year", [2019, 2020, 2021], ["rate"], ["name"])
     assert wide.first().asDict() == {"id": 1, "name": "A", "rate_2019": 0.5, "rate_2020": None, "rate_2021": 0.7}
 
@@ -135,7 +137,8 @@ def test_connected_groups_match_a_search_over_long_chains_and_cycles(spark):
 def test_percentiles_are_close_to_exact_ranks_despite_ties_and_lone_rows(spark):
     random = Random(5)
     values = {"spread": [random.random() for _ in range(20_000)], "tied": [0.1] * 900 + [0.2] * 100, "lone": [0.5]}
-    rows = spark.createDataFrame([(name, each) for name in values for each in values[name]], "name string, value double")
+    pairs = [(name, each) for name, group in values.items() for each in group]
+    rows = spark.createDataFrame(pairs, "name string, value double")
     ascending = {name: sorted(group) for name, group in values.items()}
     for row in with_percentile(rows, ["name"], "value", ["value"]).collect():
         assert row.peers == len(values[row.name])

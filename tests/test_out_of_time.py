@@ -19,7 +19,7 @@ def examples(medium_dir):
 
 @pytest.fixture
 def labelled_2024(spark, medium_dir, examples):
-    """Run a query, check that it gives finite ``outputs`` for every example from 2024 on, and return the tested rows."""
+    """Run a query, check for finite ``outputs`` on every example from 2024 on, and return the labelled rows."""
 
     def run(query, *outputs):
         rows = query(spark, medium_dir).toArrow().to_pandas()

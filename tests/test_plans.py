@@ -26,13 +26,14 @@ def plan_of(capsys, configure):
 
 def test_records_become_features_with_one_shuffle_and_no_python(spark, small_dir, plan_of):
     panel = cleaning.clean_panel(read_table(spark, small_dir, "enrolments"), YEARS)
-    plan = plan_of(features.build_features(histories.training_wide(histories.training_long(panel, YEARS), YEARS), YEARS))
+    wide = histories.training_wide(histories.training_long(panel, YEARS), YEARS)
+    plan = plan_of(features.build_features(wide, YEARS))
     after_shuffle, before_shuffle = plan.split("Exchange ")
     assert "partial_" in before_shuffle and "Window" not in before_shuffle
     assert "Python" not in plan and "Join" not in after_shuffle
 
 
-def test_an_exclusion_list_too_long_to_broadcast_does_not_shuffle_the_panel_again(spark, small_dir, plan_of, as_if_huge):
+def test_exclusions_too_many_to_broadcast_do_not_shuffle_the_panel_again(spark, small_dir, plan_of, as_if_huge):
     assert plan_of(inputs.feature_table(spark, small_dir)).count("Exchange ") == 2
 
 

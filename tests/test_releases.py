@@ -1,10 +1,12 @@
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
+from panelcast.concurrency import side_by_side
 from panelcast.sources import releases
 from panelcast.sources.releases import Draft, Release, publish
-from panelcast.sources.scratch import materialise, shared_folder
+from panelcast.sources.scratch import materialise, scratch_folder, scratch_scope, shared_folder
 from tests.support.awkward import TEXTS
 from tests.support.compare import rows_of
 
@@ -25,7 +27,8 @@ def published(spark, folder):
 
 def test_a_rerun_replaces_all_tables_and_the_earlier_release_stays_readable(spark, folder, pairs):
     with publish(spark, folder) as first:
-        first.write_all({"pairs": pairs((1, "old")), "extra": pairs()})
+        first.write("pairs", pairs((1, "old")))
+        first.write("extra", pairs())
     with publish(spark, folder) as second:
         second.write("pairs", pairs((2, "new")))
     assert published(spark, folder) == [(2, "new")]
@@ -63,7 +66,11 @@ def test_upserts_replace_add_remove_and_restore_keys(spark, folder, pairs, monke
     monkeypatch.setattr(releases, "MAX_PATCHES", max_patches)
     with publish(spark, folder) as out:
         out.write("pairs", pairs((1, "a"), (2, "a"), (2, "b"), (3, "a"), (5, None)), by="value")
-    steps = [(pairs((2, "c"), (4, "c")), None), (pairs((4, "d")), pairs((3, ""), (4, ""), (1, ""))), (pairs((1, "e")), None)]
+    steps = [
+        (pairs((2, "c"), (4, "c")), None),
+        (pairs((4, "d")), pairs((3, ""), (4, ""), (1, ""))),
+        (pairs((1, "e")), None),
+    ]
     for rows, cleared in steps:
         with publish(spark, folder, carry_over=True) as out:
             out.upsert("pairs", rows, ["id"], clear=cleared and cleared.select("id"))
@@ -75,6 +82,15 @@ def test_intermediate_tables_go_to_the_folder_that_the_session_names(spark, tmp_
     assert all(str(tmp_path) in path for path in materialise(spark.range(3)).inputFiles())
 
 
+def test_a_scope_removes_the_scratch_folders_made_inside_it_and_no_others(spark):
+    outside = scratch_folder(spark)
+    with scratch_scope():
+        inside = [scratch_folder(spark), *side_by_side(spark, [lambda: scratch_folder(spark)])]
+        assert all(Path(folder).exists() for folder in inside)
+    assert not any(Path(folder).exists() for folder in inside)
+    assert Path(outside).exists()
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
