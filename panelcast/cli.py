@@ -1,92 +1,181 @@
-"""The batch jobs on the command line."""
+"""The jobs and the ready-made queries on the command line."""
 
+import inspect
 import json
 import logging
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import get_args
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from panelcast.jobs import full_run, merge, predict, prepare, train
+from panelcast.jobs import correct, full_run, merge, predict, prepare, train
 from panelcast.models.settings import DEFAULT_TRIALS
+from panelcast.plans.duplicates import Fallback
+from panelcast.plans.histories import GradeFill
+from panelcast.plans.merging import REPAIR_YEAR
+from panelcast.queries import (
+    baselines,
+    cleaning,
+    corrections,
+    features,
+    files,
+    forecasts,
+    histories,
+    merging,
+    reports,
+    streams,
+)
 from panelcast.schema import YearRange
 from panelcast.session import build_session
-from panelcast.sources.releases import Release
+from panelcast.sources.releases import FILE_FORMATS, Release, publish
 from panelcast.sources.tables import read_as
+from panelcast.sources.workbooks import stream_raw_files
+from panelcast.streaming.workbooks import land_workbooks
+
+QUERIES = {
+    name: query
+    for module in (files, merging, cleaning, histories, features, baselines, forecasts, reports, corrections, streams)
+    for name, query in inspect.getmembers(module, inspect.isfunction)
+    if query.__module__ == module.__name__ and not name.startswith("_")
+}
 
 _RAW = "a folder tree of <year>_attendance_data.xlsx files, or a .parquet table that packs one"
 _TABLES = "the output folder of prepare"
 _OUT = "the folder to publish in"
 
 
-def _year_range(text: str) -> YearRange:
-    try:
-        first, last = map(int, text.split("-"))
-        return YearRange(first, last)
-    except ValueError:
-        raise ArgumentTypeError(f"{text!r} is not a range of years such as 2019-2024") from None
+def _excluded_years(spark: SparkSession, given: Namespace) -> DataFrame | None:
+    return read_as(spark, given.exclude, "excluded_years") if given.exclude else None
 
 
-def _parser() -> ArgumentParser:
-    parser = ArgumentParser(prog="panelcast", description="Clean attendance records and forecast next year's rates.")
-    jobs = parser.add_subparsers(dest="job", required=True)
-
-    def job(name: str, summary: str, **folders: str) -> ArgumentParser:
-        command = jobs.add_parser(name, help=summary, description=summary)
-        for folder, meaning in folders.items():
-            command.add_argument(folder, help=meaning)
-        return command
-
-    job("ingest", "load raw workbooks into one typed table, as they are", raw=_RAW, out=_OUT)
-    job("merge", "merge raw workbooks into one table of records", raw=_RAW, out=_OUT)
-    cleaning = job(
-        "prepare",
-        "clean merged records into the long, wide and short tables",
-        merged="the output folder of merge, or a stacked CSV file",
-        out=_OUT,
-    )
-    cleaning.add_argument("--years", type=_year_range, metavar="FIRST-LAST", help="required for a CSV file")
-    cleaning.add_argument("--exclude", metavar="PARQUET", help="a table of student_id and school_year to leave out")
-    training = job("train", "fit, evaluate and save the model", tables=_TABLES, out=_OUT)
-    job("predict", "publish predictions and alerts", model="the output folder of train", tables=_TABLES, out=_OUT)
-    everything = job("run", "merge, prepare, train and predict, skipping what is up to date", raw=_RAW, out=_OUT)
-    for command in (training, everything):
-        command.add_argument("--settings", metavar="JSON", help="model settings; the default is the full-size model")
-        command.add_argument("--tune", action="store_true", help="search for better settings first")
-        command.add_argument("--trials", type=int, default=DEFAULT_TRIALS, help="settings to try (default %(default)s)")
-    return parser
+def _ingest(spark: SparkSession, given: Namespace) -> Release:
+    """Load raw workbooks into one typed table, as they are."""
+    return merge.ingest_workbooks(spark, given.raw, given.out)
+
+
+def _land(spark: SparkSession, given: Namespace) -> Release:
+    """Load the workbooks that have arrived since the last time, and keep a ledger of the files."""
+    land_workbooks(stream_raw_files(spark, given.raw), given.out, given.every).awaitTermination()
+    return Release(spark, given.out)
+
+
+def _merge(spark: SparkSession, given: Namespace) -> Release:
+    """Merge raw workbooks into one table of records."""
+    listed = spark.read.parquet(given.exclude) if given.exclude else None
+    return merge.merge_workbooks(spark, given.raw, given.out, listed, given.repair_year, given.fallback, given.format)
 
 
 def _prepare(spark: SparkSession, given: Namespace) -> Release:
-    exclusions = read_as(spark, given.exclude, "excluded_years") if given.exclude else None
+    """Clean merged records into the long, wide and short tables."""
+    options = {"exclusions": _excluded_years(spark, given), "file_format": given.format, "grade_fill": given.grade_fill}
     if Release(spark, given.merged).number:
-        return prepare.prepare_merged(spark, given.merged, given.out, given.years, exclusions)
+        return prepare.prepare_merged(spark, given.merged, given.out, given.years, **options)
     if given.years is None:
         raise SystemExit(f"{given.merged} holds no output of merge; to read it as CSV, give --years")
-    return prepare.prepare_csv(spark, given.merged, given.years, given.out, exclusions)
+    return prepare.prepare_csv(spark, given.merged, given.years, given.out, **options)
+
+
+def _train(spark: SparkSession, given: Namespace) -> Release:
+    """Fit, evaluate and save the model."""
+    return train.train(spark, given.tables, given.out, given.settings, given.tune, given.trials)
+
+
+def _predict(spark: SparkSession, given: Namespace) -> Release:
+    """Publish predictions and alerts."""
+    return predict.predict(spark, given.model, given.tables, given.out)
 
 
 def _run(spark: SparkSession, given: Namespace) -> Release:
-    match given.job:
-        case "ingest":
-            return merge.ingest_workbooks(spark, given.raw, given.out)
-        case "merge":
-            return merge.merge_workbooks(spark, given.raw, given.out)
-        case "prepare":
-            return _prepare(spark, given)
-        case "train":
-            return train.train(spark, given.tables, given.out, given.settings, given.tune, given.trials)
-        case "predict":
-            return predict.predict(spark, given.model, given.tables, given.out)
-        case _:
-            return full_run.run_all(spark, given.raw, given.out, given.settings, given.tune, given.trials)
+    """Merge, prepare, train and predict, skipping what is up to date."""
+    return full_run.run_all(spark, given.raw, given.out, given.settings, given.tune, given.trials)
+
+
+def _store(spark: SparkSession, given: Namespace) -> Release:
+    """Store enrolment records and their clean panel, ready for corrections."""
+    records = read_as(spark, given.records, "enrolments")
+    return correct.store_panel(records, given.years, given.out, _excluded_years(spark, given))
+
+
+def _correct(spark: SparkSession, given: Namespace) -> Release:
+    """Merge corrections into stored records, and refresh the panel of the students they affect."""
+    changes = read_as(spark, given.changes, "resubmissions")
+    return correct.refresh_panel(changes, given.store, _excluded_years(spark, given))
+
+
+def _compact(spark: SparkSession, given: Namespace) -> Release:
+    """Rewrite the tables that have had upserts, so that other tools can read their folders."""
+    with publish(spark, given.folder, carry_over=True) as out:
+        for name in filter(out.has_upserts, out.names):
+            out.compact(name)
+    return out
+
+
+def _query(spark: SparkSession, given: Namespace) -> Release:
+    """Publish the result of a ready-made query."""
+    with publish(spark, given.out, carry_over=True) as out:
+        out.write(given.name, QUERIES[given.name](spark, given.data), file_format=given.format)
+    return out
+
+
+def _year_range(text: str) -> YearRange:
+    try:
+        first, last = map(int, text.split("-"))
+        return YearRange(first, last)
+    except ValueError:
+        raise ArgumentTypeError(f"{text!r} is not a range of years such as 2019-2024") from None
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="panelcast", description="Clean attendance records and forecast next year's rates.")
+    commands = parser.add_subparsers(metavar="COMMAND", required=True)
+
+    def command(name: str, action: Callable[[SparkSession, Namespace], Release], **paths: str) -> None:
+        added = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
+        added.set_defaults(action=action)
+        for path, meaning in paths.items():
+            added.add_argument(path, help=meaning)
+
+    def option(flag: str, of: Sequence[str], meaning: str, **details: object) -> None:
+        for name in of:
+            commands.choices[name].add_argument(flag, help=meaning, **details)
+
+    command("run", _run, raw=_RAW, out=_OUT)
+    command("merge", _merge, raw=_RAW, out=_OUT)
+    command("prepare", _prepare, merged="the output folder of merge, or a stacked CSV file", out=_OUT)
+    command("train", _train, tables=_TABLES, out=_OUT)
+    command("predict", _predict, model="the output folder of train", tables=_TABLES, out=_OUT)
+    command("ingest", _ingest, raw=_RAW, out=_OUT)
+    command("land", _land, raw=_RAW, out=_OUT)
+    command("store", _store, records="a Parquet table of enrolment records", out=_OUT)
+    command("correct", _correct, changes="a Parquet table of resubmissions", store="the output folder of store")
+    command("compact", _compact, folder="the output folder of any job")
+    command("query", _query)
+
+    option("name", ["query"], "one of %(choices)s", choices=sorted(QUERIES), metavar="name")
+    option("data", ["query"], "a folder of input tables")
+    option("out", ["query"], _OUT)
+    option("--format", ["merge", "prepare", "query"], "default %(default)s", choices=FILE_FORMATS, default="csv")
+    option("--exclude", ["merge"], "a table of file_path and sheet_row to leave out", metavar="PARQUET")
+    option("--repair-year", ["merge"], "the extract to repair (default %(default)s)", type=int, default=REPAIR_YEAR)
+    option("--fallback", ["merge"], "who keeps their highest wrong grade", choices=get_args(Fallback), default="always")
+    option("--years", ["prepare"], "required for a CSV file", type=_year_range, metavar="FIRST-LAST")
+    option("--years", ["store"], "the school years to keep", type=_year_range, metavar="FIRST-LAST", required=True)
+    option("--exclude", ["prepare", "store", "correct"], "a table of student-years to leave out", metavar="PARQUET")
+    option("--grade-fill", ["prepare"], "how a missing grade is filled", choices=get_args(GradeFill), default="step")
+    option("--settings", ["train", "run"], "model settings; the default is the full-size model", metavar="JSON")
+    option("--tune", ["train", "run"], "search for better settings first", action="store_true")
+    option("--trials", ["train", "run"], "settings to try (default %(default)s)", type=int, default=DEFAULT_TRIALS)
+    option("--every", ["land"], "keep running, and look for new files this often, such as '5 minutes'")
+    return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job, then print its notes and the folders of its tables as JSON."""
+    """Run one command, then print as JSON what it published: notes, the folders of each table, and what to compact."""
     given = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("panelcast").setLevel(logging.INFO)
-    release = _run(build_session(), given)
+    release = given.action(build_session(), given)
     tables = {name: release.locations(name) for name in sorted(release.names)}
-    print(json.dumps({"notes": release.notes, "tables": tables}, indent=2))
+    to_compact = list(filter(release.has_upserts, tables))
+    print(json.dumps({"notes": release.notes, "tables": tables, "to_compact": to_compact}, indent=2))

@@ -11,14 +11,9 @@ def position(order: Sequence[str]) -> Column:
     return F.col(order[0]) if len(order) == 1 else F.struct(*order)
 
 
-def first_known(column: str, place: Column) -> Column:
-    """The earliest value that is not null."""
-    return F.min_by(column, F.when(F.isnotnull(column), place))
-
-
-def last_known(column: str, place: Column) -> Column:
-    """The latest value that is not null."""
-    return F.max_by(column, F.when(F.isnotnull(column), place))
+def last_known(column: str, place: str) -> Column:
+    """The latest value of a column that is not null, by the column ``place``. It keeps the column's name."""
+    return F.expr(f"max_by({column}, {place}) FILTER (WHERE {column} IS NOT NULL) AS {column}")
 
 
 def total(value: Column) -> Column:

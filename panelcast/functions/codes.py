@@ -1,6 +1,6 @@
 """Reading coded text. Matching is exact: nothing is trimmed or case-folded, and only ASCII digits are digits."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
@@ -33,11 +33,17 @@ def recode(code: Column, spellings: Mapping[str, str]) -> Column:
 
 def code_number(code: Column, numbers: Mapping[str, int]) -> Column:
     """The number of a listed code; a whole number such as ``3``, ``03`` or ``3.0`` is itself; all else is null."""
-    whole_number = F.when(matches(code, r"-?[0-9]{1,9}(?:\.0)?"), F.substring_index(code, ".", 1).try_cast("int"))
-    return _look_up(code, numbers, whole_number)
+    # Most codes are a single digit, which is far cheaper to recognise than a pattern.
+    is_digit = (F.octet_length(code) == 1) & code.between("0", "9")
+    whole_number = F.when(is_digit, code).when(matches(code, r"-?[0-9]{1,9}(?:\.0)?"), F.substring_index(code, ".", 1))
+    return _look_up(code, numbers, whole_number.try_cast("int"))
 
 
-def starting_year(school_year: Column) -> Column:
-    """2021 for ``2021-2022``, ``2021-22`` or ``2021``; null for any other spelling."""
+def starting_year(school_year: Column, usual: Iterable[int] = ()) -> Column:
+    """2021 for ``2021-2022``, ``2021-22`` or ``2021``; null for any other spelling.
+
+    Naming the ``usual`` years changes no result, but spares their records the pattern match.
+    """
     start = F.substring_index(school_year, "-", 1)
-    return F.when(matches(start, "[0-9]{4}"), start.try_cast("int"))
+    is_usual = start.isin([str(year) for year in usual if 1000 <= year <= 9999])
+    return F.when(is_usual | matches(start, "[0-9]{4}"), F.left(school_year, F.lit(4)).try_cast("int"))

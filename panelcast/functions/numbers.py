@@ -18,6 +18,7 @@ def finite(value: Column) -> Column:
 
 
 def nan_to_null(value: Column) -> Column:
+    """The value, or null for NaN. The infinities stay."""
     return F.when(~F.isnan(value), value)
 
 

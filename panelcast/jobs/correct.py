@@ -1,6 +1,7 @@
 """Keeping stored records, and the panel made from them, up to date with the districts' corrections."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -16,6 +17,7 @@ from panelcast.sources.scratch import materialise, scratch_scope
 
 
 def write_records(out: Draft, records: DataFrame) -> None:
+    """Start the stored ``records`` table, by extract year."""
     out.write("records", corrections.as_stored(records), by=EXTRACT_YEAR)
 
 
@@ -71,6 +73,9 @@ def refresh_panel(changes: DataFrame, store_dir: str, exclusions: DataFrame | No
         students = Lookup.of(corrections.affected_students(merge_changes(out, changes)))
         before = out.read("panel", students.as_filter(STUDENT_YEAR))
         after = materialise(clean_panel(read_records(out, students), years_of(out), exclusions))
-        out.write("panel_changes", differences(before, after, STUDENT_YEAR))
-        out.upsert("panel", after, [STUDENT], clear=students.table)
+        writes = [
+            partial(out.write, "panel_changes", differences(before, after, STUDENT_YEAR)),
+            partial(out.upsert, "panel", after, [STUDENT], clear=students.table),
+        ]
+        side_by_side(out.spark, writes)
     return out

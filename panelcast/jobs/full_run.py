@@ -24,7 +24,8 @@ def run_all(
     """Merge, prepare, train and predict into folders of ``out_dir``, and return the release with the forecasts.
 
     A job is skipped if its published output was made from the same input. A stopped run therefore resumes at the
-    first unfinished job, and changed workbooks or settings redo just the jobs that depend on them.
+    first unfinished job, and changed workbooks or settings redo just the jobs that depend on them. The tables
+    between the jobs are Parquet, since each is read again at once.
     """
 
     def unless_done(name: str, made_from: str | dict, job: Callable[[str], Release]) -> Release:
@@ -35,8 +36,12 @@ def run_all(
         return published
 
     settings = train.read_settings(spark, settings_file)
-    merged = unless_done("merged", fingerprint(spark, raw), lambda out: merge.merge_workbooks(spark, raw, out))
-    tables = unless_done("tables", merged.identity, lambda out: prepare.prepare_merged(spark, merged.folder, out))
+    merged = unless_done(
+        "merged", fingerprint(spark, raw), lambda out: merge.merge_workbooks(spark, raw, out, file_format="parquet")
+    )
+    tables = unless_done(
+        "tables", merged.identity, lambda out: prepare.prepare_merged(spark, merged.folder, out, file_format="parquet")
+    )
     trained = unless_done(
         "model",
         train.made_from(tables, settings, trials if tune else None),

@@ -1,12 +1,15 @@
 """Loading and merging the yearly extracts."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelcast.concurrency import side_by_side
 from panelcast.jobs.notes import note_years
 from panelcast.plans import merging
+from panelcast.plans.duplicates import Fallback
 from panelcast.schema import EXTRACT_YEAR, RECORD_COLUMNS
 from panelcast.sources.releases import Release, publish
 from panelcast.sources.scratch import scratch_scope
@@ -21,16 +24,28 @@ def ingest_workbooks(spark: SparkSession, raw: str, out_dir: str) -> Release:
     """Publish the workbooks under ``raw`` as ``records``, by extract year, and the rest as ``unreadable_workbooks``."""
     workbooks = Workbooks(read_raw_files(spark, raw))
     with publish(spark, out_dir) as out:
-        out.write("records", workbooks.records(), by=EXTRACT_YEAR)
-        out.write("unreadable_workbooks", workbooks.unreadable())
+        writes = [
+            partial(out.write, "records", workbooks.records(), by=EXTRACT_YEAR),
+            partial(out.write, "unreadable_workbooks", workbooks.unreadable()),
+        ]
+        side_by_side(spark, writes)
     return out
 
 
 @scratch_scope()
-def merge_workbooks(spark: SparkSession, raw: str, out_dir: str) -> Release:
-    """Publish the workbooks under ``raw`` as one ``merged`` CSV table, with the columns that order its records.
+def merge_workbooks(
+    spark: SparkSession,
+    raw: str,
+    out_dir: str,
+    exclusions: DataFrame | None = None,
+    repair_year: int = merging.REPAIR_YEAR,
+    fallback: Fallback = "always",
+    file_format: str = "csv",
+) -> Release:
+    """Publish the workbooks under ``raw`` as one ``merged`` table, with the columns that order its records.
 
     ``unreadable_workbooks`` and ``missing_years`` tell what each folder failed to deliver; the rest of it is used.
+    ``exclusions`` lists records of the ``repair_year`` to leave out, by ``file_path`` and ``sheet_row``.
     """
     made_from = fingerprint(spark, raw)
     workbooks = Workbooks(read_raw_files(spark, raw))
@@ -40,12 +55,15 @@ def merge_workbooks(spark: SparkSession, raw: str, out_dir: str) -> Release:
     records = workbooks.records()
     is_new = F.col(EXTRACT_YEAR) >= FIRST_NEW_LAYOUT_YEAR
     harmonised = merging.harmonise(records.where(~is_new), records.where(is_new), WORKBOOK_ORDER)
-    merged = merging.merge(harmonised, order=WORKBOOK_ORDER)
+    merged = merging.merge(harmonised, exclusions, WORKBOOK_ORDER, repair_year, fallback)
+    columns = (*WORKBOOK_ORDER, EXTRACT_YEAR, "branch", *RECORD_COLUMNS)
     with publish(spark, out_dir) as out:
-        columns = (*WORKBOOK_ORDER, EXTRACT_YEAR, "branch", *RECORD_COLUMNS)
-        out.write("merged", merged.selectExpr(*columns), file_format="csv")
-        out.write("unreadable_workbooks", workbooks.unreadable())
-        out.write("missing_years", workbooks.missing_years(years))
+        writes = [
+            partial(out.write, "merged", merged.selectExpr(*columns), file_format=file_format),
+            partial(out.write, "unreadable_workbooks", workbooks.unreadable()),
+            partial(out.write, "missing_years", workbooks.missing_years(years)),
+        ]
+        side_by_side(spark, writes)
         out.notes.update(made_from=made_from, order=merging.merged_order(WORKBOOK_ORDER))
         note_years(out, years)
     return out

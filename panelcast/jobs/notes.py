@@ -5,6 +5,7 @@ from panelcast.sources.releases import Draft, Release
 
 
 def note_years(out: Draft, years: YearRange) -> None:
+    """Record the year range, for ``years_of``."""
     out.notes["years"] = [years.first, years.last]
 
 

@@ -9,10 +9,11 @@ from panelcast.concurrency import side_by_side
 from panelcast.jobs.notes import note_years, years_of
 from panelcast.operators.ordering import in_file_order
 from panelcast.plans import cleaning, histories
-from panelcast.schema import RECORD_ID, STUDENT, STUDENT_YEAR, YEAR, YearRange
+from panelcast.plans.histories import GradeFill
+from panelcast.schema import RECORD_ID, STUDENT, YEAR, YearRange
 from panelcast.sources import merged_csv
 from panelcast.sources.releases import Draft, Release, publish
-from panelcast.sources.scratch import materialise, scratch_scope
+from panelcast.sources.scratch import checkpoint, scratch_scope
 
 
 @scratch_scope()
@@ -20,8 +21,8 @@ def load_merged_csv(spark: SparkSession, merged_file: str, out_dir: str) -> Rele
     """Publish the lines of a stacked CSV file as typed ``records`` and ``malformed_lines``."""
     parsed = merged_csv.parse_lines(merged_csv.read_lines(spark, merged_file))
     with publish(spark, out_dir) as out:
-        out.write("records", merged_csv.well_formed(parsed))
-        out.write("malformed_lines", merged_csv.malformed(parsed))
+        tables = {"records": merged_csv.well_formed(parsed), "malformed_lines": merged_csv.malformed(parsed)}
+        side_by_side(spark, [partial(out.write, name, rows) for name, rows in tables.items()])
     return out
 
 
@@ -43,56 +44,72 @@ def _write_tables(
     years: YearRange,
     order: Sequence[str],
     exclusions: DataFrame | None,
-    file_format: str = "csv",
+    file_format: str,
+    grade_fill: GradeFill,
 ) -> None:
-    panel = cleaning.clean_panel(records, years, exclusions, order)
-    long, short = histories.split_histories(materialise(histories.all_histories(panel, years)))
+    students = histories.due_a_forecast(cleaning.clean_histories(records, years, exclusions, order), years)
+    # Each student's rows come from one history, so sorting the histories once puts all three tables in order.
+    sort_students = partial(checkpoint, in_file_order(students, [STUDENT]))
+    in_order, _ = side_by_side(out.spark, [sort_students, partial(_quarantine, out, records, years)])
     tables = {
-        "long": in_file_order(long, STUDENT_YEAR),
-        "wide": in_file_order(histories.training_wide(long, years), [STUDENT]),
-        "short": in_file_order(short, STUDENT_YEAR),
+        "long": histories.training_long(in_order, years, grade_fill),
+        "wide": histories.training_wide(in_order, years, grade_fill),
+        "short": histories.short_history(in_order, years),
     }
-    writes = [partial(out.write, name, rows, file_format=file_format) for name, rows in tables.items()]
-    side_by_side(out.spark, [*writes, lambda: _quarantine(out, records, years)])
+    side_by_side(out.spark, [partial(out.write, name, rows, file_format=file_format) for name, rows in tables.items()])
     note_years(out, years)
 
 
-@scratch_scope()
 def prepare_records(
-    records: DataFrame, years: YearRange, out_dir: str, exclusions: DataFrame | None = None, file_format: str = "csv"
+    records: DataFrame,
+    years: YearRange,
+    out_dir: str,
+    exclusions: DataFrame | None = None,
+    file_format: str = "csv",
+    grade_fill: GradeFill = "step",
 ) -> Release:
     """Publish the ``long``, ``wide`` and ``short`` tables, ordered by student and year, and the ``rejected_records``.
 
-    ``exclusions`` lists ``(student_id, school_year)`` pairs to leave out.
+    ``exclusions`` lists ``(student_id, school_year)`` pairs to leave out. Nothing is published if the wide table
+    finds a student with two rows for one year.
     """
     with publish(records.sparkSession, out_dir) as out:
-        _write_tables(out, records, years, [RECORD_ID], exclusions, file_format)
+        _write_tables(out, records, years, [RECORD_ID], exclusions, file_format, grade_fill)
     return out
 
 
 @scratch_scope()
 def prepare_csv(
-    spark: SparkSession, merged_file: str, years: YearRange, out_dir: str, exclusions: DataFrame | None = None
+    spark: SparkSession,
+    merged_file: str,
+    years: YearRange,
+    out_dir: str,
+    exclusions: DataFrame | None = None,
+    file_format: str = "csv",
+    grade_fill: GradeFill = "step",
 ) -> Release:
     """Like ``prepare_records``, from a stacked CSV file in line order. It also publishes the ``malformed_lines``."""
     parsed = merged_csv.parse_lines(merged_csv.read_lines(spark, merged_file))
+    records = merged_csv.well_formed(parsed)
     with publish(spark, out_dir) as out:
-        _write_tables(out, merged_csv.well_formed(parsed), years, [merged_csv.LINE_ID], exclusions)
+        _write_tables(out, records, years, [merged_csv.LINE_ID], exclusions, file_format, grade_fill)
         out.write("malformed_lines", merged_csv.malformed(parsed))
     return out
 
 
-@scratch_scope()
 def prepare_merged(
     spark: SparkSession,
     merged_dir: str,
     out_dir: str,
     years: YearRange | None = None,
     exclusions: DataFrame | None = None,
+    file_format: str = "csv",
+    grade_fill: GradeFill = "step",
 ) -> Release:
     """Like ``prepare_records``, from the output of a merge job. The years default to those of its workbooks."""
     merged = Release(spark, merged_dir)
+    records, years = merged.read("merged"), years or years_of(merged)
     with publish(spark, out_dir) as out:
-        _write_tables(out, merged.read("merged"), years or years_of(merged), merged.notes["order"], exclusions)
+        _write_tables(out, records, years, merged.notes["order"], exclusions, file_format, grade_fill)
         out.notes["made_from"] = merged.identity
     return out

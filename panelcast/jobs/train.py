@@ -84,15 +84,15 @@ def train(
         if tune:
             settings = _write_search(out, features, years, settings, trials)
 
-        matrix = training_matrix(features, years.last)
-        model = _save_and_reload(out, Forecaster.fit(training_rows(matrix, settings.seed), settings))
-        out.write("evaluation", evaluate(model, matrix))
-        out.notes.update(holdout_errors(out.read("evaluation"), features, years))
+        fitted = Forecaster.fit(training_rows(training_matrix(features, years.last), settings.seed), settings)
+        out.write("evaluation", evaluate(_save_and_reload(out, fitted), features, years))
+        out.notes.update(holdout_errors(out.read("evaluation"), years))
     logger.info("Holdout root mean squared error: %s", out.notes["holdout_rmse"])
     return out
 
 
 def model_folder(trained: Release) -> str:
+    """Where ``train`` saved its model."""
     (folder,) = trained.locations("model")
     return folder
 

@@ -103,12 +103,14 @@ class InputEncoder:
         return joined.withColumn(FEATURES, vector).selectExpr(*rows.columns, FEATURES)
 
     def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the effects as a table, and the names of the inputs beside it."""
         self.effects.table.write.parquet(f"{folder}/category_effects")
         described = {**vars(self), "effects": {"size": self.effects.size}}
         files.create_text(spark, f"{folder}/inputs.json", json.dumps(described, indent=2))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "InputEncoder":
+        """Read back what ``save`` wrote."""
         described = json.loads(files.read_text(spark, f"{folder}/inputs.json"))
         table = spark.read.schema(_EFFECTS_SCHEMA).parquet(f"{folder}/category_effects")
         return cls(**{**described, "effects": Lookup(table, **described["effects"])})

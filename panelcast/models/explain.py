@@ -73,6 +73,7 @@ class Explainer:
         return small_table(self.spark, rows, {"column_name": "string", "importance": "double", "place": "int"})
 
     def leaves(self) -> list[Leaf]:
+        """The leaves of all trees, each with the conditions on the way to it."""
         return [
             leaf
             for nodes, weight in zip(self._trees, self._weights)

@@ -13,7 +13,7 @@ from panelcast.models.settings import Settings
 from panelcast.models.split import is_held_out
 from panelcast.schema import ATTRIBUTES, LABEL, STUDENT
 from panelcast.sources import files
-from panelcast.sources.scratch import shared_folder
+from panelcast.sources.scratch import checkpoint
 
 # Candidate thresholds per input.
 BINS = 64
@@ -30,16 +30,21 @@ def fit_encoder(train: DataFrame, key: Sequence[str] = (STUDENT,)) -> InputEncod
     return InputEncoder.fit(train, categories, [name for name in types if name not in categories])
 
 
-def fit_trees(encoded: DataFrame, rows: int, settings: Settings, key: Sequence[str] = (STUDENT,)) -> GBTRegressionModel:
-    """Boost on squared error.
+def training_set(encoder: InputEncoder, train: DataFrame, key: Sequence[str] = (STUDENT,)) -> DataFrame:
+    """The vectors and labels of the rows that ``encoder`` was fitted on, stored for the several passes of a fit.
 
-    MLlib draws its samples per partition, so the rows are first laid out by their key and their number alone. The
-    same rows then give the same model, on any cluster and whatever files they came from.
+    MLlib draws its samples per partition, so the rows are laid out by their key and their number alone. The same
+    rows then give the same model, on any cluster and whatever files they came from.
     """
-    shared_folder(encoded.sparkSession)
+    rows = encoder.training_rows
     tasks = max(math.ceil(rows / MOST_ROWS_PER_TASK), min(math.ceil(rows / FEWEST_ROWS_PER_TASK), SMALL_SET_TASKS))
-    laid_out = encoded.select(*key, FEATURES, LABEL).repartition(tasks, *key).sortWithinPartitions(*key)
-    return GBTRegressor(lossType="squared", maxBins=BINS, **settings.mllib_params()).fit(laid_out)
+    encoded = encoder.for_training(train).select(*key, FEATURES, LABEL)
+    return checkpoint(encoded.repartition(tasks, *key).sortWithinPartitions(*key))
+
+
+def fit_trees(vectors: DataFrame, settings: Settings) -> GBTRegressionModel:
+    """Boost on the squared error of a ``training_set``."""
+    return GBTRegressor(lossType="squared", maxBins=BINS, **settings.mllib_params()).fit(vectors)
 
 
 def training_rows(matrix: DataFrame, seed: int) -> DataFrame:
@@ -59,7 +64,7 @@ class Forecaster:
     def fit(cls, train: DataFrame, settings: Settings, key: Sequence[str] = (STUDENT,)) -> "Forecaster":
         """Learn ``label`` from the other columns but the ``key``. ``train`` is read several times; store it first."""
         encoder = fit_encoder(train, key)
-        return cls(encoder, fit_trees(encoder.for_training(train), encoder.training_rows, settings, key), settings)
+        return cls(encoder, fit_trees(training_set(encoder, train, key), settings), settings)
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``prediction``, which is never null and not clipped. Fails if an input of the model is absent."""
@@ -75,11 +80,13 @@ class Forecaster:
         )
 
     def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the trees, the names and encodings of their inputs, and the settings into a new folder."""
         self.encoder.save(spark, folder)
         self.trees.save(f"{folder}/trees")
         files.create_text(spark, f"{folder}/settings.json", self.settings.to_json())
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Forecaster":
+        """Read back what ``save`` wrote."""
         settings = Settings.from_json(files.read_text(spark, f"{folder}/settings.json"))
         return cls(InputEncoder.load(spark, folder), GBTRegressionModel.load(f"{folder}/trees"), settings)

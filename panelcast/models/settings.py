@@ -1,13 +1,27 @@
 """Settings of the boosted trees, and the candidates that a search tries."""
 
 import json
+import logging
 import math
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass, fields, replace
 from random import Random
 
+logger = logging.getLogger(__name__)
+
 DEFAULT_SEED = 999
 DEFAULT_TRIALS = 80
 
+# LightGBM's parameter names, with the setting that each one stands for.
+_LIGHTGBM_NAMES = {
+    "n_estimators": "trees",
+    "learning_rate": "learning_rate",
+    "num_leaves": "max_leaves",
+    "min_child_samples": "min_leaf_rows",
+    "feature_fraction": "column_share",
+    "bagging_fraction": "row_share",
+    "random_state": "seed",
+}
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -29,10 +43,19 @@ class Settings:
 
     @classmethod
     def from_json(cls, text: str) -> "Settings":
-        """Settings that the text leaves out keep their default."""
-        return cls(**json.loads(text))
+        """Read a JSON object of settings, or one with LightGBM ``params``. What it leaves out keeps its default."""
+        given = json.loads(text)
+        if "params" in given:
+            params = given["params"]
+            given = {ours: params[theirs] for theirs, ours in _LIGHTGBM_NAMES.items() if theirs in params}
+            if ignored := sorted(params.keys() - _LIGHTGBM_NAMES.keys()):
+                logger.warning("These parameters have no counterpart and are ignored: %s", ", ".join(ignored))
+        if unknown := sorted(given.keys() - {each.name for each in fields(cls)}):
+            raise ValueError(f"there are no settings named {', '.join(unknown)}")
+        return cls(**given)
 
     def to_json(self) -> str:
+        """The text that ``from_json`` reads back."""
         return json.dumps(asdict(self), indent=2)
 
     def mllib_params(self) -> dict:

@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 from panelcast.concurrency import side_by_side
 from panelcast.functions.aggregates import rmse
 from panelcast.models.encoding import FEATURES
-from panelcast.models.forecaster import fit_encoder, fit_trees, training_rows
+from panelcast.models.forecaster import fit_encoder, fit_trees, training_rows, training_set
 from panelcast.models.settings import DEFAULT_TRIALS, Settings, candidate_settings
 from panelcast.models.split import is_held_out
 from panelcast.operators.wide import dated
 from panelcast.plans.features import training_matrix
-from panelcast.schema import LABEL, PREDICTION, STUDENT, YearRange
-from panelcast.sources.scratch import materialise
+from panelcast.schema import LABEL, PREDICTION, YearRange
+from panelcast.sources.scratch import checkpoint
 from panelcast.sources.tables import small_table
 
 BACKTEST_YEARS = 3
@@ -33,6 +33,7 @@ _SEARCHED_TYPES = {
 
 
 def backtest_years(years: YearRange) -> list[int]:
+    """The last years of the range, on which forecasts are tried out."""
     return list(years)[-BACKTEST_YEARS:]
 
 
@@ -54,20 +55,22 @@ class _TargetYear:
 
     @classmethod
     def prepare(cls, features: DataFrame, year: int, seed: int) -> "_TargetYear":
+        """Encode what was known before ``year``, with effects learnt from that year's training students."""
         matrix = training_matrix(features, year)
         train = training_rows(matrix, seed)
         held_out = matrix.where(F.isnotnull(LABEL) & is_held_out(seed))
         encoder = fit_encoder(train)
         return cls(
             year,
-            materialise(encoder.for_training(train).select(STUDENT, FEATURES, LABEL)),
+            training_set(encoder, train),
             encoder.training_rows,
-            materialise(encoder.for_scoring(held_out).select(FEATURES, LABEL)),
+            checkpoint(encoder.for_scoring(held_out).select(FEATURES, LABEL)),
             *held_out.select(F.count("*"), rmse(F.col(LABEL) - encoder.mean_label)).first(),
         )
 
     def error_of(self, settings: Settings) -> float | None:
-        scored = fit_trees(self.train, self.train_students, settings).transform(self.holdout)
+        """Fit a model, and measure it on the held-out students if there are any."""
+        scored = fit_trees(self.train, settings).transform(self.holdout)
         # The last bits depend on the order of summing, and must not decide between two trials.
         return scored.select(F.round(rmse(F.col(PREDICTION) - F.col(LABEL)), 12)).first()[0]
 
@@ -126,13 +129,16 @@ class Search:
 
     @property
     def best_settings(self) -> Settings:
+        """The settings of the best trial."""
         return self.candidates[self.best_trial]
 
     @property
     def best_error(self) -> float | None:
+        """The mean error of the best trial."""
         return _mean(self.errors[self.best_trial])
 
     def trials(self, spark: SparkSession) -> DataFrame:
+        """One row per trial: its settings, its errors, and whether it ``is_best``."""
         best = self.best_trial
         rows = [
             (trial, *(getattr(settings, name) for name in _SEARCHED_TYPES), *errors, _mean(errors), trial == best)

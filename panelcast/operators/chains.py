@@ -14,20 +14,18 @@ def connected_groups(links: DataFrame) -> DataFrame:
     Joining two walks doubles the length, so a chain of any length takes a logarithmic number of passes. Once the
     second half of every walk shows the same smallest node as in the pass before, that node is the cycle's.
     """
-    walks = Lookup.of(links.selectExpr("node", "next AS reached", "node AS smallest", "IF(false, node, NULL) AS cycle"))
-    is_settled = False
-    while not is_settled:
+    first_steps = ("next AS reached", "node AS smallest", "IF(false, node, NULL) AS cycle", "false AS is_settled")
+    walks = Lookup.of(links.selectExpr("node", *first_steps))
+    while not walks.table.where("NOT is_settled").isEmpty():
         onward = walks.select(F.col("node").alias("reached"), F.struct("reached", "smallest").alias("onward"))
-        walks = Lookup.of(
-            onward.attach(walks.table, ["reached"], ["node"]).select(
-                "node",
-                F.col("onward.reached").alias("reached"),
-                F.least("smallest", "onward.smallest").alias("smallest"),
-                F.col("onward.smallest").alias("cycle"),
-                F.equal_null("cycle", "onward.smallest").alias("is_settled"),
-            )
+        doubled = onward.attach(walks.table, ["reached"], ["node"]).selectExpr(
+            "node",
+            "onward.reached",
+            "least(smallest, onward.smallest) AS smallest",
+            "onward.smallest AS cycle",
+            "cycle <=> onward.smallest AS is_settled",
         )
-        is_settled = walks.table.where(~F.col("is_settled")).isEmpty()
+        walks = walks.revised(doubled)
 
     groups = Lookup.of(walks.table.groupBy("cycle").agg(F.min("node").alias("group"), F.count("*").alias("group_size")))
     return groups.attach(walks.table, ["cycle"], ["node"]).select("node", "group", "group_size")

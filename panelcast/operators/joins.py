@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructType
 
-from panelcast.sources.scratch import materialise
+from panelcast.sources.scratch import checkpoint, materialise
 
 # Session settings, with their defaults.
 BROADCAST_BYTES = ("spark.panelcast.broadcastBytes", str(64 * 1024 * 1024))
@@ -76,6 +76,7 @@ class Lookup:
 
     @property
     def is_small(self) -> bool:
+        """Whether the table is within the session's limit for a broadcast."""
         return self.size <= int(self.table.sparkSession.conf.get(*BROADCAST_BYTES))
 
     def where(self, condition: Column) -> "Lookup":
@@ -86,6 +87,10 @@ class Lookup:
         """Some of the columns. The size of the whole remains their bound."""
         return replace(self, table=self.table.select(*columns))
 
+    def revised(self, table: DataFrame) -> "Lookup":
+        """The next state of an iteration: the same keys with new numbers, so the measured size still holds."""
+        return replace(self, table=checkpoint(table))
+
     def attach(self, rows: DataFrame, keys: Sequence[str], row_id: Sequence[str]) -> DataFrame:
         """Left-join ``rows``, which ``row_id`` tells apart, to this table."""
         if self.is_small:

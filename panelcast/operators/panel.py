@@ -1,106 +1,83 @@
 """Building and completing a panel: a table with one row per entity and period.
 
-``collapse`` is the only step that shuffles. It leaves the rows partitioned by entity, with at most one per period,
-so every later window and aggregate over an entity is local and small however many records that entity had.
+While it is worked on, a panel is held as one row per entity, whose ``history`` is an array with an entry per period
+in time order. The number of periods bounds that array, however many records the entity had, and rules that look
+along it need no sort, window or further shuffle.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from panelcast.functions.aggregates import position
-from panelcast.functions.numbers import interpolate
-
-
-def in_time_order(entity: str, period: str) -> WindowSpec:
-    """An entity's rows from its first up to the current one."""
-    return Window.partitionBy(entity).orderBy(period)
-
-
-def whole_history(entity: str, period: str) -> WindowSpec:
-    """All rows of an entity. It has the order of ``in_time_order`` so that Spark evaluates both in one pass."""
-    return in_time_order(entity, period).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-
-
-def ever(condition: Column, entity: str, period: str) -> Column:
-    """True on all rows of an entity if the condition holds on any of them."""
-    return F.coalesce(F.bool_or(condition).over(whole_history(entity, period)), F.lit(False))
-
-
-def decreased(column: str, entity: str, period: str) -> Column:
-    """Whether a value is below that of the entity's nearest earlier row; false on its first row."""
-    return F.coalesce(F.col(column) < F.lag(column).over(in_time_order(entity, period)), F.lit(False))
-
-
-def a_period_earlier(column: str, series: WindowSpec, period: str) -> Column:
-    """The value exactly one period before; null if the series skips that period."""
-    return F.when(F.lag(period).over(series) == F.col(period) - 1, F.lag(column).over(series))
+HISTORY = "history"
+# The field of an entry that holds its period's last record. It is carried along whole, and unpacked only at the end.
+LAST_RECORD = "last_record"
 
 
 def collapse(
     records: DataFrame, entity: str, period: str, periods: Iterable[int], sums: Sequence[str], order: Sequence[str]
 ) -> DataFrame:
-    """One row per entity and period: ``sums`` added up, ``records`` counted, all else from the last record.
+    """Each entity's ``history``: for every period with records, their ``sums`` and the ``last_record`` by ``order``.
 
     Grouping by the entity alone, with one slot per period, lets each task combine its share of an entity's records
-    before the shuffle and still delivers the result partitioned by entity.
+    before the shuffle, so an entity with a third of all records sends one row per task.
     """
-    described = [name for name in records.columns if name not in (entity, period, *sums, *order)]
+    described = [name for name in records.columns if name not in (entity, *sums, *order)]
+    combined_by = {LAST_RECORD: "max", **dict.fromkeys(sums, "sum")}
 
-    def slot(value: int) -> Column:
-        inside = F.col(period) == value
-        return F.struct(
-            F.lit(value).alias(period),
-            F.max_by("described", F.when(inside, F.col("place"))).alias("last"),
-            *(F.sum(F.when(inside, F.col(name))).alias(name) for name in sums),
-            F.count_if(inside).alias("records"),
-        )
+    def slot(value: int) -> str:
+        fields = (f"{how}({name}) FILTER (WHERE {period} = {value}) AS {name}" for name, how in combined_by.items())
+        return f"struct({value} AS {period}, {', '.join(fields)})"
 
+    slots = F.expr(f"array({', '.join(map(slot, periods))})")
     return (
-        records.select(entity, period, *sums, F.struct(*described).alias("described"), position(order).alias("place"))
+        records.select(entity, period, *sums, F.struct(*order, *described).alias(LAST_RECORD))
         .groupBy(entity)
-        .agg(F.array(*map(slot, periods)).alias("slots"))
-        .select(entity, F.inline_outer("slots"))
-        .where(F.col("records") > 0)
-        .select(entity, period, "last.*", *sums, "records")
+        .agg(F.filter(slots, lambda entry: entry[LAST_RECORD].isNotNull()).alias(HISTORY))
     )
 
 
-def fill_gaps(
-    panel: DataFrame,
-    entity: str,
-    period: str,
-    span: tuple[int, int],
-    measures: Sequence[str],
-    source: str,
-    only: Column | None = None,
-) -> DataFrame:
-    """Give each entity a row for every period of ``span``, which must cover the panel; ``only`` picks the entities.
+def with_history(histories: DataFrame, history: Column) -> DataFrame:
+    """Replace the ``history`` with one that is computed once per row.
 
-    A new row copies the nearest earlier row, or else the nearest later one, and the column ``source`` names that
-    row's period. Between two rows, ``measures`` are interpolated linearly instead. Each row generates the periods
-    up to the next one itself, so there is no calendar to join.
+    It is passed through a generator, because Spark would copy a plain projection into each later filter on it.
     """
-    history = in_time_order(entity, source)
-    linked = panel.withColumnRenamed(period, source).select(
-        "*",
-        F.lag(source).over(history).isNull().alias("is_first"),
-        F.lead(F.struct(source, *measures)).over(history).alias("following"),
+    others = (name for name in histories.columns if name != HISTORY)
+    return histories.select(*others, F.explode(F.array(history)).alias(HISTORY))
+
+
+def with_neighbours(histories: DataFrame) -> DataFrame:
+    """One row per ``entry`` of each history, with the entries just ``before`` and ``after`` it, or null."""
+    index = F.col("index")
+    return histories.select("*", F.posexplode(HISTORY).alias("index", "entry")).withColumns(
+        {"before": F.get(HISTORY, index - 1), "after": F.get(HISTORY, index + 1)}
     )
+
+
+def fill_gaps(period: str, span: tuple[int, int], make_entry: Callable[[Column, Column, Column], Column]) -> Column:
+    """A history with an entry for every period of ``span``, which must cover the given ``history``.
+
+    ``make_entry`` gets a period, its source and the entry after that source, if any. The source is the period's own
+    entry, else the nearest earlier one, else the nearest later one. Each entry generates the periods up to the next
+    one itself, so there is no calendar to join.
+    """
     first, last = span
-    here, origin, following = F.col(period), F.col(source), F.col("following")
-    start = F.when(F.col("is_first"), first).otherwise(origin)
-    periods = F.sequence(start, F.coalesce(following[source] - 1, F.lit(last)))
-    if only is not None:
-        periods = F.when(only, periods).otherwise(F.array(origin))
 
-    def filled(name: str) -> Column:
-        between = interpolate(here, (origin, F.col(name)), (following[source], following[name]))
-        return F.when(here > origin, between).otherwise(F.col(name))
+    def stretch(source: Column, index: Column) -> Column:
+        following = F.get(HISTORY, index + 1)
+        start = F.when(index == 0, first).otherwise(source[period])
+        periods = F.sequence(start, F.coalesce(following[period] - 1, F.lit(last)))
+        return F.transform(periods, lambda each: make_entry(each, source, following))
 
-    return (
-        linked.withColumn(period, F.explode(periods))
-        .withColumns({name: filled(name) for name in measures})
-        .drop("is_first", "following")
-    )
+    return F.flatten(F.transform(HISTORY, stretch))
+
+
+def in_time_order(entity: str, period: str) -> WindowSpec:
+    """An entity's rows from its first up to the current one."""
+    return Window.partitionBy(entity).orderBy(period)
+
+
+def a_period_earlier(column: str, series: WindowSpec, period: str) -> Column:
+    """The value exactly one period before; null if the series skips that period."""
+    return F.when(F.lag(period).over(series) == F.col(period) - 1, F.lag(column).over(series))

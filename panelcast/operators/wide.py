@@ -6,7 +6,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.functions.aggregates import last_known
+from panelcast.operators.panel import HISTORY, with_history
 
 _DATED_NAME = re.compile(r"(?P<measure>.+)_(?P<year>[0-9]{4})")
 
@@ -44,24 +44,19 @@ def move_on_a_year(wide: DataFrame, columns: Sequence[str]) -> DataFrame:
     return wide.selectExpr(*(f"{source(name)} AS {name}" for name in columns))
 
 
-def pivot_years(
-    long: DataFrame, entity: str, period: str, years: Iterable[int], measures: Sequence[str], attributes: Sequence[str]
+def spread_years(
+    histories: DataFrame, entity: str, period: str, years: Iterable[int], measures: Sequence[str]
 ) -> DataFrame:
-    """Reshape in one aggregation: each attribute's last known value, then a column per measure and year.
+    """Add a column per measure and year, taken from each entity's ``history``.
 
-    Computing the result fails if an entity has two rows for one year, rather than picking one of them.
+    Computing the result fails unless each entity has exactly one entry per year, rather than picking one of two.
     """
     years = list(years)
-    cells = [
-        F.expr(f"max(CASE WHEN {period} = {year} THEN {measure} END) AS {dated(measure, year)}")
+    complaint = F.format_string(f"{entity} %s does not have exactly one row for each {period}", entity)
+    checked = F.when(F.col(HISTORY)[period] == F.lit(years), F.col(HISTORY)).otherwise(F.raise_error(complaint))
+    cells = (
+        f"get({HISTORY}, {index}).{measure} AS {dated(measure, year)}"
         for measure in measures
-        for year in years
-    ]
-    most_rows = F.array_max(F.array(*(F.count_if(F.col(period) == year) for year in years)))
-    complaint = F.format_string(f"{entity} %s has more than one row for a {period}", entity)
-    return (
-        long.groupBy(entity)
-        .agg(*(last_known(name, F.col(period)).alias(name) for name in attributes), *cells, most_rows.alias("most"))
-        .where(F.assert_true(F.col("most") <= 1, complaint).isNull())
-        .drop("most")
+        for index, year in enumerate(years)
     )
+    return with_history(histories, checked).selectExpr("*", *cells)

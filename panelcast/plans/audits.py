@@ -6,16 +6,15 @@ from pyspark.sql import functions as F
 from panelcast.functions.aggregates import mae, rmse
 from panelcast.functions.codes import matches
 from panelcast.functions.numbers import finite, interpolate, ratio, whole_days
-from panelcast.operators.panel import in_time_order
-from panelcast.plans.cleaning import OUTLIER_RULES
-from panelcast.plans.histories import SOURCE_YEAR, cohort, fill_years, filled_grade, is_modelled, with_cohorts
+from panelcast.operators.panel import HISTORY, LAST_RECORD, with_neighbours
+from panelcast.plans.cleaning import ENTRY_VALUES, OUTLIER_RULES, as_rows
+from panelcast.plans.histories import FILLED_GRADES, SOURCE_YEAR, completed_histories, is_modelled, with_cohorts
 from panelcast.schema import (
     DISTRICT,
     ENROLLED,
     EXTRACT_YEAR,
     GENDER,
     PRESENT,
-    RATE,
     RECORD_COLUMNS,
     RECORD_ID,
     STUDENT,
@@ -53,21 +52,16 @@ def resent_records(records: DataFrame) -> DataFrame:
     )
 
 
-def gender_conflicts(flagged: DataFrame) -> DataFrame:
-    """The students whose kept years disagree on gender, with the value that cleaning settles on."""
-    students = (
-        flagged.where("kept")
-        .groupBy(STUDENT)
-        .agg(F.sort_array(F.collect_list(F.struct(YEAR, GENDER)), asc=False).alias("latest_first"))
-    )
-    genders, latest = F.col("latest_first")[GENDER], F.col("latest_first")[0]
-    return students.select(
+def gender_conflicts(histories: DataFrame) -> DataFrame:
+    """The students whose clean histories disagree on gender, with the value that cleaning settles on."""
+    recorded = F.col(f"{HISTORY}.{LAST_RECORD}.{GENDER}")
+    return histories.select(
         STUDENT,
-        F.array_size(F.array_distinct(genders)).alias("genders"),
-        latest[GENDER].alias("final_gender"),
-        latest[YEAR].alias("final_year"),
-        F.array_size(F.array_remove(genders, latest[GENDER])).alias("years_changed"),
-    ).where(F.col("genders") > 1)
+        F.array_size(F.array_distinct(recorded)).alias("genders"),
+        F.col(GENDER).alias("final_gender"),
+        F.array_max(f"{HISTORY}.{YEAR}").alias("final_year"),
+        F.array_size(F.array_remove(recorded, F.col(GENDER))).alias("years_changed"),
+    ).where(F.col("years_changed") > 0)
 
 
 def cleaning_losses(flagged: DataFrame) -> DataFrame:
@@ -82,67 +76,59 @@ def cleaning_losses(flagged: DataFrame) -> DataFrame:
     )
 
 
-def history_gaps(flagged: DataFrame, years: YearRange) -> DataFrame:
-    """Each run of years missing from a student's clean history, and how many of them the outlier rules removed."""
-    year, kept = F.col(YEAR), F.col("kept")
-    students = flagged.groupBy(STUDENT).agg(
-        F.sort_array(F.collect_list(F.when(kept, year))).alias("seen"),
-        F.collect_list(F.when(~kept, year)).alias("dropped"),
-    )
-    between_neighbours = F.zip_with(
-        F.array_prepend("seen", years.first - 1),
-        F.array_append("seen", years.next),
-        lambda before, after: F.struct((before + 1).alias("gap_start"), (after - 1).alias("gap_end")),
-    )
+def history_gaps(judged: DataFrame, years: YearRange) -> DataFrame:
+    """Each run of years missing from a history of ``drop_outliers``, and how many of them the outlier rules removed."""
+    seen = F.col(f"{HISTORY}.{YEAR}")
     start, end = F.col("gap_start"), F.col("gap_end")
     kind = F.when(start == years.first, "leading").when(end == years.last, "trailing").otherwise("inner")
-    dropped = F.array_size(F.filter("dropped", lambda each: each.between(start, end)))
+    dropped = F.array_size(F.array_intersect("observed", F.sequence(start, end)))
+    # A gap may start at the beginning of the range and after each year seen; it runs up to the next year seen.
     return (
-        students.where(F.array_size("seen") > 0)
-        .select(STUDENT, "dropped", F.inline(between_neighbours))
+        judged.where(F.array_size(HISTORY).between(1, len(years) - 1))
+        .select(STUDENT, seen.alias("seen"), F.col(f"observed.{YEAR}").alias("observed"))
+        .select("*", F.posexplode(F.array_prepend("seen", years.first - 1)).alias("index", "year_before"))
+        .withColumn("gap_start", F.col("year_before") + 1)
+        .withColumn("gap_end", F.coalesce(F.get("seen", "index") - 1, F.lit(years.last)))
         .where(start <= end)
         .select(STUDENT, start, end, kind.alias("gap_kind"), dropped.alias("years_dropped"))
     )
 
 
-def compare_grade_fills(panel: DataFrame, years: YearRange) -> DataFrame:
+def compare_grade_fills(histories: DataFrame, years: YearRange) -> DataFrame:
     """For every filled year, the grade that each of the two fill methods gives."""
-    grades = (filled_grade(method).alias(f"{method}_grade") for method in ("step", "distance"))
-    return fill_years(panel, years).where("is_gap").select(STUDENT, YEAR, SOURCE_YEAR, *grades)
+    grades = {f"{method}_grade": grade for method, grade in FILLED_GRADES.items()}
+    values = {YEAR: ENTRY_VALUES[YEAR], "source_year": SOURCE_YEAR, **grades}
+    return as_rows(completed_histories(histories, years), values).where(F.col("source_year") != F.col(YEAR))
 
 
-def imputation_error(panel: DataFrame, years: YearRange) -> DataFrame:
+def imputation_error(histories: DataFrame, years: YearRange) -> DataFrame:
     """How far off gap filling would be for each observed year of the modelled students, were that year missing."""
-    history = in_time_order(STUDENT, YEAR)
-    observation = F.struct(YEAR, PRESENT, ENROLLED)
-    before, after = F.col("before"), F.col("after")
+    before, hidden, after = F.col("before"), F.col("entry"), F.col("after")
 
     def estimate(days: str) -> Column:
-        return whole_days(interpolate(F.col(YEAR), (before[YEAR], before[days]), (after[YEAR], after[days])))
+        return whole_days(interpolate(hidden[YEAR], (before[YEAR], before[days]), (after[YEAR], after[days])))
 
     kind = F.when(before.isNull(), "leading").when(after.isNull(), "trailing").otherwise("inner")
     error = F.col("error")
     return (
-        with_cohorts(panel, years)
-        .withColumns({"before": F.lag(observation).over(history), "after": F.lead(observation).over(history)})
-        .withColumn("error", ratio(estimate(PRESENT), estimate(ENROLLED)) - F.col(RATE))
-        .where(is_modelled() & error.isNotNull())
-        .groupBy(YEAR, kind.alias("gap_kind"))
-        .agg(F.count("*").alias("cases"), mae(error).alias("mae"), rmse(error).alias("rmse"))
+        with_neighbours(with_cohorts(histories, years).where(is_modelled()))
+        .withColumn("error", ratio(estimate(PRESENT), estimate(ENROLLED)) - ratio(hidden[PRESENT], hidden[ENROLLED]))
+        .groupBy(hidden[YEAR].alias(YEAR), kind.alias("gap_kind"))
+        .agg(F.count(error).alias("cases"), mae(error).alias("mae"), rmse(error).alias("rmse"))
+        .where(F.col("cases") > 0)
     )
 
 
-def forecast_coverage(flagged: DataFrame, years: YearRange) -> DataFrame:
-    """Per district: how many of the last year's students get a model forecast, a blended one, or none."""
-    students = flagged.groupBy(STUDENT).agg(
-        F.max(F.when(F.col(YEAR) == years.last, F.col(DISTRICT))).alias(DISTRICT),
-        cohort(F.count_if("kept"), F.max(F.when(F.col("kept"), F.col(YEAR))), years).alias("cohort"),
-        F.bool_or("ever_grade_12").alias("ever_grade_12"),
-    )
+def forecast_coverage(judged: DataFrame, years: YearRange) -> DataFrame:
+    """Per district: how many of the last year's students get a model forecast, a blended one, or none.
+
+    ``judged`` comes from ``drop_outliers``, so students count even if cleaning removes their last year.
+    """
+    latest = F.try_element_at("observed", F.lit(-1))
     uncovered = F.col("cohort") == "departed"
     return (
-        students.where(F.isnotnull(DISTRICT))
-        .groupBy(DISTRICT)
+        with_cohorts(judged.where(latest[YEAR] == years.last), years)
+        .groupBy(latest[LAST_RECORD][DISTRICT].alias(DISTRICT))
         .agg(
             F.count("*").alias("students"),
             F.count_if(is_modelled()).alias("modelled"),

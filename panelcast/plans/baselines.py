@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.functions.aggregates import last_known, mae, rmse
@@ -10,8 +10,9 @@ from panelcast.functions.numbers import mean_of_present, ratio
 from panelcast.operators.changes import override
 from panelcast.operators.hierarchy import LEVEL
 from panelcast.operators.joins import Lookup
-from panelcast.operators.panel import in_time_order
-from panelcast.plans.histories import all_histories, split_histories
+from panelcast.operators.panel import HISTORY, in_time_order
+from panelcast.plans.cleaning import PANEL_VALUES
+from panelcast.plans.histories import short_history
 from panelcast.schema import DISTRICT, GRADE, LOCATION, PREDICTION, RATE, STUDENT, YEAR, YearRange
 from panelcast.sources.scratch import materialise
 
@@ -19,7 +20,6 @@ from panelcast.sources.scratch import materialise
 PEER_GROUPS = {"district": DISTRICT, "location": LOCATION, "grade": GRADE}
 BLENDED_MEANS = ("own_mean", *(f"{level}_mean" for level in PEER_GROUPS))
 BLEND_COLUMNS = (STUDENT, YEAR, *PEER_GROUPS.values(), RATE)
-OBSERVED_RATE = "observed_rate"
 
 
 def _peer_totals(rows: DataFrame, within: Sequence[str] = ()) -> DataFrame:
@@ -46,14 +46,14 @@ def _blend(students: DataFrame, peer_means: DataFrame, within: Sequence[str] = (
     return students.withColumn(PREDICTION, mean_of_present(*map(F.col, BLENDED_MEANS)))
 
 
-def _blend_students(short: DataFrame) -> DataFrame:
+def _blend_students(short: DataFrame, *others: Column) -> DataFrame:
+    """One row per student with the blend, its four means, and any ``others`` aggregates of their rows."""
     students = short.groupBy(STUDENT).agg(
         F.avg(RATE).alias("own_mean"),
         F.min_by(DISTRICT, YEAR).alias(DISTRICT),
         F.min_by(LOCATION, YEAR).alias(LOCATION),
         F.max_by(GRADE, YEAR).alias(GRADE),
-        F.max_by(DISTRICT, YEAR).alias("last_district"),
-        F.max_by(RATE, YEAR).alias("last_rate"),
+        *others,
     )
     return _blend(students, peer_group_means(short))
 
@@ -66,10 +66,16 @@ def blended_forecast(short: DataFrame) -> DataFrame:
     return _blend_students(short).select(STUDENT, *BLENDED_MEANS, PREDICTION)
 
 
+def last_known_and_blend(short: DataFrame) -> DataFrame:
+    """One row per student: the latest value of each column that is not null, and the blend as ``prediction``."""
+    latest = F.struct(*(last_known(name, YEAR) for name in short.columns if name != STUDENT))
+    return _blend_students(short, latest.alias("latest")).select(STUDENT, "latest.*", PREDICTION)
+
+
 def district_outlook(short: DataFrame) -> DataFrame:
     """Per district: the mean blended forecast of the short-history students now in it, beside their last rate."""
     return (
-        _blend_students(short)
+        _blend_students(short, F.max_by(DISTRICT, YEAR).alias("last_district"), F.max_by(RATE, YEAR).alias("last_rate"))
         .groupBy(F.col("last_district").alias(DISTRICT))
         .agg(
             F.count("*").alias("students"),
@@ -79,21 +85,20 @@ def district_outlook(short: DataFrame) -> DataFrame:
     )
 
 
-def baseline_histories(panel: DataFrame, years: YearRange) -> DataFrame:
-    """All histories, with ``observed_rate``: the rate as it was before gap filling rounded the day counts."""
-    return all_histories(panel.withColumn(OBSERVED_RATE, F.col(RATE)), years)
+def carry_last_rate(histories: DataFrame) -> DataFrame:
+    """Add to clean histories the last observed rate as ``prediction``; null for a student who never had one."""
+    known_rates = f"array_compact(transform({HISTORY}, entry -> {PANEL_VALUES[RATE]}))"
+    return histories.selectExpr("*", f"try_element_at({known_rates}, -1) AS {PREDICTION}")
 
 
-def baseline_forecast(history: DataFrame) -> DataFrame:
-    """A forecast for everyone due one: the last known rate is ``carried``, unless the ``blend`` has the student.
+def baseline_forecast(histories: DataFrame, years: YearRange) -> DataFrame:
+    """A forecast for every student: the last observed rate is ``carried``, unless the ``blend`` has the student.
 
-    ``history`` comes from ``baseline_histories``. It is read several times, so it should be a stored table.
+    ``histories`` are the clean ones that are due a forecast. They are read several times, so they should be stored.
     """
-    _, short = split_histories(history)
-    carried = history.groupBy(STUDENT).agg(last_known(OBSERVED_RATE, F.col(YEAR)).alias(PREDICTION))
     return override(
-        carried.selectExpr(STUDENT, "'carried' AS source", PREDICTION),
-        blended_forecast(short).selectExpr(STUDENT, "'blend' AS source", PREDICTION),
+        carry_last_rate(histories).selectExpr(STUDENT, "'carried' AS source", PREDICTION),
+        blended_forecast(short_history(histories, years)).selectExpr(STUDENT, "'blend' AS source", PREDICTION),
         [STUDENT],
     )
 

@@ -1,22 +1,24 @@
-"""From stacked records to the clean panel: one trustworthy row per student and school year."""
+"""From stacked records to the clean panel: one trustworthy entry per student and school year."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import and_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.functions.codes import code_number, starting_year
-from panelcast.functions.numbers import is_finite, ratio
-from panelcast.operators.panel import collapse, decreased, ever, whole_history
+from panelcast.functions.numbers import is_finite
+from panelcast.operators.panel import HISTORY, LAST_RECORD, collapse, with_history
 from panelcast.schema import (
+    ATTRIBUTES,
     DAY_COUNTS,
+    DISTRICT,
     ENCODED_COLUMNS,
     ENROLLED,
     GENDER,
     GRADE,
-    PANEL_COLUMNS,
     PRESENT,
     RATE,
     RECORD_COLUMNS,
@@ -31,91 +33,156 @@ from panelcast.vocabulary import CODE_NUMBERS, FINAL_GRADE
 MAX_DAYS_ENROLLED = 300
 # Plans grow with the number of years. A range longer than this comes from a mistyped year, not from real data.
 MAX_YEARS = 50
-OUTLIER_RULES = ("ever_grade_12", "bad_sum", "over_300", "demoted", "hand_listed")
 
-
-def _readings() -> dict[str, Column]:
+# Where each value of a student-year is found in its ``entry`` of a history.
+ENTRY_VALUES = {
+    YEAR: f"entry.{YEAR}",
+    **{name: f"entry.{LAST_RECORD}.{name}" for name in (GRADE, *ATTRIBUTES)},
+    **{name: f"entry.{name}" for name in DAY_COUNTS},
+}
+# In the clean panel, every year at school shows the gender that stands beside the student's history.
+PANEL_VALUES = {
+    **ENTRY_VALUES,
+    GENDER: f"nvl2(entry.{LAST_RECORD}, {GENDER}, NULL)",
+    RATE: f"try_divide(entry.{PRESENT}, entry.{ENROLLED})",
+}
+
+# What makes an outlier of the ``entry`` at some ``index`` of a history.
+_YEARLY_RULES = {
+    "bad_sum": f"entry.{PRESENT} + entry.{UNEXCUSED} > entry.{ENROLLED}",
+    "over_300": f"entry.{ENROLLED} > {MAX_DAYS_ENROLLED}D",
+    "demoted": f"({ENTRY_VALUES[GRADE]} < get({HISTORY}, index - 1).{LAST_RECORD}.{GRADE}) IS TRUE",
+    "hand_listed": f"array_contains(listed_years, entry.{YEAR}) IS TRUE",
+}
+OUTLIER_RULES = ("ever_grade_12", *_YEARLY_RULES)
+
+
+class _Requirement(NamedTuple):
+    """Something that a usable record meets, and what to report of a record that does not."""
+
+    condition: Column
+    reason: str
+    column_name: str
+
+
+def _readings(years: YearRange) -> dict[str, Column]:
     """The text columns that become integers, in record order. An unreadable value becomes null."""
     codes = {name: code_number(F.col(name), numbers) for name, numbers in CODE_NUMBERS.items()}
-    return {YEAR: starting_year(F.col(YEAR)), **codes}
+    return {YEAR: starting_year(F.col(YEAR), usual=years), **codes}
 
 
-def _requirements(years: YearRange) -> list[tuple[Column, str, str]]:
-    """What a usable record must meet, each with the reason and column to report if it is the first one broken."""
-    readings = _readings()
+def _requirements(readings: Mapping[str, Column], years: YearRange) -> list[_Requirement]:
     filled = {name: is_finite(F.col(name)) if name in DAY_COUNTS else F.isnotnull(name) for name in RECORD_COLUMNS}
     return [
-        *((condition, "missing_value", name) for name, condition in filled.items()),
-        *((F.isnotnull(reading), "unreadable", name) for name, reading in readings.items()),
-        (readings[YEAR].isin(*years), "year_out_of_range", YEAR),
+        *(_Requirement(condition, "missing_value", name) for name, condition in filled.items()),
+        *(_Requirement(F.isnotnull(reading), "unreadable", name) for name, reading in readings.items()),
+        _Requirement(readings[YEAR].isin(*years), "year_out_of_range", YEAR),
     ]
 
 
+def _all_met(requirements: Sequence[_Requirement]) -> Column:
+    return reduce(and_, (each.condition for each in requirements))
+
+
 def is_usable(years: YearRange) -> Column:
     """Whether a record is complete, readable and within the years under study; never null."""
-    return reduce(and_, (condition for condition, _, _ in _requirements(years)))
+    return _all_met(_requirements(_readings(years), years))
 
 
 def encode_records(records: DataFrame, years: YearRange, order: Sequence[str] = (RECORD_ID,)) -> DataFrame:
     """The usable records and their ``order`` columns, with year, grade and coded attributes as integers."""
-    return records.where(is_usable(years)).withColumns(_readings()).selectExpr(*order, *ENCODED_COLUMNS)
+    readings = _readings(years)
+    usable = records.where(_all_met(_requirements(readings, years)))
+    return usable.withColumns(readings).selectExpr(*order, *ENCODED_COLUMNS)
 
 
 def reject_records(records: DataFrame, years: YearRange) -> DataFrame:
-    """The records that ``encode_records`` leaves out, whole, with the ``reason`` and the ``column_name`` at fault."""
-    conditions, reasons, columns = zip(*_requirements(years))
-    first_broken = F.array_position(F.array(*conditions), False) - 1
-    return (
-        records.where(~reduce(and_, conditions))
-        .withColumn("fault", first_broken)
-        .selectExpr(*records.columns, f"array{reasons}[fault] AS reason", f"array{columns}[fault] AS column_name")
+    """The records that ``encode_records`` leaves out, whole, with their first ``reason`` and its ``column_name``."""
+    faults = (
+        F.when(~condition, F.expr(f"array(struct('{reason}' AS reason, '{column_name}' AS column_name))"))
+        for condition, reason, column_name in _requirements(_readings(years), years)
     )
+    # A record without a fault has nothing to inline, and so gives no row.
+    return records.select("*", F.inline(F.coalesce(*faults)))
 
 
-def collapse_student_years(records: DataFrame, years: YearRange, order: Sequence[str] = (RECORD_ID,)) -> DataFrame:
-    """Sum a student's days over all usable records of a year; the last record gives the grade and attributes."""
+def as_rows(histories: DataFrame, values: Mapping[str, str] = PANEL_VALUES) -> DataFrame:
+    """One row per student and ``entry`` of their history, with the given SQL expressions as columns."""
+    # No history is empty. With an inner explode, Spark would compute each one a second time just to check that.
+    entries = histories.selectExpr("*", f"explode_outer({HISTORY}) AS entry")
+    return entries.selectExpr(STUDENT, *(f"{value} AS {name}" for name, value in values.items()))
+
+
+def observed_histories(records: DataFrame, years: YearRange, order: Sequence[str] = (RECORD_ID,)) -> DataFrame:
+    """Each student's ``history``: per year, the summed days of their usable records, and the last of those records."""
     if len(years) > MAX_YEARS:
         raise ValueError(f"{years.first} to {years.last} is more than {MAX_YEARS} years; is a workbook misnamed?")
     return collapse(encode_records(records, years, order), STUDENT, YEAR, years, DAY_COUNTS, order)
 
 
-def _mark_hand_listed(student_years: DataFrame, years: YearRange, exclusions: DataFrame | None) -> DataFrame:
-    if exclusions is None:
-        return student_years.withColumn("hand_listed", F.lit(False))
-    # Joining on the student alone keeps the panel's partitioning even if the list is too long to broadcast.
-    in_range = exclusions.where(F.col(YEAR).between(years.first, years.last))
-    listed = in_range.groupBy(STUDENT).agg(F.collect_set(YEAR).alias("listed_years"))
+def collapse_student_years(records: DataFrame, years: YearRange, order: Sequence[str] = (RECORD_ID,)) -> DataFrame:
+    """The entries of ``observed_histories`` as one row each, with the number of ``records`` that went into them."""
+    described = (GRADE, *ATTRIBUTES)
     return (
-        student_years.join(listed, STUDENT, "left")
-        .withColumn("hand_listed", F.coalesce(F.array_contains("listed_years", F.col(YEAR)), F.lit(False)))
-        .drop("listed_years")
+        encode_records(records, years, order)
+        .groupBy(STUDENT, YEAR)
+        .agg(
+            F.max(F.struct(*order, *described)).alias(LAST_RECORD),
+            *(F.sum(name).alias(name) for name in DAY_COUNTS),
+            F.count("*").alias("records"),
+        )
+        .selectExpr(STUDENT, YEAR, *(f"{LAST_RECORD}.{name}" for name in described), *DAY_COUNTS, "records")
     )
 
 
-def flag_outliers(student_years: DataFrame, years: YearRange, exclusions: DataFrame | None = None) -> DataFrame:
-    """Add one flag per outlier rule, and ``kept`` where none is raised.
+def _with_rule_inputs(observed: DataFrame, years: YearRange, exclusions: DataFrame | None) -> DataFrame:
+    """Add what the outlier rules need to know of a student: ``ever_grade_12`` and the ``listed_years``."""
+    students = observed.withColumn("ever_grade_12", F.array_contains(f"{HISTORY}.{LAST_RECORD}.{GRADE}", FINAL_GRADE))
+    if exclusions is None:
+        return students.withColumn("listed_years", F.lit(None).cast("array<int>"))
+    # Joining on the student alone keeps the histories' partitioning even if the list is too long to broadcast.
+    in_range = exclusions.where(F.col(YEAR).between(years.first, years.last))
+    return students.join(in_range.groupBy(STUDENT).agg(F.collect_set(YEAR).alias("listed_years")), STUDENT, "left")
+
 
-    All rules see the same rows, once: of the grades 5, 3, 4 only the 3 counts as a demotion. Students who reach the
+def flag_outliers(observed: DataFrame, years: YearRange, exclusions: DataFrame | None = None) -> DataFrame:
+    """One row per student and observed year, with a flag per outlier rule, and ``kept`` where none is raised.
+
+    All rules see the same years, once: of the grades 5, 3, 4 only the 3 counts as a demotion. Students who reach the
     final grade lose their whole history, as they have no next year to forecast.
     """
-    flagged = _mark_hand_listed(student_years, years, exclusions).withColumns(
-        {
-            "ever_grade_12": ever(F.col(GRADE) == FINAL_GRADE, STUDENT, YEAR),
-            "bad_sum": F.col(PRESENT) + F.col(UNEXCUSED) > F.col(ENROLLED),
-            "over_300": F.col(ENROLLED) > MAX_DAYS_ENROLLED,
-            "demoted": decreased(GRADE, STUDENT, YEAR),
-        }
+    flags = (f"{rule} AS {name}" for name, rule in _YEARLY_RULES.items())
+    return (
+        _with_rule_inputs(observed, years, exclusions)
+        .selectExpr("*", f"posexplode({HISTORY}) AS (index, entry)")
+        .selectExpr(STUDENT, ENTRY_VALUES[YEAR], ENTRY_VALUES[DISTRICT], "ever_grade_12", *flags)
+        .withColumn("kept", ~F.greatest(*OUTLIER_RULES))
     )
-    return flagged.withColumn("kept", ~F.greatest(*OUTLIER_RULES))
 
 
-def clean_panel(
+def drop_outliers(observed: DataFrame, years: YearRange, exclusions: DataFrame | None = None) -> DataFrame:
+    """Cut each ``history`` down to the years that ``flag_outliers`` keeps, if any. The whole stays as ``observed``."""
+    is_outlier = " OR ".join(f"({rule})" for rule in _YEARLY_RULES.values())
+    kept = F.expr(f"IF(ever_grade_12, array(), filter({HISTORY}, (entry, index) -> NOT ({is_outlier})))")
+    return with_history(_with_rule_inputs(observed, years, exclusions).withColumn("observed", F.col(HISTORY)), kept)
+
+
+def clean_histories(
     records: DataFrame, years: YearRange, exclusions: DataFrame | None = None, order: Sequence[str] = (RECORD_ID,)
 ) -> DataFrame:
-    """The student-years that pass all rules, with the attendance rate and the student's latest gender.
+    """One row per student with any year that passes all rules: their ``history`` of those, and their latest gender.
 
     ``exclusions`` lists ``(student_id, school_year)`` pairs to leave out. ``order`` decides which record is last.
     """
-    kept = flag_outliers(collapse_student_years(records, years, order), years, exclusions).where("kept")
-    latest_gender = F.last(GENDER).over(whole_history(STUDENT, YEAR))
-    return kept.withColumns({GENDER: latest_gender, RATE: ratio(PRESENT, ENROLLED)}).selectExpr(*PANEL_COLUMNS)
+    return (
+        drop_outliers(observed_histories(records, years, order), years, exclusions)
+        .where(f"array_size({HISTORY}) > 0")
+        .selectExpr(STUDENT, f"try_element_at({HISTORY}, -1).{LAST_RECORD}.{GENDER} AS {GENDER}", HISTORY)
+    )
+
+
+def clean_panel(
+    records: DataFrame, years: YearRange, exclusions: DataFrame | None = None, order: Sequence[str] = (RECORD_ID,)
+) -> DataFrame:
+    """The entries of ``clean_histories`` as one row per student and year, with the attendance rate."""
+    return as_rows(clean_histories(records, years, exclusions, order))

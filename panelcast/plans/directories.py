@@ -3,13 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.functions.aggregates import first_known, last_known, position
+from panelcast.functions.aggregates import last_known, position
 from panelcast.schema import ATTRIBUTES, EXTRACT_YEAR, GRADE, RECORD_ID, SCHOOL, SCHOOL_NAME, STUDENT
 
 
 def student_snapshot(records: DataFrame) -> DataFrame:
     """Each student's first record as it stands, and the last known value of their grade and of every attribute."""
-    place = F.col("place")
     first_record = F.struct(*(F.col(name).alias(f"first_{name}") for name in (EXTRACT_YEAR, *SCHOOL)))
     described = (GRADE, *ATTRIBUTES)
     return (
@@ -18,9 +17,9 @@ def student_snapshot(records: DataFrame) -> DataFrame:
         .groupBy(STUDENT)
         .agg(
             F.count("*").alias("records"),
-            F.min_by(first_record, place).alias("first"),
+            F.min_by(first_record, "place").alias("first"),
             F.max(EXTRACT_YEAR).alias("last_extract_year"),
-            *(last_known(name, place).alias(name) for name in described),
+            *(last_known(name, "place") for name in described),
         )
         .select(STUDENT, "records", "first.*", "last_extract_year", *described)
     )
@@ -35,7 +34,7 @@ def school_directory(records: DataFrame) -> DataFrame:
         .count()
         .groupBy(*SCHOOL)
         .agg(
-            first_known(SCHOOL_NAME, latest_then_commonest).alias(SCHOOL_NAME),
+            F.min_by(SCHOOL_NAME, F.when(F.isnotnull(SCHOOL_NAME), latest_then_commonest)).alias(SCHOOL_NAME),
             F.count_distinct(SCHOOL_NAME).alias("spellings"),
             F.min(EXTRACT_YEAR).alias("first_extract_year"),
             F.max(EXTRACT_YEAR).alias("last_extract_year"),

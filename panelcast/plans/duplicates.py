@@ -36,6 +36,7 @@ class Branch(IntEnum):
 
 
 def grade_number() -> Column:
+    """A record's ``grade`` as a number; null if it is unreadable."""
     return code_number(F.col(GRADE), CODE_NUMBERS[GRADE]).alias("grade")
 
 

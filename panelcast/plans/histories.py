@@ -1,140 +1,138 @@
-"""Routing students by the length of their history, and shaping the tables that the forecasts learn from."""
+"""Routing students by the length of their history, and shaping the tables that the forecasts learn from.
 
+The functions here take ``histories`` as ``clean_histories`` gives them: one row per student. None of them shuffles.
+"""
+
+from collections.abc import Sequence
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.functions.numbers import ratio, whole_days
-from panelcast.operators.panel import fill_gaps, whole_history
-from panelcast.operators.wide import pivot_years
-from panelcast.schema import (
-    ATTRIBUTES,
-    DAY_COUNTS,
-    ENROLLED,
-    GRADE,
-    IS_IMPUTED,
-    PRESENT,
-    RATE,
-    STUDENT,
-    YEAR,
-    YearRange,
-)
+from panelcast.functions.numbers import interpolate, whole_days
+from panelcast.operators.panel import HISTORY, LAST_RECORD, fill_gaps
+from panelcast.operators.wide import dated, spread_years
+from panelcast.plans.cleaning import PANEL_VALUES, as_rows
+from panelcast.schema import ATTRIBUTES, DAY_COUNTS, GRADE, IS_IMPUTED, RATE, STUDENT, YEAR, YearRange
 from panelcast.vocabulary import PRE_KINDERGARTEN
 
 MAX_FILLED_YEARS = 2
 YEARLY_MEASURES = (RATE, *DAY_COUNTS, GRADE, IS_IMPUTED)
-SOURCE_YEAR = "source_year"
-
-GradeFill = Literal["step", "distance"]
 
+# A filled entry borrows the last record of an observed year, and is told apart by that record's year.
+SOURCE_YEAR = f"entry.{LAST_RECORD}.{YEAR}"
+IS_GAP = f"({SOURCE_YEAR} != entry.{YEAR}) IS TRUE"
 
-def cohort(years_seen: Column, last_year: Column, years: YearRange) -> Column:
-    """How a student is forecast: ``complete`` and ``impute`` by the model, ``short`` by the blend, ``departed`` not."""
-    return (
-        F.when(years_seen == len(years), "complete")
-        .when(years_seen >= max(len(years) - MAX_FILLED_YEARS, 1), "impute")
-        .when(last_year == years.last, "short")
-        .otherwise("departed")
-    )
+# "step" adds one to the source year's grade, whatever the distance or direction. "distance" adds the number of years
+# since the source year, so it also counts backwards.
+GradeFill = Literal["step", "distance"]
+FILLED_GRADES = {
+    "step": f"{PANEL_VALUES[GRADE]} + int({IS_GAP})",
+    "distance": f"{PANEL_VALUES[GRADE]} + (entry.{YEAR} - {SOURCE_YEAR})",
+}
 
 
 def is_modelled() -> Column:
+    """Whether a row of ``with_cohorts`` is forecast by the model."""
     return F.col("cohort").isin("complete", "impute")
 
 
-def with_cohorts(panel: DataFrame, years: YearRange) -> DataFrame:
-    """Add the student's ``years_seen``, ``last_year``, ``cohort`` and ``late_entrant`` to each row of the panel.
+def with_cohorts(histories: DataFrame, years: YearRange) -> DataFrame:
+    """Add each student's ``cohort``, and whether they are a ``late_entrant``.
 
-    A late entrant was in pre-kindergarten just long enough ago to account for the length of their history: their
-    early years are missing because they were not yet at school.
+    ``complete`` and ``impute`` students are forecast by the model, ``short`` ones by the blend, ``departed`` ones not
+    at all. A late entrant was in pre-kindergarten just long enough ago to account for the length of their history:
+    their early years are missing because they were not yet at school.
     """
-    student = whole_history(STUDENT, YEAR)
-    summarised = panel.withColumns(
-        {
-            "years_seen": F.count("*").over(student).cast("int"),
-            "last_year": F.max(YEAR).over(student),
-            "entry_years": F.collect_list(F.when(F.col(GRADE) == PRE_KINDERGARTEN, F.col(YEAR))).over(student),
-        }
+    years_seen = f"array_size({HISTORY})"
+    cohort = f"""CASE
+        WHEN {years_seen} = {len(years)} THEN 'complete'
+        WHEN {years_seen} >= {max(len(years) - MAX_FILLED_YEARS, 1)} THEN 'impute'
+        WHEN try_element_at({HISTORY}, -1).{YEAR} = {years.last} THEN 'short'
+        ELSE 'departed' END"""
+    is_entry_year = f"entry.{YEAR} = {years.next} - {years_seen} AND {PANEL_VALUES[GRADE]} = {PRE_KINDERGARTEN}"
+    return histories.selectExpr("*", f"{cohort} AS cohort").selectExpr(
+        "*", f"cohort = 'impute' AND exists({HISTORY}, entry -> {is_entry_year}) AS late_entrant"
     )
-    routed = summarised.withColumn("cohort", cohort(F.col("years_seen"), F.col("last_year"), years))
-    entered_late = F.array_contains("entry_years", years.next - F.col("years_seen"))
-    return routed.withColumn("late_entrant", (F.col("cohort") == "impute") & entered_late).drop("entry_years")
 
 
-def assign_cohorts(panel: DataFrame, years: YearRange) -> DataFrame:
+def assign_cohorts(histories: DataFrame, years: YearRange) -> DataFrame:
     """One row per student, with the span of their history and their cohort."""
-    return (
-        with_cohorts(panel, years)
-        .groupBy(STUDENT, "years_seen", "last_year", "cohort", "late_entrant")
-        .agg(F.min(YEAR).alias("first_year"))
-        .select(STUDENT, "years_seen", "first_year", "last_year", "cohort", "late_entrant")
+    return with_cohorts(histories, years).selectExpr(
+        STUDENT,
+        f"array_size({HISTORY}) AS years_seen",
+        f"array_min({HISTORY}.{YEAR}) AS first_year",
+        f"array_max({HISTORY}.{YEAR}) AS last_year",
+        "cohort",
+        "late_entrant",
     )
 
 
-def short_history(panel: DataFrame, years: YearRange) -> DataFrame:
-    """The observed years of current students whose history is too short for the model."""
-    return with_cohorts(panel, years).where(F.col("cohort") == "short").selectExpr(*panel.columns)
+def due_a_forecast(histories: DataFrame, years: YearRange) -> DataFrame:
+    """The histories of all but the departed students."""
+    return with_cohorts(histories, years).where("cohort != 'departed'").select(*histories.columns)
 
 
-def fill_years(panel: DataFrame, years: YearRange) -> DataFrame:
-    """The panel without departed students, and with every missing year of the modelled ones added.
+def short_history(histories: DataFrame, years: YearRange) -> DataFrame:
+    """One row per observed year of the current students whose history is too short for the model."""
+    return as_rows(with_cohorts(histories, years).where("cohort = 'short'"))
 
-    An added row is copied from ``source_year`` and has interpolated day counts. ``before_entry`` marks those before
-    a late entrant started school, and ``is_gap`` the others.
-    """
-    due_a_forecast = with_cohorts(panel, years).where(F.col("cohort") != "departed")
-    filled = fill_gaps(due_a_forecast, STUDENT, YEAR, (years.first, years.last), DAY_COUNTS, SOURCE_YEAR, is_modelled())
-    before_entry = F.col("late_entrant") & (F.col(YEAR) < F.col(SOURCE_YEAR))
-    is_gap = (F.col(YEAR) != F.col(SOURCE_YEAR)) & ~before_entry
-    return filled.withColumns({"before_entry": before_entry, "is_gap": is_gap})
 
+def _filled_entry(year: Column, source: Column, following: Column) -> Column:
+    source_year, following_year = source[YEAR], following[YEAR]
+    is_later = year > source_year
+    at_school = (year >= source_year) | ~F.col("late_entrant")
 
-def filled_grade(method: GradeFill) -> Column:
-    """The grade on a row of ``fill_years``.
+    def days(name: str) -> Column:
+        between = interpolate(year, (source_year, source[name]), (following_year, following[name]))
+        return whole_days(F.when(is_later, between).when(at_school, source[name])).alias(name)
 
-    ``step`` adds one to the source year's grade, whatever the distance or direction. ``distance`` adds the number
-    of years since the source year, so it also counts backwards.
-    """
-    advance = {"step": F.col("is_gap").cast("int"), "distance": F.col(YEAR) - F.col(SOURCE_YEAR)}
-    return F.col(GRADE) + advance[method]
+    return F.struct(year.alias(YEAR), F.when(at_school, source[LAST_RECORD]).alias(LAST_RECORD), *map(days, DAY_COUNTS))
 
 
-def all_histories(panel: DataFrame, years: YearRange, grade_fill: GradeFill = "step") -> DataFrame:
-    """The long table and the short histories in one pass; ``is_imputed`` is null on the rows of the latter.
+def completed_histories(histories: DataFrame, years: YearRange) -> DataFrame:
+    """The histories of the modelled students, with an entry for every year of the range.
 
-    A history with a gap is rounded to whole days throughout. Rates follow from the day counts and are never
-    interpolated themselves. A late entrant's years before school stay empty.
+    Day counts are interpolated across a gap and held at the ends, and a history with a gap is rounded to whole days
+    throughout. A late entrant's years before school stay empty.
     """
-    has_gaps = F.col("cohort") == "impute"
-    at_school = ~F.col("before_entry")
-    values = {
-        GRADE: filled_grade(grade_fill),
-        **{name: F.col(name) for name in ATTRIBUTES},
-        **{name: F.when(has_gaps, whole_days(F.col(name))).otherwise(F.col(name)) for name in DAY_COUNTS},
-    }
-    return (
-        fill_years(panel, years)
-        .withColumns({name: F.when(at_school, value) for name, value in values.items()})
-        .withColumns({RATE: ratio(PRESENT, ENROLLED), IS_IMPUTED: F.when(is_modelled(), F.col("is_gap").cast("int"))})
-        .selectExpr(*panel.columns, IS_IMPUTED)
-    )
+    filled = F.when(F.col("cohort") == "impute", fill_gaps(YEAR, (years.first, years.last), _filled_entry))
+    return with_cohorts(histories, years).where(is_modelled()).withColumn(HISTORY, filled.otherwise(F.col(HISTORY)))
 
 
-def split_histories(histories: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The long table and the short histories within ``all_histories``."""
-    return histories.where(F.isnotnull(IS_IMPUTED)), histories.where(F.isnull(IS_IMPUTED)).drop(IS_IMPUTED)
+def _long_values(grade_fill: GradeFill) -> dict[str, str]:
+    return {**PANEL_VALUES, GRADE: FILLED_GRADES[grade_fill], IS_IMPUTED: f"int({IS_GAP})"}
 
 
-def training_long(panel: DataFrame, years: YearRange, grade_fill: GradeFill = "step") -> DataFrame:
-    """One row per modelled student and year of the range, with the filled years marked in ``is_imputed``."""
-    long, _ = split_histories(all_histories(panel, years, grade_fill))
-    return long
+def training_long(histories: DataFrame, years: YearRange, grade_fill: GradeFill = "step") -> DataFrame:
+    """One row per modelled student and year of the range, with the filled years marked in ``is_imputed``.
+
+    Rates follow from the filled day counts and are never interpolated themselves.
+    """
+    return as_rows(completed_histories(histories, years), _long_values(grade_fill))
 
 
-def training_wide(long: DataFrame, years: YearRange) -> DataFrame:
-    """One row per student of the long table: the latest attributes, and a column per measure and year."""
-    return pivot_years(long, STUDENT, YEAR, years, YEARLY_MEASURES, ATTRIBUTES)
+def training_wide(
+    histories: DataFrame, years: YearRange, grade_fill: GradeFill = "step", keep: Sequence[str] = ()
+) -> DataFrame:
+    """The values of ``training_long`` as one row per student: the latest attributes, and a column per measure and year.
+
+    ``keep`` names further columns of ``histories`` to pass on. Computing it fails if a student has a year twice.
+    """
+    values = _long_values(grade_fill)
+    measures = ", ".join(f"{values[name]} AS {name}" for name in YEARLY_MEASURES)
+    measured = completed_histories(histories, years).selectExpr(
+        STUDENT,
+        *keep,
+        f"try_element_at({HISTORY}, -1).{LAST_RECORD} AS latest",
+        f"transform({HISTORY}, entry -> struct(entry.{YEAR}, {measures})) AS {HISTORY}",
+    )
+    return spread_years(measured, STUDENT, YEAR, years, YEARLY_MEASURES).selectExpr(
+        STUDENT,
+        *(f"latest.{name}" for name in ATTRIBUTES),
+        *(dated(measure, year) for measure in YEARLY_MEASURES for year in years),
+        *keep,
+    )
 
 
 def compare_cohorts(before: DataFrame, after: DataFrame) -> DataFrame:

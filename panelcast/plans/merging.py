@@ -35,6 +35,7 @@ def merged_order(order: Sequence[str] = (RECORD_ID,)) -> tuple[str, ...]:
 
 
 def of_year(records: DataFrame, year: int) -> DataFrame:
+    """The records that came in one year's extract."""
     return records.where(F.col(EXTRACT_YEAR) == year)
 
 

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelcast.functions.aggregates import last_known
 from panelcast.functions.numbers import ratio
 from panelcast.operators.hierarchy import LEVEL, attach_level_means, roll_up
+from panelcast.operators.wide import dated
+from panelcast.plans.baselines import last_known_and_blend
 from panelcast.schema import (
     ATTRIBUTES,
     GRADE,
@@ -24,26 +25,29 @@ from panelcast.sources.scratch import materialise
 
 FORECAST = "predictions"
 FORECAST_COLUMNS = (FORECAST, *(f"{FORECAST}_{level}" for level in HIERARCHY))
+_CARRIED_MEASURES = (GRADE, RATE, IS_IMPUTED)
 
 
-def forecast_rows(history: DataFrame, forecasts: DataFrame, years: YearRange) -> DataFrame:
-    """One row per student for the coming year: their forecast, and the last known value of all but the day counts.
+def with_last_known(wide: DataFrame, years: YearRange) -> DataFrame:
+    """Add to the wide table each student's last known grade, rate and ``is_imputed``, under names without a year."""
 
-    The grade is the last known one too; it does not advance.
-    """
-    carried = (last_known(name, F.col(YEAR)).alias(name) for name in (GRADE, *ATTRIBUTES, RATE, IS_IMPUTED))
-    return (
-        history.groupBy(STUDENT)
-        .agg(*carried)
-        .withColumn(YEAR, F.lit(years.next))
-        .join(forecasts.select(STUDENT, F.col(PREDICTION).alias(FORECAST)), STUDENT, "left")
-    )
+    def last_known(measure: str) -> str:
+        return f"coalesce({', '.join(dated(measure, year) for year in sorted(years, reverse=True))}) AS {measure}"
 
+    return wide.selectExpr("*", *map(last_known, _CARRIED_MEASURES))
 
-def predictions_table(history: DataFrame, forecasts: DataFrame, years: YearRange) -> DataFrame:
-    """History rows and forecast rows, each with the mean forecast of its own district, school and grade."""
-    coming = materialise(forecast_rows(history, forecasts, years))
-    rows = history.unionByName(coming, allowMissingColumns=True)
+
+def predictions_table(long: DataFrame, short: DataFrame, forecasts: DataFrame, years: YearRange) -> DataFrame:
+    """All history rows and a row per student for the coming year, each with the mean forecasts of its own groups.
+
+    ``forecasts`` is the ``with_last_known`` table of the students in ``long``, with their ``prediction``; those in
+    ``short`` get the blend. A row for the coming year has no day counts, and keeps the last grade rather than
+    advancing it. Since no student is in both tables, nothing has to be joined by student.
+    """
+    columns = (STUDENT, f"{years.next} AS {YEAR}", *ATTRIBUTES, *_CARRIED_MEASURES, f"{PREDICTION} AS {FORECAST}")
+    short = short.withColumn(IS_IMPUTED, F.lit(None).cast("int"))
+    coming = materialise(forecasts.selectExpr(*columns).union(last_known_and_blend(short).selectExpr(*columns)))
+    rows = long.unionByName(short).unionByName(coming, allowMissingColumns=True)
     with_means = attach_level_means(rows, coming, HIERARCHY, FORECAST, STUDENT_YEAR)
     return with_means.selectExpr(*LONG_COLUMNS, *FORECAST_COLUMNS)
 

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from panelcast.operators.chains import connected_groups
 from panelcast.operators.joins import Lookup
-from panelcast.operators.panel import a_period_earlier, in_time_order
+from panelcast.operators.panel import HISTORY, a_period_earlier, in_time_order
+from panelcast.plans.cleaning import PANEL_VALUES
 from panelcast.schema import RATE, SCHOOL, STUDENT, YEAR
-from panelcast.sources.scratch import materialise
+from panelcast.sources.scratch import cached, materialise
 
 ADJUSTMENT_SWEEPS = 10
 
@@ -65,7 +66,30 @@ def school_feeder_groups(panel: DataFrame) -> DataFrame:
     )
 
 
-def school_adjusted_rates(panel: DataFrame, sweeps: int = ADJUSTMENT_SWEEPS) -> DataFrame:
+def _stops_along_paths(histories: DataFrame) -> DataFrame:
+    """Totals per ``path``, the sorted schools of a student's years with a rate, and per school on that path."""
+    school = f"struct({', '.join(PANEL_VALUES[key] for key in SCHOOL)})"
+    years = f"transform({HISTORY}, entry -> struct({school} AS school, {PANEL_VALUES[RATE]} AS rate))"
+    return (
+        histories.selectExpr(f"filter({years}, year -> year.rate IS NOT NULL) AS years")
+        .selectExpr(
+            "years",
+            "sort_array(years.school) AS path",
+            "try_divide(aggregate(years.rate, 0D, (total, rate) -> total + rate), array_size(years)) AS own_mean",
+        )
+        .selectExpr("path", "own_mean", "inline_outer(years)")
+        .selectExpr("path", "school.*", "rate", "own_mean")
+        .groupBy("path", *SCHOOL)
+        .agg(
+            F.count("rate").alias("rows"),
+            F.sum("rate").alias("rate_sum"),
+            F.sum(F.col("rate") - F.col("own_mean")).alias("above_own_mean"),
+        )
+        .where("rows > 0")
+    )
+
+
+def school_adjusted_rates(histories: DataFrame, sweeps: int = ADJUSTMENT_SWEEPS) -> DataFrame:
     """Each school's rate net of its students' habits, from alternating means of student and school effects.
 
     A student's effect is their mean rate, less the overall mean and the mean effect of the schools on their rows.
@@ -73,38 +97,27 @@ def school_adjusted_rates(panel: DataFrame, sweeps: int = ADJUSTMENT_SWEEPS) ->
     (rate - the student's mean rate) + (the mean effect along the student's path of schools). The first term is
     fixed and the second is the same for all students with one path, so the sweeps run on paths, not on students.
     """
-    students = (
-        panel.where(F.isnotnull(RATE))
-        .groupBy(STUDENT)
-        .agg(
-            F.sort_array(F.collect_list(F.struct(F.struct(*SCHOOL).alias("school"), RATE))).alias("years"),
-            F.avg(RATE).alias("own_mean"),
-        )
-    )
-    stops = materialise(
-        students.select(F.col("years.school").alias("path"), "own_mean", F.inline("years"))
-        .select("path", "school.*", RATE, "own_mean")
-        .groupBy("path", *SCHOOL)
-        .agg(
-            F.count("*").alias("rows"),
-            F.sum(RATE).alias("rate_sum"),
-            F.sum(F.col(RATE) - F.col("own_mean")).alias("above_own_mean"),
-        )
-    )
-    path = Window.partitionBy("path")
-    path_effect = F.sum(F.col("rows") * F.col("effect")).over(path) / F.sum("rows").over(path)
-    effects = Lookup.of(stops.select(*SCHOOL, F.lit(0.0).alias("effect")).distinct())
-    for _ in range(sweeps):
-        swept = (
-            effects.attach(stops, SCHOOL, ["path"])
-            .withColumn("residual_sum", F.col("above_own_mean") + F.col("rows") * path_effect)
+    if sweeps < 1:
+        raise ValueError("adjusting takes at least one sweep")
+
+    def school_effects(rows: DataFrame, path_effect: str) -> DataFrame:
+        return (
+            rows.selectExpr("*", f"{path_effect} AS path_effect")
             .groupBy(*SCHOOL)
-            .agg((F.sum("residual_sum") / F.sum("rows")).alias("effect"))
+            .agg(
+                F.expr("sum(rows) AS student_years"),
+                F.expr("sum(rate_sum) / sum(rows) AS mean_rate"),
+                F.expr("sum(above_own_mean + rows * path_effect) / sum(rows) AS effect"),
+            )
         )
-        # Every sweep has the same schools, so the first measurement still holds.
-        effects = Lookup(materialise(swept), effects.size)
 
-    mean_rate = F.sum("rate_sum") / F.sum("rows")
-    schools = stops.groupBy(*SCHOOL).agg(F.sum("rows").alias("student_years"), mean_rate.alias("mean_rate"))
-    adjusted_rate = stops.select(mean_rate).scalar() + F.col("effect")
-    return schools.join(effects.table, list(SCHOOL)).withColumn("adjusted_rate", adjusted_rate).drop("effect")
+    along_path = "sum(rows * effect) OVER (PARTITION BY path) / sum(rows) OVER (PARTITION BY path)"
+    # Cached in the order that the window needs, so that a sweep shuffles nothing but totals per school.
+    with cached(_stops_along_paths(histories).repartition("path").sortWithinPartitions("path")) as stops:
+        schools = Lookup.of(school_effects(stops, "0D"))
+        for _ in range(sweeps - 1):
+            with_effects = schools.select(*SCHOOL, "effect").attach(stops, SCHOOL, ["path"])
+            schools = schools.revised(school_effects(with_effects, along_path))
+
+    overall_mean = schools.table.selectExpr("sum(student_years * mean_rate) / sum(student_years)").scalar()
+    return schools.table.withColumn("adjusted_rate", overall_mean + F.col("effect")).drop("effect")

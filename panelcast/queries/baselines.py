@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.jobs import predict
 from panelcast.models.tuning import backtest_years
-from panelcast.plans import baselines, predictions
-from panelcast.queries.inputs import YEARS, panel, short_table
-from panelcast.schema import IS_IMPUTED
+from panelcast.plans import baselines, histories, predictions
+from panelcast.queries.inputs import YEARS, clean_histories, panel, short_table
 from panelcast.sources.releases import Release
-from panelcast.sources.scratch import materialise, scratch_folder
+from panelcast.sources.scratch import checkpoint, materialise, scratch_folder
 
 
 def _stored_short(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,7 +15,7 @@ def _stored_short(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _published_baseline(spark: SparkSession, data_dir: str) -> Release:
-    return predict.predict_without_model(panel(spark, data_dir), YEARS, scratch_folder(spark))
+    return predict.predict_without_model(clean_histories(spark, data_dir), YEARS, scratch_folder(spark))
 
 
 def peer_group_means(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,9 +35,8 @@ def district_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def baseline_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """A model-free forecast for every student who is due one."""
-    history = baselines.baseline_histories(panel(spark, data_dir), YEARS)
-    needed = history.select(*baselines.BLEND_COLUMNS, baselines.OBSERVED_RATE, IS_IMPUTED)
-    return baselines.baseline_forecast(materialise(needed))
+    students = checkpoint(histories.due_a_forecast(clean_histories(spark, data_dir), YEARS))
+    return baselines.baseline_forecast(students, YEARS)
 
 
 def baseline_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

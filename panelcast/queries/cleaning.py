@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.jobs import prepare
 from panelcast.plans import audits, cleaning, directories
-from panelcast.queries.inputs import YEARS, flagged_years, published
-from panelcast.schema import DISTRICT, EXTRACT_YEAR, RECORD_ID, STUDENT, YEAR
+from panelcast.queries.inputs import YEARS, clean_histories, flagged_years, published
+from panelcast.schema import DISTRICT, EXTRACT_YEAR, RECORD_ID, STUDENT
 from panelcast.sources.scratch import scratch_folder
 from panelcast.sources.tables import read_table
 
@@ -34,7 +34,7 @@ def collapse_student_years(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flag_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which outlier rules hit each student-year."""
-    return flagged_years(spark, data_dir).select(STUDENT, YEAR, DISTRICT, *cleaning.OUTLIER_RULES, "kept")
+    return flagged_years(spark, data_dir)
 
 
 def clean_panel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +45,7 @@ def clean_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gender_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Students whose recorded gender differs between years."""
-    return audits.gender_conflicts(flagged_years(spark, data_dir))
+    return audits.gender_conflicts(clean_histories(spark, data_dir))
 
 
 def cleaning_losses(spark: SparkSession, data_dir: str) -> DataFrame:

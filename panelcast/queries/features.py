@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from panelcast.models import encoding
 from panelcast.models.split import with_split
 from panelcast.plans import features, histories
-from panelcast.queries.inputs import YEARS, feature_table, panel, published
+from panelcast.queries.inputs import YEARS, clean_histories, feature_table, panel, published
 from panelcast.schema import LABEL, SCHOOL, STUDENT
 from panelcast.sources.scratch import materialise
 
@@ -27,7 +27,7 @@ def scoring_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each modelled student is trained on or held out."""
-    modelled = histories.assign_cohorts(panel(spark, data_dir), YEARS).where(histories.is_modelled())
+    modelled = histories.with_cohorts(clean_histories(spark, data_dir), YEARS).where(histories.is_modelled())
     return with_split(modelled.select(STUDENT))
 
 

@@ -7,6 +7,7 @@ from panelcast.jobs import train
 from panelcast.models import evaluation, out_of_time, scoring, tuning
 from panelcast.models.explain import Explainer
 from panelcast.models.settings import QUICK, QUICK_TRIALS
+from panelcast.models.split import SPLIT
 from panelcast.plans import features, predictions
 from panelcast.queries.inputs import (
     YEARS,
@@ -17,9 +18,11 @@ from panelcast.queries.inputs import (
     trained_model,
     wide_table_dir,
 )
-from panelcast.schema import YEAR
+from panelcast.schema import LABEL, PREDICTION, STUDENT, YEAR
 from panelcast.sources.scratch import materialise, scratch_folder
 
+_SCORED = (STUDENT, SPLIT, LABEL, PREDICTION)
+
 
 def _examples(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.point_in_time_examples(panel(spark, data_dir), YEARS)
@@ -27,15 +30,14 @@ def _examples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_forecaster(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each labelled student's split, label, and prediction by the model that the training job saved."""
-    return trained_model(spark, data_dir).read("evaluation")
+    return trained_model(spark, data_dir).read("evaluation").select(*_SCORED)
 
 
 def train_tuned_forecaster(spark: SparkSession, data_dir: str) -> DataFrame:
     """Like ``train_forecaster`` after a search for the settings, with the winning trial and its backtest error."""
     trained = trained_model(spark, data_dir, tune=True)
-    return trained.read("evaluation").withColumns(
-        {"trial": F.lit(trained.notes["best_trial"]), "search_rmse": F.lit(trained.notes["search_rmse"]).cast("double")}
-    )
+    trial, error = F.lit(trained.notes["best_trial"]), F.lit(trained.notes["search_rmse"]).cast("double")
+    return trained.read("evaluation").select(*_SCORED, trial.alias("trial"), error.alias("search_rmse"))
 
 
 def backtest_forecaster(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +81,7 @@ def forecast_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def holdout_error_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model's holdout error by district, student group and kind of label."""
     trained = trained_model(spark, data_dir)
-    return evaluation.error_by_group(trained.read("evaluation"), trained.read("features"), YEARS)
+    return evaluation.error_by_group(trained.read("evaluation"), YEARS)
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,14 +6,22 @@ from pyspark.sql import functions as F
 from panelcast.operators.ordering import in_file_order, number_rows
 from panelcast.operators.profile import count_filled
 from panelcast.plans import audits, histories
-from panelcast.queries.inputs import YEARS, flagged_years, long_table, panel, published, short_table, wide_table
-from panelcast.schema import STUDENT_YEAR
-from panelcast.sources.scratch import materialise
+from panelcast.queries.inputs import (
+    YEARS,
+    clean_histories,
+    judged_histories,
+    long_table,
+    published,
+    short_table,
+    wide_table,
+)
+from panelcast.schema import STUDENT
+from panelcast.sources.scratch import checkpoint
 
 
 def assign_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each student is forecast, by the length of their history."""
-    return histories.assign_cohorts(panel(spark, data_dir), YEARS)
+    return histories.assign_cohorts(clean_histories(spark, data_dir), YEARS)
 
 
 def training_long(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,24 +41,24 @@ def short_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_sorted_histories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The long table exported as ordered CSV files and read back, with each row's place in those files."""
-    # Sorting samples its input before it reads it, so the table is stored rather than computed twice.
-    exported = published("long", in_file_order(materialise(long_table(spark, data_dir)), STUDENT_YEAR), "csv")
+    in_order = in_file_order(histories.due_a_forecast(clean_histories(spark, data_dir), YEARS), [STUDENT])
+    exported = published("long", histories.training_long(checkpoint(in_order), YEARS), "csv")
     return number_rows(exported, F.input_file_name(), "row_position", start=1)
 
 
 def history_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run of missing years, and how much of it cleaning caused."""
-    return audits.history_gaps(flagged_years(spark, data_dir), YEARS)
+    return audits.history_gaps(judged_histories(spark, data_dir), YEARS)
 
 
 def impute_grades_by_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The grades of the filled years under both fill methods."""
-    return audits.compare_grade_fills(panel(spark, data_dir), YEARS)
+    return audits.compare_grade_fills(clean_histories(spark, data_dir), YEARS)
 
 
 def imputation_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well gap filling recovers a rate that is hidden from it."""
-    return audits.imputation_error(panel(spark, data_dir), YEARS)
+    return audits.imputation_error(clean_histories(spark, data_dir), YEARS)
 
 
 def profile_training_wide(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,4 +68,4 @@ def profile_training_wide(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each district's current students get which kind of forecast."""
-    return audits.forecast_coverage(flagged_years(spark, data_dir), YEARS)
+    return audits.forecast_coverage(judged_histories(spark, data_dir), YEARS)

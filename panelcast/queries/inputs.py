@@ -19,32 +19,54 @@ YEARS = YearRange(2019, 2024)
 
 
 def harmonised_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The extracts of both layouts, in the old vocabulary."""
     return merging.harmonise(read_table(spark, data_dir, "extracts_old"), read_table(spark, data_dir, "extracts_new"))
 
 
+def _observed_histories(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.observed_histories(read_table(spark, data_dir, "enrolments"), YEARS)
+
+
 def flagged_years(spark: SparkSession, data_dir: str) -> DataFrame:
-    student_years = cleaning.collapse_student_years(read_table(spark, data_dir, "enrolments"), YEARS)
-    return cleaning.flag_outliers(student_years, YEARS, read_table(spark, data_dir, "excluded_years"))
+    """Every observed student-year, with its outlier flags."""
+    exclusions = read_table(spark, data_dir, "excluded_years")
+    return cleaning.flag_outliers(_observed_histories(spark, data_dir), YEARS, exclusions)
 
 
-def panel(spark: SparkSession, data_dir: str) -> DataFrame:
+def judged_histories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every student's history, both as observed and without its outliers."""
+    exclusions = read_table(spark, data_dir, "excluded_years")
+    return cleaning.drop_outliers(_observed_histories(spark, data_dir), YEARS, exclusions)
+
+
+def clean_histories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean panel, as one row per student."""
     exclusions = read_table(spark, data_dir, "excluded_years")
-    return cleaning.clean_panel(read_table(spark, data_dir, "enrolments"), YEARS, exclusions)
+    return cleaning.clean_histories(read_table(spark, data_dir, "enrolments"), YEARS, exclusions)
+
+
+def panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean panel, as one row per student and year."""
+    return cleaning.as_rows(clean_histories(spark, data_dir))
 
 
 def long_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return histories.training_long(panel(spark, data_dir), YEARS)
+    """Every year of every modelled student."""
+    return histories.training_long(clean_histories(spark, data_dir), YEARS)
 
 
 def short_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return histories.short_history(panel(spark, data_dir), YEARS)
+    """The observed years of the students that the blend forecasts."""
+    return histories.short_history(clean_histories(spark, data_dir), YEARS)
 
 
 def wide_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return histories.training_wide(long_table(spark, data_dir), YEARS)
+    """One row per modelled student."""
+    return histories.training_wide(clean_histories(spark, data_dir), YEARS)
 
 
 def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wide table with the model's derived inputs."""
     return features.build_features(wide_table(spark, data_dir), YEARS)
 
 
@@ -64,6 +86,7 @@ def wide_table_dir(spark: SparkSession, data_dir: str) -> str:
 
 
 def quick_settings_file(spark: SparkSession) -> str:
+    """A scratch file with the quick settings, for the jobs that take a settings file."""
     path = f"{scratch_folder(spark)}/settings.json"
     create_text(spark, path, QUICK.to_json())
     return path

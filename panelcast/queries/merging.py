@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from panelcast.jobs import merge
 from panelcast.operators.profile import count_distinct_values
 from panelcast.plans import audits, duplicates, histories, merging
-from panelcast.plans.cleaning import clean_panel
+from panelcast.plans.cleaning import clean_histories
 from panelcast.plans.merging import REPAIR_YEAR, of_year
 from panelcast.queries.inputs import YEARS, harmonised_extracts
 from panelcast.schema import EXTRACT_YEAR, RECORD_COLUMNS, YearRange
@@ -89,6 +89,7 @@ def append_new_year(spark: SparkSession, data_dir: str) -> DataFrame:
     after = merge.add_extracts(old, new, YEARS.next, before.folder, exclusions)
 
     def cohorts(merged: Release, years: YearRange) -> DataFrame:
-        return histories.assign_cohorts(clean_panel(merged.read("merged"), years, order=merged.notes["order"]), years)
+        cleaned = clean_histories(merged.read("merged"), years, order=merged.notes["order"])
+        return histories.assign_cohorts(cleaned, years)
 
     return histories.compare_cohorts(cohorts(before, YEARS), cohorts(after, YearRange(YEARS.first, YEARS.next)))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.plans import reports, schools
-from panelcast.queries.inputs import panel
+from panelcast.queries.inputs import clean_histories, panel
 from panelcast.sources.tables import read_table
 
 
@@ -29,7 +29,7 @@ def school_feeder_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def school_adjusted_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each school's attendance, net of the habits of the students it happens to have."""
-    return schools.school_adjusted_rates(panel(spark, data_dir))
+    return schools.school_adjusted_rates(clean_histories(spark, data_dir))
 
 
 def approx_student_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,11 +32,13 @@ def last_match(spark: SparkSession, pattern: str) -> str | None:
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
+    """False for a folder, a pattern or a path that does not exist."""
     file_system, location = _locate(spark, path)
     return file_system.isFile(location)
 
 
 def read_text(spark: SparkSession, path: str) -> str:
+    """The whole of a small UTF-8 file."""
     file_system, location = _locate(spark, path)
     with closing(file_system.open(location)) as stream:
         return bytes(stream.readAllBytes()).decode()
@@ -62,5 +64,6 @@ class TemporaryFolder:
         self._file_system.deleteOnExit(self._location)
 
     def remove(self) -> None:
+        """Delete the folder now, with all that was written into it."""
         self._file_system.delete(self._location, True)
         self._file_system.cancelDeleteOnExit(self._location)

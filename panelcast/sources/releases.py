@@ -22,6 +22,7 @@ from panelcast.sources import files
 
 # Upserts are kept beside a table until there are this many; then the table is rewritten with them applied.
 MAX_PATCHES = 16
+FILE_FORMATS = ("csv", "parquet")
 
 # CSV that keeps blanks, quotes and line breaks, and writes null as nothing but empty text as "".
 _CSV_OPTIONS = {
@@ -64,8 +65,13 @@ class Release:
 
     @property
     def names(self) -> list[str]:
+        """The tables of this release; none if nothing has been published yet."""
         return list(self._tables)
 
+    def has_upserts(self, name: str) -> bool:
+        """Whether a table has changes that ``read`` applies, but that are not in the files of its ``locations``."""
+        return bool(self._table(name).patches)
+
     def locations(self, name: str) -> list[str]:
         """The folders that hold a table's files, for other tools. Compact a table first if it has had upserts."""
         return [f"{self.folder}/{name}/{folder}" for folder in self._table(name).folders]
@@ -161,6 +167,7 @@ class Draft(Release):
         return [f"{run}/{each}" for each in files.list_names(self.spark, path) if each.startswith(f"{by}=")]
 
     def commit(self) -> None:
+        """Publish this release. It fails if another run has published one since this draft began."""
         tables = {name: asdict(table) for name, table in self._tables.items()}
         listing = {"number": self.number, "identity": self.identity, "notes": self.notes, "tables": tables}
         files.create_text(self.spark, f"{self.folder}/releases/{self.number:08d}.json", json.dumps(listing, indent=1))

@@ -60,3 +60,21 @@ def materialise(table: DataFrame, spark: SparkSession | None = None, by: str | N
     path = f"{scratch_folder(spark)}/table"
     table.write.parquet(path, partitionBy=by)
     return spark.read.schema(table.schema).parquet(path)
+
+
+def checkpoint(table: DataFrame) -> DataFrame:
+    """Compute a table once and keep its rows as they are, in order, in the shared folder.
+
+    That is cheaper than ``materialise`` when every reader needs whole rows.
+    """
+    shared_folder(table.sparkSession)
+    return table.checkpoint()
+
+
+@contextmanager
+def cached(table: DataFrame) -> Iterator[DataFrame]:
+    """Keep a table on the executors for the length of a block. It keeps its lineage, so a lost part is recomputed."""
+    try:
+        yield table.persist()
+    finally:
+        table.unpersist()

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from panelcast.schema import EXTRACT_YEAR, RECORD_ID, RECORD_TYPES, STUDENT, YEAR, ddl, require_columns
 from panelcast.sources.files import is_file
 
+BYTES_PER_BATCH = 256 * 1024**3
+
 _RECORDS = {RECORD_ID: "bigint", EXTRACT_YEAR: "int", **RECORD_TYPES}
 
 TABLE_TYPES = {
@@ -23,10 +25,12 @@ TABLE_TYPES = {
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where a folder of input tables keeps one of them."""
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
 def is_table_path(path: str) -> bool:
+    """Whether a path names a Parquet table rather than raw files."""
     return path.rstrip("/").endswith(".parquet")
 
 
@@ -39,19 +43,24 @@ def read_as(spark: SparkSession, path: str, name: str) -> DataFrame:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One table of a folder of input tables."""
     return read_as(spark, table_path(data_dir, name), name)
 
 
+def batch_limit(files_per_batch: int | None) -> dict[str, int]:
+    """The reader options that cut a backlog into batches, so that a stop loses at most one batch of work."""
+    return {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BYTES_PER_BATCH}
+
+
 def stream_as(spark: SparkSession, path: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Follow the Parquet files that arrive at ``path`` as a stream of the input table ``name``."""
-    reader = spark.readStream.schema(ddl(TABLE_TYPES[name]))
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(ddl(TABLE_TYPES[name])).options(**batch_limit(files_per_batch))
     # The file source takes a folder or a pattern, so a lone file is named by a pattern that only it matches.
     return reader.parquet(f"{path[:-1]}[{path[-1]}]" if is_file(spark, path) else path)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One table of a folder of input tables, as a stream."""
     return stream_as(spark, table_path(data_dir, name), name)
 
 

@@ -13,7 +13,7 @@ from panelcast.schema import EXTRACT_YEAR, RECORD_COLUMNS, RECORD_TYPES, STUDENT
 from panelcast.sources import xlsx
 from panelcast.sources.files import qualified
 from panelcast.sources.scratch import materialise
-from panelcast.sources.tables import is_table_path, read_as, stream_as
+from panelcast.sources.tables import batch_limit, is_table_path, read_as, stream_as
 
 # The decoder travels with each task, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(xlsx)
@@ -57,8 +57,8 @@ def stream_raw_files(spark: SparkSession, raw: str, files_per_batch: int | None
     """Like ``read_raw_files``, as a stream that delivers each file once."""
     if is_table_path(raw):
         return stream_as(spark, raw, "workbooks", files_per_batch)
-    pace = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    return _within(spark.readStream.load(raw, "binaryFile", _FILE_SCHEMA, recursiveFileLookup=True, **pace), raw)
+    reader = spark.readStream.options(recursiveFileLookup=True, **batch_limit(files_per_batch))
+    return _within(reader.load(raw, "binaryFile", _FILE_SCHEMA), raw)
 
 
 def fingerprint(spark: SparkSession, raw: str) -> str:
@@ -110,7 +110,7 @@ def _typed(cell: Column, kind: str) -> Column:
     if kind == "double":
         return finite(number.try_cast("double"))
     exact = number.try_cast("decimal(38, 18)")
-    return F.when(exact % 1 == 0, exact.try_cast(kind))
+    return F.when(matches(cell, "[0-9]+"), cell.try_cast(kind)).when(exact % 1 == 0, exact.try_cast(kind))
 
 
 class Workbooks:

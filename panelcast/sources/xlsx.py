@@ -4,16 +4,19 @@ It yields the cells of a workbook's first sheet as text. Styles, dates and formu
 """
 
 import posixpath
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from decimal import Decimal
+from functools import lru_cache
 from io import BytesIO
 from itertools import batched
+from string import digits
 from xml.etree.ElementTree import Element, fromstring, iterparse
 from zipfile import ZipFile
 
 import pyarrow as pa
 
 ROWS_PER_BATCH = 10_000
+REMEMBERED_NUMBERS = 4096
 
 Cells = dict[int, str]
 
@@ -52,29 +55,36 @@ def _plain_decimal(number: str) -> str:
     return format(Decimal(shortest), "f") if "e" in shortest else shortest.removesuffix(".0")
 
 
-def _cells(row: Element, namespace: str, shared_texts: Sequence[str]) -> Cells:
-    cells, column, value_tag = {}, 0, f"{namespace}v"
-    for cell in row.findall(f"{namespace}c"):
-        address, kind, text = cell.get("r"), cell.get("t", "n"), cell.findtext(value_tag)
-        column = _column_number(address) if address else column + 1
-        if kind == "inlineStr" and (item := cell.find(f"{namespace}is")) is not None:
-            text = _stored_text(item, namespace)
-        elif text and kind == "s":
-            text = shared_texts[int(text)]
-        elif text and kind == "n":
-            text = _plain_decimal(text)
-        if text:
-            cells[column] = text
-    return cells
-
-
-def _column_number(address: str) -> int:
+def _column_number(letters: str) -> int:
     number = 0
-    for letter in address.rstrip("0123456789"):
+    for letter in letters:
         number = number * 26 + ord(letter) - ord("A") + 1
     return number
 
 
+def _row_reader(namespace: str, shared_texts: Sequence[str]) -> Callable[[Element], Cells]:
+    """A function that gives the non-empty cells of a row. It remembers the columns and numbers that keep recurring."""
+    cell_tag, value_tag, inline_tag = (namespace + name for name in ("c", "v", "is"))
+    column_number, plain_decimal = lru_cache(_column_number), lru_cache(REMEMBERED_NUMBERS)(_plain_decimal)
+
+    def read(row: Element) -> Cells:
+        cells, column = {}, 0
+        for cell in row.findall(cell_tag):
+            address, kind, text = cell.get("r"), cell.get("t", "n"), cell.findtext(value_tag)
+            column = column_number(address.rstrip(digits)) if address else column + 1
+            if text and kind == "s":
+                text = shared_texts[int(text)]
+            elif text and kind == "n":
+                text = plain_decimal(text)
+            elif kind == "inlineStr" and (item := cell.find(inline_tag)) is not None:
+                text = _stored_text(item, namespace)
+            if text:
+                cells[column] = text
+        return cells
+
+    return read
+
+
 def first_sheet_rows(content: bytes) -> Iterator[tuple[int, Cells]]:
     """The number and the non-empty cells, by column number, of each row of the first listed sheet that has any."""
     with ZipFile(BytesIO(content)) as archive:
@@ -87,10 +97,10 @@ def first_sheet_rows(content: bytes) -> Iterator[tuple[int, Cells]]:
             for part in _linked_parts(archive, book_part, "sharedStrings").values()
             for item in _elements(archive, part, f"{namespace}si")
         ]
-        number = 0
+        number, read_cells = 0, _row_reader(namespace, shared_texts)
         for row in _elements(archive, _linked_parts(archive, book_part, "worksheet")[link_id], f"{namespace}row"):
             number = int(row.get("r", number + 1))
-            if cells := _cells(row, namespace, shared_texts):
+            if cells := read_cells(row):
                 yield number, cells
 
 

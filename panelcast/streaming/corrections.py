@@ -1,11 +1,13 @@
 """Jobs that follow the districts' corrections. Messages come twice or weeks late; neither changes any result."""
 
-from functools import reduce
+from collections.abc import Callable
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from panelcast.concurrency import side_by_side
 from panelcast.functions.numbers import ratio, utc_date
 from panelcast.jobs.correct import merge_changes, read_records, write_records
 from panelcast.jobs.notes import years_of
@@ -14,12 +16,12 @@ from panelcast.models.scoring import score_next_year
 from panelcast.operators.joins import Lookup
 from panelcast.plans import histories
 from panelcast.plans.baselines import BLEND_COLUMNS, blended_forecast
-from panelcast.plans.cleaning import clean_panel, encode_records
+from panelcast.plans.cleaning import clean_histories, encode_records
 from panelcast.plans.corrections import affected_students, current_records, replaced_records
 from panelcast.plans.features import build_features
 from panelcast.schema import DISTRICT, ENROLLED, PREDICTION, PRESENT, RECORD_COLUMNS, SCHOOL, STUDENT, YEAR, YearRange
 from panelcast.sources.releases import Draft, Release, publish
-from panelcast.sources.scratch import materialise
+from panelcast.sources.scratch import materialise, scratch_scope
 from panelcast.streaming.batches import publish_batches
 
 _SCHOOL_YEAR = (YEAR, *SCHOOL)
@@ -63,8 +65,16 @@ def _write_totals(out: Draft, tally: DataFrame, school_years: DataFrame | None =
         summed(PRESENT, records * F.col("days")).alias("days_present"),
     )
     with_rate = totals.withColumn("pooled_rate", ratio("days_present", "days_enrolled"))
-    out.upsert("day_tally", tally, _SCHOOL_YEAR, clear=school_years)
-    out.upsert("school_totals", with_rate, _SCHOOL_YEAR, clear=school_years)
+    upsert = partial(out.upsert, key=_SCHOOL_YEAR, clear=school_years)
+    side_by_side(out.spark, [partial(upsert, "day_tally", tally), partial(upsert, "school_totals", with_rate)])
+
+
+@scratch_scope()
+def _start_from(records: DataFrame, out_dir: str, derive: Callable[[Draft], None]) -> None:
+    """On a first run, publish the uncorrected ``records`` together with the tables that ``derive`` makes of them."""
+    if not Release(records.sparkSession, out_dir).number:
+        with publish(records.sparkSession, out_dir) as first:
+            side_by_side(first.spark, [partial(write_records, first, records), partial(derive, first)])
 
 
 def track_school_totals(
@@ -75,10 +85,7 @@ def track_school_totals(
     A batch takes out the records it replaces and puts in the new ones. It does so in a tally of day counts, not in
     the sums: whole counts cancel exactly, while subtracting a mistyped 1e18 from a sum would wipe out the rest.
     """
-    if not Release(records.sparkSession, out_dir).number:
-        with publish(records.sparkSession, out_dir) as first:
-            write_records(first, records)
-            _write_totals(first, _tally(_day_counts(records, years, 1)))
+    _start_from(records, out_dir, lambda first: _write_totals(first, _tally(_day_counts(records, years, 1))))
 
     def revise(out: Draft, batch: DataFrame) -> None:
         accepted = merge_changes(out, materialise(batch, out.spark), remember=RECORD_COLUMNS)
@@ -109,19 +116,15 @@ def refresh_forecasts(
     model, years = load_model(trained), years_of(trained)
 
     def forecast(out: Draft, their_records: DataFrame, students: DataFrame | None) -> None:
-        history = materialise(histories.all_histories(clean_panel(their_records, years, exclusions), years))
-        long, short = histories.split_histories(history)
-        out.upsert("short", short.select(*BLEND_COLUMNS), [STUDENT], clear=students)
-        modelled = score_next_year(model, build_features(histories.training_wide(long, years), years), years)
+        cleaned = materialise(histories.due_a_forecast(clean_histories(their_records, years, exclusions), years))
+        out.upsert("short", histories.short_history(cleaned, years).select(*BLEND_COLUMNS), [STUDENT], clear=students)
+        modelled = score_next_year(model, build_features(histories.training_wide(cleaned, years), years), years)
         forecasts = modelled.selectExpr(STUDENT, "'model' AS source", PREDICTION).union(
             blended_forecast(out.read("short")).selectExpr(STUDENT, "'blend' AS source", PREDICTION)
         )
         out.upsert("forecasts", forecasts, [STUDENT], clear=students)
 
-    if not Release(spark, out_dir).number:
-        with publish(spark, out_dir) as first:
-            write_records(first, records)
-            forecast(first, records, None)
+    _start_from(records, out_dir, lambda first: forecast(first, records, None))
 
     def revise(out: Draft, batch: DataFrame) -> None:
         students = Lookup.of(affected_students(merge_changes(out, materialise(batch, spark))))

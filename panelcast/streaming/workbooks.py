@@ -1,8 +1,11 @@
 """Landing workbooks as they arrive."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from panelcast.concurrency import side_by_side
 from panelcast.schema import EXTRACT_YEAR
 from panelcast.sources.releases import Draft
 from panelcast.sources.workbooks import Workbooks
@@ -17,8 +20,11 @@ def land_workbooks(files: DataFrame, out_dir: str, interval: str | None = None)
 
     def land(out: Draft, batch: DataFrame) -> None:
         workbooks = Workbooks(batch)
-        out.append("records", workbooks.records(), by=EXTRACT_YEAR)
-        out.append("unreadable_workbooks", workbooks.unreadable())
-        out.append("ledger", workbooks.ledger())
+        appends = [
+            partial(out.append, "records", workbooks.records(), by=EXTRACT_YEAR),
+            partial(out.append, "unreadable_workbooks", workbooks.unreadable()),
+            partial(out.append, "ledger", workbooks.ledger()),
+        ]
+        side_by_side(out.spark, appends)
 
     return publish_batches(files, out_dir, land, interval)

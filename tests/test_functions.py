@@ -16,7 +16,7 @@ def check(spark, schema, expression, expected: dict):
 
 def test_code_number_reads_letter_codes_and_whole_numbers_only(spark):
     readable = {"PK": -1, "3": 3, "03": 3, "3.0": 3, "-1.0": -1, "999999999": 999_999_999}
-    unreadable = dict.fromkeys(["pk", " 3", "3\n", "3.5", "3.00", "+3", "３", "1000000000", "", None])
+    unreadable = dict.fromkeys(["pk", " 3", "3\n", "3.5", "3.00", "+3", "３", "1000000000", "-", ":", "", None])
     check(spark, "code string", code_number(F.col("code"), {"PK": -1}), readable | unreadable)
 
 
@@ -24,6 +24,7 @@ def test_starting_year_is_the_four_digits_before_the_first_hyphen(spark):
     readable = dict.fromkeys(["2021-2022", "2021-22", "2021", "2021-"], 2021)
     unreadable = dict.fromkeys(["SY21/22", "21-22", " 2021-2022", "2021–2022", "20210", "", None])
     check(spark, "year string", starting_year(F.col("year")), readable | unreadable)
+    check(spark, "year string", starting_year(F.col("year"), usual=[21, 2021, 20210]), readable | unreadable)
 
 
 def test_recode_passes_unlisted_values_through_as_text(spark):

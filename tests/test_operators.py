@@ -8,13 +8,14 @@ from hypothesis import strategies as st
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
+from panelcast.functions.numbers import interpolate
 from panelcast.operators.chains import connected_groups
 from panelcast.operators.changes import differences, override
 from panelcast.operators.joins import Lookup, sliced_join
 from panelcast.operators.ordering import number_rows
-from panelcast.operators.panel import collapse, fill_gaps
+from panelcast.operators.panel import collapse, fill_gaps, with_neighbours
 from panelcast.operators.percentiles import with_percentile
-from panelcast.operators.wide import known_by, move_on_a_year, pivot_years
+from panelcast.operators.wide import known_by, move_on_a_year, spread_years
 from tests.support.compare import assert_same_rows, rows_of
 
 a_few_examples = settings(max_examples=8, deadline=None, derandomize=True, database=None)
@@ -61,8 +62,14 @@ def test_collapse_sums_and_keeps_the_last_record_whatever_the_partitioning(spark
         _, days_so_far, count = expected.get((entity, period), (None, 0.0, 0))
         expected[entity, period] = (name, days_so_far + days, count + 1)
     table = spark.createDataFrame(records, "entity int, period int, days double, name string, id int")
-    collapsed = collapse(table.repartition(partitions), "entity", "period", range(1, 4), ["days"], ["id"])
-    assert {tuple(row[:2]): tuple(row[2:]) for row in collapsed.collect()} == expected
+    scattered = table.withColumn("one", F.lit(1)).repartition(partitions)
+    collapsed = collapse(scattered, "entity", "period", range(1, 4), ["days", "one"], ["id"])
+    found = [
+        ((entity, entry.period), (entry.last_record.name, entry.days, entry.one))
+        for entity, history in rows_of(collapsed, "entity", "history")
+        for entry in history
+    ]
+    assert found == sorted(expected.items())
 
 
 @a_few_examples
@@ -70,7 +77,14 @@ def test_collapse_sums_and_keeps_the_last_record_whatever_the_partitioning(spark
 def test_fill_gaps_interpolates_inside_and_holds_the_ends(spark, observed):
     rows = [(*key, days) for key, days in observed.items()]
     panel = spark.createDataFrame(rows, "entity int, period int, days double")
-    filled = rows_of(fill_gaps(panel, "entity", "period", (1, 7), ["days"], "source"), "entity", "period", "days")
+
+    def entry(period, source, following):
+        between = interpolate(period, (source.period, source.days), (following.period, following.days))
+        days = F.when(period > source.period, between).otherwise(source.days)
+        return F.struct(period.alias("period"), days.alias("days"))
+
+    histories = collapse(panel, "entity", "period", range(1, 8), ["days"], [])
+    filled = rows_of(histories.select("entity", F.inline(fill_gaps("period", (1, 7), entry))), *panel.columns)
     expected = []
     for entity in sorted({entity for entity, _ in observed}):
         periods, days = zip(*sorted((period, days) for (each, period), days in observed.items() if each == entity))
@@ -78,17 +92,27 @@ def test_fill_gaps_interpolates_inside_and_holds_the_ends(spark, observed):
     assert filled == expected
 
 
-def test_pivot_has_a_column_for_every_year_and_the_last_known_attribute(spark):
-    rows = [(1, 2019, 0.5, "A"), (1, 2021, 0.7, None)]
-    long = spark.createDataFrame(rows, "id int, year int, rate double, name string")
-    wide = pivot_years(long, "id", "year", [2019, 2020, 2021], ["rate"], ["name"])
-    assert wide.first().asDict() == {"id": 1, "name": "A", "rate_2019": 0.5, "rate_2020": None, "rate_2021": 0.7}
+def test_each_entry_gets_its_neighbours_or_null(spark):
+    histories = spark.createDataFrame([(1, [10, 20]), (2, [30]), (3, [])], "id int, history array<int>")
+    found = rows_of(with_neighbours(histories), "entry", "before", "after")
+    assert found == [(10, None, 20), (20, 10, None), (30, None, None)]
+
+
+def history_of(spark, entity, *entries):
+    return spark.createDataFrame([(entity, entries)], "id int, history array<struct<year: int, rate: double>>")
+
+
+def test_spreading_gives_a_column_for_every_year(spark):
+    histories = history_of(spark, 1, (2019, 0.5), (2020, None), (2021, 0.7))
+    wide = spread_years(histories, "id", "year", [2019, 2020, 2021], ["rate"]).drop("history")
+    assert wide.first().asDict() == {"id": 1, "rate_2019": 0.5, "rate_2020": None, "rate_2021": 0.7}
 
 
-def test_pivot_names_the_entity_that_has_two_rows_for_a_year(spark):
-    long = spark.createDataFrame([(41, 2019, 0.5), (41, 2019, 0.7)], "id int, year int, rate double")
-    with pytest.raises(SparkRuntimeException, match="id 41 has more than one row for a year"):
-        pivot_years(long, "id", "year", [2019], ["rate"], []).select("id").collect()
+@pytest.mark.parametrize("years", [[2019, 2019], [2019, 2020, 2020], [2020]])
+def test_spreading_names_the_entity_that_has_a_year_twice_or_not_at_all(spark, years):
+    histories = history_of(spark, 41, *((year, 0.5) for year in years))
+    with pytest.raises(SparkRuntimeException, match="id 41 does not have exactly one row for each year"):
+        spread_years(histories, "id", "year", [2019, 2020], ["rate"]).select("id").collect()
 
 
 def test_known_by_keeps_undated_columns_and_earlier_years():

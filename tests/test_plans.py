@@ -25,12 +25,17 @@ def plan_of(capsys, configure):
 
 
 def test_records_become_features_with_one_shuffle_and_no_python(spark, small_dir, plan_of):
-    panel = cleaning.clean_panel(read_table(spark, small_dir, "enrolments"), YEARS)
-    wide = histories.training_wide(histories.training_long(panel, YEARS), YEARS)
-    plan = plan_of(features.build_features(wide, YEARS))
+    cleaned = cleaning.clean_histories(read_table(spark, small_dir, "enrolments"), YEARS)
+    plan = plan_of(features.build_features(histories.training_wide(cleaned, YEARS), YEARS))
     after_shuffle, before_shuffle = plan.split("Exchange ")
-    assert "partial_" in before_shuffle and "Window" not in before_shuffle
-    assert "Python" not in plan and "Join" not in after_shuffle
+    assert "partial_" in before_shuffle and after_shuffle.count("Sort [") == 1
+    assert not re.search("Python|Join|Window", plan)
+
+
+@pytest.mark.parametrize("table", [inputs.long_table, inputs.feature_table])
+def test_outliers_are_judged_and_gaps_filled_once_per_student(spark, small_dir, plan_of, table):
+    plan = plan_of(table(spark, small_dir))
+    assert (plan.count(" 300.0"), plan.count("flatten(")) == (1, 1)
 
 
 def test_exclusions_too_many_to_broadcast_do_not_shuffle_the_panel_again(spark, small_dir, plan_of, as_if_huge):
