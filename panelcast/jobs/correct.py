@@ -21,19 +21,19 @@ def write_records(out: Draft, records: DataFrame) -> None:
     out.write("records", corrections.as_stored(records), by=EXTRACT_YEAR)
 
 
-def read_records(store: Release, students: Lookup | None = None) -> DataFrame:
-    """The records as corrected so far: all of them, or those of some students."""
-    stored = store.read("records", students.as_filter([RECORD_ID])) if students else store.read("records")
+def read_records(store: Release, keys: Lookup | None = None) -> DataFrame:
+    """The records as corrected so far: all of them, or those of some ``keys``, such as students or schools."""
+    stored = store.read("records", keys.as_filter([RECORD_ID])) if keys else store.read("records")
     return corrections.current_records(stored)
 
 
-def merge_changes(out: Draft, changes: DataFrame, remember: Sequence[str] = (STUDENT,)) -> DataFrame:
-    """Merge changes into the stored records, and return those that had an effect, as ``accepted_changes`` does."""
+def merge_changes(out: Draft, changes: DataFrame, key: Sequence[str] = (STUDENT,)) -> DataFrame:
+    """Merge changes into the stored records, and return each ``key`` that lost or gained a record by them."""
     named = Lookup.of(changes.select(RECORD_ID).distinct())
     stored = out.read("records", named.as_filter([RECORD_ID]))
-    accepted = materialise(corrections.accepted_changes(stored, changes, remember))
+    accepted = materialise(corrections.accepted_changes(stored, changes, remember=key))
     out.upsert("records", accepted.drop("before"), [RECORD_ID])
-    return accepted
+    return corrections.affected_keys(accepted)
 
 
 def store_records(records: DataFrame, store_dir: str) -> Release:
@@ -70,7 +70,7 @@ def refresh_panel(changes: DataFrame, store_dir: str, exclusions: DataFrame | No
     that the panel was stored with.
     """
     with publish(changes.sparkSession, store_dir, carry_over=True) as out:
-        students = Lookup.of(corrections.affected_students(merge_changes(out, changes)))
+        students = Lookup.of(merge_changes(out, changes))
         before = out.read("panel", students.as_filter(STUDENT_YEAR))
         after = materialise(clean_panel(read_records(out, students), years_of(out), exclusions))
         writes = [

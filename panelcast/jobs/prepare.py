@@ -67,14 +67,15 @@ def prepare_records(
     exclusions: DataFrame | None = None,
     file_format: str = "csv",
     grade_fill: GradeFill = "step",
+    order: Sequence[str] = (RECORD_ID,),
 ) -> Release:
     """Publish the ``long``, ``wide`` and ``short`` tables, ordered by student and year, and the ``rejected_records``.
 
-    ``exclusions`` lists ``(student_id, school_year)`` pairs to leave out. Nothing is published if the wide table
-    finds a student with two rows for one year.
+    ``exclusions`` lists ``(student_id, school_year)`` pairs to leave out, and ``order`` decides which record is last.
+    Nothing is published if the wide table finds a student with two rows for one year.
     """
     with publish(records.sparkSession, out_dir) as out:
-        _write_tables(out, records, years, [RECORD_ID], exclusions, file_format, grade_fill)
+        _write_tables(out, records, years, order, exclusions, file_format, grade_fill)
     return out
 
 

@@ -2,9 +2,11 @@
 
 import logging
 from dataclasses import asdict
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from panelcast.concurrency import side_by_side
 from panelcast.jobs.notes import note_years, years_of
 from panelcast.models.evaluation import evaluate, holdout_errors
 from panelcast.models.forecaster import Forecaster, training_rows
@@ -44,12 +46,15 @@ def _write_search(out: Draft, features: DataFrame, years: YearRange, base: Setti
     return search.best_settings
 
 
-def _save_and_reload(out: Draft, fitted: Forecaster) -> Forecaster:
+def _save_and_verify(out: Draft, fitted: Forecaster) -> None:
     fitted.save(out.spark, out.new_folder("model"))
-    reloaded = load_model(out)
-    if not reloaded.predicts_like(fitted):
+    if not load_model(out).predicts_like(fitted):
         raise RuntimeError(f"the model read back from {model_folder(out)} is not the one that was saved")
-    return reloaded
+
+
+def _write_evaluation(out: Draft, fitted: Forecaster, features: DataFrame, years: YearRange) -> None:
+    out.write("evaluation", evaluate(fitted, features, years))
+    out.notes.update(holdout_errors(out.read("evaluation"), years))
 
 
 @scratch_scope()
@@ -74,8 +79,8 @@ def train(
 ) -> Release:
     """Fit a model of the last year's rate on the prepared tables, and publish ``features``, ``model``, ``evaluation``.
 
-    The evaluation is made with the model as read back from its files. Its errors go into the release's notes:
-    ``holdout_rmse``, and ``observed_holdout_rmse`` without the labels that gap filling made up.
+    Nothing is published unless the model read back from its files predicts the same. Its errors go into the
+    release's notes: ``holdout_rmse``, and ``observed_holdout_rmse`` without the labels that gap filling made up.
     """
     tables, settings = Release(spark, tables_dir), read_settings(spark, settings_file)
     with publish(spark, model_dir) as out:
@@ -85,8 +90,8 @@ def train(
             settings = _write_search(out, features, years, settings, trials)
 
         fitted = Forecaster.fit(training_rows(training_matrix(features, years.last), settings.seed), settings)
-        out.write("evaluation", evaluate(_save_and_reload(out, fitted), features, years))
-        out.notes.update(holdout_errors(out.read("evaluation"), years))
+        last_steps = [partial(_save_and_verify, out, fitted), partial(_write_evaluation, out, fitted, features, years)]
+        side_by_side(spark, last_steps)
     logger.info("Holdout root mean squared error: %s", out.notes["holdout_rmse"])
     return out
 

@@ -1,6 +1,7 @@
-"""Column profiles, each from a single scan of the table."""
+"""Column profiles, which read each column of a table once."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,20 +19,17 @@ def count_filled(table: DataFrame) -> DataFrame:
 def count_distinct_values(table: DataFrame, by: str, columns: Sequence[str]) -> DataFrame:
     """One row per group and column: the group's records, those with a value, and the exact number of values.
 
-    Cells keep their type, in one slot per type, so numbers are compared by value and never turned into text.
+    The columns of each type are counted together, so numbers are compared by value and never turned into text.
     """
-    types = dict(table.dtypes)
-    slots = {kind: f"value_{index}" for index, kind in enumerate(dict.fromkeys(types[name] for name in columns))}
-
-    def cell(index: int, name: str) -> str:
-        contents = {kind: name if kind == types[name] else "NULL" for kind in slots}
-        values = (f"CAST({content} AS {kind}) AS {slots[kind]}" for kind, content in contents.items())
-        return f"struct({index} AS column_index, {name} IS NOT NULL AS filled, {', '.join(values)})"
-
-    cells = ", ".join(cell(index, name) for index, name in enumerate(columns))
-    unpivoted = table.selectExpr(by, f"inline(array({cells}))")
-    values = unpivoted.groupBy(by, "column_index", "filled", *slots.values()).count()
-    return values.groupBy(by, F.lit(list(columns))[F.col("column_index")].alias("column_name")).agg(
+    types = dict(table.select(*columns).dtypes)
+
+    def values_of_type(kind: str) -> DataFrame:
+        cells = table.unpivot([by], [name for name in columns if types[name] == kind], "column_name", "value")
+        counted = cells.groupBy(by, "column_name", "value").count()
+        return counted.selectExpr(by, "column_name", "value IS NOT NULL AS filled", "count")
+
+    values = reduce(DataFrame.union, map(values_of_type, sorted(set(types.values()))))
+    return values.groupBy(by, "column_name").agg(
         F.sum("count").alias("records"),
         F.sum(F.when(F.col("filled"), F.col("count")).otherwise(0)).alias("non_null"),
         F.count_if("filled").alias("distinct_values"),

@@ -7,7 +7,7 @@ from panelcast.functions.aggregates import mae, rmse
 from panelcast.functions.codes import matches
 from panelcast.functions.numbers import finite, interpolate, ratio, whole_days
 from panelcast.operators.panel import HISTORY, LAST_RECORD, with_neighbours
-from panelcast.plans.cleaning import ENTRY_VALUES, OUTLIER_RULES, as_rows
+from panelcast.plans.cleaning import ENTRY_VALUES, MAX_DAYS_ENROLLED, OUTLIER_RULES, as_rows
 from panelcast.plans.histories import FILLED_GRADES, SOURCE_YEAR, completed_histories, is_modelled, with_cohorts
 from panelcast.schema import (
     DISTRICT,
@@ -17,6 +17,7 @@ from panelcast.schema import (
     PRESENT,
     RECORD_COLUMNS,
     RECORD_ID,
+    SCHOOL,
     STUDENT,
     YEAR,
     YearRange,
@@ -52,6 +53,26 @@ def resent_records(records: DataFrame) -> DataFrame:
     )
 
 
+def overlapping_enrolments(encoded: DataFrame) -> DataFrame:
+    """The student-years with more days on the rolls of different schools than one student can have.
+
+    Each school counts once, with its longest stay, so records that were sent again do not explain these. They point
+    to an id that several students share, or to a school that never reported a leaver. Cleaning drops such years.
+    """
+    return (
+        encoded.groupBy(STUDENT, YEAR, *SCHOOL)
+        .agg(F.count("*").alias("records"), F.max(ENROLLED).alias("longest_stay"))
+        .groupBy(STUDENT, YEAR)
+        .agg(
+            F.sum("records").alias("records"),
+            F.count("*").alias("schools"),
+            (F.min(DISTRICT) != F.max(DISTRICT)).alias("across_districts"),
+            F.sum("longest_stay").alias("days_on_rolls"),
+        )
+        .where((F.col("schools") > 1) & (F.col("days_on_rolls") > MAX_DAYS_ENROLLED))
+    )
+
+
 def gender_conflicts(histories: DataFrame) -> DataFrame:
     """The students whose clean histories disagree on gender, with the value that cleaning settles on."""
     recorded = F.col(f"{HISTORY}.{LAST_RECORD}.{GENDER}")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from panelcast.functions.aggregates import position
 from panelcast.operators.changes import last_per_key
 from panelcast.plans.merging import without_nan
-from panelcast.schema import EXTRACT_YEAR, RECORD_COLUMNS, RECORD_ID, STUDENT
+from panelcast.schema import EXTRACT_YEAR, RECORD_COLUMNS, RECORD_ID
 
 CHANGE_ORDER = ("sent_at", "change_id")
 STORED_COLUMNS = (RECORD_ID, *CHANGE_ORDER, "is_withdrawal", EXTRACT_YEAR, *RECORD_COLUMNS)
@@ -48,12 +48,7 @@ def accepted_changes(stored: DataFrame, changes: DataFrame, remember: Sequence[s
     )
 
 
-def replaced_records(accepted: DataFrame) -> DataFrame:
-    """The remembered columns of the records that accepted changes did away with."""
-    return accepted.where(F.isnotnull("before")).select("before.*")
-
-
-def affected_students(accepted: DataFrame) -> DataFrame:
-    """The students that accepted changes take a record from or give one to."""
-    gaining, losing = current_records(accepted).select(STUDENT), replaced_records(accepted).select(STUDENT)
-    return gaining.union(losing).dropna().distinct()
+def affected_keys(accepted: DataFrame) -> DataFrame:
+    """The values of the remembered columns, such as the students, that accepted changes take from or give to."""
+    losing = accepted.select("before.*")
+    return current_records(accepted).select(*losing.columns).union(losing).dropna().distinct()

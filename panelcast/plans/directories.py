@@ -1,27 +1,44 @@
 """Who and what the uncleaned records mention: one row per student, and one per school."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.functions.aggregates import last_known, position
 from panelcast.schema import ATTRIBUTES, EXTRACT_YEAR, GRADE, RECORD_ID, SCHOOL, SCHOOL_NAME, STUDENT
 
 
 def student_snapshot(records: DataFrame) -> DataFrame:
-    """Each student's first record as it stands, and the last known value of their grade and of every attribute."""
-    first_record = F.struct(*(F.col(name).alias(f"first_{name}") for name in (EXTRACT_YEAR, *SCHOOL)))
-    described = (GRADE, *ATTRIBUTES)
+    """Each student's first record as it stands, and the last known value of their grade and of every attribute.
+
+    Most records have all of these values, so only the latest such record is tracked, as a whole. Tracking each
+    value with its own place is left for the few records that lack some.
+    """
+    order, described = (EXTRACT_YEAR, RECORD_ID), (GRADE, *ATTRIBUTES)
+    is_whole = F.col("is_whole")
+
+    def last_elsewhere(name: str) -> Column:
+        return F.max(F.when(~is_whole & F.isnotnull(name), F.struct(*order, name))).alias(name)
+
+    def later_of_both(name: str) -> Column:
+        return F.greatest(F.struct(*(f"last_whole.{each}" for each in (*order, name))), name)[name].alias(name)
+
     return (
         records.where(F.isnotnull(STUDENT))
-        .withColumn("place", position([EXTRACT_YEAR, RECORD_ID]))
+        .withColumn("is_whole", F.least(*map(F.isnotnull, described)))
         .groupBy(STUDENT)
         .agg(
             F.count("*").alias("records"),
-            F.min_by(first_record, "place").alias("first"),
+            F.min(F.struct(*order, *SCHOOL)).alias("first"),
             F.max(EXTRACT_YEAR).alias("last_extract_year"),
-            *(last_known(name, "place") for name in described),
+            F.max(F.when(is_whole, F.struct(*order, *described))).alias("last_whole"),
+            *map(last_elsewhere, described),
+        )
+        .select(
+            STUDENT,
+            "records",
+            *(F.col(f"first.{name}").alias(f"first_{name}") for name in (EXTRACT_YEAR, *SCHOOL)),
+            "last_extract_year",
+            *map(later_of_both, described),
         )
-        .select(STUDENT, "records", "first.*", "last_extract_year", *described)
     )
 
 

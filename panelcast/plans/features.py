@@ -82,14 +82,24 @@ def feature_drift(features: DataFrame, years: YearRange) -> DataFrame:
     types = dict(features.dtypes)
     inputs = [name for name in known_by(types, years.last - 1) if year_of(name) and types[name] != "string"]
 
-    def figures(side: str, name: str) -> str:
-        return f"count({name}) AS {side}_values, avg({name}) AS {side}_mean, stddev_samp({name}) AS {side}_stddev"
+    def figures(side: str) -> list[Column]:
+        statistics = {"values": F.count, "mean": F.avg, "stddev": F.stddev_samp}
+        return [statistic(side).alias(f"{side}_{name}") for name, statistic in statistics.items()]
 
-    entries = ", ".join(
-        f"struct('{name}' AS column_name, {figures('training', name)}, {figures('scoring', a_year_later(name))})"
-        for name in inputs
+    students = features.selectExpr(
+        f"array({', '.join(inputs)}) AS trained_on", f"array({', '.join(map(a_year_later, inputs))}) AS scored_on"
+    )
+    cells = students.selectExpr("posexplode(trained_on) AS (input, training)", "scored_on").selectExpr(
+        "input", "training", "scored_on[input] AS scoring"
+    )
+    # An empty cell per input gives every input its row, even when there are no students.
+    blanks = features.sparkSession.range(len(inputs), numPartitions=1).selectExpr("int(id) AS input")
+    return (
+        cells.unionByName(blanks, allowMissingColumns=True)
+        .groupBy("input")
+        .agg(F.lit(inputs)[F.col("input")].alias("column_name"), *figures("training"), *figures("scoring"))
+        .drop("input")
     )
-    return features.selectExpr(f"array({entries}) AS entries").select(F.inline("entries"))
 
 
 def point_in_time_examples(panel: DataFrame, years: YearRange) -> DataFrame:

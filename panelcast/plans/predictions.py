@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelcast.functions.aggregates import rmse
 from panelcast.functions.numbers import ratio
 from panelcast.operators.hierarchy import LEVEL, attach_level_means, roll_up
 from panelcast.operators.wide import dated
 from panelcast.plans.baselines import last_known_and_blend
 from panelcast.schema import (
     ATTRIBUTES,
+    DISTRICT,
     GRADE,
     HIERARCHY,
     IS_IMPUTED,
@@ -22,6 +24,7 @@ from panelcast.schema import (
     YearRange,
 )
 from panelcast.sources.scratch import materialise
+from panelcast.vocabulary import LOW_ATTENDANCE
 
 FORECAST = "predictions"
 FORECAST_COLUMNS = (FORECAST, *(f"{FORECAST}_{level}" for level in HIERARCHY))
@@ -93,3 +96,51 @@ def lowest_per_school(predictions: DataFrame, years: YearRange, places: int = 10
         .where(F.col("place") <= places)
         .select(*SCHOOL, "place", STUDENT, GRADE, FORECAST, f"{FORECAST}_school")
     )
+
+
+def absence_watchlist(predictions: DataFrame, years: YearRange, threshold: float = LOW_ATTENDANCE) -> DataFrame:
+    """The students of the last year whose forecast is below ``threshold``, with how long they have been below it.
+
+    ``low_years`` counts all such years and ``low_years_running`` those that lead up to the forecast without a break,
+    so 0 marks a new case. Filled years count in neither. Forecasts are compared to nine decimals.
+    """
+    year, is_observed = F.col(YEAR), ~F.col(IS_IMPUTED).eqNullSafe(1)
+    listed = predictions.where((year == years.next) & is_observed & (F.round(FORECAST, 9) < threshold))
+    low_years = (
+        predictions.where((year <= years.last) & is_observed & (F.col(RATE) < threshold))
+        .groupBy(STUDENT)
+        .agg(F.collect_set(YEAR).alias("low"))
+    )
+    low = F.coalesce("low", F.array())
+    last_break = F.array_max(F.array_except(F.lit([years.first - 1, *years]), low))
+    return listed.join(low_years, STUDENT, "left").select(
+        *SCHOOL,
+        STUDENT,
+        GRADE,
+        F.col(FORECAST).alias(PREDICTION),
+        F.array_size(low).alias("low_years"),
+        (years.last - last_break).alias("low_years_running"),
+    )
+
+
+def realised_error(predictions: DataFrame, panel: DataFrame, years: YearRange) -> DataFrame:
+    """How far off published forecasts turned out to be, once a later clean ``panel`` has the year they were for.
+
+    One row per ``source`` and district, and one per source with a null district. The errors cover the ``observed``
+    students; ``carried_rmse`` is what repeating their last known rate would have scored.
+    """
+    source = F.nvl2(IS_IMPUTED, F.lit("model"), F.lit("blend")).alias("source")
+    is_forecast_year = F.col(YEAR) == years.next
+    coming = predictions.where(is_forecast_year).select(STUDENT, source, DISTRICT, FORECAST, F.col(RATE).alias("last"))
+    error = F.col(FORECAST) - F.col(RATE)
+    return (
+        coming.join(panel.where(is_forecast_year).select(STUDENT, RATE), STUDENT, "left")
+        .groupingSets([["source", DISTRICT], ["source"]], "source", DISTRICT)
+        .agg(
+            F.count("*").alias("students"),
+            F.count(error).alias("observed"),
+            rmse(error).alias("rmse"),
+            F.avg(error).alias("bias"),
+            rmse(F.col("last") - F.col(RATE)).alias("carried_rmse"),
+        )
+    )

@@ -54,6 +54,11 @@ def lowest_forecasts_per_school(spark: SparkSession, data_dir: str) -> DataFrame
     return predictions.lowest_per_school(baseline_predictions(spark, data_dir), YEARS)
 
 
+def absence_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current students whose model-free forecast is below 90%, and for how many years they have been there."""
+    return predictions.absence_watchlist(baseline_predictions(spark, data_dir), YEARS)
+
+
 def baseline_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The error of three model-free forecasts in each of the last three years, as a bar for the model."""
     return baselines.baseline_backtest(panel(spark, data_dir), backtest_years(YEARS))

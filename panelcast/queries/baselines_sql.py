@@ -79,6 +79,20 @@ WHERE school_year = 2025 AND predictions IS NOT NULL
     AND student_id IN (SELECT student_id FROM ({CLEAN_PANEL}) WHERE school_year = 2024)
 QUALIFY place <= 10"""
 
+ABSENCE_WATCHLIST = f"""
+WITH published AS ({BASELINE_PREDICTIONS}),
+low AS (
+    SELECT student_id,
+        school_year + row_number() OVER (PARTITION BY student_id ORDER BY school_year DESC) = 2025 AS is_running
+    FROM published SEMI JOIN ({CLEAN_PANEL}) USING (student_id, school_year)
+    WHERE attendance_rate < 0.9)
+SELECT district_code, location_id, student_id, student_grade_level, predictions AS prediction,
+    count(is_running)::INTEGER AS low_years, count(*) FILTER (is_running)::INTEGER AS low_years_running
+FROM published LEFT JOIN low USING (student_id)
+WHERE school_year = 2025 AND round(predictions, 9) < 0.9
+    AND student_id IN (SELECT student_id FROM ({CLEAN_PANEL}) WHERE school_year = 2024)
+GROUP BY ALL"""
+
 _BACKTEST_CASES = f"""
     SELECT # AS target_year, attendance_rate, last_rate, own_mean, prediction AS blend
     FROM (FROM rated WHERE school_year = #)

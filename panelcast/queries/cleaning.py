@@ -27,6 +27,11 @@ def resent_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.resent_records(read_table(spark, data_dir, "enrolments"))
 
 
+def overlapping_enrolments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Student ids that are on the rolls of several schools at once."""
+    return audits.overlapping_enrolments(encode_records(spark, data_dir))
+
+
 def collapse_student_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per student and year, before any outlier rule."""
     return cleaning.collapse_student_years(read_table(spark, data_dir, "enrolments"), YEARS)

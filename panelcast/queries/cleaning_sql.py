@@ -106,6 +106,16 @@ FROM enrolments
 GROUP BY {RECORD}
 HAVING count(*) > 1"""
 
+OVERLAPPING_ENROLMENTS = f"""
+SELECT student_id, school_year, count(*) AS records, count(DISTINCT (district_code, location_id)) AS schools,
+    count(DISTINCT district_code) > 1 AS across_districts, sum(total_days_enrolled) FILTER (place = 1) AS days_on_rolls
+FROM (
+    SELECT *, row_number() OVER (
+        PARTITION BY student_id, school_year, district_code, location_id ORDER BY total_days_enrolled DESC) AS place
+    FROM ({ENCODED_RECORDS}))
+GROUP BY student_id, school_year
+HAVING schools > 1 AND days_on_rolls > 300"""
+
 OUTLIER_FLAGS = f"""
 SELECT student_id, school_year, district_code, ever_grade_12, bad_sum, over_300, demoted, hand_listed, kept
 FROM ({FLAGGED_YEARS})"""

@@ -4,17 +4,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.jobs import train
+from panelcast.jobs.prepare import prepare_records
 from panelcast.models import evaluation, out_of_time, scoring, tuning
 from panelcast.models.explain import Explainer
 from panelcast.models.settings import QUICK, QUICK_TRIALS
 from panelcast.models.split import SPLIT
 from panelcast.plans import features, predictions
+from panelcast.plans.cleaning import clean_panel
 from panelcast.queries.inputs import (
+    EXTRACT_YEARS,
     YEARS,
     feature_table,
+    merged_before_and_after,
     panel,
     published_forecasts,
     quick_settings_file,
+    train_and_predict,
     trained_model,
     wide_table_dir,
 )
@@ -84,6 +89,21 @@ def holdout_error_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.error_by_group(trained.read("evaluation"), YEARS)
 
 
+def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model's training and holdout error after each of its trees, to tell how many are worth growing."""
+    trained = trained_model(spark, data_dir)
+    return evaluation.learning_curve(train.load_model(trained), trained.read("features"), YEARS)
+
+
+def realised_forecast_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecasts made before the newest extract came in, held against the attendance that it then reported."""
+    before, after = merged_before_and_after(spark, data_dir)
+    order = before.notes["order"]
+    tables = prepare_records(before.read("merged"), YEARS, scratch_folder(spark), file_format="parquet", order=order)
+    reported = clean_panel(after.read("merged"), EXTRACT_YEARS, order=order)
+    return predictions.realised_error(train_and_predict(tables).read("predictions"), reported, YEARS)
+
+
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model's inputs, ranked by how much of the training error they remove."""
     return Explainer(spark, train.model_folder(trained_model(spark, data_dir))).importance()

@@ -1,14 +1,16 @@
 """The steps from the input tables that many queries begin with."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from panelcast.jobs.merge import add_extracts, merge_extracts
 from panelcast.jobs.notes import note_years
 from panelcast.jobs.predict import predict
 from panelcast.jobs.prepare import prepare_records
 from panelcast.jobs.train import train
 from panelcast.models.settings import QUICK, QUICK_TRIALS
 from panelcast.plans import cleaning, features, histories, merging
-from panelcast.schema import YearRange
+from panelcast.schema import EXTRACT_YEAR, YearRange
 from panelcast.sources.files import create_text
 from panelcast.sources.releases import Release, publish
 from panelcast.sources.scratch import scratch_folder
@@ -16,6 +18,9 @@ from panelcast.sources.tables import read_table
 
 # The school years that the enrolment records cover.
 YEARS = YearRange(2019, 2024)
+# The extracts go one year further.
+EXTRACT_YEARS = YearRange(YEARS.first, YEARS.next)
+MERGE_TABLES = ("extracts_old", "extracts_new", "excluded_records")
 
 
 def harmonised_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,9 +103,21 @@ def trained_model(spark: SparkSession, data_dir: str, tune: bool = False) -> Rel
     return train(spark, tables_dir, scratch_folder(spark), quick_settings_file(spark), tune, QUICK_TRIALS)
 
 
-def published_forecasts(spark: SparkSession, data_dir: str) -> Release:
-    """What the prediction job publishes, after the cleaning job and a training job with the quick settings."""
-    records, exclusions = read_table(spark, data_dir, "enrolments"), read_table(spark, data_dir, "excluded_years")
-    tables = prepare_records(records, YEARS, scratch_folder(spark), exclusions, "parquet")
+def train_and_predict(tables: Release) -> Release:
+    """What the prediction job publishes for some prepared tables, after a training job with the quick settings."""
+    spark = tables.spark
     trained = train(spark, tables.folder, scratch_folder(spark), quick_settings_file(spark))
     return predict(spark, trained.folder, tables.folder, scratch_folder(spark))
+
+
+def published_forecasts(spark: SparkSession, data_dir: str) -> Release:
+    """The predictions and alerts that the cleaning, training and prediction jobs make of the enrolment records."""
+    records, exclusions = read_table(spark, data_dir, "enrolments"), read_table(spark, data_dir, "excluded_years")
+    return train_and_predict(prepare_records(records, YEARS, scratch_folder(spark), exclusions, "parquet"))
+
+
+def merged_before_and_after(spark: SparkSession, data_dir: str) -> tuple[Release, Release]:
+    """The stored merged table up to the last of ``YEARS``, and the same table once the later extracts are added."""
+    old, new, listed = (read_table(spark, data_dir, name) for name in MERGE_TABLES)
+    before = merge_extracts(old, new.where(F.col(EXTRACT_YEAR) <= YEARS.last), scratch_folder(spark), listed)
+    return before, add_extracts(old, new, YEARS.next, before.folder, listed)

@@ -1,14 +1,13 @@
 """Queries over the yearly extracts and their merging."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from panelcast.jobs import merge
 from panelcast.operators.profile import count_distinct_values
 from panelcast.plans import audits, duplicates, histories, merging
 from panelcast.plans.cleaning import clean_histories
 from panelcast.plans.merging import REPAIR_YEAR, of_year
-from panelcast.queries.inputs import YEARS, harmonised_extracts
+from panelcast.queries.inputs import EXTRACT_YEARS, MERGE_TABLES, YEARS, harmonised_extracts, merged_before_and_after
 from panelcast.schema import EXTRACT_YEAR, RECORD_COLUMNS, YearRange
 from panelcast.sources.releases import Release
 from panelcast.sources.scratch import scratch_folder
@@ -72,24 +71,18 @@ def reconcile_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return merging.reconcile(harmonised_extracts(spark, data_dir), read_table(spark, data_dir, "excluded_records"))
 
 
-def _merge_inputs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    return [read_table(spark, data_dir, name) for name in ("extracts_old", "extracts_new", "excluded_records")]
-
-
 def merge_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The merged table that the merge job publishes for the loaded extracts."""
-    old, new, exclusions = _merge_inputs(spark, data_dir)
+    old, new, exclusions = (read_table(spark, data_dir, name) for name in MERGE_TABLES)
     return merge.merge_extracts(old, new, scratch_folder(spark), exclusions).read("merged")
 
 
 def append_new_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each student's cohort before and after the newest extract is added to the stored merged table."""
-    old, new, exclusions = _merge_inputs(spark, data_dir)
-    before = merge.merge_extracts(old, new.where(F.col(EXTRACT_YEAR) <= YEARS.last), scratch_folder(spark), exclusions)
-    after = merge.add_extracts(old, new, YEARS.next, before.folder, exclusions)
+    before, after = merged_before_and_after(spark, data_dir)
 
     def cohorts(merged: Release, years: YearRange) -> DataFrame:
         cleaned = clean_histories(merged.read("merged"), years, order=merged.notes["order"])
         return histories.assign_cohorts(cleaned, years)
 
-    return histories.compare_cohorts(cohorts(before, YEARS), cohorts(after, YearRange(YEARS.first, YEARS.next)))
+    return histories.compare_cohorts(cohorts(before, YEARS), cohorts(after, EXTRACT_YEARS))

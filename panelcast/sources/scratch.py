@@ -7,7 +7,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelcast.sources.files import TemporaryFolder
+from panelcast.sources.files import TemporaryFolder, qualified
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -15,7 +15,7 @@ _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach. MLlib checkpoints its boosting state there too.
+    """The folder that every executor can reach. Checkpoints go there too, those of MLlib included.
 
     Only a local session may leave it unset; it then gets a temporary folder.
     """
@@ -26,7 +26,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="panelcast-")
-    if not checkpoints:
+    if not checkpoints or not checkpoints.startswith(qualified(spark, folder)):
         context.setCheckpointDir(folder)
     return folder
 

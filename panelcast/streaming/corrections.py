@@ -1,9 +1,9 @@
 """Jobs that follow the districts' corrections. Messages come twice or weeks late; neither changes any result."""
 
 from collections.abc import Callable
-from functools import partial, reduce
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -17,15 +17,12 @@ from panelcast.operators.joins import Lookup
 from panelcast.plans import histories
 from panelcast.plans.baselines import BLEND_COLUMNS, blended_forecast
 from panelcast.plans.cleaning import clean_histories, encode_records
-from panelcast.plans.corrections import affected_students, current_records, replaced_records
 from panelcast.plans.features import build_features
-from panelcast.schema import DISTRICT, ENROLLED, PREDICTION, PRESENT, RECORD_COLUMNS, SCHOOL, STUDENT, YEAR, YearRange
+from panelcast.schema import DISTRICT, ENROLLED, PREDICTION, PRESENT, SCHOOL, STUDENT, YEAR, YearRange
 from panelcast.sources.releases import Draft, Release, publish
 from panelcast.sources.scratch import materialise, scratch_scope
 from panelcast.streaming.batches import publish_batches
 
-_SCHOOL_YEAR = (YEAR, *SCHOOL)
-
 
 def count_activity(changes: DataFrame, out_dir: str, interval: str | None = None) -> StreamingQuery:
     """Keep ``activity``: the changes and withdrawals sent per UTC day and district, each message counted once.
@@ -41,32 +38,17 @@ def count_activity(changes: DataFrame, out_dir: str, interval: str | None = None
     return publish_batches(counts, out_dir, lambda out, batch: out.write("activity", batch), interval, "complete")
 
 
-def _day_counts(records: DataFrame, years: YearRange, weight: int) -> DataFrame:
-    """A row per usable record and day count, standing for ``weight`` records with that number of ``days``."""
-    usable = encode_records(records, years, order=())
-    day_counts = usable.unpivot(list(_SCHOOL_YEAR), [ENROLLED, PRESENT], "measure", "days")
-    return day_counts.withColumn("records", F.lit(weight))
-
-
-def _tally(*day_counts: DataFrame) -> DataFrame:
-    """How many records of each school and year have each number of days."""
-    stacked = reduce(DataFrame.unionByName, day_counts)
-    return stacked.groupBy(*_SCHOOL_YEAR, "measure", "days").agg(F.sum("records").alias("records")).where("records > 0")
-
-
-def _write_totals(out: Draft, tally: DataFrame, school_years: DataFrame | None = None) -> None:
-    def summed(measure: str, value: Column) -> Column:
-        return F.sum(F.when(F.col("measure") == measure, value))
-
-    tally, records = materialise(tally), F.col("records")
-    totals = tally.groupBy(*_SCHOOL_YEAR).agg(
-        summed(ENROLLED, records).alias("records"),
-        summed(ENROLLED, records * F.col("days")).alias("days_enrolled"),
-        summed(PRESENT, records * F.col("days")).alias("days_present"),
+def _school_totals(records: DataFrame, years: YearRange) -> DataFrame:
+    return (
+        encode_records(records, years)
+        .groupBy(YEAR, *SCHOOL)
+        .agg(
+            F.count("*").alias("records"),
+            F.sum(ENROLLED).alias("days_enrolled"),
+            F.sum(PRESENT).alias("days_present"),
+        )
+        .withColumn("pooled_rate", ratio("days_present", "days_enrolled"))
     )
-    with_rate = totals.withColumn("pooled_rate", ratio("days_present", "days_enrolled"))
-    upsert = partial(out.upsert, key=_SCHOOL_YEAR, clear=school_years)
-    side_by_side(out.spark, [partial(upsert, "day_tally", tally), partial(upsert, "school_totals", with_rate)])
 
 
 @scratch_scope()
@@ -82,18 +64,14 @@ def track_school_totals(
 ) -> StreamingQuery:
     """Keep ``school_totals`` over the corrected ``records``; those given here are the starting point of a first run.
 
-    A batch takes out the records it replaces and puts in the new ones. It does so in a tally of day counts, not in
-    the sums: whole counts cancel exactly, while subtracting a mistyped 1e18 from a sum would wipe out the rest.
+    The schools that a batch takes a record from or gives one to are summed again. Adjusting their totals instead
+    would not be exact: subtracting a mistyped 1e18 from a sum wipes out the rest of it.
     """
-    _start_from(records, out_dir, lambda first: _write_totals(first, _tally(_day_counts(records, years, 1))))
+    _start_from(records, out_dir, lambda first: first.write("school_totals", _school_totals(records, years)))
 
     def revise(out: Draft, batch: DataFrame) -> None:
-        accepted = merge_changes(out, materialise(batch, out.spark), remember=RECORD_COLUMNS)
-        added, removed = current_records(accepted), replaced_records(accepted)
-        moved = _day_counts(added, years, 1).union(_day_counts(removed, years, -1))
-        school_years = Lookup.of(moved.select(*_SCHOOL_YEAR).distinct())
-        so_far = out.read("day_tally", school_years.as_filter(["measure", "days"]))
-        _write_totals(out, _tally(so_far, moved), school_years.table)
+        schools = Lookup.of(merge_changes(out, materialise(batch, out.spark), SCHOOL))
+        out.upsert("school_totals", _school_totals(read_records(out, schools), years), SCHOOL, clear=schools.table)
 
     return publish_batches(changes, out_dir, revise, interval)
 
@@ -127,7 +105,7 @@ def refresh_forecasts(
     _start_from(records, out_dir, lambda first: forecast(first, records, None))
 
     def revise(out: Draft, batch: DataFrame) -> None:
-        students = Lookup.of(affected_students(merge_changes(out, materialise(batch, spark))))
+        students = Lookup.of(merge_changes(out, materialise(batch, spark)))
         forecast(out, read_records(out, students), students.table)
 
     return publish_batches(changes, out_dir, revise, interval)

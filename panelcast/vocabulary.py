@@ -8,6 +8,8 @@ FIRST_NEW_LAYOUT_YEAR = 2024
 PRE_KINDERGARTEN = -1
 FINAL_GRADE = 12
 DEFAULT_ETHNIC_CODE = "C"
+# A student who attends less than this share of their days is chronically absent.
+LOW_ATTENDANCE = 0.9
 
 # Codes of the new layout, with their spelling in the old one.
 OLD_SPELLINGS = {

@@ -1,7 +1,5 @@
 """The queries that fit a model, on the supplied tables: held-out accuracy, and agreement with each other."""
 
-from functools import cache
-
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -9,20 +7,34 @@ import pytest
 
 from panelcast.jobs import train
 from panelcast.models.settings import QUICK
-from panelcast.queries import baselines_sql, features, forecasts, inputs
+from panelcast.queries import baselines_sql, features, forecasts, inputs, merging_sql
 from tests.support.compare import assert_same_rows, run_sql
+from tests.support.sharing import once, started_early
 
 # Training is repeatable, so the queries here share one run of each job.
-trained_once = cache(inputs.trained_model)
-predicted_once = cache(inputs.published_forecasts)
+trained_once = once(inputs.trained_model)
+predicted_once = once(inputs.published_forecasts)
+
+# The queries that run a job of their own, longest first.
+SLOW_QUERIES = (
+    forecasts.train_tuned_forecaster,
+    forecasts.realised_forecast_error,
+    forecasts.search_parameters,
+    forecasts.forecast_predictions,
+    forecasts.backtest_forecaster,
+    forecasts.multi_year_forecast,
+    forecasts.explain_forecasts,
+)
 
 
 @pytest.fixture(scope="module")
 def result(spark, medium_dir):
+    run = once(lambda query: query(spark, medium_dir).toArrow().to_pandas())
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(forecasts, "trained_model", trained_once)
         patch.setattr(forecasts, "published_forecasts", predicted_once)
-        yield cache(lambda query: query(spark, medium_dir).toArrow().to_pandas())
+        with started_early(run, SLOW_QUERIES):
+            yield run
 
 
 @pytest.fixture(scope="module")
@@ -138,6 +150,23 @@ def test_group_errors_add_up_to_the_overall_error(result):
         assert (group.rmse**2 * group.holdout_students).sum() == pytest.approx((errors**2).sum())
 
 
+def test_the_learning_curve_falls_to_the_error_of_the_whole_model(result):
+    curve = result(forecasts.learning_curve).sort_values("trees")
+    model_error, _ = holdout_errors(result(forecasts.train_forecaster))
+    assert curve.trees.tolist() == list(range(1, QUICK.trees + 1)) and curve.train_rmse.is_monotonic_decreasing
+    assert curve.holdout_rmse.iloc[0] > curve.holdout_rmse.iloc[-1] == pytest.approx(model_error)
+
+
+def test_the_realised_error_covers_everyone_who_was_due_a_forecast_before_the_new_extract(medium_dir, result):
+    errors = result(forecasts.realised_forecast_error)
+    overall = errors[errors.district_code.isna()].set_index("source")
+    cohorts = run_sql(merging_sql.COHORTS_WITH_NEW_YEAR, medium_dir).to_pandas().cohort_before.value_counts()
+    assert overall.students.to_dict() == {"model": cohorts["complete"] + cohorts["impute"], "blend": cohorts["short"]}
+    by_district = errors.dropna(subset="district_code").groupby("source")
+    assert by_district.observed.sum().to_dict() == overall.observed.to_dict()
+    assert (0 < overall.observed).all() and (overall.bias.abs() < 0.02).all()
+
+
 def test_the_latest_rate_is_among_the_most_important_inputs(result):
     ranked = result(forecasts.feature_importance).sort_values("place")
     assert ranked.place.tolist() == list(range(1, 62))

@@ -1,15 +1,18 @@
 import logging
+from functools import partial
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from panelcast.concurrency import side_by_side
 from panelcast.models import out_of_time
 from panelcast.queries import features, forecasts
 from panelcast.queries.features_sql import POINT_IN_TIME_EXAMPLES
 from panelcast.sources.scratch import materialise
 from tests.support.compare import assert_same_rows, run_sql
 from tests.support.settings import TINY
+from tests.support.sharing import once, started_early
 
 
 @pytest.fixture(scope="module")
@@ -17,18 +20,20 @@ def examples(medium_dir):
     return run_sql(POINT_IN_TIME_EXAMPLES, medium_dir).to_pandas()
 
 
-@pytest.fixture
+@pytest.fixture(scope="module")
 def labelled_2024(spark, medium_dir, examples):
     """Run a query, check for finite ``outputs`` on every example from 2024 on, and return the labelled rows."""
+    result = once(lambda query: query(spark, medium_dir).toArrow().to_pandas())
 
     def run(query, *outputs):
-        rows = query(spark, medium_dir).toArrow().to_pandas()
+        rows = result(query)
         coming = examples[examples.target_year >= 2024][["student_id", "target_year", "label"]]
         matched = rows.merge(coming, validate="1:1")
         assert len(matched) == len(rows) == len(coming) and np.isfinite(rows[list(outputs)]).all(axis=None)
         return matched.dropna(subset="label")
 
-    return run
+    with started_early(result, [forecasts.forecast_intervals, forecasts.low_attendance_risk]):
+        yield run
 
 
 def test_the_forecast_of_an_unseen_year_beats_a_constant_and_its_error_is_logged(labelled_2024, examples, caplog):
@@ -61,7 +66,8 @@ def awkward_examples(spark, awkward_dir):
 
 
 @pytest.mark.parametrize("method", [out_of_time.forecast, out_of_time.intervals, out_of_time.low_attendance_risk])
-def test_labels_of_the_test_year_have_no_influence(awkward_examples, method):
+def test_labels_of_the_test_year_have_no_influence(spark, awkward_examples, method):
     falsified = awkward_examples.withColumn("label", F.expr("IF(target_year = 2024, 0D, label)"))
-    honest, misled = (method(each, 2024, TINY).drop("label", "is_low") for each in (awkward_examples, falsified))
+    runs = side_by_side(spark, [partial(method, each, 2024, TINY) for each in (awkward_examples, falsified)])
+    honest, misled = (each.drop("label", "is_low") for each in runs)
     assert assert_same_rows(misled, honest) > 0

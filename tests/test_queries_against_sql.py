@@ -46,6 +46,7 @@ STATEMENTS = {
     cleaning.encode_records: cleaning_sql.ENCODED_RECORDS,
     cleaning.rejected_records: cleaning_sql.REJECTED_RECORDS,
     cleaning.resent_records: cleaning_sql.RESENT_RECORDS,
+    cleaning.overlapping_enrolments: cleaning_sql.OVERLAPPING_ENROLMENTS,
     cleaning.collapse_student_years: cleaning_sql.STUDENT_YEARS,
     cleaning.flag_outliers: cleaning_sql.OUTLIER_FLAGS,
     cleaning.clean_panel: cleaning_sql.CLEAN_PANEL,
@@ -77,6 +78,7 @@ STATEMENTS = {
     baselines.baseline_predictions: baselines_sql.BASELINE_PREDICTIONS,
     baselines.baseline_alerts: baselines_sql.BASELINE_ALERTS,
     baselines.lowest_forecasts_per_school: baselines_sql.LOWEST_FORECASTS,
+    baselines.absence_watchlist: baselines_sql.ABSENCE_WATCHLIST,
     baselines.baseline_backtest: baselines_sql.BASELINE_BACKTEST,
     reports.attendance_rollup: reports_sql.ATTENDANCE_ROLLUP,
     reports.subgroup_attendance: reports_sql.SUBGROUP_ATTENDANCE,

@@ -6,7 +6,7 @@ import pytest
 from panelcast.concurrency import side_by_side
 from panelcast.sources import releases
 from panelcast.sources.releases import Draft, Release, publish
-from panelcast.sources.scratch import materialise, scratch_folder, scratch_scope, shared_folder
+from panelcast.sources.scratch import cached, checkpoint, materialise, scratch_folder, scratch_scope, shared_folder
 from tests.support.awkward import TEXTS
 from tests.support.compare import rows_of
 
@@ -80,6 +80,14 @@ def test_upserts_replace_add_remove_and_restore_keys(spark, folder, pairs, monke
 def test_intermediate_tables_go_to_the_folder_that_the_session_names(spark, tmp_path, configure):
     configure({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false", "spark.checkpoint.dir": str(tmp_path)})
     assert all(str(tmp_path) in path for path in materialise(spark.range(3)).inputFiles())
+    assert checkpoint(spark.range(3)).count() == 3 and str(tmp_path) in spark.sparkContext.getCheckpointDir()
+
+
+def test_a_cached_table_is_released_when_its_block_ends_even_with_an_error(spark):
+    with pytest.raises(InterruptedError), cached(spark.range(3)) as numbers:
+        assert numbers.storageLevel.useDisk
+        raise InterruptedError
+    assert not numbers.storageLevel.useDisk
 
 
 def test_a_scope_removes_the_scratch_folders_made_inside_it_and_no_others(spark):
