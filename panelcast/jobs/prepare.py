@@ -19,7 +19,7 @@ from panelcast.sources.scratch import checkpoint, scratch_scope
 @scratch_scope()
 def load_merged_csv(spark: SparkSession, merged_file: str, out_dir: str) -> Release:
     """Publish the lines of a stacked CSV file as typed ``records`` and ``malformed_lines``."""
-    parsed = merged_csv.parse_lines(merged_csv.read_lines(spark, merged_file))
+    parsed = merged_csv.read_parsed_lines(spark, merged_file)
     with publish(spark, out_dir) as out:
         tables = {"records": merged_csv.well_formed(parsed), "malformed_lines": merged_csv.malformed(parsed)}
         side_by_side(spark, [partial(out.write, name, rows) for name, rows in tables.items()])
@@ -90,7 +90,7 @@ def prepare_csv(
     grade_fill: GradeFill = "step",
 ) -> Release:
     """Like ``prepare_records``, from a stacked CSV file in line order. It also publishes the ``malformed_lines``."""
-    parsed = merged_csv.parse_lines(merged_csv.read_lines(spark, merged_file))
+    parsed = merged_csv.read_parsed_lines(spark, merged_file)
     records = merged_csv.well_formed(parsed)
     with publish(spark, out_dir) as out:
         _write_tables(out, records, years, [merged_csv.LINE_ID], exclusions, file_format, grade_fill)

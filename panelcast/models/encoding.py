@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from panelcast.functions.aggregates import total
 from panelcast.functions.numbers import ratio
 from panelcast.operators.hierarchy import LEVEL, roll_up
-from panelcast.operators.joins import Lookup
+from panelcast.operators.joins import Lookup, attach_lookups
 from panelcast.operators.ordering import number_rows
 from panelcast.schema import DISTRICT, LABEL, LOCATION, SCHOOL, STUDENT, require_columns
 from panelcast.sources import files
@@ -90,14 +90,13 @@ class InputEncoder:
     def _with_features(self, rows: DataFrame, fold: Column, effects: Lookup) -> DataFrame:
         numbers = f"transform(array({', '.join(self.numbers)}), value -> coalesce(value, {MISSING_VALUE}D)) AS numbers"
         keys = (f"xxhash64(fold, '{name}', CAST({name} AS string)) AS {name}_key" for name in self.categories)
-        joined = rows.withColumn("fold", fold).selectExpr("*", numbers, *keys)
         # Hashed keys make each of the many joins a lookup of one number.
-        key, effect = F.xxhash64("fold", "column_name", "category"), F.col("effect")
+        key, effect, lookups = F.xxhash64("fold", "column_name", "category"), F.col("effect"), []
         for name in self.categories:
             # While all effects are small, every column shares one broadcast of them; otherwise each is measured alone.
-            own = effects if effects.is_small else Lookup.of(effects.table.where(F.col("column_name") == name))
-            keyed = own.select(key.alias(f"{name}_key"), effect.alias(f"{name}_effect"))
-            joined = keyed.attach(joined, [f"{name}_key"], [STUDENT])
+            own = effects if effects.is_small else effects.where(F.col("column_name") == name)
+            lookups.append((own.select(key.alias(f"{name}_key"), effect.alias(f"{name}_effect")), [f"{name}_key"]))
+        joined = attach_lookups(rows.withColumn("fold", fold).selectExpr("*", numbers, *keys), lookups, [STUDENT])
         found = ", ".join(f"coalesce({name}_effect, 0D)" for name in self.categories)
         vector = array_to_vector(F.expr(f"concat(array({found}), numbers)"))
         return joined.withColumn(FEATURES, vector).selectExpr(*rows.columns, FEATURES)
@@ -135,10 +134,11 @@ def school_mean_encoding(matrix: DataFrame) -> DataFrame:
     totals = {"labels": F.count(LABEL), "label_sum": F.sum(LABEL)}
     groups = Lookup.of(roll_up(matrix, {"district": DISTRICT, "school": LOCATION}, totals, top="all"))
     everyone = groups.table.where(F.col(LEVEL) == "all").select(F.struct(*totals)).scalar()
-    students = matrix.withColumn("everyone", everyone)
-    for level, keys in {"district": [DISTRICT], "school": SCHOOL}.items():
-        of_level = groups.where(F.col(LEVEL) == level).select(*keys, F.struct(*totals).alias(level))
-        students = of_level.attach(students, keys, [STUDENT])
+    lookups = [
+        (groups.where(F.col(LEVEL) == level).select(*keys, F.struct(*totals).alias(level)), keys)
+        for level, keys in {"district": [DISTRICT], "school": SCHOOL}.items()
+    ]
+    students = attach_lookups(matrix, lookups, [STUDENT]).withColumn("everyone", everyone)
 
     def peers(group: str) -> Column:
         return F.coalesce(F.col(group)["labels"] - F.isnotnull(LABEL).cast("int"), F.lit(0))

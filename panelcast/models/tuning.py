@@ -1,5 +1,6 @@
 """Judging model settings on several target years, and searching for the best."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -21,6 +22,8 @@ from panelcast.schema import LABEL, PREDICTION, YearRange
 from panelcast.sources.scratch import checkpoint
 from panelcast.sources.tables import small_table
 
+logger = logging.getLogger(__name__)
+
 BACKTEST_YEARS = 3
 _SEARCHED_TYPES = {
     "trees": "int",
@@ -72,7 +75,9 @@ class _TargetYear:
         """Fit a model, and measure it on the held-out students if there are any."""
         scored = fit_trees(self.train, settings).transform(self.holdout)
         # The last bits depend on the order of summing, and must not decide between two trials.
-        return scored.select(F.round(rmse(F.col(PREDICTION) - F.col(LABEL)), 12)).first()[0]
+        (error,) = scored.select(F.round(rmse(F.col(PREDICTION) - F.col(LABEL)), 12)).first()
+        logger.info("Holdout error %s in %d with %s", error, self.year, settings)
+        return error
 
 
 def _try_settings(

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.functions.numbers import ratio
-from panelcast.operators.joins import Lookup
+from panelcast.operators.joins import Lookup, attach_lookups
 
 LEVEL = "group_level"
 
@@ -41,9 +41,8 @@ def attach_level_means(
     all rows of the largest group to one task.
     """
     means = Lookup.of(roll_up(members, levels, {"total": F.sum(value), "values": F.count(value)}))
-    keys = []
-    for level, key in levels.items():
-        keys.append(key)
-        of_level = means.where(F.col(LEVEL) == level).select(*keys, ratio("total", "values").alias(f"{value}_{level}"))
-        rows = of_level.attach(rows, keys, row_id)
-    return rows
+    lookups = []
+    for depth, level in enumerate(levels, start=1):
+        keys, mean = list(levels.values())[:depth], ratio("total", "values").alias(f"{value}_{level}")
+        lookups.append((means.where(F.col(LEVEL) == level).select(*keys, mean), keys))
+    return attach_lookups(rows, lookups, row_id)

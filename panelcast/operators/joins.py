@@ -26,6 +26,7 @@ def sliced_join(
     Each busy key is cut into as many slices as its row count calls for, by a hash of ``row_id``, and its lookup row
     is repeated once per slice. Every other key is one slice. Rows with a null key match nothing and are scattered.
     Spark's own skew handling cannot do this when ``lookup`` comes straight from an aggregation on the join key.
+    The keys of ``rows`` are read twice, so they should be cheap to compute.
     """
     keys = list(keys)
     rows_per_slice = int(rows.sparkSession.conf.get(*ROWS_PER_SLICE))
@@ -80,8 +81,9 @@ class Lookup:
         return self.size <= int(self.table.sparkSession.conf.get(*BROADCAST_BYTES))
 
     def where(self, condition: Column) -> "Lookup":
-        """Some of the rows. The size of the whole remains their bound."""
-        return replace(self, table=self.table.where(condition))
+        """Some of the rows. They are measured again only if the whole is too large to broadcast."""
+        part = self.table.where(condition)
+        return Lookup(part, self.size if self.is_small else _size_in_bytes(part))
 
     def select(self, *columns: Column | str) -> "Lookup":
         """Some of the columns. The size of the whole remains their bound."""
@@ -92,11 +94,10 @@ class Lookup:
         return replace(self, table=checkpoint(table))
 
     def attach(self, rows: DataFrame, keys: Sequence[str], row_id: Sequence[str]) -> DataFrame:
-        """Left-join ``rows``, which ``row_id`` tells apart, to this table."""
+        """Left-join ``rows``, which ``row_id`` tells apart, to this table. For several, see ``attach_lookups``."""
         if self.is_small:
             return rows.join(F.broadcast(self.table), list(keys), "left")
-        # A sliced join reads its rows twice, which would double the work at each link of a chain of lookups.
-        return sliced_join(materialise(rows), self.table, keys, row_id)
+        return sliced_join(rows, self.table, keys, row_id)
 
     def as_filter(self, row_id: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
         """A function that keeps the rows which agree with some row of this table in all of its columns."""
@@ -104,3 +105,25 @@ class Lookup:
         if self.is_small:
             return lambda rows: rows.join(F.broadcast(self.table), keys, "left_semi")
         return lambda rows: sliced_join(rows, self.table, keys, row_id, "left_semi")
+
+
+def attach_lookups(
+    rows: DataFrame, lookups: Sequence[tuple[Lookup, Sequence[str]]], row_id: Sequence[str]
+) -> DataFrame:
+    """Left-join ``rows`` to several lookups, each on keys of its own, shuffling the rows once at most.
+
+    The lookups that are too large to broadcast are first put together for each combination of their keys that occurs
+    in the rows. Keys such as district, school and grade have far fewer combinations than there are rows.
+    """
+    if large := [(lookup, keys) for lookup, keys in lookups if not lookup.is_small]:
+        all_keys = list(dict.fromkeys(key for _, keys in large for key in keys))
+        combined = rows.select(*all_keys).distinct()
+        for lookup, keys in large:
+            combined = lookup.attach(materialise(combined), keys, all_keys)
+        # Inside a struct, a null in one lookup's key does not keep the others from matching.
+        keyed, found = (table.withColumn("combination", F.struct(*all_keys)) for table in (rows, combined))
+        rows = sliced_join(keyed, found.drop(*all_keys), ["combination"], row_id).drop("combination")
+    for lookup, keys in lookups:
+        if lookup.is_small:
+            rows = lookup.attach(rows, keys, row_id)
+    return rows

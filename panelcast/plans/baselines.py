@@ -9,7 +9,7 @@ from panelcast.functions.aggregates import last_known, mae, rmse
 from panelcast.functions.numbers import mean_of_present, ratio
 from panelcast.operators.changes import override
 from panelcast.operators.hierarchy import LEVEL
-from panelcast.operators.joins import Lookup
+from panelcast.operators.joins import Lookup, attach_lookups
 from panelcast.operators.panel import HISTORY, in_time_order
 from panelcast.plans.cleaning import PANEL_VALUES
 from panelcast.plans.histories import short_history
@@ -39,11 +39,12 @@ def peer_group_means(short: DataFrame) -> DataFrame:
 
 def _blend(students: DataFrame, peer_means: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Add the three peer means to rows with an ``own_mean``, and as ``prediction`` the mean of those that exist."""
-    means = Lookup.of(peer_means)
+    means, lookups = Lookup.of(peer_means), []
     for level, key in PEER_GROUPS.items():
         columns = (*within, F.col("group_key").alias(key), F.col("mean_rate").alias(f"{level}_mean"))
-        students = means.where(F.col(LEVEL) == level).select(*columns).attach(students, [*within, key], [STUDENT])
-    return students.withColumn(PREDICTION, mean_of_present(*map(F.col, BLENDED_MEANS)))
+        lookups.append((means.where(F.col(LEVEL) == level).select(*columns), [*within, key]))
+    blend = mean_of_present(*map(F.col, BLENDED_MEANS))
+    return attach_lookups(students, lookups, [STUDENT]).withColumn(PREDICTION, blend)
 
 
 def _blend_students(short: DataFrame, *others: Column) -> DataFrame:

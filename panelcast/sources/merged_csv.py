@@ -25,17 +25,6 @@ _INTEGER = r"-?[0-9]+(?:\.0)?"
 _DAY_COUNT = r"-?[0-9]+(?:\.[0-9]+)?"
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``(line_id, line_text)`` for a text file, a folder of them in name order, or a ``.parquet`` table of lines.
-
-    A large text file is still read in parallel; its lines are numbered from 1.
-    """
-    if is_table_path(path):
-        return read_as(spark, path, "csv_lines")
-    lines = spark.read.schema("line_text string").text(path)
-    return number_rows(lines, F.struct("_metadata.file_path", "_metadata.file_block_start"), LINE_ID, start=1)
-
-
 def _fields(line: Column) -> Column:
     """The unquoted fields of a line; null if a quote is misplaced or unclosed."""
 
@@ -57,15 +46,17 @@ def _number(field: Column, kind: str) -> Column:
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Each line that is neither empty nor a header, with a ``status``, its fields, and its text unless it is ``ok``.
+    """Give each ``line_text`` a ``status`` and its fields. The text itself is kept only if it is not ``ok``.
 
-    ``bad_shape`` means wrong quoting or the wrong number of fields; ``bad_number`` a numeric field that is not one.
-    The result is stored, so that the lines are parsed once for both ``well_formed`` and ``malformed``.
+    ``bad_shape`` means wrong quoting or the wrong number of fields, and ``bad_number`` a numeric field that is not
+    one. Headers and empty lines are ``skipped``.
     """
     line = F.col("line_text")
+    others = [name for name in lines.columns if name != "line_text"]
     numeric = {name: kind for name, kind in RECORD_TYPES.items() if kind != "string"}
     status = (
-        F.when(~F.col("has_shape"), "bad_shape")
+        F.when((line == "") | line.startswith(HEADER_START), "skipped")
+        .when(~F.col("has_shape"), "bad_shape")
         .when(reduce(or_, (F.isnull(name) & F.isnotnull(f"{name}_text") for name in numeric)), "bad_number")
         .otherwise("ok")
     )
@@ -73,16 +64,30 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         f"nullif(get(fields, {index}), '') AS {name}{'_text' if name in numeric else ''}"
         for index, name in enumerate(RECORD_COLUMNS)
     )
-    return materialise(
-        lines.where((line != "") & ~line.startswith(HEADER_START))
-        .withColumn("fields", _fields(line))
-        .selectExpr(LINE_ID, "line_text", f"array_size(fields) <=> {len(RECORD_COLUMNS)} AS has_shape", *fields)
+    return (
+        lines.withColumn("fields", _fields(line))
+        .selectExpr(*lines.columns, f"array_size(fields) <=> {len(RECORD_COLUMNS)} AS has_shape", *fields)
         .withColumns({name: _number(F.col(f"{name}_text"), kind) for name, kind in numeric.items()})
         .withColumn("status", status)
-        .selectExpr(LINE_ID, "IF(status = 'ok', NULL, line_text) AS line_text", "status", *RECORD_COLUMNS)
+        .selectExpr(*others, "IF(status = 'ok', NULL, line_text) AS line_text", "status", *RECORD_COLUMNS)
     )
 
 
+def read_parsed_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The data lines of a text file, a folder of them in name order, or a ``.parquet`` table of lines.
+
+    A large text file is still read in parallel; ``line_id`` numbers its lines from 1. The result is stored, so the
+    lines are parsed once for both ``well_formed`` and ``malformed``.
+    """
+    if is_table_path(path):
+        parsed = materialise(parse_lines(read_as(spark, path, "csv_lines")))
+    else:
+        piece = F.struct("_metadata.file_path", "_metadata.file_block_start")
+        lines = spark.read.schema("line_text string").text(path).withColumn("piece", piece)
+        parsed = number_rows(parse_lines(lines), F.col("piece"), LINE_ID, start=1).drop("piece")
+    return parsed.where(F.col("status") != "skipped")
+
+
 def well_formed(parsed: DataFrame) -> DataFrame:
     """The records among parsed lines."""
     return parsed.where(F.col("status") == "ok").drop("line_text", "status")

@@ -1,5 +1,6 @@
 """Intermediate tables, kept in the cluster's shared folder so that they outlive any executor."""
 
+import re
 import tempfile
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
@@ -10,25 +11,22 @@ from pyspark.sql import DataFrame, SparkSession
 from panelcast.sources.files import TemporaryFolder, qualified
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# How the context's checkpoint folder ends once it is a temporary one: Spark adds a last level of its own.
+_OWN_CHECKPOINTS = re.compile(rf"/{TemporaryFolder.NAME_PATTERN}/[^/]+\Z")
 
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach. Checkpoints go there too, those of MLlib included.
+    """The folder that every executor can reach: the one in the session's settings, or else its checkpoint folder.
 
-    Only a local session may leave it unset; it then gets a temporary folder.
+    Only a local session may name neither; it then uses the machine's temporary folder.
     """
     context = spark.sparkContext
-    checkpoints = context.getCheckpointDir()
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or checkpoints
-    if not folder:
-        if not context.master.startswith("local"):
-            raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="panelcast-")
-    if not checkpoints or not checkpoints.startswith(qualified(spark, folder)):
-        context.setCheckpointDir(folder)
-    return folder
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or _OWN_CHECKPOINTS.sub("", context.getCheckpointDir() or "")
+    if not folder and not context.master.startswith("local"):
+        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+    return folder or tempfile.gettempdir()
 
 
 @contextmanager
@@ -65,9 +63,13 @@ def materialise(table: DataFrame, spark: SparkSession | None = None, by: str | N
 def checkpoint(table: DataFrame) -> DataFrame:
     """Compute a table once and keep its rows as they are, in order, in the shared folder.
 
-    That is cheaper than ``materialise`` when every reader needs whole rows.
+    That is cheaper than ``materialise`` when every reader needs whole rows. Spark would leave its checkpoints behind
+    when the application ends, so from the first call on they go into a temporary folder, and so do MLlib's.
     """
-    shared_folder(table.sparkSession)
+    spark = table.sparkSession
+    shared, current = qualified(spark, shared_folder(spark)), spark.sparkContext.getCheckpointDir() or ""
+    if not _OWN_CHECKPOINTS.fullmatch(current.removeprefix(shared.rstrip("/"))):
+        spark.sparkContext.setCheckpointDir(TemporaryFolder(spark, shared).path)
     return table.checkpoint()
 
 

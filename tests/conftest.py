@@ -5,8 +5,10 @@ import pytest
 from pyspark.sql import SparkSession
 
 from panelcast.session import build_session
+from panelcast.sources.releases import Draft
 from tests.support.awkward import write_awkward_tables
 from tests.support.settings import AS_IF_HUGE, TINY
+from tests.support.stopping import commit_or_stop
 
 pytest.register_assert_rewrite("tests.support.compare")
 
@@ -26,6 +28,13 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture(scope="session", autouse=True)
+def stoppable_jobs() -> Iterator[None]:
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Draft, "commit", commit_or_stop)
+        yield
+
+
 @pytest.fixture
 def configure(spark) -> Iterator[Callable[[dict[str, str]], None]]:
     """Change session settings for one test."""

@@ -1,4 +1,4 @@
-"""Stopping a job at the worst moment."""
+"""Stopping a job at the worst moment. Each stop is tied to a folder, so other jobs can run at the same time."""
 
 from collections.abc import Iterator
 from contextlib import AbstractContextManager, contextmanager
@@ -8,29 +8,32 @@ from pyspark.errors import StreamingQueryException
 
 from panelcast.sources.releases import Draft
 
+_commit = Draft.commit
+_stops: dict[str, str] = {}
 
-@contextmanager
-def _stopped(folder_suffix: str, publish_first: bool) -> Iterator[None]:
-    commit = Draft.commit
 
-    def commit_or_stop(draft: Draft) -> None:
-        stops_here = draft.folder.endswith(folder_suffix)
-        if publish_first or not stops_here:
-            commit(draft)
-        if stops_here:
-            raise InterruptedError("stopped by the test")
+def commit_or_stop(draft: Draft) -> None:
+    """Stands in for ``Draft.commit`` throughout the tests."""
+    stop = _stops.get(draft.folder)
+    if stop != "before":
+        _commit(draft)
+    if stop:
+        raise InterruptedError("stopped by the test")
+
 
+@contextmanager
+def _stopped(folder: str, when: str) -> Iterator[None]:
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(Draft, "commit", commit_or_stop)
+        patch.setitem(_stops, folder, when)
         with pytest.raises((InterruptedError, StreamingQueryException), match="stopped by the test"):
             yield
 
 
-def stopped_before_publishing(folder_suffix: str = "") -> AbstractContextManager[None]:
-    """Expect the block to die with all its files written, just before it publishes in a folder ending like this."""
-    return _stopped(folder_suffix, publish_first=False)
+def stopped_before_publishing(folder: str) -> AbstractContextManager[None]:
+    """Expect the block to die with all its files written, just before it publishes them in this folder."""
+    return _stopped(folder, "before")
 
 
-def stopped_after_publishing() -> AbstractContextManager[None]:
-    """Expect a stream to die after it has published a batch, but before its checkpoint says so."""
-    return _stopped("", publish_first=True)
+def stopped_after_publishing(folder: str) -> AbstractContextManager[None]:
+    """Expect a stream to die after it has published a batch in this folder, but before its checkpoint says so."""
+    return _stopped(folder, "after")

@@ -163,7 +163,7 @@ def test_the_realised_error_covers_everyone_who_was_due_a_forecast_before_the_ne
     cohorts = run_sql(merging_sql.COHORTS_WITH_NEW_YEAR, medium_dir).to_pandas().cohort_before.value_counts()
     assert overall.students.to_dict() == {"model": cohorts["complete"] + cohorts["impute"], "blend": cohorts["short"]}
     by_district = errors.dropna(subset="district_code").groupby("source")
-    assert by_district.observed.sum().to_dict() == overall.observed.to_dict()
+    assert by_district["observed"].sum().to_dict() == overall.observed.to_dict()
     assert (0 < overall.observed).all() and (overall.bias.abs() < 0.02).all()
 
 

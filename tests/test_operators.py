@@ -1,4 +1,5 @@
 from bisect import bisect_right
+from functools import reduce
 from random import Random
 
 import numpy as np
@@ -11,12 +12,13 @@ from pyspark.sql import functions as F
 from panelcast.functions.numbers import interpolate
 from panelcast.operators.chains import connected_groups
 from panelcast.operators.changes import differences, override
-from panelcast.operators.joins import Lookup, sliced_join
+from panelcast.operators.joins import Lookup, attach_lookups, sliced_join
 from panelcast.operators.ordering import number_rows
 from panelcast.operators.panel import collapse, fill_gaps, with_neighbours
 from panelcast.operators.percentiles import with_percentile
 from panelcast.operators.wide import known_by, move_on_a_year, spread_years
 from tests.support.compare import assert_same_rows, rows_of
+from tests.support.settings import AS_IF_HUGE
 
 a_few_examples = settings(max_examples=8, deadline=None, derandomize=True, database=None)
 halves = st.integers(0, 400).map(lambda number: number / 2)
@@ -53,6 +55,26 @@ def test_lookup_is_broadcast_only_while_its_measured_size_is_within_the_limit(sp
     assert not lookup.is_small
 
 
+def test_part_of_a_large_lookup_may_be_small(spark, configure):
+    configure({"spark.panelcast.broadcastBytes": "1000"})
+    whole = Lookup.of(spark.range(1000))
+    assert not whole.is_small and whole.where(F.col("id") < 10).is_small
+
+
+def test_small_and_large_lookups_together_give_the_rows_of_plain_joins(spark, skewed_rows, even_keys, configure):
+    configure({**AS_IF_HUGE, "spark.panelcast.broadcastBytes": "1000"})
+    rows = skewed_rows.selectExpr("*", "nullif(id % 500, 3) AS other", "id % 4 AS few")
+    tables = {
+        "key": even_keys,
+        "few": spark.range(3).selectExpr("id AS few", "id * 10 AS of_few"),
+        "other": spark.range(400).selectExpr("id AS other", "string(id) AS of_other"),
+    }
+    lookups = [(Lookup.of(table), [key]) for key, table in tables.items()]
+    assert [lookup.is_small for lookup, _ in lookups] == [False, True, False]
+    expected = reduce(lambda joined, key: joined.join(tables[key], key, "left"), tables, rows)
+    assert_same_rows(attach_lookups(rows, lookups, ["id"]).select(*expected.columns), expected)
+
+
 @a_few_examples
 @given(st.lists(st.tuples(st.integers(0, 3), st.integers(1, 3), halves), min_size=1), st.integers(1, 5))
 def test_collapse_sums_and_keeps_the_last_record_whatever_the_partitioning(spark, stays, partitions):

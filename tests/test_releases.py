@@ -80,7 +80,13 @@ def test_upserts_replace_add_remove_and_restore_keys(spark, folder, pairs, monke
 def test_intermediate_tables_go_to_the_folder_that_the_session_names(spark, tmp_path, configure):
     configure({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false", "spark.checkpoint.dir": str(tmp_path)})
     assert all(str(tmp_path) in path for path in materialise(spark.range(3)).inputFiles())
-    assert checkpoint(spark.range(3)).count() == 3 and str(tmp_path) in spark.sparkContext.getCheckpointDir()
+    assert checkpoint(spark.range(3)).count() == 3
+    checkpoints = spark.sparkContext.getCheckpointDir()
+    assert f"{tmp_path}/panelcast-" in checkpoints
+
+    configure({"spark.checkpoint.dir": ""})
+    checkpoint(spark.range(3))
+    assert shared_folder(spark).endswith(str(tmp_path)) and spark.sparkContext.getCheckpointDir() == checkpoints
 
 
 def test_a_cached_table_is_released_when_its_block_ends_even_with_an_error(spark):

@@ -18,7 +18,7 @@ from panelcast.sources.tables import read_table
 from panelcast.sources.workbooks import Workbooks
 from tests.support.awkward import TEXTS
 from tests.support.compare import assert_same_rows, rows_of, run_sql
-from tests.support.records import arrow_table, record, table
+from tests.support.records import arrow_table, record, table, write_tables
 from tests.support.workbooks import packed, supplied_files, workbook, workbook_of_records, workbook_of_xml, write_tree
 
 NAME = "2021_attendance_data.xlsx"
@@ -48,6 +48,18 @@ def test_headers_are_matched_without_case_and_the_leftmost_repeat_counts(spark):
     assert rows_of(records, "sheet_row", "student_id", "school_name") == [(2, 1, None), (5, None, None)]
 
 
+def test_the_header_audit_counts_each_readable_workbook_once_per_spelling(spark):
+    headers = {"a": ["STUDENT_ID", "", "STUDENT_ID"], "b": [7, "Student_Id", *[None] * 25, "ſtudent_id"], "c": []}
+    contents = {f"{folder}/{NAME}": workbook([header, [1]]) for folder, header in headers.items()}
+    audit = decode(spark, {**contents, f"broken/{NAME}": b"PK", "stray.xlsx": workbook([["NOTE"]])}).header_audit()
+    assert rows_of(audit, *audit.columns[1:]) == [
+        ("7", None, 1, 2, 1, 1),
+        ("STUDENT_ID", "student_id", 1, 2, 1, 3),
+        ("Student_Id", "student_id", 1, 2, 2, 2),
+        ("ſtudent_id", None, 1, 2, 28, 28),
+    ]
+
+
 def test_cells_are_read_as_the_type_of_their_column(spark):
     cells = [3.0, 3.5, 1e-7, 1e20, 2**31, "275", "275.0", "n/a", "NaN", "３"]
     header = ["student_grade_level", "curr_grade_ord", "district_code", "total_days_present"]
@@ -143,9 +155,13 @@ def supplied_sheets(medium_dir):
     return sheets
 
 
+def records_in_order(spark, data_dir: str) -> pa.Table:
+    return Workbooks(read_table(spark, data_dir, "workbooks")).records().orderBy("file_path", "sheet_row").toArrow()
+
+
 @pytest.fixture(scope="module")
 def supplied_records(spark, medium_dir):
-    return Workbooks(read_table(spark, medium_dir, "workbooks")).records().orderBy("file_path", "sheet_row").toArrow()
+    return records_in_order(spark, medium_dir)
 
 
 def year_in(path: str) -> int:
@@ -197,8 +213,21 @@ def test_the_landing_ledger_accounts_for_every_supplied_file(spark, medium_dir,
     assert rows_of(ledger, *ledger.columns) == expected
 
 
-def test_merged_workbooks_follow_the_rules_for_merged_extracts(spark, medium_dir, supplied_records):
-    ingested = supplied_records.append_column("record_id", pa.array(range(supplied_records.num_rows)))
+@pytest.fixture
+def awkward_workbooks_dir(awkward_dir, tmp_path):
+    """The awkward extracts, with each year's records dealt out to three offices."""
+    sheets = defaultdict(list)
+    for name in ("extracts_old", "extracts_new"):
+        for each in run_sql(f"FROM {name}", awkward_dir).to_pylist():
+            sheets[f"office {each['record_id'] % 3}/{each['extract_year']}_attendance_data.xlsx"].append(each)
+    return write_tables(tmp_path, workbooks=packed({path: workbook_of_records(rows) for path, rows in sheets.items()}))
+
+
+@pytest.mark.parametrize("tables", ["medium_dir", "awkward_workbooks_dir"])
+def test_merged_workbooks_follow_the_rules_for_merged_extracts(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    records = records_in_order(spark, data_dir)
+    ingested = records.append_column("record_id", pa.array(range(records.num_rows)))
     expected = run_sql(
         f"""
         WITH extracts_old AS (FROM ingested WHERE extract_year <= 2023),
@@ -208,4 +237,4 @@ def test_merged_workbooks_follow_the_rules_for_merged_extracts(spark, medium_dir
         ingested=ingested,
         excluded_records=arrow_table([], "excluded_records"),
     )
-    assert 0 < assert_same_rows(files.merge_workbooks(spark, medium_dir), expected) < ingested.num_rows
+    assert 0 < assert_same_rows(files.merge_workbooks(spark, data_dir), expected) < ingested.num_rows
