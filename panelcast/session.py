@@ -14,6 +14,8 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The jobs share most of their generated code, but one job alone overflows the default cache of 100 classes.
     "spark.sql.codegen.cache.maxEntries": "4000",
+    # A small cached table is then merged into a few partitions, like any other result of a shuffle.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # A checkpoint is removed once no DataFrame refers to it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streaming state grows with the students and the corrections, so it belongs on disk and not in executor memory.
