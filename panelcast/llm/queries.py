@@ -6,8 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.llm.corpus import read_corpus
+from panelcast.llm.importance import classify_quality
+from panelcast.llm.jaccard_join import jaccard_components
+from panelcast.llm.line_dedup import remove_duplicate_lines
 from panelcast.llm.mixing import Source, mix_sources
 from panelcast.llm.packing import cut_into_pieces, pack_pieces
+from panelcast.llm.quality_rules import judge_quality
+from panelcast.llm.secret_scan import scan_secrets
 from panelcast.llm.token_store import write_token_store
 from panelcast.llm.tokens import Vocabulary, load_vocabulary, vocabulary_path
 from panelcast.sources.scratch import scratch_folder
@@ -44,3 +49,29 @@ def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in a newly written token store, with a checksum of its ids as read back."""
     store = write_token_store(read_corpus(spark, data_dir), word_vocabulary(spark), scratch_folder(spark))
     return _with_checksum(store.documents())
+
+
+def quality_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's importance weight against the documents labelled as good, and whether resampling keeps it."""
+    return classify_quality(read_corpus(spark, data_dir), read_corpus(spark, data_dir, "labels")).drop("doc_key")
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's component and number of links, where a link is 90% similarity of three-word shingles."""
+    return jaccard_components(read_corpus(spark, data_dir), shingle_words=3, threshold=0.9)
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents with one line left of each class of similar lines."""
+    return remove_duplicate_lines(read_corpus(spark, data_dir))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's counts, and whether it passes the fixed limits and resembles its language and source."""
+    return judge_quality(read_corpus(spark, data_dir))
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's secrets, taking a source as an owner and a document as a repository."""
+    spans = scan_secrets(read_corpus(spark, data_dir), owner="source", repository="doc_id").by_document()
+    return spans.withColumn("base_spans", F.sha2("base_spans", 256)).withColumnRenamed("base_spans", "base_sha256")
