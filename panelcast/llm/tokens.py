@@ -2,12 +2,13 @@
 
 import json
 import os
-from collections.abc import Iterable, Iterator
+import string
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import batched, filterfalse, pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
@@ -33,10 +34,12 @@ _WORD_SPLITTERS = [
     },
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
 ]
+# Consecutive ASCII marks. Under those steps, each starts a new word when it follows a letter.
+_MARKS = "!\"#$%&'()*+,-./"
 
 _SLICE_BYTES = 4 * 1024 * 1024
-_CALL_BYTES = 64 * 1024
-_REMEMBERED_WORDS = 800_000
+_WORDS_PER_CALL = 256
+_REMEMBERED_WORDS = 600_000
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
@@ -48,13 +51,16 @@ def vocabulary_path(name: str, folder: str | None = None) -> str:
 
 
 def _encodes_words_alone(definition: dict) -> bool:
-    """Whether a word's ids are the same in any context, and a comma or full stop after a letter starts a new word."""
+    """Whether a word's ids are the same in any context, and the last of them is marked as such."""
+    model, separators = definition["model"], set(string.whitespace + _MARKS)
     return (
         (definition.get("normalizer") or {}).get("normalizers") == _WORD_NORMALIZERS
         and (definition.get("pre_tokenizer") or {}).get("pretokenizers") == _WORD_SPLITTERS
-        and not definition["model"].get("dropout")
+        and model.get("end_of_word_suffix") == "</w>"
+        and not model.get("dropout")
         and not any(
-            token["single_word"] or set(token["content"]) & set(" \t\n\v\f\r,.") for token in definition["added_tokens"]
+            token["single_word"] or token["content"].isalpha() or separators & set(token["content"])
+            for token in definition["added_tokens"]
         )
     )
 
@@ -67,15 +73,12 @@ class _TextEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
 
-    def _id_lists(self, texts: pa.Array) -> pa.Array:
-        lists = [pa.array([], pa.list_(pa.uint32()))]
-        for some in text_slices([pa.record_batch({"text": texts})], _CALL_BYTES):
-            encodings = self._tokenizer.encode_batch_fast(some["text"].to_pylist(), add_special_tokens=False)
-            lists.append(pa.array([encoding.ids for encoding in encodings], lists[0].type))
-        return pa.concat_arrays(lists)
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
 
     def encode(self, texts: pa.Array) -> Ragged:
-        return unpacked(self._id_lists(texts))
+        ids = [self._ids(text) for text in texts.to_pylist()]
+        return Ragged.of_sizes(np.concatenate(ids), list(map(len, ids)))
 
 
 class _WordEncoder(_TextEncoder):
@@ -83,25 +86,44 @@ class _WordEncoder(_TextEncoder):
 
     def __init__(self, definition: str):
         super().__init__(definition)
-        self._words = pa.array([], pa.large_string())
-        self._ids = self._id_lists(self._words)
+        vocabulary, suffix = self._tokenizer.get_vocab(), self._tokenizer.model.end_of_word_suffix
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
+        self._known: dict[str, bytes] = {}
+
+    def _learn_together(self, words: Sequence[str]) -> None:
+        """Encode words in one call, and part the ids at the word ends. That works if no word has more than one."""
+        ids = self._ids(" ".join(words))
+        ends = (np.flatnonzero(self._ends_word[ids]) + 1) * ids.itemsize
+        if len(ends) == len(words):
+            data = ids.tobytes()
+            self._known.update(zip(words, (data[first:end] for first, end in pairwise([0, *ends.tolist()]))))
+
+    def _id_lists(self, words: list[str]) -> pa.Array:
+        known = self._known
+        unseen = list(filterfalse(known.__contains__, words))
+        for some in batched((word for word in unseen if word.lstrip(" ").isalpha()), _WORDS_PER_CALL):
+            self._learn_together(some)
+        known.update({word: self._ids(word).tobytes() for word in unseen if word not in known})
+        found = list(map(known.__getitem__, words))
+        # The words met first are by and large the most frequent ones, so those are the ones to remember.
+        while len(known) > _REMEMBERED_WORDS:
+            known.popitem()
+        ids = np.frombuffer(b"".join(found), np.uint32)
+        return Ragged.of_sizes(ids, np.fromiter(map(len, found), np.int64) // ids.itemsize).as_lists()
 
     def encode(self, texts: pa.Array) -> Ragged:
         data, text_starts = utf8_bytes(texts)
         data = np.where((data - np.uint8(9)) < 5, np.uint8(ord(" ")), data)
         is_letter = ((data | np.uint8(32)) - np.uint8(ord("a"))) < 26
         is_start = np.append(data == ord(" "), True)
-        is_start[1:-1] |= is_letter[:-1] & ((data[1:] == ord(",")) | (data[1:] == ord(".")))
+        is_start[1:-1] |= is_letter[:-1] & ((data[1:] - np.uint8(ord(_MARKS[0]))) < len(_MARKS))
         is_start[text_starts] = True
         starts = np.flatnonzero(is_start)
         words = pa.LargeStringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), pa.py_buffer(data))
-
-        known = len(self._words)
-        numbered = pc.dictionary_encode(pa.concat_arrays([self._words, words]))
-        ids = pa.concat_arrays([self._ids, self._id_lists(numbered.dictionary[known:])])
-        # The words met first are by and large the most frequent ones, so those are the ones to remember.
-        self._words, self._ids = numbered.dictionary[:_REMEMBERED_WORDS], ids[:_REMEMBERED_WORDS]
-        by_word = unpacked(ids.take(numbered.indices[known:]))
+        numbered = words.dictionary_encode()
+        ids = self._id_lists(numbered.dictionary.to_numpy(zero_copy_only=False).tolist())
+        by_word = unpacked(ids.take(numbered.indices))
         return Ragged(by_word.values, by_word.offsets[np.searchsorted(starts, text_starts)])
 
 
