@@ -1,5 +1,6 @@
 """Arithmetic in which a missing value is null, never NaN or an error."""
 
+from collections.abc import Sequence
 from functools import reduce
 from operator import add
 
@@ -32,6 +33,20 @@ def whole_days(days: Column) -> Column:
     return F.rint(days) + 0.0
 
 
+def exact_parts(value: str, units: Sequence[float]) -> list[str]:
+    """SQL for parts that add up to a finite double: a multiple of each unit (falling powers of two), then the rest.
+
+    Each part has few significant bits, so a sum of many is never rounded. Summed part by part, values therefore give
+    the same total in any order, and one of them can be taken out again without a trace.
+    """
+    parts = []
+    for unit in units:
+        rounder = f"{1.5 * 2**52 * unit!r}D"
+        parts.append(f"(({value} + {rounder}) - {rounder})")
+        value = f"({value} - {parts[-1]})"
+    return [*parts, value]
+
+
 def mean_of_present(*values: Column) -> Column:
     """The mean of those of a row's values that are not null; null if all are."""
     total = reduce(add, (F.coalesce(value, F.lit(0.0)) for value in values))

@@ -81,11 +81,16 @@ def train(
 
     Nothing is published unless the model read back from its files predicts the same. Its errors go into the
     release's notes: ``holdout_rmse``, and ``observed_holdout_rmse`` without the labels that gap filling made up.
+    If no student's history is long enough to be modelled, only the empty ``features`` are published.
     """
     tables, settings = Release(spark, tables_dir), read_settings(spark, settings_file)
     with publish(spark, model_dir) as out:
         out.notes["made_from"] = made_from(tables, settings, trials if tune else None)
         features, years = _write_features(out, tables)
+        out.notes["modelled_students"] = features.count()
+        if not out.notes["modelled_students"]:
+            logger.warning("No history covers enough of %d to %d, so no model is fitted", years.first, years.last)
+            return out
         if tune:
             settings = _write_search(out, features, years, settings, trials)
 
@@ -98,6 +103,8 @@ def train(
 
 def model_folder(trained: Release) -> str:
     """Where ``train`` saved its model."""
+    if trained.notes.get("modelled_students") == 0:
+        raise ValueError(f"{trained.folder} holds no model, because no student's history was long enough for one")
     (folder,) = trained.locations("model")
     return folder
 

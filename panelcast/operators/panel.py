@@ -5,38 +5,56 @@ in time order. The number of periods bounds that array, however many records the
 along it need no sort, window or further shuffle.
 """
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from panelcast.functions.numbers import exact_parts
+
 HISTORY = "history"
 # The field of an entry that holds its period's last record. It is carried along whole, and unpacked only at the end.
 LAST_RECORD = "last_record"
 
+# The periods that one aggregation keeps apart. It bounds the plan and the work per record, whatever the range.
+_SLOTS = 8
+# Summed in two parts, cut at this unit, up to four million values from 1 on add up exactly to totals below 2**33.
+_SUM_UNITS = (2**-20,)
+
 
 def collapse(
-    records: DataFrame, entity: str, period: str, periods: Iterable[int], sums: Sequence[str], order: Sequence[str]
+    records: DataFrame, entity: str, period: str, periods: Collection[int], sums: Sequence[str], order: Sequence[str]
 ) -> DataFrame:
     """Each entity's ``history``: for every period with records, their ``sums`` and the ``last_record`` by ``order``.
 
+    All records must lie in ``periods``, which are consecutive. The sums do not depend on the order of the records.
     Grouping by the entity alone, with one slot per period, lets each task combine its share of an entity's records
-    before the shuffle, so an entity with a third of all records sends one row per task.
+    before the shuffle, so an entity with a third of all records sends one row per task. A range with more periods
+    than slots is grouped stretch by stretch, and a second shuffle puts an entity's few stretches together.
     """
     described = [name for name in records.columns if name not in (entity, *sums, *order)]
-    combined_by = {LAST_RECORD: "max", **dict.fromkeys(sums, "sum")}
-
-    def slot(value: int) -> str:
-        fields = (f"{how}({name}) FILTER (WHERE {period} = {value}) AS {name}" for name, how in combined_by.items())
-        return f"struct({value} AS {period}, {', '.join(fields)})"
-
-    slots = F.expr(f"array({', '.join(map(slot, periods))})")
-    return (
-        records.select(entity, period, *sums, F.struct(*order, *described).alias(LAST_RECORD))
-        .groupBy(entity)
-        .agg(F.filter(slots, lambda entry: entry[LAST_RECORD].isNotNull()).alias(HISTORY))
+    parts = {name: {f"{name}_{n}": part for n, part in enumerate(exact_parts(name, _SUM_UNITS))} for name in sums}
+    rows = records.selectExpr(
+        entity,
+        f"({period} - {min(periods)}) DIV {_SLOTS} AS stretch",
+        f"({period} - {min(periods)}) % {_SLOTS} AS slot",
+        f"struct({', '.join([*order, *described])}) AS {LAST_RECORD}",
+        *(f"{part} AS {alias}" for name in sums for alias, part in parts[name].items()),
     )
 
+    def entry(slot: int) -> str:
+        only = f"FILTER (WHERE slot = {slot})"
+        last = f"max({LAST_RECORD}) {only}"
+        totals = (f"{' + '.join(f'sum({alias}) {only}' for alias in parts[name])} AS {name}" for name in sums)
+        return f"struct(({last}).{period} AS {period}, {last} AS {LAST_RECORD}, {', '.join(totals)})"
+
+    slots = F.expr(f"array({', '.join(map(entry, range(min(len(periods), _SLOTS))))})")
+    entries = F.filter(slots, lambda each: each[LAST_RECORD].isNotNull()).alias(HISTORY)
+    if len(periods) <= _SLOTS:
+        return rows.groupBy(entity).agg(entries)
+    stretches = rows.groupBy(entity, "stretch").agg(entries)
+    return stretches.groupBy(entity).agg(F.sort_array(F.flatten(F.collect_list(HISTORY))).alias(HISTORY))
+
 
 def with_history(histories: DataFrame, history: Column) -> DataFrame:
     """Replace the ``history`` with one that is computed once per row.

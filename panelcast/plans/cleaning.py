@@ -31,8 +31,6 @@ from panelcast.schema import (
 from panelcast.vocabulary import CODE_NUMBERS, FINAL_GRADE
 
 MAX_DAYS_ENROLLED = 300
-# Plans grow with the number of years. A range longer than this comes from a mistyped year, not from real data.
-MAX_YEARS = 50
 
 # Where each value of a student-year is found in its ``entry`` of a history.
 ENTRY_VALUES = {
@@ -115,8 +113,6 @@ def as_rows(histories: DataFrame, values: Mapping[str, str] = PANEL_VALUES) -> D
 
 def observed_histories(records: DataFrame, years: YearRange, order: Sequence[str] = (RECORD_ID,)) -> DataFrame:
     """Each student's ``history``: per year, the summed days of their usable records, and the last of those records."""
-    if len(years) > MAX_YEARS:
-        raise ValueError(f"{years.first} to {years.last} is more than {MAX_YEARS} years; is a workbook misnamed?")
     return collapse(encode_records(records, years, order), STUDENT, YEAR, years, DAY_COUNTS, order)
 
 

@@ -1,3 +1,6 @@
+import math
+from itertools import permutations
+
 import pytest
 
 from panelcast.jobs import prepare
@@ -58,9 +61,17 @@ def test_a_hand_listed_year_still_counts_for_the_other_rules(panel):
     assert panel(LISTED, "school_year") == [(2019,)]
 
 
-def test_an_absurd_year_range_is_refused(spark):
-    with pytest.raises(ValueError, match="misnamed"):
-        cleaning.clean_panel(table(spark, []), YearRange(202, 2024))
+def test_a_range_of_any_length_keeps_a_students_years_in_order(spark):
+    stays = [record(1, year, grade) for year, grade in ((2024, 6), (1000, 1), (1970, 5), (2016, 4))]
+    panel = cleaning.clean_panel(table(spark, stays), YearRange(202, 2024))
+    assert rows_of(panel, "school_year", "student_grade_level") == [(1000, 1), (1970, 5), (2024, 6)]
+
+
+def test_day_totals_do_not_depend_on_the_order_of_the_stays(spark):
+    orders = enumerate(permutations((60.1, 60.2, 60.3)))
+    stays = [record(student, days=(days, 50, 0)) for student, order in orders for days in order]
+    panel = cleaning.clean_panel(table(spark, stays).coalesce(1), YEARS)
+    assert set(rows_of(panel, "total_days_enrolled")) == {(math.fsum((60.1, 60.2, 60.3)),)}
 
 
 def test_unusable_records_are_quarantined_whole_with_their_first_fault(spark, tmp_path):
