@@ -5,6 +5,7 @@ import json
 import logging
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
+from functools import partial
 from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +27,7 @@ from panelcast.queries import (
     reports,
     streams,
 )
+from panelcast.queries.inputs import Study
 from panelcast.schema import YearRange
 from panelcast.session import build_session
 from panelcast.sources.releases import FILE_FORMATS, Release, publish
@@ -113,8 +115,14 @@ def _compact(spark: SparkSession, given: Namespace) -> Release:
 
 def _query(spark: SparkSession, given: Namespace) -> Release:
     """Publish the result of a ready-made query."""
+    query, settings = QUERIES[given.name], given.settings and train.read_settings(spark, given.settings)
+    options = {"years": given.years, "settings": settings, "trials": given.trials}
+    if chosen := {name: value for name, value in options.items() if value is not None}:
+        if "study" not in inspect.signature(query).parameters:
+            raise SystemExit(f"{given.name} covers all years and fits no model, so it takes no --{min(chosen)}")
+        query = partial(query, study=Study(**chosen))
     with publish(spark, given.out, carry_over=True) as out:
-        out.write(given.name, QUERIES[given.name](spark, given.data), file_format=given.format)
+        out.write(given.name, query(spark, given.data), file_format=given.format)
     return out
 
 
@@ -166,6 +174,9 @@ def _parser() -> ArgumentParser:
     option("--settings", ["train", "run"], "model settings; the default is the full-size model", metavar="JSON")
     option("--tune", ["train", "run"], "search for better settings first", action="store_true")
     option("--trials", ["train", "run"], "settings to try (default %(default)s)", type=int, default=DEFAULT_TRIALS)
+    option("--years", ["query"], "the years to cover (default 2019-2024)", type=_year_range, metavar="FIRST-LAST")
+    option("--settings", ["query"], "model settings; the default is a small model", metavar="JSON")
+    option("--trials", ["query"], f"settings that a search tries (default {Study.trials})", type=int)
     option("--every", ["land"], "keep running, and look for new files this often, such as '5 minutes'")
     return parser
 

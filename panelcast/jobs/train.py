@@ -38,8 +38,9 @@ def _write_features(out: Draft, tables: Release) -> tuple[DataFrame, YearRange]:
     return out.read("features"), years
 
 
-def _write_search(out: Draft, features: DataFrame, years: YearRange, base: Settings, trials: int) -> Settings:
-    search = Search.run(features, years, base, trials)
+def _write_search(out: Draft, tables: Release, base: Settings, trials: int) -> Settings:
+    journal = f"{out.folder}/search_journal/{tables.identity}"
+    search = Search.run(out.read("features"), years_of(tables), base, trials, journal)
     out.write("trials", search.trials(out.spark))
     files.create_text(out.spark, f"{out.new_folder('best_settings')}/settings.json", search.best_settings.to_json())
     out.notes.update(best_trial=search.best_trial, search_rmse=search.best_error)
@@ -62,9 +63,10 @@ def search_settings(
     spark: SparkSession, tables_dir: str, out_dir: str, settings_file: str | None = None, trials: int = DEFAULT_TRIALS
 ) -> Release:
     """Publish the ``trials`` of a search, and in ``best_settings`` a ``settings.json`` to pass to ``train``."""
-    base = read_settings(spark, settings_file)
+    tables, base = Release(spark, tables_dir), read_settings(spark, settings_file)
     with publish(spark, out_dir) as out:
-        _write_search(out, *_write_features(out, Release(spark, tables_dir)), base, trials)
+        _write_features(out, tables)
+        _write_search(out, tables, base, trials)
     return out
 
 
@@ -92,7 +94,7 @@ def train(
             logger.warning("No history covers enough of %d to %d, so no model is fitted", years.first, years.last)
             return out
         if tune:
-            settings = _write_search(out, features, years, settings, trials)
+            settings = _write_search(out, tables, settings, trials)
 
         fitted = Forecaster.fit(training_rows(training_matrix(features, years.last), settings.seed), settings)
         last_steps = [partial(_save_and_verify, out, fitted), partial(_write_evaluation, out, fitted, features, years)]

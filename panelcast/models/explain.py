@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from panelcast.models import shapley
 from panelcast.models.encoding import FEATURES
 from panelcast.models.forecaster import Forecaster
-from panelcast.models.shapley import Condition, Leaf, ranked_contributions
+from panelcast.models.shapley import Condition, Leaf, ranked_contributions, tabulate
 from panelcast.operators.wide import a_year_later
 from panelcast.schema import PREDICTION, STUDENT
 from panelcast.sources.tables import small_table
@@ -88,10 +88,11 @@ class Explainer:
         """
         inputs, leaves = self.model.encoder.inputs, self.leaves()
         base_rate = sum(value * prod(each.share for each in conditions.values()) for value, conditions in leaves)
+        tables = [tabulate(leaf) for leaf in leaves if leaf.conditions]
 
         @F.arrow_udf("array<struct<input: int, contribution: double>>")
         def ranked(features: pa.Array) -> pa.Array:
-            return ranked_contributions(features, len(inputs), leaves)
+            return ranked_contributions(features, len(inputs), tables)
 
         scored = self.model.trees.transform(self.model.encoder.for_scoring(scoring))
         values = F.expr(f"array({', '.join(f'CAST({name} AS string)' for name in inputs)})")

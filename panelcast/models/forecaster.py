@@ -17,10 +17,7 @@ from panelcast.sources.scratch import checkpoint
 
 # Candidate thresholds per input.
 BINS = 64
-# A small training set is still shared among a few tasks; a large one gets a task per slice of a size that caches well.
-FEWEST_ROWS_PER_TASK = 10_000
-MOST_ROWS_PER_TASK = 500_000
-SMALL_SET_TASKS = 8
+_VALIDATES = "validates"
 
 
 def fit_encoder(train: DataFrame, key: Sequence[str] = (STUDENT,)) -> InputEncoder:
@@ -30,21 +27,26 @@ def fit_encoder(train: DataFrame, key: Sequence[str] = (STUDENT,)) -> InputEncod
     return InputEncoder.fit(train, categories, [name for name in types if name not in categories])
 
 
-def training_set(encoder: InputEncoder, train: DataFrame, key: Sequence[str] = (STUDENT,)) -> DataFrame:
+def training_set(
+    encoder: InputEncoder, train: DataFrame, settings: Settings, key: Sequence[str] = (STUDENT,)
+) -> DataFrame:
     """The vectors and labels of the rows that ``encoder`` was fitted on, stored for the several passes of a fit.
 
     MLlib draws its samples per partition, so the rows are laid out by their key and their number alone. The same
-    rows then give the same model, on any cluster and whatever files they came from.
+    rows and settings then give the same model, on any cluster and whatever files they came from.
     """
-    rows = encoder.training_rows
-    tasks = max(math.ceil(rows / MOST_ROWS_PER_TASK), min(math.ceil(rows / FEWEST_ROWS_PER_TASK), SMALL_SET_TASKS))
+    tasks = math.ceil(encoder.training_rows / settings.rows_per_task)
     encoded = encoder.for_training(train).select(*key, FEATURES, LABEL)
     return checkpoint(encoded.repartition(tasks, *key).sortWithinPartitions(*key))
 
 
 def fit_trees(vectors: DataFrame, settings: Settings) -> GBTRegressionModel:
-    """Boost on the squared error of a ``training_set``."""
-    return GBTRegressor(lossType="squared", maxBins=BINS, **settings.mllib_params()).fit(vectors)
+    """Boost on the squared error of a ``training_set``, stopping early if the settings ask for validation."""
+    booster = GBTRegressor(lossType="squared", maxBins=BINS, **settings.mllib_params())
+    if settings.validation_share:
+        vectors = vectors.withColumn(_VALIDATES, is_held_out(settings.seed + 1, settings.validation_share))
+        booster.setParams(validationIndicatorCol=_VALIDATES, validationTol=0.0)
+    return booster.fit(vectors)
 
 
 def training_rows(matrix: DataFrame, seed: int) -> DataFrame:
@@ -64,7 +66,7 @@ class Forecaster:
     def fit(cls, train: DataFrame, settings: Settings, key: Sequence[str] = (STUDENT,)) -> "Forecaster":
         """Learn ``label`` from the other columns but the ``key``. ``train`` is read several times; store it first."""
         encoder = fit_encoder(train, key)
-        return cls(encoder, fit_trees(training_set(encoder, train, key), settings), settings)
+        return cls(encoder, fit_trees(training_set(encoder, train, settings, key), settings), settings)
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``prediction``, which is never null and not clipped. Fails if an input of the model is absent."""

@@ -25,7 +25,11 @@ _LIGHTGBM_NAMES = {
 
 @dataclass(frozen=True)
 class Settings:
-    """The defaults are the full-size model."""
+    """The defaults are the full-size model.
+
+    With a ``validation_share``, that share of the training students is set aside, and boosting stops at the first
+    tree that does not lower their error. ``rows_per_task`` is the size of the partitions that a fit works on.
+    """
 
     trees: int = 1416
     learning_rate: float = 0.0319
@@ -34,12 +38,16 @@ class Settings:
     column_share: float = 0.6
     row_share: float = 0.974
     seed: int = DEFAULT_SEED
+    validation_share: float = 0.0
+    rows_per_task: int = 20_000
 
     def __post_init__(self) -> None:
         if min(self.trees, self.min_leaf_rows) < 1 or self.max_leaves < 2:
             raise ValueError("a model needs at least one tree, two leaves and one row per leaf")
         if not all(0 < share <= 1 for share in (self.learning_rate, self.column_share, self.row_share)):
             raise ValueError("learning_rate, column_share and row_share must be above 0 and at most 1")
+        if not 0 <= self.validation_share < 1 or self.rows_per_task < 1:
+            raise ValueError("validation_share must be at least 0 and below 1, and rows_per_task at least 1")
 
     @classmethod
     def from_json(cls, text: str) -> "Settings":

@@ -5,11 +5,14 @@ understanding with explainable AI for trees": an unknown input follows both bran
 """
 
 from collections.abc import Sequence
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
+_quadrature = cache(np.polynomial.legendre.leggauss)
+
 
 class Condition(NamedTuple):
     """What the way to a leaf asks of one input, and the share of training rows that its splits let through."""
@@ -26,27 +29,46 @@ class Leaf(NamedTuple):
     conditions: dict[int, Condition]
 
 
-def shapley_values(inputs: np.ndarray, leaves: Sequence[Leaf]) -> np.ndarray:
-    """The contribution of each input (rows) to the forecast of each student (columns).
+class LeafTable(NamedTuple):
+    """A leaf's inputs with their bounds, and each one's contribution (rows) for every pattern of met conditions."""
+
+    used: list[int]
+    above: np.ndarray
+    up_to: np.ndarray
+    contributions: np.ndarray
+
+
+def tabulate(leaf: Leaf) -> LeafTable:
+    """Work out a leaf's Shapley values once for all students. Bit ``i`` of a pattern says that condition ``i`` is met.
 
     The weight of a leaf is a product with one factor per condition: whether it is met if the input is known, its
     share if not. For such a product the Shapley value is the integral of a polynomial over the chance that each
     other input is known, which Gauss-Legendre quadrature gives exactly.
     """
+    used = list(leaf.conditions)
+    above, up_to, share = np.array(list(leaf.conditions.values())).T[:, :, None]
+    gain = ((np.arange(2 ** len(used)) >> np.arange(len(used))[:, None]) & 1) - share
+    contributions = np.zeros(gain.shape)
+    for point, weight in zip(*_quadrature((len(used) + 1) // 2)):
+        factors = share + gain * (point + 1) / 2
+        contributions += leaf.value * weight / 2 * gain * factors.prod(axis=0) / factors
+    return LeafTable(used, above, up_to, contributions)
+
+
+def shapley_values(inputs: np.ndarray, leaves: Sequence[LeafTable]) -> np.ndarray:
+    """The contribution of each input (rows) to the forecast of each student (columns)."""
     values = np.zeros(inputs.shape)
-    for value, conditions in leaves:
-        if not conditions:
-            continue
-        used = list(conditions)
-        above, up_to, share = np.array(list(conditions.values())).T[:, :, None]
-        gain = ((inputs[used] > above) & (inputs[used] <= up_to)) - share
-        for point, weight in zip(*np.polynomial.legendre.leggauss((len(used) + 1) // 2)):
-            factors = share + gain * (point + 1) / 2
-            values[used] += value * weight / 2 * gain * factors.prod(axis=0) / factors
+    for used, above, up_to, contributions in leaves:
+        pattern = np.zeros(inputs.shape[1], np.min_scalar_type(contributions.shape[1] - 1))
+        for number, low, high in zip(used[::-1], above[::-1], up_to[::-1]):
+            pattern += pattern + ((inputs[number] > low) & (inputs[number] <= high))
+        pattern = pattern.astype(np.intp)
+        for number, by_pattern in zip(used, contributions):
+            values[number] += by_pattern.take(pattern)
     return values
 
 
-def ranked_contributions(features: pa.ListArray, width: int, leaves: Sequence[Leaf]) -> pa.ListArray:
+def ranked_contributions(features: pa.ListArray, width: int, leaves: Sequence[LeafTable]) -> pa.ListArray:
     """For each feature vector, its ``(input, contribution)`` pairs that are not 0, the strongest first."""
     inputs = np.ascontiguousarray(features.flatten().to_numpy().reshape(-1, width).T)
     values = shapley_values(inputs, leaves).T

@@ -10,14 +10,14 @@ HOLDOUT_SHARE = 0.2
 SPLIT = "split"
 
 
-def is_held_out(seed: int = DEFAULT_SEED) -> Column:
-    """True for a pseudo-random fifth of the students.
+def is_held_out(seed: int = DEFAULT_SEED, share: float = HOLDOUT_SHARE) -> Column:
+    """True for a pseudo-random share of the students, by default a fifth.
 
     It depends on the id and the seed alone, unlike ``randomSplit``, so neither the partitioning nor a retried task
     nor other students' arrival can move a student to the other side.
     """
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), STUDENT), 11) / 2**53
-    return draw < HOLDOUT_SHARE
+    return draw < share
 
 
 def with_split(rows: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:

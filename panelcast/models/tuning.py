@@ -1,9 +1,11 @@
 """Judging model settings on several target years, and searching for the best."""
 
+import json
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
+from hashlib import sha256
 from itertools import batched
 from statistics import fmean
 
@@ -19,6 +21,7 @@ from panelcast.models.split import is_held_out
 from panelcast.operators.wide import dated
 from panelcast.plans.features import training_matrix
 from panelcast.schema import LABEL, PREDICTION, YearRange
+from panelcast.sources import files
 from panelcast.sources.scratch import checkpoint
 from panelcast.sources.tables import small_table
 
@@ -57,15 +60,15 @@ class _TargetYear:
     constant_rmse: float | None
 
     @classmethod
-    def prepare(cls, features: DataFrame, year: int, seed: int) -> "_TargetYear":
+    def prepare(cls, features: DataFrame, year: int, settings: Settings) -> "_TargetYear":
         """Encode what was known before ``year``, with effects learnt from that year's training students."""
         matrix = training_matrix(features, year)
-        train = training_rows(matrix, seed)
-        held_out = matrix.where(F.isnotnull(LABEL) & is_held_out(seed))
+        train = training_rows(matrix, settings.seed)
+        held_out = matrix.where(F.isnotnull(LABEL) & is_held_out(settings.seed))
         encoder = fit_encoder(train)
         return cls(
             year,
-            training_set(encoder, train),
+            training_set(encoder, train, settings),
             encoder.training_rows,
             checkpoint(encoder.for_scoring(held_out).select(FEATURES, LABEL)),
             *held_out.select(F.count("*"), rmse(F.col(LABEL) - encoder.mean_label)).first(),
@@ -79,16 +82,26 @@ class _TargetYear:
         logger.info("Holdout error %s in %d with %s", error, self.year, settings)
         return error
 
+    def recorded_error_of(self, settings: Settings, journal: str | None) -> float | None:
+        """Like ``error_of``, but taken from the ``journal`` folder if it is there, and else written to it at once."""
+        if journal is None:
+            return self.error_of(settings)
+        spark = self.train.sparkSession
+        path = f"{journal}/{self.year}_{sha256(settings.to_json().encode()).hexdigest()}.json"
+        if not files.is_file(spark, path):
+            files.create_text(spark, path, json.dumps(self.error_of(settings)))
+        return json.loads(files.read_text(spark, path))
+
 
 def _try_settings(
-    features: DataFrame, years: YearRange, candidates: Sequence[Settings]
+    features: DataFrame, years: YearRange, candidates: Sequence[Settings], journal: str | None = None
 ) -> tuple[list[_TargetYear], list[tuple[float | None, ...]]]:
     """The target years, and each candidate's holdout error in each. Every fit is a distributed job of its own."""
-    spark, seed = features.sparkSession, candidates[0].seed
-    preparations = (partial(_TargetYear.prepare, features, year, seed) for year in backtest_years(years))
+    spark = features.sparkSession
+    preparations = (partial(_TargetYear.prepare, features, year, candidates[0]) for year in backtest_years(years))
     targets = side_by_side(spark, preparations)
-    errors = side_by_side(spark, (partial(target.error_of, each) for each in candidates for target in targets))
-    return targets, list(batched(errors, len(targets)))
+    fits = (partial(target.recorded_error_of, each, journal) for each in candidates for target in targets)
+    return targets, list(batched(side_by_side(spark, fits), len(targets)))
 
 
 def backtest(features: DataFrame, years: YearRange, settings: Settings) -> DataFrame:
@@ -120,10 +133,20 @@ class Search:
     errors: list[tuple[float | None, ...]]
 
     @classmethod
-    def run(cls, features: DataFrame, years: YearRange, base: Settings, trials: int = DEFAULT_TRIALS) -> "Search":
-        """Trial 0 is ``base``, so the winner is never worse than it on the backtest."""
+    def run(
+        cls,
+        features: DataFrame,
+        years: YearRange,
+        base: Settings,
+        trials: int = DEFAULT_TRIALS,
+        journal: str | None = None,
+    ) -> "Search":
+        """Trial 0 is ``base``, so the winner is never worse than it on the backtest.
+
+        ``journal`` is a folder that belongs to these features. With it, a stopped search repeats no finished fit.
+        """
         candidates = candidate_settings(base, trials)
-        _, errors = _try_settings(features, years, candidates)
+        _, errors = _try_settings(features, years, candidates, journal)
         return cls(backtest_years(years), candidates, errors)
 
     @property

@@ -1,5 +1,6 @@
 """Ready-made results over a folder of input tables: each is a function of ``(spark, data_dir)``.
 
+Those that depend on the years or on a model take a ``Study`` as a third argument, to change them.
 A query that runs a job gives it a scratch folder and returns what the job published. Beside each module, a
 ``*_sql`` module states the same results in DuckDB SQL, independently of the Spark code; the tests compare the two.
 """

@@ -5,60 +5,60 @@ from pyspark.sql import DataFrame, SparkSession
 from panelcast.jobs import predict
 from panelcast.models.tuning import backtest_years
 from panelcast.plans import baselines, histories, predictions
-from panelcast.queries.inputs import YEARS, clean_histories, panel, short_table
+from panelcast.queries.inputs import Study, clean_histories, panel, short_table
 from panelcast.sources.releases import Release
 from panelcast.sources.scratch import checkpoint, materialise, scratch_folder
 
 
-def _stored_short(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialise(short_table(spark, data_dir).select(*baselines.BLEND_COLUMNS))
+def _stored_short(spark: SparkSession, data_dir: str, study: Study) -> DataFrame:
+    return materialise(short_table(spark, data_dir, study).select(*baselines.BLEND_COLUMNS))
 
 
-def _published_baseline(spark: SparkSession, data_dir: str) -> Release:
-    return predict.predict_without_model(clean_histories(spark, data_dir), YEARS, scratch_folder(spark))
+def _published_baseline(spark: SparkSession, data_dir: str, study: Study) -> Release:
+    return predict.predict_without_model(clean_histories(spark, data_dir, study), study.years, scratch_folder(spark))
 
 
-def peer_group_means(spark: SparkSession, data_dir: str) -> DataFrame:
+def peer_group_means(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
     """The mean rate of short-history students by district, school number and grade."""
-    return baselines.peer_group_means(short_table(spark, data_dir))
+    return baselines.peer_group_means(short_table(spark, data_dir, study))
 
 
-def blended_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def blended_forecast(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
     """The forecast of each short-history student, and the four means it blends."""
-    return baselines.blended_forecast(_stored_short(spark, data_dir))
+    return baselines.blended_forecast(_stored_short(spark, data_dir, study))
 
 
-def district_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+def district_outlook(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
     """What attendance each district can expect next year from its students with short histories."""
-    return baselines.district_outlook(_stored_short(spark, data_dir))
+    return baselines.district_outlook(_stored_short(spark, data_dir, study))
 
 
-def baseline_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def baseline_forecast(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
     """A model-free forecast for every student who is due one."""
-    students = checkpoint(histories.due_a_forecast(clean_histories(spark, data_dir), YEARS))
-    return baselines.baseline_forecast(students, YEARS)
+    students = checkpoint(histories.due_a_forecast(clean_histories(spark, data_dir, study), study.years))
+    return baselines.baseline_forecast(students, study.years)
 
 
-def baseline_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+def baseline_predictions(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
     """The predictions table as published from model-free forecasts."""
-    return _published_baseline(spark, data_dir).read("predictions")
+    return _published_baseline(spark, data_dir, study).read("predictions")
 
 
-def baseline_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def baseline_alerts(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
     """The alerts table as rebuilt from the stored model-free predictions."""
-    return predict.rebuild_alerts(spark, _published_baseline(spark, data_dir).folder).read("alerts")
+    return predict.rebuild_alerts(spark, _published_baseline(spark, data_dir, study).folder).read("alerts")
 
 
-def lowest_forecasts_per_school(spark: SparkSession, data_dir: str) -> DataFrame:
+def lowest_forecasts_per_school(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
     """Each school's ten current students with the lowest model-free forecast."""
-    return predictions.lowest_per_school(baseline_predictions(spark, data_dir), YEARS)
+    return predictions.lowest_per_school(baseline_predictions(spark, data_dir, study), study.years)
 
 
-def absence_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
+def absence_watchlist(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
     """The current students whose model-free forecast is below 90%, and for how many years they have been there."""
-    return predictions.absence_watchlist(baseline_predictions(spark, data_dir), YEARS)
+    return predictions.absence_watchlist(baseline_predictions(spark, data_dir, study), study.years)
 
 
-def baseline_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+def baseline_backtest(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
     """The error of three model-free forecasts in each of the last three years, as a bar for the model."""
-    return baselines.baseline_backtest(panel(spark, data_dir), backtest_years(YEARS))
+    return baselines.baseline_backtest(panel(spark, data_dir, study), backtest_years(study.years))

@@ -4,20 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.jobs import prepare
 from panelcast.plans import audits, cleaning, directories
-from panelcast.queries.inputs import YEARS, clean_histories, flagged_years, published
+from panelcast.queries.inputs import Study, clean_histories, flagged_years, published
 from panelcast.schema import DISTRICT, EXTRACT_YEAR, RECORD_ID, STUDENT
 from panelcast.sources.scratch import scratch_folder
 from panelcast.sources.tables import read_table
 
 
-def encode_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def encode_records(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
     """The usable records, with year, grade and coded attributes as integers."""
-    return cleaning.encode_records(read_table(spark, data_dir, "enrolments"), YEARS)
+    return cleaning.encode_records(read_table(spark, data_dir, "enrolments"), study.years)
 
 
-def rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def rejected_records(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
     """The quarantined records, each with the reason and the column at fault."""
-    rejected = cleaning.reject_records(read_table(spark, data_dir, "enrolments"), YEARS)
+    rejected = cleaning.reject_records(read_table(spark, data_dir, "enrolments"), study.years)
     quarantine = published("rejected_records", rejected)
     return quarantine.select(RECORD_ID, EXTRACT_YEAR, STUDENT, DISTRICT, "reason", "column_name")
 
@@ -27,35 +27,35 @@ def resent_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.resent_records(read_table(spark, data_dir, "enrolments"))
 
 
-def overlapping_enrolments(spark: SparkSession, data_dir: str) -> DataFrame:
+def overlapping_enrolments(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
     """Student ids that are on the rolls of several schools at once."""
-    return audits.overlapping_enrolments(encode_records(spark, data_dir))
+    return audits.overlapping_enrolments(encode_records(spark, data_dir, study))
 
 
-def collapse_student_years(spark: SparkSession, data_dir: str) -> DataFrame:
+def collapse_student_years(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
     """One row per student and year, before any outlier rule."""
-    return cleaning.collapse_student_years(read_table(spark, data_dir, "enrolments"), YEARS)
+    return cleaning.collapse_student_years(read_table(spark, data_dir, "enrolments"), study.years)
 
 
-def flag_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+def flag_outliers(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
     """Which outlier rules hit each student-year."""
-    return flagged_years(spark, data_dir)
+    return flagged_years(spark, data_dir, study)
 
 
-def clean_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_panel(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
     """The published clean panel: one row per student and year, with the attendance rate."""
     records, exclusions = read_table(spark, data_dir, "enrolments"), read_table(spark, data_dir, "excluded_years")
-    return prepare.clean(records, YEARS, scratch_folder(spark), exclusions).read("panel")
+    return prepare.clean(records, study.years, scratch_folder(spark), exclusions).read("panel")
 
 
-def gender_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def gender_conflicts(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
     """Students whose recorded gender differs between years."""
-    return audits.gender_conflicts(clean_histories(spark, data_dir))
+    return audits.gender_conflicts(clean_histories(spark, data_dir, study))
 
 
-def cleaning_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+def cleaning_losses(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
     """How many student-years each outlier rule removes, per district and year."""
-    return audits.cleaning_losses(flagged_years(spark, data_dir))
+    return audits.cleaning_losses(flagged_years(spark, data_dir, study))
 
 
 def student_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.jobs import correct
-from panelcast.queries.inputs import YEARS
+from panelcast.queries.inputs import Study
 from panelcast.sources.scratch import scratch_folder
 from panelcast.sources.tables import read_table
 
@@ -14,9 +14,9 @@ def apply_resubmissions(spark: SparkSession, data_dir: str) -> DataFrame:
     return correct.read_records(correct.apply_resubmissions(read_table(spark, data_dir, "resubmissions"), store.folder))
 
 
-def refresh_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_panel(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
     """The student-years of the stored panel that the corrections add, change or remove."""
     exclusions = read_table(spark, data_dir, "excluded_years")
-    store = correct.store_panel(read_table(spark, data_dir, "enrolments"), YEARS, scratch_folder(spark), exclusions)
+    store = correct.store_panel(read_table(spark, data_dir, "enrolments"), study.years, scratch_folder(spark), exclusions)
     refreshed = correct.refresh_panel(read_table(spark, data_dir, "resubmissions"), store.folder, exclusions)
     return refreshed.read("panel_changes")

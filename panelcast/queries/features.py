@@ -5,47 +5,48 @@ from pyspark.sql import DataFrame, SparkSession
 from panelcast.models import encoding
 from panelcast.models.split import with_split
 from panelcast.plans import features, histories
-from panelcast.queries.inputs import YEARS, clean_histories, feature_table, panel, published
+from panelcast.queries.inputs import Study, clean_histories, feature_table, panel, published
 from panelcast.schema import LABEL, SCHOOL, STUDENT
 from panelcast.sources.scratch import materialise
 
 
-def build_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_features(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
     """The wide table with lagged rates, changes in rate, and crosses of grade and background."""
-    return feature_table(spark, data_dir)
+    return feature_table(spark, data_dir, study)
 
 
-def training_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def training_matrix(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
     """The features known before the last year, with that year's rate as the label."""
-    return features.training_matrix(feature_table(spark, data_dir), YEARS.last)
+    return features.training_matrix(feature_table(spark, data_dir, study), study.years.last)
 
 
-def scoring_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def scoring_matrix(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
     """The model's inputs moved on a year, to forecast the year after the last."""
-    return features.scoring_matrix(feature_table(spark, data_dir), YEARS)
+    return features.scoring_matrix(feature_table(spark, data_dir, study), study.years)
 
 
-def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
+def holdout_split(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
     """Whether each modelled student is trained on or held out."""
-    modelled = histories.with_cohorts(clean_histories(spark, data_dir), YEARS).where(histories.is_modelled())
-    return with_split(modelled.select(STUDENT))
+    students = histories.with_cohorts(clean_histories(spark, data_dir, study), study.years)
+    return with_split(students.where(histories.is_modelled()).select(STUDENT))
 
 
-def category_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_dictionary(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
     """The published numbering of the values of every text input."""
-    return published("category_dictionary", encoding.category_dictionary(training_matrix(spark, data_dir)))
+    return published("category_dictionary", encoding.category_dictionary(training_matrix(spark, data_dir, study)))
 
 
-def school_mean_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
+def school_mean_encoding(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
     """Each student's district and school as the mean label of their peers."""
-    return encoding.school_mean_encoding(materialise(training_matrix(spark, data_dir).select(STUDENT, *SCHOOL, LABEL)))
+    labels = training_matrix(spark, data_dir, study).select(STUDENT, *SCHOOL, LABEL)
+    return encoding.school_mean_encoding(materialise(labels))
 
 
-def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_drift(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
     """How each numeric input differs between training and scoring."""
-    return features.feature_drift(feature_table(spark, data_dir), YEARS)
+    return features.feature_drift(feature_table(spark, data_dir, study), study.years)
 
 
-def point_in_time_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+def point_in_time_examples(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
     """One example per student and target year, from earlier observed years only."""
-    return features.point_in_time_examples(panel(spark, data_dir), YEARS)
+    return features.point_in_time_examples(panel(spark, data_dir, study), study.years)

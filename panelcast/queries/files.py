@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.jobs import full_run, merge, prepare
-from panelcast.queries.inputs import YEARS, quick_settings_file
+from panelcast.queries.inputs import Study, settings_file
 from panelcast.schema import LONG_COLUMNS
 from panelcast.sources.scratch import scratch_folder
 from panelcast.sources.tables import read_table, table_path
@@ -32,14 +32,14 @@ def read_merged_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return loaded.read("malformed_lines").drop("line_text").unionByName(records, allowMissingColumns=True)
 
 
-def prepare_training_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+def prepare_training_tables(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
     """The long and short tables that the cleaning job makes of the stacked CSV file, as read back."""
-    tables = prepare.prepare_csv(spark, table_path(data_dir, "csv_lines"), YEARS, scratch_folder(spark))
+    tables = prepare.prepare_csv(spark, table_path(data_dir, "csv_lines"), study.years, scratch_folder(spark))
     long, short = (tables.read(name).selectExpr(f"'{name}' AS table_name", "*") for name in ("long", "short"))
     return long.unionByName(short, allowMissingColumns=True).selectExpr("table_name", *LONG_COLUMNS)
 
 
-def workbooks_to_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def workbooks_to_alerts(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
     """The alerts table, after running every job from the raw workbooks on."""
     raw = table_path(data_dir, "workbooks")
-    return full_run.run_all(spark, raw, scratch_folder(spark), quick_settings_file(spark)).read("alerts")
+    return full_run.run_all(spark, raw, scratch_folder(spark), settings_file(spark, study)).read("alerts")

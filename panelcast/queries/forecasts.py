@@ -1,24 +1,22 @@
-"""Queries that fit a model. They use the quick settings; the jobs default to the full-size model."""
+"""Queries that fit a model. Unless their ``study`` says otherwise it is a small one, unlike that of the jobs."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.jobs import train
+from panelcast.jobs import predict, train
 from panelcast.jobs.prepare import prepare_records
 from panelcast.models import evaluation, out_of_time, scoring, tuning
 from panelcast.models.explain import Explainer
-from panelcast.models.settings import QUICK, QUICK_TRIALS
 from panelcast.models.split import SPLIT
 from panelcast.plans import features, predictions
 from panelcast.plans.cleaning import clean_panel
 from panelcast.queries.inputs import (
-    EXTRACT_YEARS,
-    YEARS,
+    Study,
     feature_table,
     merged_before_and_after,
     panel,
     published_forecasts,
-    quick_settings_file,
+    settings_file,
     train_and_predict,
     trained_model,
     wide_table_dir,
@@ -29,103 +27,105 @@ from panelcast.sources.scratch import materialise, scratch_folder
 _SCORED = (STUDENT, SPLIT, LABEL, PREDICTION)
 
 
-def _examples(spark: SparkSession, data_dir: str) -> DataFrame:
-    return features.point_in_time_examples(panel(spark, data_dir), YEARS)
+def _examples(spark: SparkSession, data_dir: str, study: Study) -> DataFrame:
+    return features.point_in_time_examples(panel(spark, data_dir, study), study.years)
 
 
-def train_forecaster(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_forecaster(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
     """Each labelled student's split, label, and prediction by the model that the training job saved."""
-    return trained_model(spark, data_dir).read("evaluation").select(*_SCORED)
+    return trained_model(spark, data_dir, study).read("evaluation").select(*_SCORED)
 
 
-def train_tuned_forecaster(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_tuned_forecaster(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
     """Like ``train_forecaster`` after a search for the settings, with the winning trial and its backtest error."""
-    trained = trained_model(spark, data_dir, tune=True)
+    trained = trained_model(spark, data_dir, study, tune=True)
     trial, error = F.lit(trained.notes["best_trial"]), F.lit(trained.notes["search_rmse"]).cast("double")
     return trained.read("evaluation").select(*_SCORED, trial.alias("trial"), error.alias("search_rmse"))
 
 
-def backtest_forecaster(spark: SparkSession, data_dir: str) -> DataFrame:
+def backtest_forecaster(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
     """The holdout error of one set of settings in each of the last three years."""
-    return tuning.backtest(materialise(feature_table(spark, data_dir)), YEARS, QUICK)
+    return tuning.backtest(materialise(feature_table(spark, data_dir, study)), study.years, study.settings)
 
 
-def search_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
+def search_parameters(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
     """The settings that a search tried, their backtest errors, and which won."""
-    tables_dir, settings_file = wide_table_dir(spark, data_dir), quick_settings_file(spark)
-    return train.search_settings(spark, tables_dir, scratch_folder(spark), settings_file, QUICK_TRIALS).read("trials")
+    tables_dir, base = wide_table_dir(spark, data_dir, study), settings_file(spark, study)
+    return train.search_settings(spark, tables_dir, scratch_folder(spark), base, study.trials).read("trials")
 
 
-def score_next_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_next_year(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
     """The saved model's forecast for every student with a long history."""
-    trained = trained_model(spark, data_dir)
-    return scoring.score_next_year(train.load_model(trained), trained.read("features"), YEARS)
+    trained = trained_model(spark, data_dir, study)
+    return scoring.score_next_year(train.load_model(trained), trained.read("features"), study.years)
 
 
-def multi_year_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def multi_year_forecast(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
     """The saved model's forecasts for the next three years, each built on the one before."""
-    trained = trained_model(spark, data_dir)
-    return scoring.forecast_years_ahead(train.load_model(trained), trained.read("features"), YEARS)
+    trained = trained_model(spark, data_dir, study)
+    return scoring.forecast_years_ahead(train.load_model(trained), trained.read("features"), study.years)
 
 
-def forecast_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_predictions(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
     """The published predictions table: histories and forecast rows, with district, school and grade means."""
-    return published_forecasts(spark, data_dir).read("predictions")
+    return published_forecasts(spark, data_dir, study).read("predictions")
 
 
-def forecast_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_alerts(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
     """The published alerts table: every history row with its student's forecasts."""
-    return published_forecasts(spark, data_dir).read("alerts")
+    return published_forecasts(spark, data_dir, study).read("alerts")
 
 
-def forecast_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_rollup(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
     """Next year's mean forecast once per district, school and grade, beside the last known rate."""
-    return predictions.forecast_rollup(forecast_predictions(spark, data_dir).where(F.col(YEAR) == YEARS.next))
+    coming = forecast_predictions(spark, data_dir, study).where(F.col(YEAR) == study.years.next)
+    return predictions.forecast_rollup(coming)
 
 
-def holdout_error_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
+def holdout_error_by_group(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
     """The model's holdout error by district, student group and kind of label."""
-    trained = trained_model(spark, data_dir)
-    return evaluation.error_by_group(trained.read("evaluation"), YEARS)
+    trained = trained_model(spark, data_dir, study)
+    return evaluation.error_by_group(trained.read("evaluation"), study.years)
 
 
-def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def learning_curve(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
     """The model's training and holdout error after each of its trees, to tell how many are worth growing."""
-    trained = trained_model(spark, data_dir)
-    return evaluation.learning_curve(train.load_model(trained), trained.read("features"), YEARS)
+    trained = trained_model(spark, data_dir, study)
+    return evaluation.learning_curve(train.load_model(trained), trained.read("features"), study.years)
 
 
-def realised_forecast_error(spark: SparkSession, data_dir: str) -> DataFrame:
+def realised_forecast_error(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
     """Forecasts made before the newest extract came in, held against the attendance that it then reported."""
-    before, after = merged_before_and_after(spark, data_dir)
-    order = before.notes["order"]
-    tables = prepare_records(before.read("merged"), YEARS, scratch_folder(spark), file_format="parquet", order=order)
-    reported = clean_panel(after.read("merged"), EXTRACT_YEARS, order=order)
-    return predictions.realised_error(train_and_predict(tables).read("predictions"), reported, YEARS)
+    before, after = merged_before_and_after(spark, data_dir, study)
+    order, folder = before.notes["order"], scratch_folder(spark)
+    tables = prepare_records(before.read("merged"), study.years, folder, file_format="parquet", order=order)
+    reported = clean_panel(after.read("merged"), study.extract_years, order=order)
+    return predictions.realised_error(train_and_predict(tables, study).read("predictions"), reported, study.years)
 
 
-def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_importance(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
     """The model's inputs, ranked by how much of the training error they remove."""
-    return Explainer(spark, train.model_folder(trained_model(spark, data_dir))).importance()
+    return Explainer(spark, train.model_folder(trained_model(spark, data_dir, study))).importance()
 
 
-def explain_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+def explain_forecasts(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
     """Which inputs push each student's forecast up or down, and by how much, as Shapley values."""
-    trained = trained_model(spark, data_dir)
+    trained = trained_model(spark, data_dir, study)
     explainer = Explainer(spark, train.model_folder(trained))
-    return explainer.contributions(features.scoring_matrix(trained.read("features"), YEARS))
+    return explainer.contributions(features.scoring_matrix(trained.read("features"), study.years))
 
 
-def out_of_time_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def out_of_time_forecast(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
     """Forecasts of the last year and the next, by a model that has seen neither."""
-    return out_of_time.forecast(_examples(spark, data_dir), YEARS.last, QUICK)
+    examples, folder = _examples(spark, data_dir, study), scratch_folder(spark)
+    return predict.predict_out_of_time(examples, study.years.last, study.settings, folder).read("forecasts")
 
 
-def forecast_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_intervals(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
     """For the last year and the next, a range that should hold each student's rate four times out of five."""
-    return out_of_time.intervals(_examples(spark, data_dir), YEARS.last, QUICK)
+    return out_of_time.intervals(_examples(spark, data_dir, study), study.years.last, study.settings)
 
 
-def low_attendance_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+def low_attendance_risk(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
     """For the last year and the next, each student's chance of attending less than 90% of days."""
-    return out_of_time.low_attendance_risk(_examples(spark, data_dir), YEARS.last, QUICK)
+    return out_of_time.low_attendance_risk(_examples(spark, data_dir, study), study.years.last, study.settings)

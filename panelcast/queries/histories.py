@@ -7,7 +7,7 @@ from panelcast.operators.ordering import in_file_order, number_rows
 from panelcast.operators.profile import count_filled
 from panelcast.plans import audits, histories
 from panelcast.queries.inputs import (
-    YEARS,
+    Study,
     clean_histories,
     judged_histories,
     long_table,
@@ -19,53 +19,53 @@ from panelcast.schema import STUDENT
 from panelcast.sources.scratch import checkpoint
 
 
-def assign_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+def assign_cohorts(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
     """How each student is forecast, by the length of their history."""
-    return histories.assign_cohorts(clean_histories(spark, data_dir), YEARS)
+    return histories.assign_cohorts(clean_histories(spark, data_dir, study), study.years)
 
 
-def training_long(spark: SparkSession, data_dir: str) -> DataFrame:
+def training_long(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
     """The published long table: every year of every modelled student, gaps filled."""
-    return published("long", long_table(spark, data_dir))
+    return published("long", long_table(spark, data_dir, study))
 
 
-def training_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+def training_wide(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
     """The published wide table: one row per modelled student."""
-    return published("wide", wide_table(spark, data_dir))
+    return published("wide", wide_table(spark, data_dir, study))
 
 
-def short_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def short_history(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
     """The published years of current students whose history is too short for the model."""
-    return published("short", short_table(spark, data_dir))
+    return published("short", short_table(spark, data_dir, study))
 
 
-def export_sorted_histories(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_sorted_histories(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
     """The long table exported as ordered CSV files and read back, with each row's place in those files."""
-    in_order = in_file_order(histories.due_a_forecast(clean_histories(spark, data_dir), YEARS), [STUDENT])
-    exported = published("long", histories.training_long(checkpoint(in_order), YEARS), "csv")
+    in_order = in_file_order(histories.due_a_forecast(clean_histories(spark, data_dir, study), study.years), [STUDENT])
+    exported = published("long", histories.training_long(checkpoint(in_order), study.years), "csv")
     return number_rows(exported, F.input_file_name(), "row_position", start=1)
 
 
-def history_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def history_gaps(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
     """Each run of missing years, and how much of it cleaning caused."""
-    return audits.history_gaps(judged_histories(spark, data_dir), YEARS)
+    return audits.history_gaps(judged_histories(spark, data_dir, study), study.years)
 
 
-def impute_grades_by_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+def impute_grades_by_distance(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
     """The grades of the filled years under both fill methods."""
-    return audits.compare_grade_fills(clean_histories(spark, data_dir), YEARS)
+    return audits.compare_grade_fills(clean_histories(spark, data_dir, study), study.years)
 
 
-def imputation_error(spark: SparkSession, data_dir: str) -> DataFrame:
+def imputation_error(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
     """How well gap filling recovers a rate that is hidden from it."""
-    return audits.imputation_error(clean_histories(spark, data_dir), YEARS)
+    return audits.imputation_error(clean_histories(spark, data_dir, study), study.years)
 
 
-def profile_training_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+def profile_training_wide(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
     """The type and non-null count of each column of the wide table."""
-    return count_filled(wide_table(spark, data_dir))
+    return count_filled(wide_table(spark, data_dir, study))
 
 
-def forecast_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_coverage(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
     """How many of each district's current students get which kind of forecast."""
-    return audits.forecast_coverage(judged_histories(spark, data_dir), YEARS)
+    return audits.forecast_coverage(judged_histories(spark, data_dir, study), study.years)

@@ -1,4 +1,6 @@
-"""The steps from the input tables that many queries begin with."""
+"""What a query can be asked to vary, and the steps from the input tables that many queries begin with."""
+
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +10,7 @@ from panelcast.jobs.notes import note_years
 from panelcast.jobs.predict import predict
 from panelcast.jobs.prepare import prepare_records
 from panelcast.jobs.train import train
-from panelcast.models.settings import QUICK, QUICK_TRIALS
+from panelcast.models.settings import QUICK, QUICK_TRIALS, Settings
 from panelcast.plans import cleaning, features, histories, merging
 from panelcast.schema import EXTRACT_YEAR, YearRange
 from panelcast.sources.files import create_text
@@ -16,63 +18,77 @@ from panelcast.sources.releases import Release, publish
 from panelcast.sources.scratch import scratch_folder
 from panelcast.sources.tables import read_table
 
-# The school years that the enrolment records cover.
 YEARS = YearRange(2019, 2024)
-# The extracts go one year further.
-EXTRACT_YEARS = YearRange(YEARS.first, YEARS.next)
 MERGE_TABLES = ("extracts_old", "extracts_new", "excluded_records")
 
 
+@dataclass(frozen=True)
+class Study:
+    """The school years that a query covers, the settings of its model, and the trials of its search.
+
+    The default model is small enough to answer in seconds; ``Settings()`` is the full-size one.
+    """
+
+    years: YearRange = YEARS
+    settings: Settings = QUICK
+    trials: int = QUICK_TRIALS
+
+    @property
+    def extract_years(self) -> YearRange:
+        """The extracts go one year further than the enrolment records."""
+        return YearRange(self.years.first, self.years.next)
+
+
 def harmonised_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The extracts of both layouts, in the old vocabulary."""
     return merging.harmonise(read_table(spark, data_dir, "extracts_old"), read_table(spark, data_dir, "extracts_new"))
 
 
-def _observed_histories(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.observed_histories(read_table(spark, data_dir, "enrolments"), YEARS)
+def _observed_histories(spark: SparkSession, data_dir: str, study: Study) -> DataFrame:
+    return cleaning.observed_histories(read_table(spark, data_dir, "enrolments"), study.years)
 
 
-def flagged_years(spark: SparkSession, data_dir: str) -> DataFrame:
+def flagged_years(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
     """Every observed student-year, with its outlier flags."""
     exclusions = read_table(spark, data_dir, "excluded_years")
-    return cleaning.flag_outliers(_observed_histories(spark, data_dir), YEARS, exclusions)
+    return cleaning.flag_outliers(_observed_histories(spark, data_dir, study), study.years, exclusions)
 
 
-def judged_histories(spark: SparkSession, data_dir: str) -> DataFrame:
+def judged_histories(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
     """Every student's history, both as observed and without its outliers."""
     exclusions = read_table(spark, data_dir, "excluded_years")
-    return cleaning.drop_outliers(_observed_histories(spark, data_dir), YEARS, exclusions)
+    return cleaning.drop_outliers(_observed_histories(spark, data_dir, study), study.years, exclusions)
 
 
-def clean_histories(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_histories(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
     """The clean panel, as one row per student."""
     exclusions = read_table(spark, data_dir, "excluded_years")
-    return cleaning.clean_histories(read_table(spark, data_dir, "enrolments"), YEARS, exclusions)
+    return cleaning.clean_histories(read_table(spark, data_dir, "enrolments"), study.years, exclusions)
 
 
-def panel(spark: SparkSession, data_dir: str) -> DataFrame:
+def panel(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
     """The clean panel, as one row per student and year."""
-    return cleaning.as_rows(clean_histories(spark, data_dir))
+    return cleaning.as_rows(clean_histories(spark, data_dir, study))
 
 
-def long_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def long_table(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
     """Every year of every modelled student."""
-    return histories.training_long(clean_histories(spark, data_dir), YEARS)
+    return histories.training_long(clean_histories(spark, data_dir, study), study.years)
 
 
-def short_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def short_table(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
     """The observed years of the students that the blend forecasts."""
-    return histories.short_history(clean_histories(spark, data_dir), YEARS)
+    return histories.short_history(clean_histories(spark, data_dir, study), study.years)
 
 
-def wide_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def wide_table(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
     """One row per modelled student."""
-    return histories.training_wide(clean_histories(spark, data_dir), YEARS)
+    return histories.training_wide(clean_histories(spark, data_dir, study), study.years)
 
 
-def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_table(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
     """The wide table with the model's derived inputs."""
-    return features.build_features(wide_table(spark, data_dir), YEARS)
+    return features.build_features(wide_table(spark, data_dir, study), study.years)
 
 
 def published(name: str, table: DataFrame, file_format: str = "parquet") -> DataFrame:
@@ -82,42 +98,42 @@ def published(name: str, table: DataFrame, file_format: str = "parquet") -> Data
     return out.read(name)
 
 
-def wide_table_dir(spark: SparkSession, data_dir: str) -> str:
+def wide_table_dir(spark: SparkSession, data_dir: str, study: Study = Study()) -> str:
     """A scratch folder with the only prepared table that training reads."""
     with publish(spark, scratch_folder(spark)) as out:
-        out.write("wide", wide_table(spark, data_dir))
-        note_years(out, YEARS)
+        out.write("wide", wide_table(spark, data_dir, study))
+        note_years(out, study.years)
     return out.folder
 
 
-def quick_settings_file(spark: SparkSession) -> str:
-    """A scratch file with the quick settings, for the jobs that take a settings file."""
+def settings_file(spark: SparkSession, study: Study) -> str:
+    """A scratch file with the study's settings, for the jobs that take a settings file."""
     path = f"{scratch_folder(spark)}/settings.json"
-    create_text(spark, path, QUICK.to_json())
+    create_text(spark, path, study.settings.to_json())
     return path
 
 
-def trained_model(spark: SparkSession, data_dir: str, tune: bool = False) -> Release:
-    """What the training job publishes with the quick settings."""
-    tables_dir = wide_table_dir(spark, data_dir)
-    return train(spark, tables_dir, scratch_folder(spark), quick_settings_file(spark), tune, QUICK_TRIALS)
+def trained_model(spark: SparkSession, data_dir: str, study: Study = Study(), tune: bool = False) -> Release:
+    """What the training job publishes."""
+    tables_dir = wide_table_dir(spark, data_dir, study)
+    return train(spark, tables_dir, scratch_folder(spark), settings_file(spark, study), tune, study.trials)
 
 
-def train_and_predict(tables: Release) -> Release:
-    """What the prediction job publishes for some prepared tables, after a training job with the quick settings."""
+def train_and_predict(tables: Release, study: Study) -> Release:
+    """What the prediction job publishes for some prepared tables, after a training job."""
     spark = tables.spark
-    trained = train(spark, tables.folder, scratch_folder(spark), quick_settings_file(spark))
+    trained = train(spark, tables.folder, scratch_folder(spark), settings_file(spark, study))
     return predict(spark, trained.folder, tables.folder, scratch_folder(spark))
 
 
-def published_forecasts(spark: SparkSession, data_dir: str) -> Release:
+def published_forecasts(spark: SparkSession, data_dir: str, study: Study = Study()) -> Release:
     """The predictions and alerts that the cleaning, training and prediction jobs make of the enrolment records."""
     records, exclusions = read_table(spark, data_dir, "enrolments"), read_table(spark, data_dir, "excluded_years")
-    return train_and_predict(prepare_records(records, YEARS, scratch_folder(spark), exclusions, "parquet"))
+    return train_and_predict(prepare_records(records, study.years, scratch_folder(spark), exclusions, "parquet"), study)
 
 
-def merged_before_and_after(spark: SparkSession, data_dir: str) -> tuple[Release, Release]:
-    """The stored merged table up to the last of ``YEARS``, and the same table once the later extracts are added."""
+def merged_before_and_after(spark: SparkSession, data_dir: str, study: Study = Study()) -> tuple[Release, Release]:
+    """The stored merged table up to the study's last year, and the same table once the later extracts are added."""
     old, new, listed = (read_table(spark, data_dir, name) for name in MERGE_TABLES)
-    before = merge_extracts(old, new.where(F.col(EXTRACT_YEAR) <= YEARS.last), scratch_folder(spark), listed)
-    return before, add_extracts(old, new, YEARS.next, before.folder, listed)
+    before = merge_extracts(old, new.where(F.col(EXTRACT_YEAR) <= study.years.last), scratch_folder(spark), listed)
+    return before, add_extracts(old, new, study.years.next, before.folder, listed)

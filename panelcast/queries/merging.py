@@ -7,7 +7,7 @@ from panelcast.operators.profile import count_distinct_values
 from panelcast.plans import audits, duplicates, histories, merging
 from panelcast.plans.cleaning import clean_histories
 from panelcast.plans.merging import REPAIR_YEAR, of_year
-from panelcast.queries.inputs import EXTRACT_YEARS, MERGE_TABLES, YEARS, harmonised_extracts, merged_before_and_after
+from panelcast.queries.inputs import MERGE_TABLES, Study, harmonised_extracts, merged_before_and_after
 from panelcast.schema import EXTRACT_YEAR, RECORD_COLUMNS, YearRange
 from panelcast.sources.releases import Release
 from panelcast.sources.scratch import scratch_folder
@@ -77,12 +77,12 @@ def merge_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge.merge_extracts(old, new, scratch_folder(spark), exclusions).read("merged")
 
 
-def append_new_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def append_new_year(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
     """Each student's cohort before and after the newest extract is added to the stored merged table."""
-    before, after = merged_before_and_after(spark, data_dir)
+    before, after = merged_before_and_after(spark, data_dir, study)
 
     def cohorts(merged: Release, years: YearRange) -> DataFrame:
         cleaned = clean_histories(merged.read("merged"), years, order=merged.notes["order"])
         return histories.assign_cohorts(cleaned, years)
 
-    return histories.compare_cohorts(cohorts(before, YEARS), cohorts(after, EXTRACT_YEARS))
+    return histories.compare_cohorts(cohorts(before, study.years), cohorts(after, study.extract_years))

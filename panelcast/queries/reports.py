@@ -3,33 +3,33 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.plans import reports, schools
-from panelcast.queries.inputs import clean_histories, panel
+from panelcast.queries.inputs import Study, clean_histories, panel
 from panelcast.sources.tables import read_table
 
 
-def attendance_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def attendance_rollup(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
     """Attendance per year for everyone and for each district, school and grade."""
-    return reports.attendance_rollup(panel(spark, data_dir))
+    return reports.attendance_rollup(panel(spark, data_dir, study))
 
 
-def subgroup_attendance(spark: SparkSession, data_dir: str) -> DataFrame:
+def subgroup_attendance(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
     """The attendance of student groups beside their district's."""
-    return reports.subgroup_attendance(panel(spark, data_dir))
+    return reports.subgroup_attendance(panel(spark, data_dir, study))
 
 
-def school_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+def school_trends(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
     """Each school's attendance against the year before."""
-    return schools.school_trends(panel(spark, data_dir))
+    return schools.school_trends(panel(spark, data_dir, study))
 
 
-def school_feeder_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def school_feeder_groups(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
     """Groups of schools that pass students on to each other."""
-    return schools.school_feeder_groups(panel(spark, data_dir))
+    return schools.school_feeder_groups(panel(spark, data_dir, study))
 
 
-def school_adjusted_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def school_adjusted_rates(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
     """Each school's attendance, net of the habits of the students it happens to have."""
-    return schools.school_adjusted_rates(clean_histories(spark, data_dir))
+    return schools.school_adjusted_rates(clean_histories(spark, data_dir, study))
 
 
 def approx_student_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,11 +37,11 @@ def approx_student_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.approx_student_counts(read_table(spark, data_dir, "enrolments"))
 
 
-def approx_rate_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_rate_quantiles(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
     """The estimated spread of rates in each district and year."""
-    return reports.approx_rate_quantiles(panel(spark, data_dir))
+    return reports.approx_rate_quantiles(panel(spark, data_dir, study))
 
 
-def approx_rate_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_rate_percentiles(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
     """Each student's estimated place among those of the same grade and year."""
-    return reports.approx_rate_percentiles(panel(spark, data_dir))
+    return reports.approx_rate_percentiles(panel(spark, data_dir, study))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.plans.merging import REPAIR_YEAR, of_year
-from panelcast.queries.inputs import YEARS, trained_model
+from panelcast.queries.inputs import Study, trained_model
 from panelcast.schema import RECORD_ID, STUDENT
 from panelcast.sources.releases import Release
 from panelcast.sources.scratch import scratch_folder
@@ -18,19 +18,19 @@ def stream_land_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     return Release(spark, out_dir).read("ledger")
 
 
-def stream_student_years(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_student_years(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
     """Each student's yearly day totals, latest school and rate; unusable records go to a quarantine."""
     arriving, out_dir = stream_table(spark, data_dir, "enrolments"), scratch_folder(spark)
-    quarantine = records.quarantine_records(arriving, YEARS, scratch_folder(spark))
-    records.track_student_years(arriving, YEARS, out_dir).awaitTermination()
+    quarantine = records.quarantine_records(arriving, study.years, scratch_folder(spark))
+    records.track_student_years(arriving, study.years, out_dir).awaitTermination()
     quarantine.awaitTermination()
     return Release(spark, out_dir).read("student_years")
 
 
-def stream_district_intake(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_district_intake(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
     """The records that arrived per district and extract, and the attendance so far."""
     out_dir = scratch_folder(spark)
-    records.monitor_intake(stream_table(spark, data_dir, "enrolments"), YEARS, out_dir).awaitTermination()
+    records.monitor_intake(stream_table(spark, data_dir, "enrolments"), study.years, out_dir).awaitTermination()
     return Release(spark, out_dir).read("intake")
 
 
@@ -42,11 +42,11 @@ def stream_resolve_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return Release(spark, out_dir).read("decisions").select(RECORD_ID, STUDENT, "bucket", "kept", "branch")
 
 
-def stream_corrected_attendance(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_corrected_attendance(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
     """School attendance totals after corrections have replaced, moved and withdrawn records."""
     changes, out_dir = stream_table(spark, data_dir, "resubmissions"), scratch_folder(spark)
     enrolments = read_table(spark, data_dir, "enrolments")
-    corrections.track_school_totals(changes, enrolments, YEARS, out_dir).awaitTermination()
+    corrections.track_school_totals(changes, enrolments, study.years, out_dir).awaitTermination()
     return Release(spark, out_dir).read("school_totals")
 
 
@@ -57,10 +57,10 @@ def stream_resubmission_activity(spark: SparkSession, data_dir: str) -> DataFram
     return Release(spark, out_dir).read("activity")
 
 
-def stream_refresh_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_refresh_forecasts(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
     """Every student's forecast after the corrections, by a model trained before them."""
     changes, out_dir = stream_table(spark, data_dir, "resubmissions"), scratch_folder(spark)
     enrolments, exclusions = read_table(spark, data_dir, "enrolments"), read_table(spark, data_dir, "excluded_years")
-    model_dir = trained_model(spark, data_dir).folder
+    model_dir = trained_model(spark, data_dir, study).folder
     corrections.refresh_forecasts(changes, enrolments, model_dir, out_dir, exclusions).awaitTermination()
     return Release(spark, out_dir).read("forecasts")

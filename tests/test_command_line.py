@@ -5,6 +5,7 @@ import json
 import pytest
 
 from panelcast import cli
+from panelcast.sources.releases import Release
 from tests.support.compare import rows_of
 from tests.support.records import change, record, write_tables
 from tests.support.workbooks import workbook_of_records, write_tree
@@ -74,3 +75,18 @@ def test_query_results_collect_in_one_folder(command, read, tmp_path):
     printed = command("query", "school_directory", data_dir, tmp_path / "reports")
     assert sorted(printed["tables"]) == ["resent_records", "school_directory"]
     assert read(printed, "resent_records", "student_id", "copies") == [(1, 2)]
+
+
+def test_a_query_covers_the_years_that_it_is_given(command, read, tmp_path):
+    data_dir = write_tables(tmp_path / "data", enrolments=[record(1, 2019), record(1, 2025)])
+    printed = command("query", "clean_panel", data_dir, tmp_path, "--format", "parquet", "--years", "2020-2025")
+    assert read(printed, "clean_panel", "school_year") == [(2025,)]
+    with pytest.raises(SystemExit, match="takes no --years"):
+        command("query", "school_directory", data_dir, tmp_path, "--years", "2020-2025")
+
+
+def test_the_learning_curve_is_as_long_as_the_settings_say(spark, command, small_dir, tmp_path):
+    (tmp_path / "settings.json").write_text('{"trees": 25, "learning_rate": 0.3, "max_leaves": 2}')
+    command("query", "learning_curve", small_dir, tmp_path, "--settings", tmp_path / "settings.json")
+    curve = rows_of(Release(spark, str(tmp_path)).read("learning_curve"), "trees", "train_rmse")
+    assert [trees for trees, _ in curve] == list(range(1, 26)) and curve[-1][1] < curve[11][1]

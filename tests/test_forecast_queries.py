@@ -39,7 +39,7 @@ def result(spark, medium_dir):
 
 @pytest.fixture(scope="module")
 def feature_table(spark, medium_dir):
-    return trained_once(spark, medium_dir).read("features").toArrow().to_pandas()
+    return trained_once(spark, medium_dir, inputs.Study()).read("features").toArrow().to_pandas()
 
 
 def rmse(errors):
@@ -67,7 +67,7 @@ def test_the_trained_model_clearly_beats_a_constant_and_its_error_is_reported(sp
     model_error, constant_error = holdout_errors(scored)
     assert model_error <= 0.8 * constant_error
     assert len(scored.merge(result(features.holdout_split))) == feature_table.attendance_rate_2024.count()
-    notes = trained_once(spark, medium_dir).notes
+    notes = trained_once(spark, medium_dir, inputs.Study()).notes
     assert notes["observed_holdout_rmse"] > notes["holdout_rmse"] == pytest.approx(model_error)
 
 

@@ -6,9 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelcast.concurrency import side_by_side
+from panelcast.jobs.predict import predict_out_of_time
 from panelcast.models import out_of_time
 from panelcast.queries import features, forecasts
 from panelcast.queries.features_sql import POINT_IN_TIME_EXAMPLES
+from panelcast.sources.releases import Release
 from panelcast.sources.scratch import materialise
 from tests.support.compare import assert_same_rows, run_sql
 from tests.support.settings import TINY
@@ -71,3 +73,10 @@ def test_labels_of_the_test_year_have_no_influence(spark, awkward_examples, meth
     runs = side_by_side(spark, [partial(method, each, 2024, TINY) for each in (awkward_examples, falsified)])
     honest, misled = (each.drop("label", "is_low") for each in runs)
     assert assert_same_rows(misled, honest) > 0
+
+
+def test_the_error_in_the_test_year_is_published_with_the_forecasts(spark, awkward_examples, tmp_path):
+    predict_out_of_time(awkward_examples, 2024, TINY, str(tmp_path))
+    published = Release(spark, str(tmp_path))
+    tested = published.read("forecasts").where("target_year = 2024").dropna().toPandas()
+    assert published.notes["test_rmse"] == pytest.approx(np.sqrt(np.mean((tested.prediction - tested.label) ** 2)))
