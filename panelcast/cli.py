@@ -31,9 +31,8 @@ from panelcast.queries.inputs import Study
 from panelcast.schema import YearRange
 from panelcast.session import build_session
 from panelcast.sources.releases import FILE_FORMATS, Release, publish
-from panelcast.sources.tables import read_as
-from panelcast.sources.workbooks import stream_raw_files
-from panelcast.streaming.workbooks import land_workbooks
+from panelcast.sources.tables import is_table_path, read_as, stream_as
+from panelcast.streaming.workbooks import land_new_files, land_workbooks, watch_tree
 
 QUERIES = {
     name: query
@@ -58,7 +57,12 @@ def _ingest(spark: SparkSession, given: Namespace) -> Release:
 
 def _land(spark: SparkSession, given: Namespace) -> Release:
     """Load the workbooks that have arrived since the last time, and keep a ledger of the files."""
-    land_workbooks(stream_raw_files(spark, given.raw), given.out, given.every).awaitTermination()
+    if is_table_path(given.raw):
+        land_workbooks(stream_as(spark, given.raw, "workbooks"), given.out, given.every).awaitTermination()
+    elif given.every:
+        watch_tree(spark, given.raw, given.out, given.every).awaitTermination()
+    else:
+        land_new_files(spark, given.raw, given.out)
     return Release(spark, given.out)
 
 

@@ -51,12 +51,17 @@ class _Table:
 
 
 class Release:
-    """The tables last published in a folder. It stays readable and unchanged when later releases appear."""
+    """The tables last published in a folder. It stays readable and unchanged when later releases appear.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    A caller that knows of a release passes its number as ``at_least``, which spares listing all earlier ones.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, at_least: int = 0):
         self.spark = spark
         self.folder = folder.rstrip("/")
-        newest = files.last_match(spark, f"{self.folder}/releases/*.json")
+        while at_least and files.is_file(spark, self._listing(at_least + 1)):
+            at_least += 1
+        newest = self._listing(at_least) if at_least else files.last_match(spark, f"{self.folder}/releases/*.json")
         listing = json.loads(files.read_text(spark, newest)) if newest else {}
         self.number: int = listing.get("number", 0)
         self.identity: str | None = listing.get("identity")
@@ -89,6 +94,9 @@ class Release:
             rows = rows.join(patches, table.key, "left_anti").unionByName(only(patched_rows(patches, table.key)))
         return rows.selectExpr(*schema.names)
 
+    def _listing(self, number: int) -> str:
+        return f"{self.folder}/releases/{number:08d}.json"
+
     def _table(self, name: str) -> _Table:
         if name not in self._tables:
             raise FileNotFoundError(f"no finished run has published {name} in {self.folder}")
@@ -105,8 +113,8 @@ class Release:
 class Draft(Release):
     """The next release while it is being written. It reads its own writes; nobody else can yet."""
 
-    def __init__(self, spark: SparkSession, folder: str, carry_over: bool):
-        super().__init__(spark, folder)
+    def __init__(self, spark: SparkSession, folder: str, carry_over: bool, at_least: int = 0):
+        super().__init__(spark, folder, at_least)
         self.number += 1
         self.identity = uuid4().hex
         if not carry_over:
@@ -170,7 +178,7 @@ class Draft(Release):
         """Publish this release. It fails if another run has published one since this draft began."""
         tables = {name: asdict(table) for name, table in self._tables.items()}
         listing = {"number": self.number, "identity": self.identity, "notes": self.notes, "tables": tables}
-        files.create_text(self.spark, f"{self.folder}/releases/{self.number:08d}.json", json.dumps(listing, indent=1))
+        files.create_text(self.spark, self._listing(self.number), json.dumps(listing, indent=1))
 
 
 @contextmanager

@@ -11,9 +11,9 @@ from panelcast.functions.codes import ascii_lower, matches
 from panelcast.functions.numbers import finite
 from panelcast.schema import EXTRACT_YEAR, RECORD_COLUMNS, RECORD_TYPES, STUDENT, YearRange
 from panelcast.sources import xlsx
-from panelcast.sources.files import qualified
-from panelcast.sources.scratch import materialise
-from panelcast.sources.tables import batch_limit, is_table_path, read_as, stream_as
+from panelcast.sources.scratch import materialise, scratch_scope
+from panelcast.sources.tables import is_table_path, read_as
+from panelcast.sources.tree import list_tree, read_listed
 
 # The decoder travels with each task, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(xlsx)
@@ -21,7 +21,6 @@ cloudpickle.register_pickle_by_value(xlsx)
 WORKBOOK_NAME = r"(?:\A|/)([0-9]{4})_attendance_data\.xlsx\z"
 WORKBOOK_ORDER = ("file_path", "sheet_row")
 
-_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _DECODED_SCHEMA = pa.schema(
     {
         "file_path": pa.string(),
@@ -35,36 +34,22 @@ _DECODED_DDL = "file_path string, sheet_row int, cells array<string>, headers ma
 _NUMBER = r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]{1,4})?"
 
 
-def _within(files: DataFrame, folder: str) -> DataFrame:
-    prefix = F.lit(qualified(files.sparkSession, folder).rstrip("/") + "/")
-    return files.select(F.substr("path", F.length(prefix) + 1).alias("file_path"), F.col("content").alias("file_bytes"))
-
-
-def _list_tree(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.load(folder, "binaryFile", _FILE_SCHEMA, recursiveFileLookup=True)
-
-
 def read_raw_files(spark: SparkSession, raw: str) -> DataFrame:
     """``(file_path, file_bytes)`` for each file of a folder tree, or of a ``.parquet`` table that packs such a tree.
 
-    Packing spares the cluster millions of small files. In a real tree, Spark does not see empty files or names
-    that start with a dot or an underscore.
+    Packing spares the cluster millions of small files.
     """
-    return read_as(spark, raw, "workbooks") if is_table_path(raw) else _within(_list_tree(spark, raw), raw)
-
-
-def stream_raw_files(spark: SparkSession, raw: str, files_per_batch: int | None = None) -> DataFrame:
-    """Like ``read_raw_files``, as a stream that delivers each file once."""
-    if is_table_path(raw):
-        return stream_as(spark, raw, "workbooks", files_per_batch)
-    reader = spark.readStream.options(recursiveFileLookup=True, **batch_limit(files_per_batch))
-    return _within(reader.load(raw, "binaryFile", _FILE_SCHEMA), raw)
+    return read_as(spark, raw, "workbooks") if is_table_path(raw) else read_listed(list_tree(spark, raw), raw)
 
 
+@scratch_scope()
 def fingerprint(spark: SparkSession, raw: str) -> str:
     """A digest of the names, sizes and times of the files under ``raw``. No file is opened for it."""
-    digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
-    return _list_tree(spark, raw).select(F.concat_ws("-", F.count("*"), F.hex(digest))).first()[0]
+    if is_table_path(raw):
+        listing = spark.read.load(raw, "binaryFile", recursiveFileLookup=True).drop("content")
+    else:
+        listing = list_tree(spark, raw)
+    return listing.select(F.concat_ws("-", F.count("*"), F.hex(F.bit_xor(F.xxhash64(*listing.columns))))).first()[0]
 
 
 def workbook_year() -> Column:

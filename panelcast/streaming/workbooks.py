@@ -2,29 +2,60 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from panelcast.concurrency import side_by_side
 from panelcast.schema import EXTRACT_YEAR
-from panelcast.sources.releases import Draft
+from panelcast.sources.releases import Draft, Release
+from panelcast.sources.scratch import materialise, scratch_scope
+from panelcast.sources.tree import list_tree, read_listed
 from panelcast.sources.workbooks import Workbooks
 from panelcast.streaming.batches import publish_batches
 
 
+def _land(out: Draft, files: DataFrame) -> None:
+    workbooks = Workbooks(files)
+    appends = [
+        partial(out.append, "records", workbooks.records(), by=EXTRACT_YEAR),
+        partial(out.append, "unreadable_workbooks", workbooks.unreadable()),
+        partial(out.append, "ledger", workbooks.ledger()),
+    ]
+    side_by_side(out.spark, appends)
+
+
 def land_workbooks(files: DataFrame, out_dir: str, interval: str | None = None) -> StreamingQuery:
-    """Append each file's ``records``, by extract year, and its line in the ``ledger``.
+    """From a stream of packed files, append each one's ``records``, by extract year, and its line in the ``ledger``.
 
     ``unreadable_workbooks`` are set aside without stopping the stream.
     """
+    return publish_batches(files, out_dir, _land, interval)
 
-    def land(out: Draft, batch: DataFrame) -> None:
-        workbooks = Workbooks(batch)
-        appends = [
-            partial(out.append, "records", workbooks.records(), by=EXTRACT_YEAR),
-            partial(out.append, "unreadable_workbooks", workbooks.unreadable()),
-            partial(out.append, "ledger", workbooks.ledger()),
-        ]
-        side_by_side(out.spark, appends)
 
-    return publish_batches(files, out_dir, land, interval)
+@scratch_scope()
+def land_new_files(spark: SparkSession, raw: str, out_dir: str, at_least: int = 0) -> Release:
+    """Like ``land_workbooks``, for the files of a folder tree that the ledger does not have yet.
+
+    The ledger is published together with the records, so a stop neither loses nor repeats a file.
+    """
+    out, arrived = Draft(spark, out_dir, carry_over=True, at_least=at_least), list_tree(spark, raw)
+    if "ledger" in out.names:
+        arrived = materialise(arrived.join(out.read("ledger"), "file_path", "left_anti"))
+        if arrived.isEmpty():
+            return Release(spark, out_dir, at_least)
+    _land(out, read_listed(arrived, raw))
+    out.commit()
+    return out
+
+
+def watch_tree(spark: SparkSession, raw: str, out_dir: str, interval: str) -> StreamingQuery:
+    """Run ``land_new_files`` at an ``interval`` such as ``"5 minutes"``. Spark's file stream would miss some files."""
+    published = 0
+
+    def look(tick: DataFrame, number: int) -> None:
+        nonlocal published
+        published = land_new_files(spark, raw, out_dir, published).number
+
+    ticks = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1)
+    paced = ticks.writeStream.foreachBatch(look).trigger(processingTime=interval)
+    return paced.start(checkpointLocation=f"{out_dir.rstrip('/')}/checkpoint")

@@ -84,3 +84,12 @@ def write_tree(folder: Path, files: Mapping[str, bytes]) -> str:
         (folder / path).parent.mkdir(parents=True, exist_ok=True)
         (folder / path).write_bytes(content)
     return str(folder)
+
+
+# Files that Spark's own listing does not show.
+HIDDEN_AND_EMPTY = {
+    "_north/2023_attendance_data.xlsx": workbook_of_records([record(1, 2023)]),
+    ".x/_y/2021_attendance_data.xlsx": workbook_of_records([record(2, 2021)]),
+    "failed/2022_attendance_data.xlsx": b"",
+    "failed/.upload.gz": b"not compressed",
+}

@@ -19,7 +19,15 @@ from panelcast.sources.workbooks import Workbooks
 from tests.support.awkward import TEXTS
 from tests.support.compare import assert_same_rows, rows_of, run_sql
 from tests.support.records import arrow_table, record, table, write_tables
-from tests.support.workbooks import packed, supplied_files, workbook, workbook_of_records, workbook_of_xml, write_tree
+from tests.support.workbooks import (
+    HIDDEN_AND_EMPTY,
+    packed,
+    supplied_files,
+    workbook,
+    workbook_of_records,
+    workbook_of_xml,
+    write_tree,
+)
 
 NAME = "2021_attendance_data.xlsx"
 
@@ -123,6 +131,14 @@ def test_merging_a_folder_tree_finds_the_years_and_reports_the_missing_ones(spar
     assert missing == [("north 100%", 2020), ("south/old", 2019), ("south/old", 2020)]
 
 
+@pytest.mark.parametrize("job, name", [(merge.ingest_workbooks, "records"), (merge.merge_workbooks, "merged")])
+def test_workbooks_in_hidden_folders_are_read_and_empty_ones_quarantined(spark, tmp_path, job, name):
+    published = job(spark, write_tree(tmp_path / "raw", HIDDEN_AND_EMPTY), str(tmp_path / "out"))
+    expected = [(".x/_y/2021_attendance_data.xlsx", 2), ("_north/2023_attendance_data.xlsx", 1)]
+    assert rows_of(published.read(name), "file_path", "student_id") == expected
+    assert rows_of(published.read("unreadable_workbooks"), "file_path") == [("failed/2022_attendance_data.xlsx",)]
+
+
 def test_merging_a_tree_without_workbooks_says_so(spark, tmp_path):
     with pytest.raises(ValueError, match="no file is named"):
         merge.merge_workbooks(spark, write_tree(tmp_path / "raw", {"notes.txt": b"x"}), str(tmp_path / "out"))
