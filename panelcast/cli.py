@@ -105,14 +105,13 @@ def _store(spark: SparkSession, given: Namespace) -> Release:
 
 def _correct(spark: SparkSession, given: Namespace) -> Release:
     """Merge corrections into stored records, and refresh the panel of the students they affect."""
-    changes = read_as(spark, given.changes, "resubmissions")
-    return correct.refresh_panel(changes, given.store, _excluded_years(spark, given))
+    return correct.refresh_panel(read_as(spark, given.changes, "resubmissions"), given.store)
 
 
 def _compact(spark: SparkSession, given: Namespace) -> Release:
-    """Rewrite the tables that have had upserts, so that other tools can read their folders."""
+    """Fold upserts and appends into the partitions that they touch, so that other tools can read the folders."""
     with publish(spark, given.folder, carry_over=True) as out:
-        for name in filter(out.has_upserts, out.names):
+        for name in out.names:
             out.compact(name)
     return out
 
@@ -173,7 +172,7 @@ def _parser() -> ArgumentParser:
     option("--fallback", ["merge"], "who keeps their highest wrong grade", choices=get_args(Fallback), default="always")
     option("--years", ["prepare"], "required for a CSV file", type=_year_range, metavar="FIRST-LAST")
     option("--years", ["store"], "the school years to keep", type=_year_range, metavar="FIRST-LAST", required=True)
-    option("--exclude", ["prepare", "store", "correct"], "a table of student-years to leave out", metavar="PARQUET")
+    option("--exclude", ["prepare", "store"], "a table of student-years to leave out", metavar="PARQUET")
     option("--grade-fill", ["prepare"], "how a missing grade is filled", choices=get_args(GradeFill), default="step")
     option("--settings", ["train", "run"], "model settings; the default is the full-size model", metavar="JSON")
     option("--tune", ["train", "run"], "search for better settings first", action="store_true")

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from panelcast.concurrency import side_by_side
 from panelcast.jobs.notes import note_years, years_of
@@ -17,8 +18,8 @@ from panelcast.sources.scratch import materialise, scratch_scope
 
 
 def write_records(out: Draft, records: DataFrame) -> None:
-    """Start the stored ``records`` table, by extract year."""
-    out.write("records", corrections.as_stored(records), by=EXTRACT_YEAR)
+    """Start the stored ``records`` table, by extract year. Files are sorted by id, so a range of ids skips the rest."""
+    out.write("records", corrections.as_stored(records).sortWithinPartitions(EXTRACT_YEAR, RECORD_ID), by=EXTRACT_YEAR)
 
 
 def read_records(store: Release, keys: Lookup | None = None) -> DataFrame:
@@ -30,9 +31,12 @@ def read_records(store: Release, keys: Lookup | None = None) -> DataFrame:
 def merge_changes(out: Draft, changes: DataFrame, key: Sequence[str] = (STUDENT,)) -> DataFrame:
     """Merge changes into the stored records, and return each ``key`` that lost or gained a record by them."""
     named = Lookup.of(changes.select(RECORD_ID).distinct())
-    stored = out.read("records", named.as_filter([RECORD_ID]))
+    first, last = named.table.select(F.min(RECORD_ID), F.max(RECORD_ID)).first()
+    # Too many ids to broadcast are no use as a filter: the join that follows would shuffle the store a second time.
+    stored = out.read("records", named.as_filter([RECORD_ID])) if named.is_small else out.read("records")
+    stored = stored.where(F.col(RECORD_ID).between(first, last))
     accepted = materialise(corrections.accepted_changes(stored, changes, remember=key))
-    out.upsert("records", accepted.drop("before"), [RECORD_ID])
+    out.upsert("records", accepted.drop("before", "alters"), [RECORD_ID])
     return corrections.affected_keys(accepted)
 
 
@@ -54,24 +58,27 @@ def apply_resubmissions(changes: DataFrame, store_dir: str) -> Release:
 
 
 def store_panel(records: DataFrame, years: YearRange, store_dir: str, exclusions: DataFrame | None = None) -> Release:
-    """Publish the ``records`` together with their clean ``panel``, by school year."""
+    """Publish the ``records`` together with their clean ``panel``, by school year, and any ``exclusions``."""
     panel = clean_panel(records, years, exclusions)
     with publish(records.sparkSession, store_dir) as out:
-        side_by_side(out.spark, [lambda: out.write("panel", panel, by=YEAR), lambda: write_records(out, records)])
+        writes = [partial(out.write, "panel", panel, by=YEAR), partial(write_records, out, records)]
+        if exclusions is not None:
+            writes.append(partial(out.write, "exclusions", exclusions.select(*STUDENT_YEAR)))
+        side_by_side(out.spark, writes)
         note_years(out, years)
     return out
 
 
 @scratch_scope()
-def refresh_panel(changes: DataFrame, store_dir: str, exclusions: DataFrame | None = None) -> Release:
+def refresh_panel(changes: DataFrame, store_dir: str) -> Release:
     """Merge changes into the stored records, clean the affected students again, and publish the ``panel_changes``.
 
-    Every cleaning rule looks at one student only, so the result equals a full rebuild, given the ``exclusions``
-    that the panel was stored with.
+    Every cleaning rule looks at one student only, so the result equals a full rebuild with the stored exclusions.
     """
     with publish(changes.sparkSession, store_dir, carry_over=True) as out:
         students = Lookup.of(merge_changes(out, changes))
         before = out.read("panel", students.as_filter(STUDENT_YEAR))
+        exclusions = out.read("exclusions") if "exclusions" in out.names else None
         after = materialise(clean_panel(read_records(out, students), years_of(out), exclusions))
         writes = [
             partial(out.write, "panel_changes", differences(before, after, STUDENT_YEAR)),

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.functions.aggregates import total
-from panelcast.functions.numbers import ratio
+from panelcast.functions.numbers import exact_parts, ratio
 from panelcast.operators.hierarchy import LEVEL, roll_up
 from panelcast.operators.joins import Lookup, attach_lookups
 from panelcast.operators.ordering import number_rows
@@ -30,6 +30,7 @@ FOLDS = 5
 # Rows to score are in no fold, and get the effects learnt from all students.
 NO_FOLD = FOLDS
 
+_LABEL_UNITS = (2**32, 2**10, 2**-12, 2**-34)
 _EFFECTS_SCHEMA = "column_name string, category string, fold int, effect double"
 
 
@@ -128,10 +129,11 @@ def category_dictionary(matrix: DataFrame) -> DataFrame:
 def school_mean_encoding(matrix: DataFrame) -> DataFrame:
     """Each student's district and school as the mean label of the others there; a wider group stands in for none.
 
-    A student's own label is taken out of their group's total, so no pairs of students are ever formed. ``matrix``
-    is read twice, so it should be a stored table.
+    A student's own label is taken out of their group's total, so no pairs of students are ever formed. Totals are kept
+    in exact parts, so even an absurd label leaves no trace. ``matrix`` is read twice, so it should be a stored table.
     """
-    totals = {"labels": F.count(LABEL), "label_sum": F.sum(LABEL)}
+    parts = {f"part_{n}": F.expr(part) for n, part in enumerate(exact_parts(f"coalesce({LABEL}, 0D)", _LABEL_UNITS))}
+    totals = {"labels": F.count(LABEL), **{name: F.sum(part) for name, part in parts.items()}}
     groups = Lookup.of(roll_up(matrix, {"district": DISTRICT, "school": LOCATION}, totals, top="all"))
     everyone = groups.table.where(F.col(LEVEL) == "all").select(F.struct(*totals)).scalar()
     lookups = [
@@ -144,7 +146,7 @@ def school_mean_encoding(matrix: DataFrame) -> DataFrame:
         return F.coalesce(F.col(group)["labels"] - F.isnotnull(LABEL).cast("int"), F.lit(0))
 
     def peer_mean(group: str) -> Column:
-        return ratio(F.col(group)["label_sum"] - F.coalesce(LABEL, F.lit(0.0)), peers(group))
+        return ratio(sum(F.col(group)[name] - own for name, own in parts.items()), peers(group))
 
     district_value = F.coalesce(peer_mean("district"), peer_mean("everyone"))
     return students.select(

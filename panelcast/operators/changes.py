@@ -37,6 +37,11 @@ def patched_rows(patches: DataFrame, key: Sequence[str]) -> DataFrame:
     return set_rows.drop("patch_number", "is_removal")
 
 
+def merged_patch(patches: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One patch with the effect of a whole series."""
+    return as_patch(patched_rows(patches, key), patches.where("is_removal").select(*key).distinct(), 0)
+
+
 def differences(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows ``added``, ``changed`` or ``removed`` between two tables with unique keys.
 

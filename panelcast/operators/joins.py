@@ -19,20 +19,24 @@ MAX_SLICES = 20_000
 
 
 def sliced_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], row_id: Sequence[str], how: str = "left"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    row_id: Sequence[str],
+    how: str = "left",
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """An ordinary equi-join in which the rows of the busiest keys are shared out over several tasks.
 
     Each busy key is cut into as many slices as its row count calls for, by a hash of ``row_id``, and its lookup row
     is repeated once per slice. Every other key is one slice. Rows with a null key match nothing and are scattered.
     Spark's own skew handling cannot do this when ``lookup`` comes straight from an aggregation on the join key.
-    The keys of ``rows`` are read twice, so they should be cheap to compute.
+    The keys of ``rows`` are read twice, unless the caller has the ``counts`` of the keys that may be busy.
     """
     keys = list(keys)
     rows_per_slice = int(rows.sparkSession.conf.get(*ROWS_PER_SLICE))
     busiest = F.broadcast(
-        rows.groupBy(*keys)
-        .count()
+        (rows.groupBy(*keys).count() if counts is None else counts)
         .where(F.col("count") > rows_per_slice)
         .orderBy(F.desc("count"), *keys)
         .limit(MAX_SLICED_KEYS)
@@ -104,6 +108,8 @@ class Lookup:
         keys = self.table.columns
         if self.is_small:
             return lambda rows: rows.join(F.broadcast(self.table), keys, "left_semi")
+        if set(row_id) <= set(keys):
+            return lambda rows: rows.join(self.table, keys, "left_semi")
         return lambda rows: sliced_join(rows, self.table, keys, row_id, "left_semi")
 
 

@@ -34,21 +34,24 @@ def current_records(stored: DataFrame) -> DataFrame:
 
 
 def accepted_changes(stored: DataFrame, changes: DataFrame, remember: Sequence[str]) -> DataFrame:
-    """Each record's newest change, if that is newer than what is stored.
+    """Each record's newest change, if that is newer than what is stored, and whether it ``alters`` any value.
 
     ``before`` holds the ``remember`` columns of the record that the change replaces, and is null if there is none.
+    Both sides have one row per record, so one plain join is balanced.
     """
-    before = F.when(~F.col("is_withdrawal"), F.struct(*remember))
-    replaced = stored.select(RECORD_ID, position(CHANGE_ORDER).alias("stored_change"), before.alias("before"))
+    values = F.when(~F.col("is_withdrawal"), F.struct(EXTRACT_YEAR, *RECORD_COLUMNS))
+    replaced = stored.select(RECORD_ID, position(CHANGE_ORDER).alias("stored_change"), values.alias("stored"))
+    before = F.when(F.isnotnull("stored"), F.struct(*(F.col("stored")[name].alias(name) for name in remember)))
     return (
         last_per_key(without_nan(changes), [RECORD_ID], CHANGE_ORDER)
         .join(replaced, RECORD_ID, "left")
         .where(F.isnull("stored_change.change_id") | (position(CHANGE_ORDER) > F.col("stored_change")))
-        .selectExpr(*STORED_COLUMNS, "before")
+        .select(*STORED_COLUMNS, before.alias("before"), (~values.eqNullSafe(F.col("stored"))).alias("alters"))
     )
 
 
 def affected_keys(accepted: DataFrame) -> DataFrame:
     """The values of the remembered columns, such as the students, that accepted changes take from or give to."""
-    losing = accepted.select("before.*")
-    return current_records(accepted).select(*losing.columns).union(losing).dropna().distinct()
+    effective = accepted.where("alters")
+    losing = effective.select("before.*")
+    return current_records(effective).select(*losing.columns).union(losing).dropna().distinct()

@@ -16,7 +16,6 @@ def apply_resubmissions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_panel(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
     """The student-years of the stored panel that the corrections add, change or remove."""
-    exclusions = read_table(spark, data_dir, "excluded_years")
-    store = correct.store_panel(read_table(spark, data_dir, "enrolments"), study.years, scratch_folder(spark), exclusions)
-    refreshed = correct.refresh_panel(read_table(spark, data_dir, "resubmissions"), store.folder, exclusions)
-    return refreshed.read("panel_changes")
+    records, exclusions = read_table(spark, data_dir, "enrolments"), read_table(spark, data_dir, "excluded_years")
+    store = correct.store_panel(records, study.years, scratch_folder(spark), exclusions)
+    return correct.refresh_panel(read_table(spark, data_dir, "resubmissions"), store.folder).read("panel_changes")

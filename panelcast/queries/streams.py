@@ -21,10 +21,8 @@ def stream_land_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_student_years(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
     """Each student's yearly day totals, latest school and rate; unusable records go to a quarantine."""
     arriving, out_dir = stream_table(spark, data_dir, "enrolments"), scratch_folder(spark)
-    quarantine = records.quarantine_records(arriving, study.years, scratch_folder(spark))
     records.track_student_years(arriving, study.years, out_dir).awaitTermination()
-    quarantine.awaitTermination()
-    return Release(spark, out_dir).read("student_years")
+    return Release(spark, out_dir).read("student_years").drop(RECORD_ID)
 
 
 def stream_district_intake(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:

@@ -18,11 +18,6 @@ DEFAULT_SETTINGS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # A checkpoint is removed once no DataFrame refers to it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Streaming state grows with the students and the corrections, so it belongs on disk and not in executor memory.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

@@ -57,8 +57,6 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
 class TemporaryFolder:
     """A folder made here, under a new name inside ``parent``. It goes on request, or when the application ends."""
 
-    NAME_PATTERN = "panelcast-[0-9a-f]{32}"
-
     def __init__(self, spark: SparkSession, parent: str):
         self.path = f"{parent.rstrip('/')}/panelcast-{uuid4().hex}"
         self._file_system, self._location = _locate(spark, self.path)

@@ -2,25 +2,28 @@
 
 A job writes ordinary Parquet or CSV into new folders. Its last step is to create ``releases/<number>.json``, which
 lists the folders that make up each table. Readers follow the highest number, so a rerun replaces the output, a
-stopped run changes nothing, and no file is ever overwritten or deleted.
+stopped run changes nothing, and no file is ever overwritten or deleted. The folders of all runs lie under
+``<table>/_runs``, a name that Spark and other tools skip: reading ``<table>`` fails instead of mixing runs.
 """
 
 import json
+from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from posixpath import basename
 from typing import Any
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from panelcast.operators.changes import PATCH_FIELDS, as_patch, patched_rows
+from panelcast.operators.changes import PATCH_FIELDS, as_patch, merged_patch, patched_rows
 from panelcast.sources import files
 
-# Upserts are kept beside a table until there are this many; then the table is rewritten with them applied.
+# Upserts are kept beside a table. Once there are this many they are merged into one; the table is left alone.
 MAX_PATCHES = 16
 FILE_FORMATS = ("csv", "parquet")
 
@@ -40,7 +43,7 @@ _READ_OPTIONS = {"parquet": {}, "csv": {**_CSV_OPTIONS, "nullValue": uuid4().hex
 
 @dataclass
 class _Table:
-    """Where a table's files are, relative to the folder that bears its name."""
+    """Where a table's files are, relative to the folder of its runs."""
 
     folders: list[str]
     schema: dict | None = None
@@ -79,21 +82,32 @@ class Release:
 
     def locations(self, name: str) -> list[str]:
         """The folders that hold a table's files, for other tools. Compact a table first if it has had upserts."""
-        return [f"{self.folder}/{name}/{folder}" for folder in self._table(name).folders]
+        return [f"{self._runs(name)}/{folder}" for folder in self._table(name).folders]
 
     def read(self, name: str, only: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
         """A table, with the schema it was written with.
 
         ``only`` is a row filter. It is applied before the table's upserts are, so that only the wanted rows are joined.
         """
+        return self._patched(name, self._table(name).folders, only)
+
+    def _patched(self, name: str, folders: Sequence[str], only: Callable[[DataFrame], DataFrame]) -> DataFrame:
         table = self._table(name)
         schema = StructType.fromJson(table.schema)
-        rows = only(self._scan(name, table.folders, schema, table.file_format))
+        rows = only(self._scan(name, folders, schema, table.file_format))
         if table.patches:
-            patches = self._scan(name, table.patches, StructType([*schema, *PATCH_FIELDS]), "parquet")
+            patches = self._patches(name)
             rows = rows.join(patches, table.key, "left_anti").unionByName(only(patched_rows(patches, table.key)))
         return rows.selectExpr(*schema.names)
 
+    def _patches(self, name: str) -> DataFrame:
+        table = self._table(name)
+        schema = StructType([*StructType.fromJson(table.schema), *PATCH_FIELDS])
+        return self._scan(name, table.patches, schema, "parquet")
+
+    def _runs(self, name: str) -> str:
+        return f"{self.folder}/{name}/_runs"
+
     def _listing(self, number: int) -> str:
         return f"{self.folder}/releases/{number:08d}.json"
 
@@ -105,7 +119,7 @@ class Release:
     def _scan(self, name: str, folders: Sequence[str], schema: StructType, file_format: str) -> DataFrame:
         if not folders:
             return self.spark.range(0).select(*(F.lit(None).cast(each.dataType).alias(each.name) for each in schema))
-        root = f"{self.folder}/{name}"
+        root = self._runs(name)
         paths = [f"{root}/{folder}" for folder in folders]
         return self.spark.read.load(paths, file_format, schema, basePath=root, **_READ_OPTIONS[file_format]).drop("run")
 
@@ -151,12 +165,31 @@ class Draft(Release):
         table.key = list(key)
         table.patches += self._save(name, as_patch(rows, clear, len(table.patches)), None, "parquet")
         if len(table.patches) >= MAX_PATCHES:
-            self.compact(name)
+            table.patches = self._save(name, merged_patch(self._patches(name), key), None, "parquet")
 
     def compact(self, name: str) -> None:
-        """Rewrite a table in one piece, with its appends and upserts."""
+        """Rewrite each partition that upserts touch or appends have scattered; a table without partitions is one.
+
+        It belongs between a stream's batches rather than in one. What is not a table is left alone.
+        """
         table = self._table(name)
-        self.write(name, self.read(name), table.by, table.file_format)
+        if table.by is None:
+            if table.patches or len(table.folders) > 1:
+                self.write(name, self.read(name), file_format=table.file_format)
+            return
+        values = {folder: unquote(folder.rpartition("=")[2]) for folder in table.folders}
+        touched = {value for value, pieces in Counter(values.values()).items() if pieces > 1}
+        if table.patches:
+            patches = self._patches(name)
+            rows = self._scan(name, table.folders, StructType.fromJson(table.schema), table.file_format)
+            changed = rows.join(patches, table.key, "left_semi").unionByName(patched_rows(patches, table.key))
+            as_in_path = f"coalesce(nullif(string({table.by}), ''), '__HIVE_DEFAULT_PARTITION__')"
+            touched |= {value for (value,) in changed.selectExpr(as_in_path).distinct().collect()}
+        if touched:
+            rewritten = self._patched(name, [each for each in values if values[each] in touched], lambda rows: rows)
+            kept = [each for each in values if values[each] not in touched]
+            table.folders = kept + self._save(name, rewritten, table.by, table.file_format)
+        table.patches = []
 
     def new_folder(self, name: str) -> str:
         """A folder for something that is not a table, such as a model. It is published with the tables."""
@@ -168,7 +201,7 @@ class Draft(Release):
 
     def _save(self, name: str, rows: DataFrame, by: str | None, file_format: str) -> list[str]:
         run = self._folder_name()
-        path = f"{self.folder}/{name}/{run}"
+        path = f"{self._runs(name)}/{run}"
         rows.write.save(path, file_format, partitionBy=by, **_WRITE_OPTIONS[file_format])
         if by is None:
             return [run]

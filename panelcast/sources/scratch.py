@@ -1,6 +1,5 @@
 """Intermediate tables, kept in the cluster's shared folder so that they outlive any executor."""
 
-import re
 import tempfile
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
@@ -11,8 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from panelcast.sources.files import TemporaryFolder, qualified
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-# How the context's checkpoint folder ends once it is a temporary one: Spark adds a last level of its own.
-_OWN_CHECKPOINTS = re.compile(rf"/{TemporaryFolder.NAME_PATTERN}/[^/]+\Z")
 
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
@@ -23,7 +20,7 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session may name neither; it then uses the machine's temporary folder.
     """
     context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or _OWN_CHECKPOINTS.sub("", context.getCheckpointDir() or "")
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder and not context.master.startswith("local"):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     return folder or tempfile.gettempdir()
@@ -63,13 +60,12 @@ def materialise(table: DataFrame, spark: SparkSession | None = None, by: str | N
 def checkpoint(table: DataFrame) -> DataFrame:
     """Compute a table once and keep its rows as they are, in order, in the shared folder.
 
-    That is cheaper than ``materialise`` when every reader needs whole rows. Spark would leave its checkpoints behind
-    when the application ends, so from the first call on they go into a temporary folder, and so do MLlib's.
+    That is cheaper than ``materialise`` when every reader needs whole rows. The session's checkpoint folder is left
+    as it is; only a session without one gets a temporary folder.
     """
     spark = table.sparkSession
-    shared, current = qualified(spark, shared_folder(spark)), spark.sparkContext.getCheckpointDir() or ""
-    if not _OWN_CHECKPOINTS.fullmatch(current.removeprefix(shared.rstrip("/"))):
-        spark.sparkContext.setCheckpointDir(TemporaryFolder(spark, shared).path)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(TemporaryFolder(spark, shared_folder(spark)).path)
     return table.checkpoint()
 
 

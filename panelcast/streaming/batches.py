@@ -1,6 +1,8 @@
 """Publishing one release per micro-batch, exactly once."""
 
 from collections.abc import Callable
+from contextlib import ExitStack
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -8,6 +10,15 @@ from pyspark.sql.streaming import StreamingQuery
 from panelcast.sources.releases import Draft
 from panelcast.sources.scratch import scratch_scope
 
+# State grows with the input, so it belongs on disk and not in executor memory. A session's own choice stands.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+_starting = Lock()
+
 
 def publish_batches(
     stream: DataFrame,
@@ -21,11 +32,13 @@ def publish_batches(
     With an ``interval`` such as ``"5 minutes"`` it keeps running; without, it stops once it has caught up. The
     batch's number is published in the same step as its tables, so a batch that is replayed after a stop is skipped.
     """
-    spark = stream.sparkSession
+    spark, known_release = stream.sparkSession, 0
 
     @scratch_scope()
     def write_once(batch: DataFrame, number: int) -> None:
-        out = Draft(spark, out_dir, carry_over=True)
+        nonlocal known_release
+        out = Draft(spark, out_dir, carry_over=True, at_least=known_release)
+        known_release = out.number - 1
         last_published = out.notes.get("batch", -1)
         if number < last_published:
             raise RuntimeError(f"the checkpoint in {out_dir} is older than the tables published there")
@@ -39,4 +52,10 @@ def publish_batches(
 
     writer = stream.writeStream.foreachBatch(write_once).outputMode(output_mode)
     paced = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    return paced.start(checkpointLocation=f"{out_dir.rstrip('/')}/checkpoint")
+    # A query takes a copy of the session's settings as it starts, so they can be put back at once.
+    with _starting, ExitStack() as put_back:
+        for name, value in STATE_SETTINGS.items():
+            if spark.conf.get(name, None) is None:
+                spark.conf.set(name, value)
+                put_back.callback(spark.conf.unset, name)
+        return paced.start(checkpointLocation=f"{out_dir.rstrip('/')}/checkpoint")

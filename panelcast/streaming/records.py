@@ -1,9 +1,12 @@
 """Jobs that follow arriving records. Records come years late, so none of them uses a watermark to drop any."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from panelcast.concurrency import side_by_side
 from panelcast.functions.aggregates import total
 from panelcast.functions.codes import starting_year
 from panelcast.functions.numbers import ratio
@@ -31,34 +34,38 @@ from panelcast.sources.scratch import materialise
 from panelcast.streaming.batches import publish_batches
 
 
+def _combined(student_years: DataFrame) -> DataFrame:
+    """Totals of totals: one row per student and year, with the school and grade of the greatest record id."""
+    return student_years.groupBy(*STUDENT_YEAR).agg(
+        F.sum("records").alias("records"),
+        *(F.max_by(name, RECORD_ID).alias(name) for name in (*SCHOOL, GRADE)),
+        *(F.sum(name).alias(name) for name in DAY_COUNTS),
+        F.max(RECORD_ID).alias(RECORD_ID),
+    )
+
+
 def track_student_years(
     records: DataFrame, years: YearRange, out_dir: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep ``student_years``: day totals and rate, with the school and grade of the record with the greatest id.
+    """Keep ``student_years``: day totals and rate, with the greatest ``record_id`` and that record's school and grade.
 
-    The totals live in Spark's state store, and each batch writes only the student-years that it changed.
+    Unusable records are appended to ``rejected_records`` in the same release. The table is the only state: a batch
+    is added to the stored totals of its student-years, and only those are written.
     """
-    totals = (
-        encode_records(records, years)
-        .groupBy(*STUDENT_YEAR)
-        .agg(
-            F.count("*").alias("records"),
-            *(F.max_by(name, RECORD_ID).alias(name) for name in (*SCHOOL, GRADE)),
-            *(F.sum(name).alias(name) for name in DAY_COUNTS),
-        )
-        .withColumn(RATE, ratio(PRESENT, ENROLLED))
-    )
-    return publish_batches(
-        totals, out_dir, lambda out, changed: out.upsert("student_years", changed, STUDENT_YEAR), interval, "update"
-    )
 
+    def revise(out: Draft, batch: DataFrame) -> None:
+        totals = _combined(encode_records(batch, years).withColumn("records", F.lit(1)))
+        if "student_years" in out.names:
+            added = Lookup.of(totals)
+            earlier = out.read("student_years", added.select(*STUDENT_YEAR).as_filter(STUDENT_YEAR))
+            totals = _combined(added.table.unionByName(earlier.drop(RATE)))
+        writes = [
+            partial(out.upsert, "student_years", totals.withColumn(RATE, ratio(PRESENT, ENROLLED)), STUDENT_YEAR),
+            partial(out.append, "rejected_records", reject_records(batch, years)),
+        ]
+        side_by_side(out.spark, writes)
 
-def quarantine_records(
-    records: DataFrame, years: YearRange, out_dir: str, interval: str | None = None
-) -> StreamingQuery:
-    """Append the records that cleaning cannot use to ``rejected_records``, with the reason."""
-    rejected = reject_records(records, years)
-    return publish_batches(rejected, out_dir, lambda out, batch: out.append("rejected_records", batch), interval)
+    return publish_batches(records, out_dir, revise, interval)
 
 
 def monitor_intake(records: DataFrame, years: YearRange, out_dir: str, interval: str | None = None) -> StreamingQuery:

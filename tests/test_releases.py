@@ -2,6 +2,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from panelcast.concurrency import side_by_side
 from panelcast.sources import releases
@@ -61,7 +62,7 @@ def test_csv_keeps_every_text_and_tells_null_from_empty(spark, folder, pairs):
     assert published(spark, folder) == rows
 
 
-@pytest.mark.parametrize("max_patches", [2, 16], ids=["compacting", "patching"])
+@pytest.mark.parametrize("max_patches", [2, 16], ids=["merging", "patching"])
 def test_upserts_replace_add_remove_and_restore_keys(spark, folder, pairs, monkeypatch, max_patches):
     monkeypatch.setattr(releases, "MAX_PATCHES", max_patches)
     with publish(spark, folder) as out:
@@ -75,18 +76,58 @@ def test_upserts_replace_add_remove_and_restore_keys(spark, folder, pairs, monke
         with publish(spark, folder, carry_over=True) as out:
             out.upsert("pairs", rows, ["id"], clear=cleared and cleared.select("id"))
     assert published(spark, folder) == [(1, "e"), (2, "c"), (4, "d"), (5, None)]
+    with publish(spark, folder, carry_over=True) as out:
+        out.compact("pairs")
+    assert published(spark, folder) == [(1, "e"), (2, "c"), (4, "d"), (5, None)] and not out.has_upserts("pairs")
+
+
+def test_many_small_upserts_rewrite_nothing_and_compacting_rewrites_only_what_they_touch(spark, folder, pairs):
+    with publish(spark, folder) as first:
+        first.write("pairs", pairs((1, "a=b/c"), (2, "idle"), (3, None), (4, None)), by="value")
+    for number in range(releases.MAX_PATCHES + 2):
+        with publish(spark, folder, carry_over=True) as out:
+            out.upsert("pairs", pairs((10 + number, "a=b/c")), ["id"], clear=pairs((3 + 7 * number, "")).select("id"))
+    assert out.locations("pairs") == first.locations("pairs")
+    with publish(spark, folder, carry_over=True) as out:
+        out.compact("pairs")
+    (untouched,) = set(out.locations("pairs")) & set(first.locations("pairs"))
+    assert untouched.endswith("value=idle") and len(out.locations("pairs")) == 3
+    assert published(spark, folder) == [(1, "a=b/c"), (2, "idle"), (4, None), *((n, "a=b/c") for n in range(11, 28))]
+
+
+@pytest.mark.parametrize("by", [None, "value"])
+def test_appends_can_be_compacted(spark, folder, pairs, by):
+    with publish(spark, folder) as out:
+        for number in range(3):
+            out.append("pairs", pairs((number, "a")), by)
+        out.compact("pairs")
+    assert len(out.locations("pairs")) == 1 and published(spark, folder) == [(0, "a"), (1, "a"), (2, "a")]
+
+
+def test_a_plain_read_of_a_tables_folder_fails_rather_than_mixing_runs(spark, folder, pairs):
+    for _ in range(2):
+        with publish(spark, folder) as out:
+            out.write("pairs", pairs((1, "a")))
+    with pytest.raises(AnalysisException):
+        spark.read.parquet(f"{folder}/pairs")
+    assert spark.read.parquet(*out.locations("pairs")).count() == 1
+
+
+def test_a_reader_that_knows_a_release_finds_the_newest_without_listing(spark, folder, monkeypatch):
+    for _ in range(4):
+        Draft(spark, folder, carry_over=True).commit()
+    monkeypatch.delattr(releases.files, "last_match")
+    assert Release(spark, folder, at_least=2).number == 4
 
 
 def test_intermediate_tables_go_to_the_folder_that_the_session_names(spark, tmp_path, configure):
     configure({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false", "spark.checkpoint.dir": str(tmp_path)})
     assert all(str(tmp_path) in path for path in materialise(spark.range(3)).inputFiles())
-    assert checkpoint(spark.range(3)).count() == 3
     checkpoints = spark.sparkContext.getCheckpointDir()
-    assert f"{tmp_path}/panelcast-" in checkpoints
+    assert checkpoint(spark.range(3)).count() == 3 and spark.sparkContext.getCheckpointDir() == checkpoints
 
     configure({"spark.checkpoint.dir": ""})
-    checkpoint(spark.range(3))
-    assert shared_folder(spark).endswith(str(tmp_path)) and spark.sparkContext.getCheckpointDir() == checkpoints
+    assert shared_folder(spark) == checkpoints
 
 
 def test_a_cached_table_is_released_when_its_block_ends_even_with_an_error(spark):
