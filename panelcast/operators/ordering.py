@@ -12,13 +12,18 @@ from panelcast.sources.scratch import materialise
 MAX_ORDERED_FILES = 100_000
 
 
-def in_file_order(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Sort so that the written files, taken in name order, continue one overall order."""
+def in_file_ranges(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Partition so that the written files, taken in name order, hold ascending ranges of the keys."""
     conf = rows.sparkSession.conf
     partitions = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     if int(partitions or conf.get("spark.sql.shuffle.partitions")) > MAX_ORDERED_FILES:
-        return rows.repartitionByRange(MAX_ORDERED_FILES, *keys).sortWithinPartitions(*keys)
-    return rows.orderBy(*keys)
+        return rows.repartitionByRange(MAX_ORDERED_FILES, *keys)
+    return rows.repartitionByRange(*keys)
+
+
+def in_file_order(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Sort so that the written files, taken in name order, continue one overall order."""
+    return in_file_ranges(rows, keys).sortWithinPartitions(*keys)
 
 
 def number_rows(rows: DataFrame, block: Column, name: str, start: int, within: Sequence[str] = ()) -> DataFrame:

@@ -88,32 +88,39 @@ def check_grade_progression(extract: DataFrame, priors: DataFrame, order: Sequen
     )
 
 
-def _verdicts(records: DataFrame, priors: DataFrame, fallback: Fallback) -> DataFrame:
-    """One row per student with several records: the bucket, the due grade, and the places of notable records."""
-    by_grade = records.groupBy(STUDENT, "grade").agg(
-        F.count("*").alias("records"),
-        F.min("place").alias("first_place"),
-        F.max("place").alias("last_place"),
-        F.min(SCHOOL_NAME).alias("least_school"),
-        F.max(SCHOOL_NAME).alias("greatest_school"),
+def _duplicated_stays(records: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Per grade and school of each student with several records: how many, and their first and last place.
+
+    The records are counted per student once. That picks the few students to judge, and the placeholders to slice.
+    """
+    identified = records.where(F.isnotnull(STUDENT))
+    counts = identified.groupBy(STUDENT).count().where(F.col("count") > 1)
+    duplicated = sliced_join(identified, counts.select(STUDENT), [STUDENT], order, "left_semi", counts)
+    return duplicated.groupBy(STUDENT, "grade", SCHOOL_NAME).agg(
+        F.count("*").alias("records"), F.min("place").alias("first_place"), F.max("place").alias("last_place")
     )
+
+
+def _up_to_two(column: str) -> Column:
+    """Whether a group has no, one or more values in a column, which the extremes tell without counting them all."""
+    return F.array_size(F.array_distinct(F.array_compact(F.array(F.min(column), F.max(column)))))
+
+
+def _verdicts(stays: DataFrame, priors: DataFrame, fallback: Fallback) -> DataFrame:
+    """One row per student with several records: the bucket, the due grade, and the places of notable records."""
     is_due = F.col("grade") == _due_grade()
-    highest_other = F.max_by("first_place", F.when(~is_due, F.col("grade")))
+    highest_other = F.min_by("first_place", F.when(~is_due, F.struct(-F.col("grade").cast("bigint"), "first_place")))
     fallbacks = {"always": highest_other, "unresolved": F.when(~F.bool_or(is_due), highest_other)}
-    # The bucket only asks whether there are none, one or more, which the extremes tell without counting them all.
-    schools = F.array_size(F.array_distinct(F.array_compact(F.array(F.min("least_school"), F.max("greatest_school")))))
     return (
-        by_grade.join(priors, STUDENT, "left")
+        stays.join(priors, STUDENT, "left")
         .groupBy(STUDENT)
         .agg(
-            F.sum("records").alias("records"),
-            _bucket(F.count("grade"), schools).alias("bucket"),
+            _bucket(_up_to_two("grade"), _up_to_two(SCHOOL_NAME)).alias("bucket"),
             F.max(_due_grade()).alias("due_grade"),
             F.min("first_place").alias("first_place"),
             F.max("last_place").alias("last_place"),
             fallbacks[fallback].alias("fallback_place"),
         )
-        .where(F.col("records") > 1)
     )
 
 
@@ -127,9 +134,11 @@ def judge_duplicates(
     """
     # Inside a struct, a missing school name is a join key like any other.
     records = extract.withColumns({"grade": grade_number(), "place": position(order), "school": F.struct(SCHOOL_NAME)})
-    identified = records.where(F.isnotnull(STUDENT))
-    stays = identified.groupBy(STUDENT, "school").agg(F.max("place").alias("last_place_at_school"))
-    verdicts = stays.join(_verdicts(identified, priors, fallback), STUDENT)
+    stays = materialise(_duplicated_stays(records, order))
+    schools = stays.groupBy(STUDENT, F.struct(SCHOOL_NAME).alias("school")).agg(
+        F.sum("records").alias("count"), F.max("last_place").alias("last_place_at_school")
+    )
+    verdicts = schools.join(_verdicts(stays, priors, fallback), STUDENT)
 
     bucket, place = F.col("bucket"), F.col("place")
     branch = (
@@ -140,7 +149,7 @@ def judge_duplicates(
         .when((bucket == "grade") & (place == F.col("fallback_place")), Branch.HIGHEST_OTHER_GRADE.value)
         .when((bucket == "both") & (place == F.col("last_place")), Branch.LAST_OF_ALL.value)
     )
-    judged = sliced_join(records, verdicts, [STUDENT, "school"], order).withColumn("branch", branch)
+    judged = sliced_join(records, verdicts, [STUDENT, "school"], order, counts=schools).withColumn("branch", branch)
     return judged.selectExpr(*order, "bucket", "branch", *(name for name in extract.columns if name not in order))
 
 

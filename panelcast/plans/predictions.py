@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from panelcast.functions.aggregates import rmse
 from panelcast.functions.numbers import ratio
 from panelcast.operators.hierarchy import LEVEL, attach_level_means, roll_up
+from panelcast.operators.ordering import in_file_ranges
+from panelcast.operators.panel import in_time_order
 from panelcast.operators.wide import dated
 from panelcast.plans.baselines import last_known_and_blend
 from panelcast.schema import (
@@ -23,7 +25,7 @@ from panelcast.schema import (
     YEAR,
     YearRange,
 )
-from panelcast.sources.scratch import materialise
+from panelcast.sources.scratch import checkpoint, materialise
 from panelcast.vocabulary import LOW_ATTENDANCE
 
 FORECAST = "predictions"
@@ -62,6 +64,17 @@ def alerts_table(predictions: DataFrame, years: YearRange) -> DataFrame:
     return history.join(coming, STUDENT, "left")
 
 
+def predictions_and_alerts(predictions: DataFrame, years: YearRange) -> tuple[DataFrame, DataFrame]:
+    """The predictions and their ``alerts_table``, both ordered by student and year, from one stored shuffle.
+
+    Ranges of students keep each student's few rows together, so the window needs no shuffle of its own.
+    """
+    coming = F.when(F.col(YEAR) == years.next, F.struct(*FORECAST_COLUMNS))
+    all_years = in_time_order(STUDENT, YEAR).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    rows = checkpoint(in_file_ranges(predictions, [STUDENT]).withColumn("coming", F.last(coming).over(all_years)))
+    return rows.drop("coming"), rows.where(F.col(YEAR) <= years.last).select(*LONG_COLUMNS, "coming.*")
+
+
 def forecast_rollup(coming: DataFrame) -> DataFrame:
     """Sum up forecast rows once per district, school and grade. Means are over students, never over means."""
     totals = {

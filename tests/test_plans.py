@@ -4,10 +4,11 @@ import re
 
 import pytest
 
-from panelcast.plans import cleaning, features, histories
+from panelcast.plans import cleaning, duplicates, features, histories, predictions
 from panelcast.queries import baselines, inputs, merging
 from panelcast.queries.inputs import YEARS
 from panelcast.sources.tables import read_table
+from tests.support.compare import assert_same_rows
 
 # The JVM interprets longer methods instead of compiling them, which makes a stage several times slower.
 LONGEST_COMPILED_METHOD = 8000
@@ -54,6 +55,25 @@ def test_duplicates_are_resolved_without_gathering_a_students_records(spark, sma
     assert not re.search("Window|collect_list|collect_set|Cartesian|NestedLoop", plan)
 
 
+def test_only_duplicated_students_are_judged_and_placeholders_are_still_sliced(
+    spark, small_dir, plan_of, as_if_huge, monkeypatch
+):
+    plans, store = [], duplicates.materialise
+    monkeypatch.setattr(duplicates, "materialise", lambda rows: plans.append(plan_of(rows)) or store(rows))
+    plans.append(plan_of(merging.resolve_duplicates(spark, small_dir)))
+    assert [len(re.findall("FileScan.*extracts_new", plan)) for plan in plans] == [2, 1]
+    assert all(re.search(r"Exchange hashpartitioning\(student_id#\d+L, (school#\d+, )?slice#", plan) for plan in plans)
+
+
+def test_predictions_and_alerts_share_one_shuffle_and_no_join(spark, small_dir, plan_of, monkeypatch):
+    monkeypatch.setattr(predictions, "checkpoint", lambda rows: rows)
+    stored = baselines.baseline_predictions(spark, small_dir)
+    _, alerts = predictions.predictions_and_alerts(stored, YEARS)
+    plan = plan_of(alerts)
+    assert (plan.count("Exchange "), plan.count("FileScan"), plan.count("Join")) == (1, 1, 0)
+    assert assert_same_rows(alerts, predictions.alerts_table(stored, YEARS)) > 0
+
+
 def test_the_lowest_forecasts_are_cut_down_before_the_shuffle(spark, small_dir, plan_of):
     before_shuffle = plan_of(baselines.lowest_forecasts_per_school(spark, small_dir)).rpartition("Exchange ")[2]
     assert "WindowGroupLimit" in before_shuffle
