@@ -7,52 +7,60 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from panelcast.llm.arrays import Ragged, parcels, run_bounds, shard_of, unpacked
-from panelcast.llm.corpus import parts_for, stored
+from panelcast.llm.corpus import parts_for, stored, task_per_number
+from panelcast.llm.shingles import scrambled
 
 # What one task sorts at a time, before and after the shuffle. An entry is a key and an item: 16 bytes.
 _ENTRIES_AT_ONCE = 500_000
+# A bucket with more entries than this is crowded, and is not brought together.
+_CROWD = 8
 
 
-def _in_key_order(keys: np.ndarray, items: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The entries sorted by key, and whether each one's key belongs to more than one item."""
+def _in_key_order(keys: np.ndarray, items: np.ndarray) -> tuple[np.ndarray, Ragged, np.ndarray]:
+    """The distinct keys in order, the items of each, and whether those are not all the same."""
     order = np.argsort(keys.view(np.uint64))
     keys, items = keys[order], items[order]
     bounds = run_bounds(keys)
     is_shared = np.minimum.reduceat(items, bounds[:-1]) != np.maximum.reduceat(items, bounds[:-1])
-    return keys, items, np.repeat(is_shared, np.diff(bounds))
+    return keys[bounds[:-1]], Ragged(items, bounds), is_shared
 
 
 def _deal(entries: list[tuple[np.ndarray, np.ndarray]], shards: int) -> Iterator[pa.RecordBatch]:
-    """Send one entry per key to the key's shard. Entries already known to be shared are scattered by item instead."""
-    keys, items, is_shared = _in_key_order(*map(np.concatenate, zip(*entries)))
-    firsts, shared = run_bounds(keys)[:-1], np.flatnonzero(is_shared)
-    shared = shared[np.argsort(items[shared] % shards)]
+    """Send each key's first entries to its shard. A crowd that is known to be shared is also scattered, by item."""
+    keys, buckets, is_shared = _in_key_order(*map(np.concatenate, zip(*entries)))
+    items, bucket = buckets.values, buckets.row_numbers
+    firsts = np.flatnonzero(np.arange(len(items)) - buckets.offsets[bucket] <= _CROWD)
+    crowds = np.flatnonzero((is_shared & (buckets.sizes > _CROWD))[bucket])
+    crowds = crowds[np.argsort(items[crowds] % shards)]
     for is_known, chosen, targets in (
-        (False, firsts, shard_of(keys[firsts].view(np.uint64), shards)),
-        (True, shared, items[shared] % shards),
+        (False, firsts, shard_of(keys.view(np.uint64), shards)[bucket[firsts]]),
+        (True, crowds, items[crowds] % shards),
     ):
-        packed = parcels(targets, keys=keys[chosen], items=items[chosen])
+        packed = parcels(targets, keys=keys[bucket[chosen]], items=items[chosen])
         yield pa.record_batch({**packed, "is_known": np.full(len(packed["shard"]), is_known)})
 
 
 def _keep_shared(shard: pa.Table) -> pa.Table:
+    """A bucket that is here in full is renamed after its items, so that those with the same items become one."""
     keys, items = unpacked(shard["keys"]), unpacked(shard["items"])
     known = np.repeat(shard["is_known"].to_numpy(), keys.sizes)
-    met_keys, met_items, is_shared = _in_key_order(keys.values[~known], items.values[~known])
+    names, buckets, is_shared = _in_key_order(keys.values[~known], items.values[~known])
+    of_items = np.add.reduceat(scrambled(buckets.values.view(np.uint64)), buckets.offsets[:-1]).view(np.int64)
+    names, bucket = np.where(buckets.sizes > _CROWD, names, of_items), buckets.row_numbers
     return pa.table(
         {
-            "key": np.concatenate([keys.values[known], met_keys[is_shared]]),
-            "item": np.concatenate([items.values[known], met_items[is_shared]]),
+            "key": np.concatenate([keys.values[known], names[bucket[is_shared[bucket]]]]),
+            "item": np.concatenate([items.values[known], buckets.values[is_shared[bucket]]]),
         }
     )
 
 
 def shared_buckets(rows: DataFrame, keys_of: Callable[[pa.RecordBatch], Ragged], total_keys: int) -> DataFrame:
-    """The distinct ``(key, item)`` entries of all keys that two or more items have.
+    """Distinct ``(key, item)`` entries, in which two items have a key in common exactly if ``keys_of`` gives them one.
 
     ``rows`` have an ``item``, which may repeat, and whatever ``keys_of`` needs to make the item's 64-bit hashed keys.
     ``total_keys`` is about how many keys the rows have between them, and sets the number of shards. A key's shard
-    gets one entry from each batch, however many items have the key, so a crowded bucket never meets in one task.
+    gets a few entries from each batch, however many items have the key, so a crowded bucket never meets in one task.
     """
     shards = parts_for(total_keys, _ENTRIES_AT_ONCE)
 
@@ -70,4 +78,5 @@ def shared_buckets(rows: DataFrame, keys_of: Callable[[pa.RecordBatch], Ragged],
             yield from _deal(entries, shards)
 
     dealt = rows.mapInArrow(deal, "shard bigint, keys array<bigint>, items array<bigint>, is_known boolean")
-    return stored(dealt.groupBy("shard").applyInArrow(_keep_shared, "key bigint, item bigint").distinct())
+    shared = task_per_number(dealt, "shard", shards).applyInArrow(_keep_shared, "key bigint, item bigint")
+    return stored(shared.distinct())

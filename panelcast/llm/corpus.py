@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.sources.scratch import materialise
@@ -60,3 +60,8 @@ def stored(table: DataFrame) -> DataFrame:
 def parts_for(amount: int | None, per_part: int) -> int:
     """Into how many parts an amount must be cut to stay within ``per_part``; at least one."""
     return max(1, -(-(amount or 0) // per_part))
+
+
+def task_per_number(rows: DataFrame, column: str, count: int) -> GroupedData:
+    """Group by a column of the numbers below ``count``, each in a task of its own, whatever the session's settings."""
+    return rows.withColumn(column, F.col(column).cast("int")).repartitionById(count, column).groupBy(column)

@@ -55,5 +55,5 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, minhash: MinHash =
     texts = docs.select(doc_id(), item_of(whole_text()), whole_text())
     rows, worded = stored(texts.drop("text")), texts.where("item IS NOT NULL")
     buckets = shared_buckets(worded.drop("doc_id"), minhash.band_keys, rows.count() * minhash.bands)
-    classes = similarity_classes(worded, buckets, Jaccard(minhash.shingling, threshold), ["doc_id"])
+    classes = similarity_classes(worded, buckets, Jaccard(minhash.shingling, threshold))
     return with_first_of_class(rows, classes, ["doc_id"]).select("doc_id", F.col("first.doc_id").alias("class_id"))

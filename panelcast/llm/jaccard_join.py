@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from panelcast.llm.arrays import Ragged, parcels, shard_of, unpacked
 from panelcast.llm.buckets import shared_buckets
-from panelcast.llm.corpus import boxed, doc_id, doc_key, parts_for, stored, whole_text
+from panelcast.llm.corpus import boxed, doc_id, doc_key, parts_for, stored, task_per_number, whole_text
 from panelcast.llm.prefixes import frequency_levels, prefix_keys
 from panelcast.llm.shingles import Shingling
 from panelcast.llm.similarity import Jaccard, item_of, similarity_classes, with_first_of_class
@@ -50,10 +50,11 @@ def _with_prefix_keys(texts: DataFrame, jaccard: Jaccard) -> DataFrame:
         rows = {name: bundle[name] for name in (*_ROW_ORDER, "item")}
         return pa.table({**rows, "n_shingles": sets.sizes, "keys": keys})
 
-    bundles = texts.withColumn("bundle", F.pmod("doc_key", F.lit(shards))).groupBy("bundle")
-    questions = bundles.applyInArrow(ask, "shard bigint, shingles array<int>, counts array<int>, sender bigint")
-    answers = questions.groupBy("shard").applyInArrow(answer, "sender bigint, shard bigint, levels array<tinyint>")
-    return bundles.cogroup(answers.groupBy("sender")).applyInArrow(
+    bundles = task_per_number(texts.withColumn("bundle", F.pmod("doc_key", F.lit(shards))), "bundle", shards)
+    questions = bundles.applyInArrow(ask, "shard bigint, shingles array<int>, counts array<int>, sender int")
+    by_shard = task_per_number(questions, "shard", shards)
+    answers = by_shard.applyInArrow(answer, "sender int, shard int, levels array<tinyint>")
+    return bundles.cogroup(task_per_number(answers, "sender", shards)).applyInArrow(
         sign, "doc_id bigint, doc_key bigint, item bigint, n_shingles bigint, keys array<bigint>"
     )
 
@@ -66,7 +67,7 @@ def _joined(docs: DataFrame, shingle_words: int, threshold: float, count_links:
     rows = stored(_with_prefix_keys(texts, jaccard))
     keyed = rows.where(F.size("keys") > 0).select("item", "keys")
     buckets = shared_buckets(keyed, lambda batch: unpacked(batch["keys"]), keyed.agg(F.sum(F.size("keys"))).first()[0])
-    classes = similarity_classes(texts, buckets, jaccard, ["doc_id"], count_links)
+    classes = similarity_classes(texts, buckets, jaccard, count_links)
     return with_first_of_class(rows.drop("keys"), classes, _ROW_ORDER)
 
 

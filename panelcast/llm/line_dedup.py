@@ -29,7 +29,7 @@ def line_classes(docs: DataFrame, threshold: float = 0.8, minhash: MinHash = LIN
     lines = split.select("*", item_of(F.col("text"))).where("item IS NOT NULL")
     places = stored(lines.drop("text"))
     buckets = shared_buckets(lines.select("item", "text"), minhash.band_keys, places.count() * minhash.bands)
-    classes = similarity_classes(lines, buckets, Jaccard(minhash.shingling, threshold), ["doc_id", "line"])
+    classes = similarity_classes(lines, buckets, Jaccard(minhash.shingling, threshold))
     return with_first_of_class(places, classes, _LINE_ORDER).selectExpr(
         *_LINE_ORDER, "is_first AS kept", "first.doc_id AS kept_doc_id", "first.line AS kept_line"
     )

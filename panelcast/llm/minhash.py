@@ -14,8 +14,8 @@ from panelcast.llm.shingles import Shingling, scrambled
 class MinHash:
     """Signatures of ``bands * rows`` values: the least shingle under each of as many permutations.
 
-    The permutations are ``a * x + b`` modulo 2**32 with odd ``a``, the multiply-add family of universal hashes. Two
-    texts agree in a value with a probability equal to the Jaccard similarity of their shingles.
+    The permutations are ``a * x`` modulo 2**32 with random odd ``a``: the multiply-shift family of universal hashes,
+    whose high bits decide the minimum. Two texts agree in a value as often as the Jaccard similarity of their shingles.
     """
 
     shingling: Shingling
@@ -28,29 +28,27 @@ class MinHash:
         return 1 - (1 - similarity**self.rows) ** self.bands
 
     @cached_property
-    def _coefficients(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        counter = np.arange(1, 3 * self.bands * self.rows + 1, dtype=np.uint64) + np.uint64(self.seed << 32)
-        factors, addends, band_weights = scrambled(counter).reshape(3, -1)
-        return factors.astype(np.uint32) | 1, addends.astype(np.uint32), band_weights | 1
+    def _coefficients(self) -> tuple[np.ndarray, np.ndarray]:
+        counter = np.arange(1, 2 * self.bands * self.rows + 1, dtype=np.uint64) + np.uint64(self.seed << 32)
+        factors, band_weights = scrambled(counter).reshape(2, -1)
+        return factors.astype(np.uint32) | 1, band_weights | 1
 
     def signatures(self, texts: pa.Array) -> np.ndarray:
         """One row of unsigned 32-bit values per text. A text without shingles has the largest value throughout."""
-        factors, addends, _ = self._coefficients
+        factors, _ = self._coefficients
         signatures, done = np.full((len(texts), len(factors)), 2**32 - 1, np.uint32), 0
         for some in text_slices([pa.record_batch({"text": texts})]):
             shingles = self.shingling.shingles(some["text"])
             filled = np.flatnonzero(shingles.sizes)
             values, starts = shingles.values.astype(np.uint32), shingles.offsets[filled]
             permuted, least = np.empty_like(values), np.empty((len(factors), len(filled)), np.uint32)
-            for factor, addend, result in zip(factors, addends, least):
-                np.multiply(values, factor, out=permuted)
-                permuted += addend
-                np.minimum.reduceat(permuted, starts, out=result)
+            for factor, result in zip(factors, least):
+                np.minimum.reduceat(np.multiply(values, factor, out=permuted), starts, out=result)
             signatures[done + filled] = least.T
             done += len(some)
         return signatures
 
     def band_keys(self, rows: pa.RecordBatch) -> Ragged:
         """For each ``text``, a hash of each band of its signature and of that band's number."""
-        weighted = self.signatures(rows["text"]) * self._coefficients[2]
+        weighted = self.signatures(rows["text"]) * self._coefficients[1]
         return Ragged(scrambled(weighted.reshape(-1, self.rows).sum(axis=1)), np.arange(len(rows) + 1) * self.bands)

@@ -9,7 +9,6 @@ one matrix product inside a task, and yields a spanning forest of its links rath
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,13 +20,17 @@ from panelcast.llm.arrays import Ragged, run_bounds, stretches
 from panelcast.llm.components import component_roots, local_roots
 from panelcast.llm.corpus import WORD, stored
 from panelcast.llm.shingles import Shingling
-from panelcast.operators.joins import Lookup, sliced_join
+from panelcast.operators.joins import sliced_join
 
 # The session setting for the bytes of text in a block, with its default. An item counts as _LEAST_BYTES at least.
 BLOCK_BYTES = ("spark.panelcast.blockBytes", str(2**20))
 _LEAST_BYTES = 1024
 _BYTES_AT_ONCE = 2**20
 _MATRIX_CELLS = 2**22
+_BITMAP_WORDS = 2**16
+# Most tiles are two or three short texts. As many of them as have this many shingles share one matrix product.
+_SHINGLES_PER_PRODUCT = 8000
+_ITEM_SHINGLES = 100
 
 
 def item_of(text: Column) -> Column:
@@ -73,14 +76,16 @@ def _verify(tiles: pa.Table, jaccard: Jaccard) -> pa.RecordBatch:
     sets, is_left = jaccard.shingling.sets(tiles), tiles["is_left"].to_numpy()
     names, items, copies = (tiles[column].to_numpy() for column in ("tile", "item", "copies"))
     (above, below), sizes, links = jaccard.ratio.as_integer_ratio(), sets.sizes, []
-    for first, end in pairwise(run_bounds(names).tolist()):
+    bounds = run_bounds(names)
+    for some_tiles in stretches(np.diff(sets.offsets[bounds] + _ITEM_SHINGLES * bounds), _SHINGLES_PER_PRODUCT):
+        first, end = bounds[list(some_tiles)]
         left, right = np.flatnonzero(is_left[first:end]), np.flatnonzero(~is_left[first:end])
         right = right if len(right) else left
         overlaps = _overlaps(sets.between(first, end), left, right)
         left, right = left + first, right + first
         one, other = np.nonzero((above + below) * overlaps >= above * (sizes[left, None] + sizes[right]))
         one, other = left[one], right[other]
-        once = (one < other) | ~is_left[other]
+        once = (names[one] == names[other]) & ((one < other) | ~is_left[other])
         links.append((one[once], other[once]))
     one, other = map(np.concatenate, zip(*links))
     linked = np.bincount(one, copies[other], len(items)) + np.bincount(other, copies[one], len(items))
@@ -111,26 +116,41 @@ def _verified(tiles: DataFrame, jaccard: Jaccard) -> DataFrame:
     return stored(in_order.mapInArrow(verify, "tile bigint, item bigint, root bigint, n_links bigint"))
 
 
-def _candidates(texts: DataFrame, buckets: DataFrame, row_id: Sequence[str]) -> DataFrame:
-    """One row per item that shares a key: its ``text``, its number of ``copies`` and its ``anchor``."""
-    smallest = buckets.groupBy("key").agg(F.min("item").alias("anchor"))
-    met = sliced_join(buckets, smallest, ["key"], ["item"], "inner")
-    anchors = Lookup.of(met.groupBy("item").agg(F.min("anchor").alias("anchor")))
-    wanted = anchors.select("item").as_filter(row_id)(texts)
-    once = wanted.groupBy("item").agg(F.first("text").alias("text"), F.count("*").alias("copies"))
-    return stored(once.join(anchors.table, "item"))
+def _with_group_value(rows: DataFrame, key: str, aggregate: Column) -> DataFrame:
+    """Give each row an aggregate over its group, as a window would, but with the items of a large group sliced."""
+    groups = rows.groupBy(key).agg(aggregate, F.count("*").alias("count"))
+    return sliced_join(rows, groups.drop("count"), [key], ["item"], "inner", counts=groups)
+
+
+def _possibly_among(rows: DataFrame, items: DataFrame) -> DataFrame:
+    """The rows whose ``item`` is among ``items``, and some others: a broadcast bitmap of fixed size sifts them."""
+    word, bit = F.expr(f"pmod(item >> 6, {_BITMAP_WORDS})").alias("word"), F.expr("1L << int(item & 63)")
+    bitmap = F.broadcast(items.groupBy(word).agg(F.bit_or(bit).alias("bits")))
+    return rows.select("*", word).join(bitmap, "word").where(F.col("bits").bitwiseAND(bit) != 0)
+
+
+def _candidates(texts: DataFrame, buckets: DataFrame) -> DataFrame:
+    """One row per item that shares a key: its ``text`` and ``bytes``, its number of ``copies`` and its ``anchor``."""
+    met = _with_group_value(buckets, "key", F.min("item").alias("anchor"))
+    return stored(
+        _possibly_among(texts, buckets)
+        .groupBy("item")
+        .agg(F.first("text").alias("text"), F.count("*").alias("copies"))
+        .join(met.groupBy("item").agg(F.min("anchor").alias("anchor")), "item")
+        .withColumn("bytes", F.greatest(F.octet_length("text"), F.lit(_LEAST_BYTES)))
+    )
 
 
 def _blocks(candidates: DataFrame, with_anchor: bool) -> DataFrame:
     """The candidates with their block as ``tile``. ``with_anchor`` adds the anchor to each block of a split group."""
     block_bytes = int(candidates.sparkSession.conf.get(*BLOCK_BYTES))
-    size = F.greatest(F.octet_length("text"), F.lit(_LEAST_BYTES))
-    groups = candidates.groupBy("anchor").agg(F.ceil(F.sum(size) / block_bytes).alias("blocks"))
-    rows = sliced_join(candidates, groups, ["anchor"], ["item"], "inner").withColumn("block", F.pmod("item", "blocks"))
+    blocks = F.ceil(F.sum("bytes") / block_bytes).alias("blocks")
+    rows = _with_group_value(candidates.select("item", "anchor", "bytes"), "anchor", blocks)
+    rows = rows.withColumn("tile", F.xxhash64("anchor", F.pmod("item", "blocks")))
     if with_anchor:
-        anchors = candidates.withColumn("anchor", F.col("item")).join(groups.where("blocks > 1"), "anchor")
-        rows = rows.unionByName(anchors.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))))
-    return rows.withColumns({"tile": F.xxhash64("anchor", "block"), "is_left": F.lit(True)})
+        both = F.when(F.col("blocks") > 1, F.array("item", "anchor")).otherwise(F.array("item"))
+        rows = rows.select("tile", F.explode(both).alias("item")).distinct()
+    return rows.select("tile", "item", F.lit(True).alias("is_left")).join(candidates, "item")
 
 
 def _rosters(buckets: DataFrame, within_blocks: DataFrame, skip_connected: bool) -> DataFrame:
@@ -176,17 +196,15 @@ def _block_pairs(rosters: DataFrame, candidates: DataFrame) -> DataFrame:
     )
 
 
-def similarity_classes(
-    texts: DataFrame, buckets: DataFrame, jaccard: Jaccard, row_id: Sequence[str], count_links: bool = False
-) -> DataFrame:
+def similarity_classes(texts: DataFrame, buckets: DataFrame, jaccard: Jaccard, count_links: bool = False) -> DataFrame:
     """The ``root`` of each candidate ``item``, over every link between two items that share a key.
 
-    ``texts`` has an ``item`` and a ``text`` for each copy, and ``row_id`` tells copies apart. Only the texts of
-    candidates are shuffled. With ``count_links``, ``n_links`` is the number of copies of the other items that an item
-    is linked to, which takes all tiles of a group of near copies. Without it ``n_links`` is null, items that the
-    anchor already connects are not compared again, and such a group costs time in proportion to its size.
+    ``texts`` has an ``item`` and a ``text`` for each copy; copies are merged before any shuffle. With ``count_links``,
+    ``n_links`` is the number of copies of the other items that an item is linked to, which takes all tiles of a group
+    of near copies. Without it ``n_links`` is null, items that the anchor already connects are not compared again, and
+    such a group costs time in proportion to its size.
     """
-    candidates = _candidates(texts, buckets, row_id)
+    candidates = _candidates(texts, buckets)
     within_blocks = _verified(_blocks(candidates, with_anchor=not count_links), jaccard)
     rosters = _rosters(buckets, within_blocks, skip_connected=not count_links)
     forests = within_blocks.union(_verified(_block_pairs(rosters, candidates), jaccard))
@@ -205,14 +223,13 @@ def with_first_of_class(rows: DataFrame, classes: DataFrame, order: Sequence[str
     items = stored(
         rows.where("item IS NOT NULL")
         .groupBy("item")
-        .agg(F.min(place).alias("earliest"), F.count("*").alias("copies"))
+        .agg(F.min(place).alias("earliest"), F.count("*").alias("count"))
         .join(classes, "item", "left")
-        .where("copies > 1 OR root IS NOT NULL")
-        .selectExpr("item", "earliest", "coalesce(root, item) AS root", "coalesce(n_links, 0) + copies - 1 AS n_links")
+        .where("count > 1 OR root IS NOT NULL")
+        .withColumns({"root": F.coalesce("root", "item"), "n_links": F.expr("coalesce(n_links, 0) + count - 1")})
     )
-    firsts = items.groupBy("root").agg(F.min("earliest").alias("first"))
-    found = sliced_join(items, firsts, ["root"], ["item"], "inner").select("item", "first", "n_links")
+    found = _with_group_value(items, "root", F.min("earliest").alias("first")).select("item", "first", "n_links")
     first = F.coalesce("first", place)
-    return sliced_join(rows, found, ["item"], order).withColumns(
+    return sliced_join(rows, found, ["item"], order, counts=items).withColumns(
         {"first": first, "is_first": first == place, "n_links": F.coalesce("n_links", F.lit(0))}
     )

@@ -30,12 +30,12 @@ def test_union_find_across_tasks_joins_chains_stars_and_random_links(spark, as_i
     assert dict(component_roots(links).collect()) == {item: root for item, root in smallest.items() if item != root}
 
 
-def test_a_bucket_is_kept_only_if_different_items_share_it(spark):
-    rows = [(item, [-7, item << 56, (item // 2 + 60) << 55 | 1]) for item in range(1, 41)] * 2
+def test_a_bucket_is_kept_only_if_different_items_share_it_and_once_for_the_same_items(spark):
+    rows = [(item, [-7, item << 56, item // 2 << 55 | 1, item // 2 << 54 | 2]) for item in range(1, 101)] * 2
     keyed = spark.createDataFrame(rows, "item long, keys array<long>").repartition(5)
     buckets = shared_buckets(keyed, lambda batch: unpacked(batch["keys"]), total_keys=10**7)
-    expected = [(-7, item) for item in range(1, 41)] + [((item // 2 + 60) << 55 | 1, item) for item in range(2, 40)]
-    assert rows_of(buckets, "key", "item") == expected
+    members = buckets.groupBy("key").agg(F.sort_array(F.collect_list("item")).alias("items"))
+    assert rows_of(members, "items") == [(list(range(1, 101)),), *(([item, item + 1],) for item in range(2, 100, 2))]
 
 
 def test_a_group_of_near_copies_is_verified_in_small_tiles_and_in_proportion_to_its_size(spark, configure, monkeypatch):
