@@ -22,13 +22,13 @@ def local_roots(count: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
 
 
 def component_roots(links: DataFrame) -> DataFrame:
-    """For links from an ``item`` to a smaller ``root``, the final ``root`` of every item that is not one itself.
+    """For links between an ``item`` and a ``root``, the final ``root`` of every item that is not one itself.
 
     In each round an item keeps its smallest root as its parent and skips to that one's parent (path halving), while
     its other roots are linked to the parent (union). So the links never multiply, and a chain takes a logarithmic
     number of rounds. Each round is written to the shared folder, and the members of a large component are sliced.
     """
-    links = links.where("root < item").select("item", "root")
+    links = links.where("root != item").selectExpr("greatest(item, root) AS item", "least(item, root) AS root")
     while True:
         parents = links.groupBy("item").agg(F.min("root").alias("parent"))
         followed = sliced_join(links, parents.toDF("root", "onward"), ["root"], ["item"]).join(parents, "item")

@@ -11,7 +11,8 @@ from panelcast.llm.buckets import shared_buckets
 from panelcast.llm.corpus import doc_id, let, stored, whole_text
 from panelcast.llm.minhash import MinHash
 from panelcast.llm.shingles import Shingling
-from panelcast.llm.similarity import Jaccard, item_of, similarity_classes, with_first_of_class
+from panelcast.llm.similarity import item_of, similarity_classes, with_first_of_class
+from panelcast.llm.verification import Jaccard
 
 # Finds 99.98% of the pairs with a similarity of 0.8, and all but one in ten million at 0.9.
 DOCUMENT_MINHASH = MinHash(Shingling(5), bands=22, rows=5)

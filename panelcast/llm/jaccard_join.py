@@ -12,7 +12,8 @@ from panelcast.llm.buckets import shared_buckets
 from panelcast.llm.corpus import boxed, doc_id, doc_key, parts_for, stored, task_per_number, whole_text
 from panelcast.llm.prefixes import frequency_levels, prefix_keys
 from panelcast.llm.shingles import Shingling
-from panelcast.llm.similarity import Jaccard, item_of, similarity_classes, with_first_of_class
+from panelcast.llm.similarity import item_of, similarity_classes, with_first_of_class
+from panelcast.llm.verification import Jaccard
 
 _BUNDLE_BYTES = 6 * 2**20
 _ROW_BYTES = 64

@@ -7,7 +7,8 @@ from panelcast.llm.buckets import shared_buckets
 from panelcast.llm.corpus import boxed, doc_id, doc_key, let, stored, whole_text
 from panelcast.llm.minhash import MinHash
 from panelcast.llm.shingles import Shingling
-from panelcast.llm.similarity import Jaccard, item_of, similarity_classes, with_first_of_class
+from panelcast.llm.similarity import item_of, similarity_classes, with_first_of_class
+from panelcast.llm.verification import Jaccard
 
 # Finds 99.2% of the pairs with a similarity of 0.8, and 99.95% at 0.85.
 LINE_MINHASH = MinHash(Shingling(5, of_characters=True), bands=16, rows=6)

@@ -1,36 +1,33 @@
-"""Verifying candidates by exact Jaccard similarity and grouping them, without ever listing pairs of texts.
+"""Grouping texts that share a signature key by their exact similarity, without ever listing pairs of texts.
 
-A distinct text is an *item*. Items that share a key are candidates, and the smallest item that one shares a key
-with is its *anchor*. The items of an anchor are cut into *blocks* of bounded size. First each block is compared
-with itself, then each two blocks that share a key are compared on the items that have such a key. Such a *tile* is
-one matrix product inside a task, and yields a spanning forest of its links rather than the links.
+A distinct text is an *item*, and items that share a key are candidates. An item's *anchor* is the most central of
+the items that it shares a key with: the one whose keys have the most holders, such as the original of some copies.
+Candidates are verified in two passes, in tiles of bounded size:
+
+1. The items of each anchor are compared with each other. A large group is split into small tiles instead, each with
+   the anchor as a guest. In a group of near copies that connects almost every item to the anchor.
+2. The items are cut into *blocks*, those connected to their anchor apart from the strays. Each two blocks that share
+   a key make a tile, of the items that have such a key and are not yet known to be connected.
+
+So no link is lost, and yet a group of near copies costs time in proportion to its size. Only candidates that turn
+out too unlike to be connected have to be compared with everything that they share a key with.
 """
 
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
-from fractions import Fraction
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelcast.llm.arrays import Ragged, run_bounds, stretches
-from panelcast.llm.components import component_roots, local_roots
+from panelcast.llm.components import component_roots
 from panelcast.llm.corpus import WORD, stored
-from panelcast.llm.shingles import Shingling
+from panelcast.llm.verification import LEAST_TEXT_BYTES, Jaccard, verify_tiles
 from panelcast.operators.joins import sliced_join
 
-# The session setting for the bytes of text in a block, with its default. An item counts as _LEAST_BYTES at least.
+# The session setting for the bytes of text on one side of a tile, with its default.
 BLOCK_BYTES = ("spark.panelcast.blockBytes", str(2**20))
-_LEAST_BYTES = 1024
-_BYTES_AT_ONCE = 2**20
-_MATRIX_CELLS = 2**22
+_FIRST_TILE_ITEMS = 64
+_BLOCK_ITEMS = 1024
 _BITMAP_WORDS = 2**16
-# Most tiles are two or three short texts. As many of them as have this many shingles share one matrix product.
-_SHINGLES_PER_PRODUCT = 8000
-_ITEM_SHINGLES = 100
 
 
 def item_of(text: Column) -> Column:
@@ -38,87 +35,9 @@ def item_of(text: Column) -> Column:
     return F.when(text.rlike(WORD), F.xxhash64(text)).alias("item")
 
 
-@dataclass(frozen=True)
-class Jaccard:
-    """Two texts are linked when their sets of shingles have a Jaccard similarity of ``threshold`` or more."""
-
-    shingling: Shingling
-    threshold: float
-
-    def __post_init__(self):
-        if not 0 < self.threshold <= 1:
-            raise ValueError("the similarity threshold must be above 0 and at most 1")
-
-    @property
-    def ratio(self) -> Fraction:
-        """The threshold as a fraction, so that a similarity right on it is decided in whole numbers."""
-        return Fraction(self.threshold).limit_denominator(1_000_000)
-
-
-def _overlaps(sets: Ragged, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """How many values each ``left`` set has in common with each different ``right`` set."""
-    _, value_of, holders = np.unique(sets.values, return_inverse=True, return_counts=True)
-    is_common = holders > 1
-    counted = is_common[value_of]
-    rows, columns = sets.row_numbers[counted], (np.cumsum(is_common) - 1)[value_of[counted]]
-    count, common = len(sets.offsets) - 1, np.count_nonzero(is_common)
-    overlaps, width = np.zeros((len(left), len(right)), np.int64), max(1, _MATRIX_CELLS // count)
-    for first in range(0, common, width):
-        inside = (columns >= first) & (columns < first + width)
-        holds = np.zeros((count, min(width, common - first)), np.float32)
-        holds[rows[inside], columns[inside] - first] = 1
-        overlaps += (holds[left] @ holds[right].T).astype(np.int32)
-    return overlaps
-
-
-def _verify(tiles: pa.Table, jaccard: Jaccard) -> pa.RecordBatch:
-    """Compare the two sides of each tile, or all its items if it has one side. Rows are sorted by tile and item."""
-    sets, is_left = jaccard.shingling.sets(tiles), tiles["is_left"].to_numpy()
-    names, items, copies = (tiles[column].to_numpy() for column in ("tile", "item", "copies"))
-    (above, below), sizes, links = jaccard.ratio.as_integer_ratio(), sets.sizes, []
-    bounds = run_bounds(names)
-    for some_tiles in stretches(np.diff(sets.offsets[bounds] + _ITEM_SHINGLES * bounds), _SHINGLES_PER_PRODUCT):
-        first, end = bounds[list(some_tiles)]
-        left, right = np.flatnonzero(is_left[first:end]), np.flatnonzero(~is_left[first:end])
-        right = right if len(right) else left
-        overlaps = _overlaps(sets.between(first, end), left, right)
-        left, right = left + first, right + first
-        one, other = np.nonzero((above + below) * overlaps >= above * (sizes[left, None] + sizes[right]))
-        one, other = left[one], right[other]
-        once = (names[one] == names[other]) & ((one < other) | ~is_left[other])
-        links.append((one[once], other[once]))
-    one, other = map(np.concatenate, zip(*links))
-    linked = np.bincount(one, copies[other], len(items)) + np.bincount(other, copies[one], len(items))
-    roots = items[local_roots(len(items), one, other)]
-    return pa.record_batch({"tile": names, "item": items, "root": roots, "n_links": linked.astype(np.int64)})
-
-
-def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Regroup rows that are sorted by tile into tables of moderate size, none of which ends within a tile."""
-    unfinished = []
-    for batch in batches:
-        rows = pa.Table.from_batches([*unfinished, batch])
-        starts = run_bounds(rows["tile"].to_numpy())[:-1]
-        sizes = np.maximum(pc.binary_length(rows["text"]).to_numpy(), _LEAST_BYTES)
-        for first, end in stretches(np.add.reduceat(sizes, starts)[:-1], _BYTES_AT_ONCE):
-            yield rows[starts[first] : starts[end]]
-        unfinished = rows[starts[-1] :].to_batches()
-    if unfinished:
-        yield pa.Table.from_batches(unfinished)
-
-
-def _verified(tiles: DataFrame, jaccard: Jaccard) -> DataFrame:
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_verify(some, jaccard) for some in _whole_tiles(batches))
-
-    rows = tiles.select("tile", "is_left", "item", "copies", "text")
-    in_order = rows.repartition("tile").sortWithinPartitions("tile", "item")
-    return stored(in_order.mapInArrow(verify, "tile bigint, item bigint, root bigint, n_links bigint"))
-
-
-def _with_group_value(rows: DataFrame, key: str, aggregate: Column) -> DataFrame:
-    """Give each row an aggregate over its group, as a window would, but with the items of a large group sliced."""
-    groups = rows.groupBy(key).agg(aggregate, F.count("*").alias("count"))
+def _with_group_values(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
+    """Give each row aggregates over its group, as a window would, but with the items of a large group sliced."""
+    groups = rows.groupBy(key).agg(*aggregates, F.count("*").alias("count"))
     return sliced_join(rows, groups.drop("count"), [key], ["item"], "inner", counts=groups)
 
 
@@ -129,41 +48,62 @@ def _possibly_among(rows: DataFrame, items: DataFrame) -> DataFrame:
     return rows.select("*", word).join(bitmap, "word").where(F.col("bits").bitwiseAND(bit) != 0)
 
 
+def _anchors(buckets: DataFrame) -> DataFrame:
+    """Each item's ``anchor``. A fraction of the item's own hash breaks ties in centrality."""
+    sized = _with_group_values(buckets, "key", F.count("*").alias("holders"))
+    centrality = F.sum("holders").over(Window.partitionBy("item")) - F.col("item") / 2.0**64
+    rated = stored(sized.select("key", "item", centrality.alias("centrality")))
+    met = _with_group_values(rated, "key", F.expr("max_by(item, centrality) AS hub"), F.expr("max(centrality) AS best"))
+    return met.groupBy("item").agg(F.max_by("hub", "best").alias("anchor"))
+
+
 def _candidates(texts: DataFrame, buckets: DataFrame) -> DataFrame:
     """One row per item that shares a key: its ``text`` and ``bytes``, its number of ``copies`` and its ``anchor``."""
-    met = _with_group_value(buckets, "key", F.min("item").alias("anchor"))
     return stored(
         _possibly_among(texts, buckets)
         .groupBy("item")
         .agg(F.first("text").alias("text"), F.count("*").alias("copies"))
-        .join(met.groupBy("item").agg(F.min("anchor").alias("anchor")), "item")
-        .withColumn("bytes", F.greatest(F.octet_length("text"), F.lit(_LEAST_BYTES)))
+        .join(_anchors(buckets), "item")
+        .withColumn("bytes", F.greatest(F.octet_length("text"), F.lit(LEAST_TEXT_BYTES)))
+    )
+
+
+def _in_blocks(items: DataFrame, group: Column, most_items: int) -> DataFrame:
+    """Cut each group of items into a number of ``blocks`` of bounded size, and give each item its ``block``."""
+    block_bytes = int(items.sparkSession.conf.get(*BLOCK_BYTES))
+    blocks = F.ceil(F.greatest(F.sum("bytes") / block_bytes, F.count("*") / most_items)).alias("blocks")
+    rows = _with_group_values(items.withColumn("group", group), "group", blocks)
+    return rows.withColumn("block", F.xxhash64("group", F.pmod("item", "blocks")))
+
+
+def _first_tiles(candidates: DataFrame) -> DataFrame:
+    """The tiles of the first pass. Each item is told whether it ``is_guest``, and whether the group ``is_split``."""
+    rows = _in_blocks(candidates, F.col("anchor"), _FIRST_TILE_ITEMS).selectExpr(
+        "block AS tile",
+        "blocks > 1 AS is_split",
+        "posexplode(IF(blocks > 1, array(item, anchor), array(item))) AS (place, item)",
+    )
+    return rows.groupBy("tile", "is_split", "item").agg(
+        F.expr("min(place) > 0 AS is_guest"), F.expr("max(place) > 0 AS leads"), F.lit(0).alias("side")
     )
 
 
-def _blocks(candidates: DataFrame, with_anchor: bool) -> DataFrame:
-    """The candidates with their block as ``tile``. ``with_anchor`` adds the anchor to each block of a split group."""
-    block_bytes = int(candidates.sparkSession.conf.get(*BLOCK_BYTES))
-    blocks = F.ceil(F.sum("bytes") / block_bytes).alias("blocks")
-    rows = _with_group_value(candidates.select("item", "anchor", "bytes"), "anchor", blocks)
-    rows = rows.withColumn("tile", F.xxhash64("anchor", F.pmod("item", "blocks")))
-    if with_anchor:
-        both = F.when(F.col("blocks") > 1, F.array("item", "anchor")).otherwise(F.array("item"))
-        rows = rows.select("tile", F.explode(both).alias("item")).distinct()
-    return rows.select("tile", "item", F.lit(True).alias("is_left")).join(candidates, "item")
+def _blocks(first_pass: DataFrame) -> DataFrame:
+    """Each item's ``block`` in the second pass. A group that was not split stays one block."""
+    group = F.expr("xxhash64(anchor, is_split AND root = anchor)")
+    return _in_blocks(first_pass.where("NOT is_guest"), group, _BLOCK_ITEMS).select("item", "block", "root", "is_split")
 
 
-def _rosters(buckets: DataFrame, within_blocks: DataFrame, skip_connected: bool) -> DataFrame:
+def _rosters(buckets: DataFrame, blocks: DataFrame, skip_connected: bool) -> DataFrame:
     """The ``items`` of each key in each ``block``.
 
     With ``skip_connected``, those that are already connected to the key's most common root are listed apart, as
     ``is_settled``: they need no comparing with each other. A key that has no other items is left out.
     """
-    members = buckets.join(within_blocks.withColumnRenamed("tile", "block"), "item")
-    items = F.collect_set("item").alias("items")
+    members, items = buckets.join(blocks, "item"), F.collect_set("item").alias("items")
     if not skip_connected:
-        return stored(members.groupBy("key", "block").agg(items).withColumn("is_settled", F.lit(False)))
-    by_root = stored(members.groupBy("key", "block", "root").agg(items))
+        return stored(members.groupBy("key", "block", "is_split").agg(items).withColumn("is_settled", F.lit(False)))
+    by_root = stored(members.groupBy("key", "block", "is_split", "root").agg(items))
     leaders = (
         by_root.groupBy("key", "root")
         .agg(F.sum(F.size("items")).alias("members"))
@@ -173,41 +113,48 @@ def _rosters(buckets: DataFrame, within_blocks: DataFrame, skip_connected: bool)
     )
     return (
         sliced_join(by_root, leaders, ["key"], ["block"], "inner")
-        .groupBy("key", "block", (F.col("root") == F.col("leader")).alias("is_settled"))
+        .groupBy("key", "block", "is_split", (F.col("root") == F.col("leader")).alias("is_settled"))
         .agg(F.flatten(F.collect_list("items")).alias("items"))
     )
 
 
-def _block_pairs(rosters: DataFrame, candidates: DataFrame) -> DataFrame:
-    """The tiles of two blocks that share a key, each with the items that have to meet the other block."""
-    receives = F.when(F.col("is_settled"), F.lit([False])).otherwise(F.lit([False, True]))
-    partners = rosters.select("key", F.col("block").alias("partner"), F.explode(receives).alias("is_settled"))
+def _second_tiles(rosters: DataFrame) -> DataFrame:
+    """The tiles of two blocks that share a key, or of a block with itself, each with the items that have to meet."""
+    meets = F.when(F.col("is_settled"), F.lit([False])).otherwise(F.lit([False, True]))
+    partners = rosters.select("key", F.col("block").alias("partner"), F.explode(meets).alias("is_settled"))
     return (
         rosters.join(partners, ["key", "is_settled"])
-        .where("block != partner")
+        .where("block != partner OR is_split")
         .groupBy("block", "partner")
         .agg(F.array_distinct(F.flatten(F.collect_set("items"))).alias("items"))
-        .select(
-            F.xxhash64(F.least("block", "partner"), F.greatest("block", "partner")).alias("tile"),
-            (F.col("block") < F.col("partner")).alias("is_left"),
-            F.explode("items").alias("item"),
+        .selectExpr(
+            "xxhash64(least(block, partner), greatest(block, partner)) AS tile",
+            "int(block > partner) - int(block < partner) AS side",
+            "explode(items) AS item",
+            "false AS leads",
         )
-        .join(candidates, "item")
     )
 
 
+def _verified(tiles: DataFrame, candidates: DataFrame, jaccard: Jaccard) -> DataFrame:
+    rows = sliced_join(stored(tiles), candidates, ["item"], ["tile"], "inner")
+    return stored(verify_tiles(rows, jaccard))
+
+
 def similarity_classes(texts: DataFrame, buckets: DataFrame, jaccard: Jaccard, count_links: bool = False) -> DataFrame:
     """The ``root`` of each candidate ``item``, over every link between two items that share a key.
 
     ``texts`` has an ``item`` and a ``text`` for each copy; copies are merged before any shuffle. With ``count_links``,
-    ``n_links`` is the number of copies of the other items that an item is linked to, which takes all tiles of a group
-    of near copies. Without it ``n_links`` is null, items that the anchor already connects are not compared again, and
-    such a group costs time in proportion to its size.
+    ``n_links`` is the number of copies of the other items that an item is linked to, for which even connected items
+    have to be compared. Without it ``n_links`` is null.
     """
     candidates = _candidates(texts, buckets)
-    within_blocks = _verified(_blocks(candidates, with_anchor=not count_links), jaccard)
-    rosters = _rosters(buckets, within_blocks, skip_connected=not count_links)
-    forests = within_blocks.union(_verified(_block_pairs(rosters, candidates), jaccard))
+    first_pass = _verified(_first_tiles(candidates), candidates, jaccard)
+    rosters = _rosters(buckets, _blocks(first_pass), skip_connected=not count_links)
+    second_pass = _verified(_second_tiles(rosters), candidates, jaccard)
+    # The second pass finds the links of a split group again.
+    forests = first_pass.selectExpr("item", "root", "IF(is_split, 0, n_links) AS n_links")
+    forests = forests.union(second_pass.select(forests.columns))
     n_links = F.sum("n_links") if count_links else F.lit(None).cast("bigint")
     items = forests.groupBy("item").agg(n_links.alias("n_links"))
     return items.join(component_roots(forests), "item", "left").withColumn("root", F.coalesce("root", "item"))
@@ -228,7 +175,7 @@ def with_first_of_class(rows: DataFrame, classes: DataFrame, order: Sequence[str
         .where("count > 1 OR root IS NOT NULL")
         .withColumns({"root": F.coalesce("root", "item"), "n_links": F.expr("coalesce(n_links, 0) + count - 1")})
     )
-    found = _with_group_value(items, "root", F.min("earliest").alias("first")).select("item", "first", "n_links")
+    found = _with_group_values(items, "root", F.min("earliest").alias("first")).select("item", "first", "n_links")
     first = F.coalesce("first", place)
     return sliced_join(rows, found, ["item"], order, counts=items).withColumns(
         {"first": first, "is_first": first == place, "n_links": F.coalesce("n_links", F.lit(0))}

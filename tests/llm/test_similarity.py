@@ -9,8 +9,10 @@ from panelcast.llm import similarity
 from panelcast.llm.arrays import unpacked
 from panelcast.llm.buckets import shared_buckets
 from panelcast.llm.components import component_roots, local_roots
-from panelcast.llm.fingerprints import near_duplicates
-from tests.llm.support import TINY_BLOCKS, documents, prose, smallest_connected
+from panelcast.llm.shingles import Shingling
+from panelcast.llm.similarity import similarity_classes
+from panelcast.llm.verification import Jaccard
+from tests.llm.support import prose, smallest_connected
 from tests.support.compare import rows_of
 
 
@@ -38,12 +40,20 @@ def test_a_bucket_is_kept_only_if_different_items_share_it_and_once_for_the_same
     assert rows_of(members, "items") == [(list(range(1, 101)),), *(([item, item + 1],) for item in range(2, 100, 2))]
 
 
-def test_a_group_of_near_copies_is_verified_in_small_tiles_and_in_proportion_to_its_size(spark, configure, monkeypatch):
-    configure(TINY_BLOCKS)
-    verified, tiles = similarity._verified, []
-    monkeypatch.setattr(similarity, "_verified", lambda *given: tiles.append(verified(*given)) or tiles[-1])
-    docs = documents(spark, [(number, f"{prose(1, 150)} end{number}") for number in range(600)])
-    assert rows_of(near_duplicates(docs).select("class_id").distinct(), "class_id") == [(0,)]
-    sizes = tiles[0].union(tiles[1]).groupBy("tile").count()
-    total, largest = sizes.agg(F.sum("count"), F.max("count")).first()
-    assert total < 2 * 600 and largest < 20
+def test_a_group_of_near_copies_with_strays_is_verified_in_small_tiles_and_in_proportion_to_its_size(
+    spark, configure, monkeypatch
+):
+    configure({"spark.panelcast.blockBytes": str(40 * 1024)})
+    verified, passes = similarity._verified, []
+    monkeypatch.setattr(similarity, "_verified", lambda *given: passes.append(verified(*given)) or passes[-1])
+    # Each copy is similar enough to the original, but not to another copy.
+    original, strays = prose(1, 44), range(0, 3000, 101)
+    rows = {item: f"{original} end{item} and five more words here" for item in range(3000)}
+    rows |= {1500: original, **{item: prose(item, 44) for item in strays}}
+    texts = spark.createDataFrame(list(rows.items()), "item long, text string")
+    buckets = texts.selectExpr("explode(IF(item = 1500, array(0L, 1L, 2L), array(item % 3))) AS key", "item")
+    classes = similarity_classes(texts, buckets, Jaccard(Shingling(5), 0.8))
+    assert rows_of(classes, "item", "root") == [(item, item if item in strays else 1) for item in range(3000)]
+    for tiles in passes:
+        total, largest = tiles.groupBy("tile").count().agg(F.sum("count"), F.max("count")).first()
+        assert total < 2 * 3000 and largest < 100
