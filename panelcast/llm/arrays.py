@@ -82,6 +82,11 @@ def text_slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) ->
             yield batch.slice(first, end - first)
 
 
+def one_per_item(rows: pa.RecordBatch) -> pa.RecordBatch:
+    """The first row of each value of the column ``item``."""
+    return rows.take(np.unique(rows["item"].to_numpy(), return_index=True)[1])
+
+
 def shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
     """The shard of each unsigned 64-bit hash. Sorted hashes give sorted shards."""
     return (((hashes >> np.uint64(32)) * np.uint64(shards)) >> np.uint64(32)).astype(np.int64)

@@ -6,8 +6,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from panelcast.llm.arrays import Ragged, parcels, run_bounds, shard_of, unpacked
-from panelcast.llm.corpus import parts_for, stored, task_per_number
+from panelcast.llm.arrays import Ragged, one_per_item, parcels, run_bounds, shard_of, unpacked
+from panelcast.llm.corpus import dealt_in_turn, shards_for, stored
 from panelcast.llm.shingles import scrambled
 
 # What one task sorts at a time, before and after the shuffle. An entry is a key and an item: 16 bytes.
@@ -62,21 +62,21 @@ def shared_buckets(rows: DataFrame, keys_of: Callable[[pa.RecordBatch], Ragged],
     ``total_keys`` is about how many keys the rows have between them, and sets the number of shards. A key's shard
     gets a few entries from each batch, however many items have the key, so a crowded bucket never meets in one task.
     """
-    shards = parts_for(total_keys, _ENTRIES_AT_ONCE)
+    shards = shards_for(total_keys, _ENTRIES_AT_ONCE)
+    at_once = max(_ENTRIES_AT_ONCE, total_keys // shards)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         entries, waiting = [], 0
-        for batch in batches:
-            items, firsts = np.unique(batch["item"].to_numpy(), return_index=True)
-            keys = keys_of(batch.take(firsts))
-            entries.append((keys.values.view(np.int64), np.repeat(items, keys.sizes)))
+        for batch in map(one_per_item, batches):
+            keys = keys_of(batch)
+            entries.append((keys.values.view(np.int64), np.repeat(batch["item"].to_numpy(), keys.sizes)))
             waiting += len(keys.values)
-            if waiting >= _ENTRIES_AT_ONCE:
+            if waiting >= at_once:
                 yield from _deal(entries, shards)
                 entries, waiting = [], 0
         if waiting:
             yield from _deal(entries, shards)
 
     dealt = rows.mapInArrow(deal, "shard bigint, keys array<bigint>, items array<bigint>, is_known boolean")
-    shared = task_per_number(dealt, "shard", shards).applyInArrow(_keep_shared, "key bigint, item bigint")
-    return stored(shared.distinct())
+    by_shard = dealt_in_turn(dealt, "shard", shards).groupBy("shard")
+    return stored(by_shard.applyInArrow(_keep_shared, "key bigint, item bigint").distinct())

@@ -1,8 +1,9 @@
 """Column expressions and joins that the corpus operators share."""
 
+import math
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.sources.scratch import materialise
@@ -11,6 +12,7 @@ from panelcast.sources.tables import table_path
 WORD = r"[^\x20\x09-\x0D]+"
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_LEAST_PARCEL_ENTRIES = 32
 
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -62,6 +64,15 @@ def parts_for(amount: int | None, per_part: int) -> int:
     return max(1, -(-(amount or 0) // per_part))
 
 
-def task_per_number(rows: DataFrame, column: str, count: int) -> GroupedData:
-    """Group by a column of the numbers below ``count``, each in a task of its own, whatever the session's settings."""
-    return rows.withColumn(column, F.col(column).cast("int")).repartitionById(count, column).groupBy(column)
+def shards_for(entries: int | None, per_shard: int) -> int:
+    """The number of shards in an exchange in which each of as many senders has one parcel of entries for each shard.
+
+    Beyond billions of entries, shards grow with the square root of the total, or parcels would shrink to single rows.
+    """
+    return min(parts_for(entries, per_shard), 1 + math.isqrt((entries or 0) // _LEAST_PARCEL_ENTRIES))
+
+
+def dealt_in_turn(rows: DataFrame, column: str, count: int) -> DataFrame:
+    """Partition by a column of the numbers below ``count``. Hashing would give some tasks several and others none."""
+    tasks = min(count, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return rows.withColumn(column, F.col(column).cast("int")).repartitionById(tasks, column)

@@ -1,34 +1,44 @@
 """An exact self-join of documents on the Jaccard similarity of their word shingles, by token-combination prefixes."""
 
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from panelcast.llm.arrays import Ragged, parcels, shard_of, unpacked
+from panelcast.llm.arrays import Ragged, one_per_item, parcels, shard_of, unpacked
 from panelcast.llm.buckets import shared_buckets
-from panelcast.llm.corpus import boxed, doc_id, doc_key, parts_for, stored, task_per_number, whole_text
+from panelcast.llm.corpus import boxed, dealt_in_turn, doc_id, doc_key, shards_for, stored, whole_text
 from panelcast.llm.prefixes import frequency_levels, prefix_keys
 from panelcast.llm.shingles import Shingling
 from panelcast.llm.similarity import item_of, similarity_classes, with_first_of_class
 from panelcast.llm.verification import Jaccard
+from panelcast.operators.joins import sliced_join
 
-_BUNDLE_BYTES = 6 * 2**20
+_BUNDLE_SHINGLES = 2**20
+_BYTES_PER_SHINGLE = 6
 _ROW_BYTES = 64
 _ROW_ORDER = ("doc_id", "doc_key")
 
 
-def _with_prefix_keys(texts: DataFrame, jaccard: Jaccard) -> DataFrame:
-    """Replace each row's text by ``n_shingles`` and the ``keys`` of its prefix.
+def _bundles(texts: DataFrame, count: int) -> GroupedData:
+    """The distinct texts, dealt evenly into bundles. Copies are dropped both before the shuffle and after it."""
+    thinned = texts.mapInArrow(partial(map, one_per_item), "item bigint, text string")
+    dealt = dealt_in_turn(thinned.withColumn("bundle", F.pmod("item", F.lit(count))), "bundle", count)
+    return dealt.dropDuplicates(["bundle", "item"]).groupBy("bundle")
 
-    A prefix needs the frequency of each shingle in the whole corpus. Documents are dealt into bundles, each bundle
-    sends its distinct shingles with their counts to the shingles' shards, and gets a byte back for each in the same
-    order. A shingle that all documents have is so sent once per bundle, and no document id travels with it. Within a
-    shard, shingles are told apart by 32 bits only: a collision changes the order of tokens, on which no link depends.
+
+def _with_prefix_keys(texts: DataFrame, total_bytes: int, jaccard: Jaccard) -> DataFrame:
+    """For each distinct ``item`` of the texts, ``n_shingles`` and the ``keys`` of its prefix.
+
+    A prefix needs the frequency of each shingle in the whole corpus. Each bundle of texts sends its distinct shingles
+    with their counts to the shingles' shards, and gets a byte back for each in the same order. A shingle that all
+    texts have is so sent once per bundle, and no document id travels with it. Within a shard, shingles are told apart
+    by 32 bits only: a collision changes the order of tokens, on which no link depends.
     """
-    shards = parts_for(texts.agg(F.sum(F.octet_length("text") + _ROW_BYTES)).first()[0], _BUNDLE_BYTES)
+    shards = shards_for(total_bytes // _BYTES_PER_SHINGLE, _BUNDLE_SHINGLES)
 
     def ask(bundle: pa.Table) -> pa.Table:
         shingles, counts = np.unique(jaccard.shingling.sets(bundle).values, return_counts=True)
@@ -48,50 +58,58 @@ def _with_prefix_keys(texts: DataFrame, jaccard: Jaccard) -> DataFrame:
         levels = unpacked(answers.sort_by("shard")["levels"]).values[shingle_of]
         keys = [prefix_keys(sets.values[a:b], levels[a:b], threshold) for a, b in pairwise(sets.offsets.tolist())]
         keys = Ragged.of_sizes(np.concatenate(keys).view(np.int64), list(map(len, keys))).as_lists()
-        rows = {name: bundle[name] for name in (*_ROW_ORDER, "item")}
-        return pa.table({**rows, "n_shingles": sets.sizes, "keys": keys})
+        return pa.table({"item": bundle["item"], "n_shingles": sets.sizes, "keys": keys})
 
-    bundles = task_per_number(texts.withColumn("bundle", F.pmod("doc_key", F.lit(shards))), "bundle", shards)
+    bundles = _bundles(texts, shards)
     questions = bundles.applyInArrow(ask, "shard bigint, shingles array<int>, counts array<int>, sender int")
-    by_shard = task_per_number(questions, "shard", shards)
+    by_shard = dealt_in_turn(questions, "shard", shards).groupBy("shard")
     answers = by_shard.applyInArrow(answer, "sender int, shard int, levels array<tinyint>")
-    return bundles.cogroup(task_per_number(answers, "sender", shards)).applyInArrow(
-        sign, "doc_id bigint, doc_key bigint, item bigint, n_shingles bigint, keys array<bigint>"
-    )
+    by_sender = dealt_in_turn(answers, "sender", shards).groupBy("sender")
+    return bundles.cogroup(by_sender).applyInArrow(sign, "item bigint, n_shingles bigint, keys array<bigint>")
 
 
-def _joined(docs: DataFrame, shingle_words: int, threshold: float, count_links: bool) -> DataFrame:
+def _joined(docs: DataFrame, shingle_words: int, threshold: float, count_links: bool) -> tuple[DataFrame, DataFrame]:
+    """Each row with the ``first`` of its component, and the ``n_shingles`` of each ``item``."""
     if threshold < 0.5:
         raise ValueError("below a threshold of 0.5 a prefix is most of the set and filters nothing")
-    jaccard = Jaccard(Shingling(shingle_words), threshold)
-    texts = docs.select(doc_id(), doc_key(), item_of(whole_text()), whole_text())
-    rows = stored(_with_prefix_keys(texts, jaccard))
-    keyed = rows.where(F.size("keys") > 0).select("item", "keys")
-    buckets = shared_buckets(keyed, lambda batch: unpacked(batch["keys"]), keyed.agg(F.sum(F.size("keys"))).first()[0])
+    jaccard, item = Jaccard(Shingling(shingle_words), threshold), item_of(whole_text())
+    rows = stored(docs.select(doc_id(), doc_key(), item, (F.octet_length(whole_text()) + _ROW_BYTES).alias("bytes")))
+    texts = docs.select(item, whole_text()).where("item IS NOT NULL")
+    signed = stored(_with_prefix_keys(texts, rows.agg(F.sum("bytes")).first()[0] or 0, jaccard))
+    keyed = signed.where(F.size("keys") > 0).select("item", "keys")
+    total_keys = keyed.agg(F.sum(F.size("keys"))).first()[0] or 0
+    buckets = shared_buckets(keyed, lambda batch: unpacked(batch["keys"]), total_keys)
     classes = similarity_classes(texts, buckets, jaccard, count_links)
-    return with_first_of_class(rows.drop("keys"), classes, _ROW_ORDER)
+    return with_first_of_class(rows, classes, _ROW_ORDER), signed.drop("keys")
 
 
 def jaccard_components(
-    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, count_links: bool = True
+    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, count_links: bool = False
 ) -> DataFrame:
     """For each row: ``doc_id``, ``n_shingles``, ``component_id`` and, with ``count_links``, ``n_links``.
 
-    A document's set is its distinct shingles of ``shingle_words`` words, with A-Z in lower case; a shorter document
-    has one. Two documents are linked when their sets have a Jaccard similarity of ``threshold`` (0.5 or more) or
-    above. No link is missed or false, short of a collision of 64-bit hashes. ``component_id`` is the smallest id that
-    links lead to, null only if there is no other, and ``n_links`` the number of rows that a row is linked to. A text
-    without words is linked to nothing. Repeated rows are linked like any other copies.
+    A document's set is the distinct shingles of ``shingle_words`` words of its whole text, with A-Z in lower case; a
+    shorter document has one. Two documents are linked when their sets have a Jaccard similarity of ``threshold`` (0.5
+    or more) or above. No link is missed or false, short of a collision of 64-bit hashes. ``component_id`` is the
+    smallest id that links lead to, null only if there is no other, and ``n_links`` the number of rows that a row is
+    linked to. A null, empty or blank text is linked to nothing. Repeated rows are linked like any other copies. Other
+    columns are ignored, and no rows give no rows.
 
-    Exact copies cost nothing extra. Counting links compares all different texts in a group of near copies, spread
-    over tiles; turn it off for a corpus with groups of millions.
+    Exact copies are shingled and compared once. Components take time in proportion to the size of a group of near
+    copies, but counting links has to compare all its different texts, in tiles that are spread over the cluster.
     """
-    component_id = F.col("first.doc_id").alias("component_id")
-    rows = _joined(docs, shingle_words, threshold, count_links)
-    return rows.select("doc_id", "n_shingles", component_id, *(["n_links"] if count_links else []))
+    rows, sizes = _joined(docs, shingle_words, threshold, count_links)
+    sized = sliced_join(stored(rows), sizes, ["item"], _ROW_ORDER).fillna({"n_shingles": 0})
+    return sized.selectExpr("doc_id", "n_shingles", "first.doc_id AS component_id", *["n_links"] * count_links)
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
-    """One row of each component of ``jaccard_components``: that with the smallest id, once even if it is repeated."""
-    firsts = stored(_joined(docs, shingle_words, threshold, count_links=False).where("is_first").select("doc_key"))
-    return boxed(docs, doc_key()).dropDuplicates(["doc_key"]).join(firsts, "doc_key", "left_semi").select("document.*")
+    """One whole row of each component of ``jaccard_components``: that with the smallest id.
+
+    Of rows with the same id and text, the one stays whose other columns come first when they are written as text.
+    """
+    rows, _ = _joined(docs, shingle_words, threshold, count_links=False)
+    firsts = stored(rows.where("is_first").select("doc_key").distinct())
+    chosen = F.min_by("document", F.col("document").dropFields("text").cast("string")).alias("document")
+    once = boxed(docs, doc_key()).groupBy("doc_key").agg(chosen)
+    return once.join(firsts, "doc_key", "left_semi").select("document.*")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.llm.arrays import Ragged
-from panelcast.llm.corpus import doc_id, parts_for, stored, whole_text
+from panelcast.llm.corpus import dealt_in_turn, doc_id, parts_for, stored, whole_text
 from panelcast.llm.tokens import ID_FORMAT, Vocabulary
 
 
@@ -107,15 +107,13 @@ def pack_pieces(pieces: DataFrame, capacity: int, pieces_per_pool: int = 50_000)
     def pack(pool: pa.Table) -> pa.Table:
         pool = pool.sort_by([("length", "descending"), *((name, "ascending") for name in ("doc_id", "piece", "tag"))])
         sequences, offsets = best_fit(pool["length"].to_pylist(), capacity)
-        sequence_ids = (pool["pool"].to_numpy() << 32) + sequences
+        sequence_ids = (pool["pool"].to_numpy().astype(np.int64) << 32) + sequences
         return pa.table({"tag": pool["tag"], "sequence_id": sequence_ids, "offset": offsets})
 
-    pool = F.pmod(F.xxhash64("tag"), F.lit(parts_for(count, pieces_per_pool))).alias("pool")
-    places = (
-        numbered.select(pool, "tag", "row.doc_id", "row.piece", "row.length")
-        .groupBy("pool")
-        .applyInArrow(pack, "tag bigint, sequence_id bigint, offset bigint")
-    )
+    pools = parts_for(count, pieces_per_pool)
+    pool = F.pmod(F.xxhash64("tag"), F.lit(pools)).alias("pool")
+    lengths = dealt_in_turn(numbered.select(pool, "tag", "row.doc_id", "row.piece", "row.length"), "pool", pools)
+    places = lengths.groupBy("pool").applyInArrow(pack, "tag bigint, sequence_id bigint, offset bigint")
     return numbered.join(places, "tag").select("row.*", "sequence_id", "offset")
 
 

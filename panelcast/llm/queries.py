@@ -57,7 +57,7 @@ def quality_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's component and number of links, where a link is 90% similarity of three-word shingles."""
+    """Each document's component, where a link is 90% similarity of three-word shingles."""
     return jaccard_components(read_corpus(spark, data_dir), shingle_words=3, threshold=0.9)
 
 

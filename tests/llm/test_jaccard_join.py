@@ -9,10 +9,14 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from panelcast.llm import jaccard_join
+from panelcast.llm.corpus import read_corpus, whole_text
 from panelcast.llm.jaccard_join import drop_near_duplicates, jaccard_components
 from panelcast.llm.prefixes import prefix_keys
 from panelcast.llm.queries import similar_documents
+from panelcast.llm.queries_sql import SIMILARITY_COMPONENTS
 from panelcast.llm.shingles import Shingling
+from panelcast.llm.similarity import item_of
 from tests.llm.support import (
     ODD_TEXTS,
     TINY_BLOCKS,
@@ -25,7 +29,7 @@ from tests.llm.support import (
     with_clashing_columns,
     word_shingles,
 )
-from tests.support.compare import rows_of
+from tests.support.compare import assert_same_rows, rows_of, run_sql
 
 COLUMNS = ("doc_id", "n_shingles", "component_id", "n_links")
 
@@ -80,7 +84,8 @@ def test_components_and_links_equal_those_of_all_pairs_when_groups_span_many_blo
     spark, as_if_huge, configure, width, threshold
 ):
     configure(TINY_BLOCKS)
-    found = jaccard_components(with_clashing_columns(documents(spark, enumerate(families()))), width, float(threshold))
+    docs = with_clashing_columns(documents(spark, enumerate(families())))
+    found = jaccard_components(docs, width, float(threshold), count_links=True)
     assert rows_of(found, *COLUMNS) == brute_force(families(), width, threshold)
 
 
@@ -102,15 +107,29 @@ def test_null_and_repeated_ids_and_a_similarity_right_on_the_threshold(spark):
     nine, ten = "a b c d e f g h i", "A B C D E F G H I J"
     docs = documents(spark, [(None, nine), (5, ten), (5, ten), (5, "other"), (None, "alone"), (6, "a b c d e f g h k")])
     expected = [(None, 9, 5, 2), (5, 10, 5, 2), (5, 10, 5, 2), (5, 1, 5, 0), (None, 1, None, 0), (6, 9, 6, 0)]
-    assert Counter(map(tuple, jaccard_components(docs, 1, 0.9).collect())) == Counter(expected)
+    assert Counter(map(tuple, jaccard_components(docs, 1, 0.9, count_links=True).collect())) == Counter(expected)
     assert rows_of(drop_near_duplicates(docs, 1, 0.9), "text") == [(ten,), ("a b c d e f g h k",), ("alone",), ("other",)]
 
 
 @pytest.mark.parametrize("texts", [[], [None, ""]])
 def test_a_corpus_without_words_has_no_links(spark, texts):
-    assert rows_of(jaccard_components(documents(spark, enumerate(texts))), *COLUMNS) == brute_force(texts, 5, "0.8")
+    found = jaccard_components(documents(spark, enumerate(texts)), count_links=True)
+    assert rows_of(found, *COLUMNS) == brute_force(texts, 5, "0.8")
 
 
 def test_the_supplied_documents_match_all_pairs(spark, small_dir):
     texts = pq.read_table(f"{small_dir}/documents.parquet").sort_by("doc_id")["text"].to_pylist()
-    assert rows_of(similar_documents(spark, small_dir), *COLUMNS) == brute_force(texts, 3, "0.9")
+    found = jaccard_components(read_corpus(spark, small_dir), 3, 0.9, count_links=True)
+    assert rows_of(found, *COLUMNS) == brute_force(texts, 3, "0.9")
+
+
+def test_the_query_equals_its_sql(spark, medium_dir):
+    expected = run_sql(SIMILARITY_COMPONENTS, documents=pq.read_table(f"{medium_dir}/documents.parquet"))
+    assert assert_same_rows(similar_documents(spark, medium_dir), expected) > 0
+
+
+def test_a_row_that_is_most_of_the_table_is_shingled_once_and_stays_once(spark):
+    rows = [(None, prose(1, 50), "en", source) for source in "cab" * 1000] + [(1, prose(2, 50)), (2, prose(2, 50))]
+    texts = documents(spark, rows).select(item_of(whole_text()), "text")
+    assert sum(bundle["count"] for bundle in jaccard_join._bundles(texts, 4).count().collect()) == 2
+    assert rows_of(drop_near_duplicates(documents(spark, rows)), "doc_id", "source") == [(None, "a"), (1, "web")]
