@@ -86,12 +86,9 @@ def feature_drift(features: DataFrame, years: YearRange) -> DataFrame:
         statistics = {"values": F.count, "mean": F.avg, "stddev": F.stddev_samp}
         return [statistic(side).alias(f"{side}_{name}") for name, statistic in statistics.items()]
 
-    students = features.selectExpr(
-        f"array({', '.join(inputs)}) AS trained_on", f"array({', '.join(map(a_year_later, inputs))}) AS scored_on"
-    )
-    cells = students.selectExpr("posexplode(trained_on) AS (input, training)", "scored_on").selectExpr(
-        "input", "training", "scored_on[input] AS scoring"
-    )
+    # The array gets no column of its own: under a later filter, Spark would infer exponentially many facts about it.
+    pairs = ", ".join(f"struct(double({name}) AS training, double({a_year_later(name)}) AS scoring)" for name in inputs)
+    cells = features.selectExpr(f"posexplode(array({pairs})) AS (input, pair)").select("input", "pair.*")
     # An empty cell per input gives every input its row, even when there are no students.
     blanks = features.sparkSession.range(len(inputs), numPartitions=1).selectExpr("int(id) AS input")
     return (

@@ -1,6 +1,7 @@
 import os
 from collections.abc import Callable, Iterator
 
+import hypothesis
 import pytest
 from pyspark.sql import SparkSession
 
@@ -12,6 +13,10 @@ from tests.support.stopping import commit_or_stop
 
 pytest.register_assert_rewrite("tests.support.compare")
 
+# A first example pays for lazy imports, and any example may share the machine with Spark; no property is about time.
+hypothesis.settings.register_profile("untimed", deadline=None)
+hypothesis.settings.load_profile("untimed")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
