@@ -7,15 +7,16 @@ weights, by adding Gumbel noise to the log weights and taking the top k.
 See Xie, Santurkar, Ma and Liang, "Data Selection for Language Models via Importance Resampling", NeurIPS 2023.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.llm.arrays import Ragged, text_slices
-from panelcast.llm.corpus import boxed, doc_id, doc_key, stored, whole_text
+from panelcast.llm.corpus import doc_id, doc_key, stored, whole_text
 from panelcast.llm.shingles import WORDS_AND_PUNCTUATION, token_hashes, windows
 from panelcast.operators.ordering import number_rows
 
@@ -63,61 +64,111 @@ def log_ratios(target_counts: np.ndarray, raw_counts: np.ndarray, smoothing: flo
     return np.log(target_counts + uniform) - np.log(expected + uniform)
 
 
-def importance_weights(docs: DataFrame, target: DataFrame, buckets: int = 2**17, smoothing: float = 50) -> DataFrame:
-    """For each row, ``doc_id``, ``doc_key`` and the ``log_weight`` of its whole text against the texts of ``target``.
+def fit_log_weight(
+    docs: DataFrame, target: DataFrame, buckets: int = 2**17, smoothing: float = 50
+) -> Callable[[Column], Column]:
+    """Fit both models, and give the function from a whole text to its log importance weight.
 
     The raw model counts every document. A text without tokens has log weight 0, and so do all if the target has none.
-    Texts are never shuffled; what is collected and broadcast is one number per bucket.
+    What is collected and broadcast is one number per bucket.
     """
     ratios = log_ratios(feature_counts(target, buckets), feature_counts(docs, buckets), smoothing)
     model = docs.sparkSession.sparkContext.broadcast(ratios)
 
-    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in text_slices(batches):
-            weights = np.zeros(len(rows))
+    @F.arrow_udf("double")
+    def log_weight(texts: pa.Array) -> pa.Array:
+        weights, done = np.zeros(len(texts)), 0
+        for rows in text_slices([pa.record_batch({"text": texts.fill_null("")})]):
             for features in _features(rows["text"], buckets):
-                weights += np.bincount(features.row_numbers, model.value[features.values], len(rows))
-            yield pa.record_batch({"doc_id": rows["doc_id"], "doc_key": rows["doc_key"], "log_weight": weights})
+                evidence = model.value[features.values]
+                weights[done : done + len(rows)] += np.bincount(features.row_numbers, evidence, len(rows))
+            done += len(rows)
+        return pa.array(weights)
 
-    texts = docs.select(doc_id(), doc_key(), whole_text())
-    return texts.mapInArrow(weigh, "doc_id bigint, doc_key bigint, log_weight double")
+    return log_weight
 
 
-def gumbel_top_k(weights: DataFrame, share: float, seed: int = 0) -> DataFrame:
-    """Add a ``rank`` from 1 by log weight plus Gumbel noise, and ``kept`` for the first ``share`` of the rows.
+def with_gumbel_noise(log_weight: Column, key: Column, seed: int) -> Column:
+    """A score whose k highest values are a sample without replacement, in proportion to the weights.
 
-    The noise comes from a hash of the document and the ``seed``, so equal weights are ordered at random but alike in
-    every run. Repeats of a row get neighbouring ranks. The ranking is a distributed sort, so k can be of any size.
+    The noise comes from a hash of ``key`` and ``seed``, so equal weights are ordered at random but alike in every run.
     """
-    if not 0 <= share <= 1:
-        raise ValueError("the share to keep must be from 0 to 1")
-    weights = stored(weights)
-    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_key"), 12) + 0.5) / 2**52
-    in_order = weights.orderBy((F.col("log_weight") - F.log(-F.log(uniform))).desc(), "doc_key")
-    ranked = number_rows(in_order, F.spark_partition_id(), "rank", start=1)
-    return ranked.select(*weights.columns, "rank", (F.col("rank") <= round(share * weights.count())).alias("kept"))
+    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), key), 12) + 0.5) / 2**52
+    return log_weight - F.log(-F.log(uniform))
+
+
+def top_k(scored: DataFrame, k: int) -> DataFrame:
+    """Add a ``rank`` from 1 by falling ``score``, and ``kept`` up to rank ``k``. The sort is distributed."""
+    ranked = number_rows(scored.orderBy(F.desc("score"), "doc_key"), F.spark_partition_id(), "rank", start=1)
+    return ranked.withColumn("kept", F.col("rank") <= k)
+
+
+def best_cut(scores: np.ndarray, is_good: np.ndarray) -> float:
+    """A score that parts good examples from bad ones; below every score unless there are some of both to part.
+
+    The cut with the fewest errors may be drawn close to the good by one odd example. So lower cuts compete if their
+    errors are within a standard error of its own, and the one in the widest gap between two scores wins.
+    """
+    order = np.argsort(scores)
+    scores = scores[order]
+    errors = np.count_nonzero(~is_good) + np.cumsum(np.append(0, np.where(is_good[order], 1, -1)))
+    best = errors.argmin()
+    if best in (0, len(scores)):
+        return -np.inf
+    rivals = np.flatnonzero(errors[1 : best + 1] <= errors[best] + np.sqrt(errors[best] + 1))
+    below = rivals[np.diff(scores)[rivals].argmax()]
+    return float(scores[below : below + 2].mean())
+
+
+def _calibrated_k(scored: DataFrame, examples: DataFrame) -> int:
+    labelled = scored.join(examples, "doc_id").groupBy("doc_id", "is_good").agg(F.min("score").alias("score")).toArrow()
+    return scored.where(F.col("score") > best_cut(labelled["score"].to_numpy(), labelled["is_good"].to_numpy())).count()
+
+
+@dataclass(frozen=True)
+class Resampling:
+    """The input, the ``score`` of any of its rows as an expression, and the rows' ``ranking``."""
+
+    docs: DataFrame
+    score: Column
+    ranking: DataFrame
+
+    def report(self) -> DataFrame:
+        """For each input row: ``doc_id``, ``log_weight``, ``rank`` and whether it is ``kept``."""
+        return self.ranking.select("doc_id", "log_weight", "rank", "kept")
+
+    def documents(self) -> DataFrame:
+        """The kept rows with all their columns. The repeats of a row all stay if one of them does.
+
+        They are found by scoring again against the k-th score, so that no text is shuffled.
+        """
+        (lowest_kept,) = self.ranking.where("kept").agg(F.min("score")).first()
+        return self.docs.where(self.score >= F.lit(lowest_kept))
 
 
 def classify_quality(
-    docs: DataFrame, labels: DataFrame, share: float | None = None, most_targets: int = 200_000, seed: int = 0
-) -> DataFrame:
-    """For each row: ``doc_id``, ``doc_key``, ``log_weight``, ``rank`` and whether it is ``kept``.
-
-    The target is the documents that ``labels`` gives ``quality`` 1: a seeded sample of ``most_targets`` if there are
-    more, which bounds the broadcast of their ids. By default as large a ``share`` is kept as is good among the
-    labelled documents, and everything if none is labelled. A label with a null id or quality is ignored, and of
-    conflicting labels the lowest counts.
+    docs: DataFrame, labels: DataFrame, share: float | None = None, most_labels: int = 200_000, seed: int = 0
+) -> Resampling:
+    """Sample the documents that look most like those to which ``labels`` gives ``quality`` 1.
+
+    The sample is ``share`` of the rows. By default it is as large as agrees best with the labels, whatever their
+    balance, and it is everything unless there are both good and bad ones. Only a seeded sample of ``most_labels``
+    labels is used, which bounds their broadcast and the scores collected for them. A label with a null id or quality
+    is ignored, and of conflicting labels the lowest counts.
+
+    Texts are scored whole, however long; a null or empty one is evidence neither way. A row with a null id has no
+    label but is judged like any other. Repeats of a row each count, and get neighbouring ranks. Other columns play no
+    part, and no rows give no rows.
     """
-    verdicts = labels.select(doc_id(), "quality").dropna().groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    verdicts = stored(verdicts.join(docs.select(doc_id()).distinct(), "doc_id", "left_semi"))
-    if share is None:
-        share = verdicts.selectExpr("coalesce(avg(int(quality = 1)), 1)").first()[0]
-    good = verdicts.where("quality = 1").orderBy(F.xxhash64(F.lit(seed), "doc_id")).limit(most_targets)
-    target = docs.select(doc_id(), whole_text()).join(F.broadcast(good.select("doc_id")), "doc_id", "left_semi")
-    return gumbel_top_k(importance_weights(docs, target), share, seed)
-
-
-def keep_quality(docs: DataFrame, labels: DataFrame, share: float | None = None, seed: int = 0) -> DataFrame:
-    """The rows that ``classify_quality`` keeps. The repeats of a row all stay if one of them does."""
-    kept = classify_quality(docs, labels, share, seed=seed).where("kept").select("doc_key")
-    return boxed(docs, doc_key()).join(kept, "doc_key", "left_semi").select("document.*")
+    if share is not None and not 0 <= share <= 1:
+        raise ValueError("the share to keep must be from 0 to 1")
+    is_good = (F.min("quality") == 1).alias("is_good")
+    verdicts = labels.select(doc_id(), "quality").dropna().groupBy("doc_id").agg(is_good)
+    examples = F.broadcast(stored(verdicts.orderBy(F.xxhash64(F.lit(seed), "doc_id")).limit(most_labels)))
+    target = docs.select(doc_id(), whole_text()).join(examples.where("is_good"), "doc_id", "left_semi")
+    log_weight = fit_log_weight(docs, target)(whole_text())
+
+    weights = stored(docs.select(doc_id(), doc_key(), log_weight.alias("log_weight")))
+    scored = weights.withColumn("score", with_gumbel_noise(F.col("log_weight"), F.col("doc_key"), seed))
+    k = _calibrated_k(scored, examples) if share is None else round(share * scored.count())
+    return Resampling(docs, with_gumbel_noise(log_weight, doc_key(), seed), top_k(scored, k))

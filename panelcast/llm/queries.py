@@ -53,7 +53,7 @@ def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's importance weight against the documents labelled as good, and whether resampling keeps it."""
-    return classify_quality(read_corpus(spark, data_dir), read_corpus(spark, data_dir, "labels")).drop("doc_key")
+    return classify_quality(read_corpus(spark, data_dir), read_corpus(spark, data_dir, "labels")).report()
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:

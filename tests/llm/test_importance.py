@@ -6,8 +6,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelcast.llm.corpus import read_corpus
-from panelcast.llm.importance import classify_quality, feature_counts, gumbel_top_k, importance_weights, keep_quality
-from tests.llm.support import ODD_TEXTS, documents, prose, with_clashing_columns
+from panelcast.llm.importance import (
+    best_cut,
+    classify_quality,
+    feature_counts,
+    fit_log_weight,
+    top_k,
+    with_gumbel_noise,
+)
+from tests.llm.support import ODD_TEXTS, documents, plan_of, prose, with_clashing_columns
 from tests.support.compare import rows_of
 
 LABELS = "doc_id long, quality int"
@@ -19,7 +26,7 @@ def test_a_weight_is_the_likelihood_ratio_of_unigrams_and_bigrams(spark):
     def log_ratio(in_target, in_raw):
         return math.log((in_target + 1) / (in_raw * 3 / 8 + 1))
 
-    weights = importance_weights(raw, target, buckets=2**20, smoothing=1)
+    weights = raw.withColumn("log_weight", fit_log_weight(raw, target, buckets=2**20, smoothing=1)(F.col("text")))
     expected = [log_ratio(1, 2) + 2 * log_ratio(1, 1), log_ratio(1, 2) + 4 * log_ratio(0, 1), 0]
     assert [weight for _, weight in rows_of(weights, "doc_id", "log_weight")] == pytest.approx(expected, abs=1e-4)
 
@@ -29,19 +36,40 @@ def test_every_token_of_a_very_long_text_is_counted(spark):
 
 
 def test_the_top_k_is_a_sample_in_proportion_to_the_weights(spark):
-    weights = spark.range(40_000).select(F.col("id").alias("doc_key"), (F.col("id") % 2 * math.log(3)).alias("log_weight"))
-    kept = rows_of(gumbel_top_k(weights, 0.05).where("kept"), "doc_key")
-    assert len(kept) == 2000 and np.mean([key % 2 for key, in kept]) == pytest.approx(0.74, abs=0.03)
-    assert rows_of(gumbel_top_k(weights.repartition(3), 0.05).where("kept"), "doc_key") == kept
-    assert rows_of(gumbel_top_k(weights, 0.05, seed=1).where("kept"), "doc_key") != kept
+    def sample(partitions, seed):
+        key = F.col("doc_key")
+        rows = spark.range(40_000, numPartitions=partitions).toDF("doc_key")
+        scored = rows.withColumn("score", with_gumbel_noise(key % 2 * math.log(3), key, seed))
+        return [key for (key,) in rows_of(top_k(scored, 2000).where("kept"), "doc_key")]
 
+    kept = sample(8, seed=0)
+    assert len(kept) == 2000 and np.mean([key % 2 for key in kept]) == pytest.approx(0.74, abs=0.03)
+    assert sample(3, seed=0) == kept != sample(8, seed=1)
 
-def test_held_out_labels_are_matched(spark, medium_dir):
+
+def test_the_cut_makes_few_errors_and_keeps_in_doubt():
+    assert best_cut(np.array([9.0, -8, 4, -5, -20, 7]), np.array([1, 0, 1, 0, 0, 0], bool)) == -0.5
+    assert best_cut(np.array([-90.0, -60, -50, -2, 0, 5]), np.array([0, 0, 0, 0, 1, 1], bool)) == -26
+    scores = np.arange(5.0)
+    assert best_cut(scores, scores > -99) == best_cut(scores, scores > 99) == -math.inf
+
+
+@pytest.mark.parametrize("known", ["true", "quality = 0 OR doc_id % 8 = 0"])
+def test_held_out_labels_are_matched_whatever_the_balance_of_the_known_ones(spark, medium_dir, known):
     labels = read_corpus(spark, medium_dir, "labels")
-    verdicts = classify_quality(read_corpus(spark, medium_dir), labels.where("doc_id % 2 = 0"))
+    verdicts = classify_quality(read_corpus(spark, medium_dir), labels.where("doc_id % 2 = 0").where(known)).report()
     held_out = verdicts.join(labels.where("doc_id % 2 = 1"), "doc_id")
     kept = dict(held_out.groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
-    assert kept[1] > 0.95 and kept[0] < 0.2
+    assert kept[1] > 0.98 and kept[0] < 0.2
+
+
+@pytest.mark.parametrize("share", [0, 0.3, 1])
+def test_the_documents_of_a_given_share_are_the_reported_ones_and_are_not_shuffled(spark, small_dir, share):
+    docs = read_corpus(spark, small_dir)
+    sample = classify_quality(docs, read_corpus(spark, small_dir, "labels"), share)
+    kept = rows_of(sample.documents(), "doc_id")
+    assert kept == rows_of(sample.report().where("kept"), "doc_id") and len(kept) == round(share * docs.count())
+    assert "Exchange" not in plan_of(sample.documents())
 
 
 def test_junk_goes_but_good_copies_stay_despite_odd_rows_and_labels(spark):
@@ -51,10 +79,10 @@ def test_junk_goes_but_good_copies_stay_despite_odd_rows_and_labels(spark):
     labelled = [*((number, 1) for number in range(100, 144)), *((number, 0) for number in range(300, 310))]
     labels = spark.createDataFrame([*labelled, (300, 1), (100, 1), (None, 0), (150, None), (999, 0)], LABELS)
     expected = Counter(row for row in docs.collect() if row.doc_id not in range(300, 330))
-    assert Counter(keep_quality(docs, labels).collect()) == expected
+    assert Counter(classify_quality(docs, labels).documents().collect()) == expected
 
 
 @pytest.mark.parametrize("rows", [[], [(1, "text"), (2, None)]])
 def test_without_labels_everything_is_kept(spark, rows):
-    verdicts = classify_quality(documents(spark, rows), spark.createDataFrame([], LABELS))
+    verdicts = classify_quality(documents(spark, rows), spark.createDataFrame([], LABELS)).report()
     assert rows_of(verdicts, "doc_id", "log_weight", "kept") == [(doc_id, 0, True) for doc_id, _ in rows]
