@@ -2,19 +2,25 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of corpus tables. Its result
 is written as Parquet to the cluster's shared folder and read back, so a lost executor costs one stage's work at most.
-All stages but the last return the columns that they were given. No documents in gives no rows out.
+Every stage works on whole texts, however long. All but the last return the columns that they were given, whatever
+their names, and the last ignores the extra ones. No documents in gives no rows out.
 """
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.llm.corpus import WORD, read_corpus, whole_text
-from panelcast.llm.importance import keep_quality
+from panelcast.llm.importance import classify_quality
 from panelcast.llm.jaccard_join import drop_near_duplicates
 from panelcast.llm.line_dedup import remove_duplicate_lines
 from panelcast.llm.mixing import mix_sources
-from panelcast.llm.packing import cut_into_pieces, pack_pieces
+from panelcast.llm.packing import cut_into_pieces, join_sequences, pack_pieces
 from panelcast.llm.queries import SEQUENCE_TOKENS, repeating_weights, word_vocabulary
-from panelcast.sources.scratch import scratch_folder, scratch_scope
+from panelcast.session import build_session
+from panelcast.sources.files import TemporaryFolder
+from panelcast.sources.scratch import scratch_scope, shared_folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -22,7 +28,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     A null or empty text is evidence neither way, ties fall by seeded noise, and repeated rows stay or go together.
     """
-    return keep_quality(docs, read_corpus(spark, sf_dir, "labels"))
+    return classify_quality(docs, read_corpus(spark, sf_dir, "labels")).documents()
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,10 +73,29 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents`` of a folder. A stage's working tables go when it ends."""
-    docs, folder = read_corpus(spark, sf_dir), scratch_folder(spark)
+    """Apply all stages to the table ``documents`` of a folder. The result is readable until the application ends.
+
+    A stage's working tables are removed when it ends, and so is the result of the stage before it.
+    """
+    docs, used_up = read_corpus(spark, sf_dir), None
     for name, stage in STAGES:
+        folder = TemporaryFolder(spark, shared_folder(spark))
         with scratch_scope():
-            stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+            stage(spark, docs, sf_dir).write.parquet(f"{folder.path}/{name}")
+        if used_up:
+            used_up.remove()
+        docs, used_up = spark.read.parquet(f"{folder.path}/{name}"), folder
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline, and write one row of token ids per training sequence."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("data", help="a folder with documents.parquet and labels.parquet")
+    parser.add_argument("out", help="a new folder for the sequences, as Parquet")
+    given = parser.parse_args(arguments)
+    join_sequences(run(build_session(), given.data)).write.parquet(given.out)
+
+
+if __name__ == "__main__":
+    main()
