@@ -1,9 +1,11 @@
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import pytest
 
 import corpus_pipeline
 from panelcast.llm.corpus import read_corpus, stored
+from panelcast.sources.scratch import shared_folder
 from tests.llm.support import ODD_TEXTS, as_ids, documents, prose, with_clashing_columns
 
 FOOTER = "All pages of this site are checked for accuracy by our editors, most recently in week"
@@ -42,7 +44,8 @@ def test_each_filter_removes_what_it_is_for_and_nothing_else(outputs):
     assert set(ids[0] - ids[1]) == set(range(300, 315))
     assert set(ids[1] - ids[2]) == {0, 1, 2, 200}
     assert [row.doc_id for row in outputs[2] if FOOTER in row.text] == [100]
-    assert ids[2] - ids[3] == {201: 1, None: 1}
+    # Document 5 has the words of document 4 in lower case.
+    assert ids[2] - ids[3] == {5: 1, 201: 1, None: 1}
 
 
 def test_the_mix_repeats_and_drops_documents_and_all_of_it_is_packed(outputs, encode):
@@ -56,3 +59,12 @@ def test_the_mix_repeats_and_drops_documents_and_all_of_it_is_packed(outputs, en
 
 def test_an_empty_corpus_runs_through_all_stages(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [])).collect() == []
+
+
+def test_the_command_writes_full_sequences_and_leaves_only_the_last_stage_behind(spark, small_dir, tmp_path):
+    shared = Path(shared_folder(spark))
+    earlier = set(shared.glob("*/*"))
+    corpus_pipeline.main([small_dir, str(tmp_path / "sequences")])
+    lengths = [len(as_ids(row.ids)) for row in spark.read.parquet(str(tmp_path / "sequences")).collect()]
+    assert max(lengths) == 4096 and sum(lengths) > 0.9 * 4096 * len(lengths)
+    assert [path.name for path in set(shared.glob("*/*")) - earlier] == ["best_fit_packing"]
