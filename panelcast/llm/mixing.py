@@ -13,10 +13,11 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panelcast.llm.corpus import WORD, boxed, doc_id, doc_key, parts_for, stored, whole_text
+from panelcast.llm.corpus import WORD, boxed, dealt_in_turn, doc_id, doc_key, parts_for, stored, whole_text
+from panelcast.operators.joins import Lookup
 from panelcast.sources.tables import small_table
 
 type Source = str | None
@@ -25,6 +26,13 @@ type Weights = Mapping[Source, float] | Callable[[list[Source]], Mapping[Source,
 # NumPy draws from fewer than a billion blocks; a larger mix gets larger blocks, which takes the same documents.
 _MOST_BLOCKS = 500_000_000
 _DOCUMENTS_PER_STRIPE = 2_000
+_SOURCE_TYPES = {
+    "source_key": "bigint",
+    "source_number": "bigint",
+    "source_size": "bigint",
+    "target": "double",
+    "stripes": "bigint",
+}
 
 
 def capped_targets(sizes: Sequence[int], weights: Sequence[float], total: float, max_epochs: float) -> list[float]:
@@ -94,6 +102,15 @@ def _source() -> Column:
     return F.col("source").cast("string").alias("source")
 
 
+def _source_totals(measured: DataFrame, most_sources: int) -> list[Row]:
+    """Each source's ``size`` and ``rows``, by code point with null last."""
+    grouped = measured.groupBy("source", "source_key").agg(F.sum("size").alias("size"), F.count("*").alias("rows"))
+    totals = grouped.orderBy(F.asc_nulls_last("source")).take(most_sources + 1)
+    if len(totals) > most_sources:
+        raise ValueError(f"there are over {most_sources} sources to weigh; group them, or raise most_sources")
+    return totals
+
+
 @dataclass(frozen=True)
 class Mix:
     """A planned mix: the input, its measured rows, and one row of ``draws`` each time that a document is taken."""
@@ -101,6 +118,7 @@ class Mix:
     docs: DataFrame
     sized: DataFrame
     draws: DataFrame
+    shards: int
 
     def report(self) -> DataFrame:
         """Per input row: ``doc_id``, ``size``, ``source_size``, ``target``, ``taken``, ``source`` and ``shards``."""
@@ -113,7 +131,7 @@ class Mix:
     def documents(self) -> DataFrame:
         """The input rows, once per draw. Each shard lies in one partition, in a shuffled order of its own."""
         drawn = boxed(self.docs, doc_key(_source())).join(self.draws, "doc_key")
-        return drawn.repartition("shard").sortWithinPartitions("shard", "turn").select("document.*")
+        return dealt_in_turn(drawn, "shard", self.shards).sortWithinPartitions("shard", "turn").select("document.*")
 
 
 def mix_sources(
@@ -124,37 +142,39 @@ def mix_sources(
     shard_words: int = 2**22,
     block_words: int = 2**12,
     seed: int = 0,
+    most_sources: int = 100_000,
 ) -> Mix:
     """Plan a mix of ``share`` times the corpus's words, in which each ``source`` has a part that follows its weight.
 
     ``weights`` maps sources to weights, or is a function that makes such a map from the sources, sorted by code point
     with null last. A source without a weight is left out. No document is taken more than ``max_epochs`` times, and
     the documents of a source are taken equally often, give or take one. Documents stay whole, so a source misses its
-    target by at most half of one document. Those without words are never taken, and the repeats of a row are taken
-    together. The result depends on the rows and the ``seed``, not on their order or partitioning.
+    target by at most half of one document, however long. Null, empty and blank texts are never taken, and the repeats
+    of a row are taken together. The result depends on the rows and the ``seed``, not on their order or partitioning.
+    Other columns play no part, and no rows give an empty mix.
 
-    One row per source is collected, as the weights name every source anyway. Texts are moved only by ``documents``.
+    The weights and the tree need one total per source in one place, so more than ``most_sources`` is an error. Texts
+    are moved only by ``documents``.
     """
     spark = docs.sparkSession
     size = F.regexp_count(whole_text(), F.lit(WORD)).cast("bigint").alias("size")
-    measured = stored(docs.select(doc_key(_source()), doc_id(), _source(), size))
-    totals = measured.groupBy("source").agg(F.sum("size").alias("size"), F.count("*").alias("rows")).collect()
-    totals.sort(key=lambda total: (total.source is None, total.source))
+    source_key = F.xxhash64(_source()).alias("source_key")
+    measured = stored(docs.select(doc_key(_source()), doc_id(), _source(), source_key, size))
+    totals = _source_totals(measured, most_sources)
     names, sizes = [total.source for total in totals], [total.size for total in totals]
     weights = weights(names) if callable(weights) else weights
     targets = capped_targets(sizes, [weights.get(name, 0) for name in names], share * sum(sizes), max_epochs)
 
-    stripes = [parts_for(total.rows, _DOCUMENTS_PER_STRIPE) for total in totals]
-    sources = small_table(
-        spark,
-        list(zip(names, range(len(names)), sizes, targets, stripes)),
-        {"name": "string", "source_number": "bigint", "source_size": "bigint", "target": "double", "stripes": "bigint"},
-    )
-    sized = measured.join(F.broadcast(sources), F.col("source").eqNullSafe(F.col("name")))
+    sources = [
+        (total.source_key, number, total.size, targets[number], parts_for(total.rows, _DOCUMENTS_PER_STRIPE))
+        for number, total in enumerate(totals)
+    ]
+    sized = Lookup.of(small_table(spark, sources, _SOURCE_TYPES)).attach(measured, ["source_key"], ["doc_key"])
 
     block_words = max(block_words, math.ceil(sum(targets) / _MOST_BLOCKS))
     quotas = np.array([math.ceil(target / block_words) for target in targets], np.int64)
-    blocks = _blocks_by_shard(spark, quotas, parts_for(math.ceil(sum(targets)), shard_words), seed)
+    shards = parts_for(math.ceil(sum(targets)), shard_words)
+    blocks = _blocks_by_shard(spark, quotas, shards, seed)
     place = F.col("epoch") * F.col("source_size") + F.col("middle")
     draws = (
         _streams(sized, seed)
@@ -164,4 +184,4 @@ def mix_sources(
         .join(blocks, ["source_number", "block"])
         .select("doc_key", "shard", F.xxhash64(F.lit(seed), "doc_key", "epoch").alias("turn"))
     )
-    return Mix(docs, sized, draws)
+    return Mix(docs, sized, draws, shards)

@@ -1,4 +1,5 @@
 from collections import Counter, defaultdict
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -88,5 +89,22 @@ def test_a_corpus_without_words_gives_an_empty_mix(spark, rows):
     assert mix.documents().collect() == []
 
 
+def test_each_shard_is_a_partition_of_its_own_in_which_the_sources_are_shuffled(spark):
+    docs = documents(spark, [(number, "w " * 10, "en", "ab"[number % 2]) for number in range(3000)])
+    mixed = mix_sources(docs, {"a": 1, "b": 1}, shard_words=5000, block_words=20).documents()
+    shards = defaultdict(list)
+    for partition, source in mixed.selectExpr("spark_partition_id()", "source").collect():
+        shards[partition].append(source)
+    assert list(map(len, shards.values())) == [500] * 6
+    assert all(200 < sum(one != other for one, other in pairwise(sources)) < 300 for sources in shards.values())
+
+
+def test_more_sources_than_may_be_weighed_are_refused(spark):
+    docs = documents(spark, [(1, "text", "en", source) for source in ("", "a", None)])
+    assert len(check_report(mix_sources(docs, repeating_weights, most_sources=3).report().collect())) == 3
+    with pytest.raises(ValueError, match="over 2 sources"):
+        mix_sources(docs, repeating_weights, most_sources=2)
+
+
 def test_the_supplied_sources_reach_their_targets(spark, small_dir):
     assert len(check_report(source_mix(spark, small_dir).collect())) == 20
