@@ -76,7 +76,8 @@ def _blocks_by_shard(spark: SparkSession, quotas: np.ndarray, shards: int, seed:
             block = (strides[source] * turn + shifts[source]) % moduli[source]
             yield pa.record_batch({"source_number": source, "block": block, "shard": np.full(len(source), shard)})
 
-    return spark.range(shards).mapInArrow(draw, "source_number bigint, block bigint, shard bigint")
+    # Spark takes the blocks to be as few as the shards, and would broadcast them without the hint.
+    return spark.range(shards).mapInArrow(draw, "source_number bigint, block bigint, shard bigint").hint("merge")
 
 
 def _streams(sized: DataFrame, seed: int) -> DataFrame:

@@ -1,3 +1,4 @@
+import re
 from collections import Counter, defaultdict
 from itertools import pairwise
 
@@ -6,7 +7,7 @@ import pytest
 
 from panelcast.llm.mixing import capped_targets, mix_sources, shard_share
 from panelcast.llm.queries import repeating_weights, source_mix
-from tests.llm.support import ODD_TEXTS, documents, with_clashing_columns, words
+from tests.llm.support import ODD_TEXTS, documents, plan_of, with_clashing_columns, words
 from tests.support.compare import rows_of
 
 
@@ -99,6 +100,11 @@ def test_each_shard_is_a_partition_of_its_own_in_which_the_sources_are_shuffled(
     assert all(200 < sum(one != other for one, other in pairwise(sources)) < 300 for sources in shards.values())
 
 
+def test_the_blocks_are_never_broadcast(spark):
+    draws = mix_sources(documents(spark, [(1, "some words")]), repeating_weights).draws
+    assert re.search(r"SortMergeJoin \[.*block#", plan_of(draws))
+
+
 def test_more_sources_than_may_be_weighed_are_refused(spark):
     docs = documents(spark, [(1, "text", "en", source) for source in ("", "a", None)])
     assert len(check_report(mix_sources(docs, repeating_weights, most_sources=3).report().collect())) == 3
