@@ -50,8 +50,8 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, minhash: MinHash =
 
     Documents whose fingerprints agree in a band are candidates, and are linked if the exact Jaccard similarity of
     their shingles reaches ``threshold``. So no link is false, and ``minhash.recall`` says how many are found. No
-    bucket is capped. A text without words is linked to nothing; repeated rows are copies like any others; a class is
-    named by a null id only if it has no other.
+    bucket is capped and no text is cut. A null, empty or blank text is linked to nothing; repeated rows are copies like
+    any others; a class is named by a null id only if it has no other. Other columns are ignored; no rows give no rows.
     """
     texts = docs.select(doc_id(), item_of(whole_text()), whole_text())
     rows, worded = stored(texts.drop("text")), texts.where("item IS NOT NULL")

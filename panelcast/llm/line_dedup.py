@@ -23,6 +23,7 @@ def line_classes(docs: DataFrame, threshold: float = 0.8, minhash: MinHash = LIN
     of their character shingles reaches ``threshold``; equal lines always are. Of each connected class, the line with
     the smallest ``doc_id`` (null last) and then the smallest number is kept: ``kept_doc_id`` and ``kept_line``. That
     also holds within one document. Repeats of a row, with the same id and text, are one document and fare alike.
+    Lines are compared whole, however long. A null or empty text has no lines, nor has an empty table.
     """
     split = docs.select(doc_id(), doc_key(), whole_text()).select(
         "doc_id", "doc_key", F.posexplode(F.split("text", "\n")).alias("line", "text")

@@ -67,7 +67,8 @@ def cut_into_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int) -> D
 
     Gives ``doc_id``, ``piece`` (from 0), ``start`` (the document's tokens before it), ``length`` and ``ids``
     (little-endian unsigned 32-bit integers). A null or empty text is one piece with the end id alone. Every row is a
-    document of its own, even if its id is null or repeated. Nothing is shuffled.
+    document of its own, even if its id is null or repeated. Other columns are ignored, and no rows give no pieces.
+    Nothing is shuffled.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

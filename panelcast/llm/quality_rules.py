@@ -35,9 +35,10 @@ def judge_quality(docs: DataFrame, confidence: float = 0.999, support: float = 0
     compared with the minimum-covariance-determinant estimate of all their peers, the documents of the same ``lang``
     and ``source``, and are kept within the ellipsoid that would hold ``confidence`` of a normal distribution. Up to
     ``1 - support`` of a group may be junk without hiding any. A null language or source is one of its own. Repeated
-    rows each count, and equal statistics get equal verdicts within a group.
+    rows each count, and equal statistics get equal verdicts within a group. Other columns are ignored, and no rows
+    give no rows.
 
-    It uses built-in functions only. Texts are read once and never shuffled.
+    It uses built-in functions only. Texts are read once, whole however long, and never shuffled.
     """
     counts = text_statistics(docs, _name_of("lang").alias("stratum"), _name_of("lang", "source").alias("peers"))
     points = stored(counts).selectExpr(

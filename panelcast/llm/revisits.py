@@ -51,7 +51,7 @@ def merged_headers(stored_headers: Column, fresh_headers: Column) -> Column:
 
 
 def _outcome(revisit: Column, original: Column) -> Column:
-    """A payload digest that differs always refutes. Otherwise the strongest validator that both records have decides."""
+    """A payload digest that differs always refutes. Otherwise the strongest validator that both have decides."""
 
     def validators(capture: Column) -> list[Column]:
         weak_tag = F.regexp_replace(F.get(_values(capture.headers, "etag"), 0), "^W/", "")
@@ -109,7 +109,8 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
 
     A revisit is one with the profile ``server-not-modified`` or the status 304. A full response has status 200, a
     payload, which may be empty, and no truncation. It must be strictly earlier; of several at the same time, the one
-    with the greatest record id counts. Every repeat of a revisit gets a row. Payloads are shuffled once.
+    with the greatest record id counts. Every repeat of a revisit gets a row, other columns are ignored, and no
+    revisits give no rows. Payloads stay whole, however long, and are shuffled once.
     """
     is_full = F.expr("record_type = 'response' AND status = 200 AND truncated IS NULL AND payload IS NOT NULL")
     is_revisit = F.expr("record_type = 'revisit' AND (contains(profile, '/server-not-modified') OR status = 304)")

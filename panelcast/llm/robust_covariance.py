@@ -82,7 +82,8 @@ class RobustCovariance:
 
     def _concentrated(self, measured: DataFrame) -> DataFrame:
         """The next estimates, from points with their distance, and the ``gain`` by which each log determinant fell."""
-        sums = {"n": "1", **{f"s{i}": f"x{i}" for i in self._axes}, **{f"s{i}_{j}": f"x{i} * x{j}" for i, j in self._cells}}
+        products = {f"s{i}_{j}": f"x{i} * x{j}" for i, j in self._cells}
+        sums = {"n": "1", **{f"s{i}": f"x{i}" for i in self._axes}, **products}
         kept = [f"first({name}) AS {name}" for name in ("log_det", *(f"m{i}" for i in self._axes))]
         shells = _aggregated(
             measured.selectExpr("*", f"{_SHELL} AS shell"),

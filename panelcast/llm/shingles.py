@@ -17,7 +17,8 @@ _LOWER_CASE = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 
 # The kind of each byte value. A token is a run of bytes of one kind; kind 0 separates tokens.
 WORDS = np.array([not bytes([byte]).isspace() for byte in range(256)], np.uint8)
-WORDS_AND_PUNCTUATION = WORDS * np.array([1 + (byte < 128 and not chr(byte).isalnum()) for byte in range(256)], np.uint8)
+_IS_MARK = np.array([byte < 128 and not chr(byte).isalnum() for byte in range(256)], np.uint8)
+WORDS_AND_PUNCTUATION = WORDS * (1 + _IS_MARK)
 
 
 def scrambled(values: np.ndarray) -> np.ndarray:

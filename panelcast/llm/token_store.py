@@ -61,7 +61,8 @@ def write_token_store(docs: DataFrame, vocabulary: Vocabulary, path: str, shard_
 
     A shard has about ``shard_tokens`` tokens and never splits a document, so a longer document makes a larger shard.
     A null or empty text is the end id alone. Null ids come last, and every row of a repeated id is written, in an
-    order fixed by the texts. Each text is shuffled once, and a task holds one shard at a time.
+    order fixed by the texts. Other columns are ignored, and no rows make an empty store. Each text is shuffled once,
+    and a task holds one shard at a time.
     """
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

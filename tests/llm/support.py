@@ -90,7 +90,7 @@ def similar_pairs(sets: Sequence[set], threshold: str) -> list[tuple[int, int]]:
     return [
         (one, other)
         for one, other in combinations(range(len(sets)), 2)
-        if (overlap := len(sets[one] & sets[other])) and overlap >= least * (len(sets[one]) + len(sets[other]) - overlap)
+        if (shared := len(sets[one] & sets[other])) and shared >= least * (len(sets[one]) + len(sets[other]) - shared)
     ]
 
 

@@ -35,7 +35,8 @@ def test_signatures_and_bands_agree_as_often_as_theory_says(minhash):
 
 def test_likeness_follows_the_similarity_of_whole_texts(spark):
     start = prose(1, 50_000)
-    pairs = [(start, f"{start} {prose(2, 50_000)}"), (None, " "), ("Same text", "same  TEXT"), ("one", "two"), ("", "a")]
+    doubled = f"{start} {prose(2, 50_000)}"
+    pairs = [(start, doubled), (None, " "), ("Same text", "same  TEXT"), ("one", "two"), ("", "a")]
     texts = spark.createDataFrame([(number, *pair) for number, pair in enumerate(pairs)], "n int, a string, b string")
     scores = texts.select("n", likeness(fingerprint(F.col("a")), fingerprint(F.col("b"))).alias("score"))
     assert [score for _, score in rows_of(scores, "n", "score")] == [pytest.approx(0.5, abs=0.15), 1, 1, 0, 0]

@@ -93,7 +93,8 @@ def test_skipping_connected_items_loses_no_component(spark, as_if_huge, configur
     configure(TINY_BLOCKS)
     docs = with_clashing_columns(documents(spark, enumerate(families())))
     firsts = {component for _, _, component, _ in brute_force(families(), 5, "0.8")}
-    assert Counter(drop_near_duplicates(docs).collect()) == Counter(row for row in docs.collect() if row.doc_id in firsts)
+    expected = Counter(row for row in docs.collect() if row.doc_id in firsts)
+    assert Counter(drop_near_duplicates(docs).collect()) == expected
 
 
 def test_long_texts_are_compared_to_their_ends_across_several_bundles(spark):
@@ -108,7 +109,8 @@ def test_null_and_repeated_ids_and_a_similarity_right_on_the_threshold(spark):
     docs = documents(spark, [(None, nine), (5, ten), (5, ten), (5, "other"), (None, "alone"), (6, "a b c d e f g h k")])
     expected = [(None, 9, 5, 2), (5, 10, 5, 2), (5, 10, 5, 2), (5, 1, 5, 0), (None, 1, None, 0), (6, 9, 6, 0)]
     assert Counter(map(tuple, jaccard_components(docs, 1, 0.9, count_links=True).collect())) == Counter(expected)
-    assert rows_of(drop_near_duplicates(docs, 1, 0.9), "text") == [(ten,), ("a b c d e f g h k",), ("alone",), ("other",)]
+    left = drop_near_duplicates(docs, 1, 0.9)
+    assert rows_of(left, "text") == [(ten,), ("a b c d e f g h k",), ("alone",), ("other",)]
 
 
 @pytest.mark.parametrize("texts", [[], [None, ""]])

@@ -24,13 +24,14 @@ def brute_force(texts) -> list[str | None]:
     places = [(doc, number) for doc, lines in enumerate(split) for number, line in enumerate(lines) if words(line)]
     pairs = similar_pairs([windows(split[doc][number], 5) for doc, number in places], "0.8")
     removed = {places[each] for each, first in smallest_connected(range(len(places)), pairs).items() if each != first}
-    kept = [[line for number, line in enumerate(lines) if (doc, number) not in removed] for doc, lines in enumerate(split)]
+    kept = [[line for at, line in enumerate(lines) if (doc, at) not in removed] for doc, lines in enumerate(split)]
     return [text and "\n".join(lines) for text, lines in zip(texts, kept)]
 
 
 def test_the_lines_left_are_those_that_comparing_all_pairs_leaves(spark, as_if_huge, configure):
     configure(TINY_BLOCKS)
-    lines = [edited(prose(seed % 15, 50), seed % 3, seed) for seed in range(120)] + [prose(s, 9) for s in range(20, 140)]
+    lines = [edited(prose(seed % 15, 50), seed % 3, seed) for seed in range(120)]
+    lines += [prose(seed, 9) for seed in range(20, 140)]
     lines += [NOTICE.replace("2021", str(year)) for year in range(2000, 2030)] + ["", " ", "ok", "OK"] * 5
     random.Random(0).shuffle(lines)
     texts = [*ODD_TEXTS, *("\n".join(lines[first : first + 5]) for first in range(0, len(lines), 5))]

@@ -71,7 +71,8 @@ def test_a_hot_source_is_mixed_alike_however_the_rows_are_partitioned(spark, as_
 def test_the_mixed_documents_are_the_input_rows_as_often_as_reported(spark):
     odd = [(number, text, None, "small") for number, text in enumerate(ODD_TEXTS)]
     twice = [(None, "no id", "en", "small")] * 2
-    rows = [*odd, *twice, (20, "long " * 200_000, "en", "large"), (21, "left out", "en", "other"), (22, "", "en", "mute")]
+    untaken = [(21, "left out", "en", "other"), (22, "", "en", "mute")]
+    rows = [*odd, *twice, (20, "long " * 200_000, "en", "large"), *untaken]
     docs = with_clashing_columns(documents(spark, rows))
     mix = mix_sources(docs, {"small": 1, "large": 1, "mute": 1, "absent": 9}, max_epochs=2)
     report = mix.report().collect()

@@ -39,7 +39,7 @@ def test_the_chi_square_quantile_is_close_to_the_tabled_one():
     assert chi_square_quantile(0.999, 5) == pytest.approx(20.515, rel=0.015)
 
 
-def test_the_estimate_recovers_each_groups_shape_although_a_fifth_is_a_cluster_of_outliers(spark, as_if_huge, configure):
+def test_each_groups_shape_is_recovered_although_a_fifth_is_a_cluster_of_outliers(spark, as_if_huge, configure):
     configure({"spark.panelcast.rowsPerSlice": "2000"})
     chance = np.random.default_rng(0)
     shapes = {"up": ([0, 0], [[1, 0.9], [0.9, 1]], [3, -3]), "down": ([1, 1], [[1, -0.9], [-0.9, 1]], [4, 4])}

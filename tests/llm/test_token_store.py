@@ -53,8 +53,8 @@ def corpus(encode) -> list[tuple]:
 
 
 def test_odd_rows_come_back_in_id_order_from_one_file_per_shard(spark, folder, encode):
-    start = 0
-    for row, (doc_id, text) in zip(TokenStore(spark, str(folder)).documents().sort("start").collect(), ROWS, strict=True):
+    start, read_back = 0, TokenStore(spark, str(folder)).documents().sort("start").collect()
+    for row, (doc_id, text) in zip(read_back, ROWS, strict=True):
         assert (row.doc_id, row.start, as_ids(row.ids)) == (doc_id, start, encode(text))
         start += row.n_tokens
     shards = [pq.read_metadata(file).num_rows for file in folder.glob("shards/*.parquet")]
