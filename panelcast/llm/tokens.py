@@ -5,7 +5,7 @@ import os
 import string
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import batched, filterfalse, pairwise
+from itertools import batched, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -37,7 +37,8 @@ _WORD_SPLITTERS = [
 # Consecutive ASCII marks. Under those steps, each starts a new word when it follows a letter.
 _MARKS = "!\"#$%&'()*+,-./"
 
-_SLICE_BYTES = 4 * 1024 * 1024
+# Every slice hashes the remembered words anew, so it should hold several times as many.
+_SLICE_BYTES = 16 * 1024 * 1024
 _WORDS_PER_CALL = 256
 _REMEMBERED_WORDS = 600_000
 
@@ -89,29 +90,31 @@ class _WordEncoder(_TextEncoder):
         vocabulary, suffix = self._tokenizer.get_vocab(), self._tokenizer.model.end_of_word_suffix
         self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self._ends_word[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
-        self._known: dict[str, bytes] = {}
+        self._known_words, self._known_ids = pa.array([], pa.large_string()), pa.array([], pa.list_(pa.uint32()))
 
-    def _learn_together(self, words: Sequence[str]) -> None:
-        """Encode words in one call, and part the ids at the word ends. That works if no word has more than one."""
+    def _encoded_together(self, words: Sequence[str]) -> Iterable[tuple[str, bytes]]:
+        """Encode words in one call, and part the ids at the word ends. It gives nothing if a word has several."""
         ids = self._ids(" ".join(words))
-        ends = (np.flatnonzero(self._ends_word[ids]) + 1) * ids.itemsize
-        if len(ends) == len(words):
-            data = ids.tobytes()
-            self._known.update(zip(words, (data[first:end] for first, end in pairwise([0, *ends.tolist()]))))
+        data, ends = ids.tobytes(), (np.flatnonzero(self._ends_word[ids]) + 1) * ids.itemsize
+        parts = [data[first:end] for first, end in pairwise([0, *ends.tolist()])]
+        return zip(words, parts) if len(parts) == len(words) else ()
 
     def _id_lists(self, words: list[str]) -> pa.Array:
-        known = self._known
-        unseen = list(filterfalse(known.__contains__, words))
-        for some in batched((word for word in unseen if word.lstrip(" ").isalpha()), _WORDS_PER_CALL):
-            self._learn_together(some)
-        known.update({word: self._ids(word).tobytes() for word in unseen if word not in known})
-        found = list(map(known.__getitem__, words))
-        # The words met first are by and large the most frequent ones, so those are the ones to remember.
-        while len(known) > _REMEMBERED_WORDS:
-            known.popitem()
+        plain = batched((word for word in words if word.lstrip(" ").isalpha()), _WORDS_PER_CALL)
+        encoded = dict(chain.from_iterable(map(self._encoded_together, plain)))
+        found = [encoded.get(word) or self._ids(word).tobytes() for word in words]
         ids = np.frombuffer(b"".join(found), np.uint32)
         return Ragged.of_sizes(ids, np.fromiter(map(len, found), np.int64) // ids.itemsize).as_lists()
 
+    def _looked_up(self, words: pa.Array) -> Ragged:
+        """The ids of each word. Words are numbered as they first appear, so the known ones keep their numbers."""
+        known, numbered = len(self._known_words), pa.concat_arrays([self._known_words, words]).dictionary_encode()
+        unseen = numbered.dictionary[known:].to_numpy(zero_copy_only=False).tolist()
+        ids = pa.concat_arrays([self._known_ids, self._id_lists(unseen)])
+        # The words met first are by and large the most frequent ones, so those are the ones to remember.
+        self._known_words, self._known_ids = numbered.dictionary[:_REMEMBERED_WORDS], ids[:_REMEMBERED_WORDS]
+        return unpacked(ids.take(numbered.indices[known:]))
+
     def encode(self, texts: pa.Array) -> Ragged:
         data, text_starts = utf8_bytes(texts)
         data = np.where((data - np.uint8(9)) < 5, np.uint8(ord(" ")), data)
@@ -121,9 +124,7 @@ class _WordEncoder(_TextEncoder):
         is_start[text_starts] = True
         starts = np.flatnonzero(is_start)
         words = pa.LargeStringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), pa.py_buffer(data))
-        numbered = words.dictionary_encode()
-        ids = self._id_lists(numbered.dictionary.to_numpy(zero_copy_only=False).tolist())
-        by_word = unpacked(ids.take(numbered.indices))
+        by_word = self._looked_up(words)
         return Ragged(by_word.values, by_word.offsets[np.searchsorted(starts, text_starts)])
 
 
