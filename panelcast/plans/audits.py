@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from panelcast.functions.aggregates import mae, rmse
 from panelcast.functions.codes import matches
 from panelcast.functions.numbers import finite, interpolate, ratio, whole_days
+from panelcast.operators.joins import Lookup
 from panelcast.operators.panel import HISTORY, LAST_RECORD, with_neighbours
 from panelcast.plans.cleaning import ENTRY_VALUES, MAX_DAYS_ENROLLED, OUTLIER_RULES, as_rows
 from panelcast.plans.histories import FILLED_GRADES, SOURCE_YEAR, completed_histories, is_modelled, with_cohorts
@@ -22,6 +23,7 @@ from panelcast.schema import (
     YEAR,
     YearRange,
 )
+from panelcast.sources.tasks import computed_in_small_tasks
 from panelcast.vocabulary import KNOWN_CODES
 
 
@@ -37,11 +39,22 @@ def unknown_codes(harmonised: DataFrame) -> DataFrame:
     )
 
 
+def _possibly_resent(records: DataFrame) -> DataFrame:
+    """The records whose hash occurs more than once: all that were sent again, and rarely some that only hash alike."""
+    hashed = records.select(RECORD_ID, *RECORD_COLUMNS, F.xxhash64(*RECORD_COLUMNS).alias("digest"))
+    repeated = computed_in_small_tasks(hashed.groupBy("digest").count().where("count > 1").select("digest"))
+    return Lookup.of(repeated).as_filter([RECORD_ID])(hashed)
+
+
 def resent_records(records: DataFrame) -> DataFrame:
-    """One row per group of identical records, with the enrolled days that the extra copies would add."""
+    """One row per group of identical records, with the enrolled days that the extra copies would add.
+
+    Of a record that was sent once, only a hash is shuffled. The others are compared in full.
+    """
     copies = F.col("copies")
     return (
-        records.groupBy(*RECORD_COLUMNS)
+        _possibly_resent(records)
+        .groupBy(*RECORD_COLUMNS)
         .agg(
             F.min(RECORD_ID).alias("first_record_id"),
             F.max(RECORD_ID).alias("last_record_id"),
