@@ -56,3 +56,7 @@ def test_reading_leaves_the_session_alone_and_follows_a_lower_limit(spark, data_
 def test_records_are_stored_and_read_back_in_small_tasks(spark, data_dir):
     corrected = corrections.apply_resubmissions(spark, data_dir)
     assert corrected.count() == FILES - 1 and corrected.rdd.getNumPartitions() >= FILES
+
+
+def test_student_years_are_collapsed_in_small_tasks(spark, data_dir):
+    assert FILES in tasks_by_stage(spark, cleaning.collapse_student_years(spark, data_dir).collect)
