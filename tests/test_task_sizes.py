@@ -60,3 +60,10 @@ def test_records_are_stored_and_read_back_in_small_tasks(spark, data_dir):
 
 def test_student_years_are_collapsed_in_small_tasks(spark, data_dir):
     assert FILES in tasks_by_stage(spark, cleaning.collapse_student_years(spark, data_dir).collect)
+
+
+def test_a_stream_of_corrections_sorts_its_first_records_in_small_tasks(spark, data_dir):
+    changes, records = stream_table(spark, data_dir, "resubmissions"), read_table(spark, data_dir, "enrolments")
+    track_school_totals(changes, records, inputs.YEARS, f"{data_dir}/out").awaitTermination()
+    stored = Release(spark, f"{data_dir}/out").locations("records")
+    assert len(spark.read.parquet(*stored).inputFiles()) == FILES
