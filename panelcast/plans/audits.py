@@ -72,7 +72,7 @@ def overlapping_enrolments(encoded: DataFrame) -> DataFrame:
     Each school counts once, with its longest stay, so records that were sent again do not explain these. They point
     to an id that several students share, or to a school that never reported a leaver. Cleaning drops such years.
     """
-    return (
+    return computed_in_small_tasks(
         encoded.groupBy(STUDENT, YEAR, *SCHOOL)
         .agg(F.count("*").alias("records"), F.max(ENROLLED).alias("longest_stay"))
         .groupBy(STUDENT, YEAR)

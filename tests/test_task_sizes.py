@@ -67,3 +67,11 @@ def test_a_stream_of_corrections_sorts_its_first_records_in_small_tasks(spark, d
     track_school_totals(changes, records, inputs.YEARS, f"{data_dir}/out").awaitTermination()
     stored = Release(spark, f"{data_dir}/out").locations("records")
     assert len(spark.read.parquet(*stored).inputFiles()) == FILES
+
+
+def test_the_stays_of_overlapping_enrolments_are_not_merged_into_one_task(spark, configure):
+    merging = {"advisoryPartitionSizeInBytes": "1g", "coalescePartitions.parallelismFirst": "false"}
+    configure({f"spark.sql.adaptive.{name}": value for name, value in merging.items()})
+    keys = (f"xxhash64(id, '{name}') AS {name}" for name in ("student_id", "district_code", "location_id"))
+    stays = spark.range(600_000, numPartitions=1).selectExpr(*keys, "2024 AS school_year", "9D AS total_days_enrolled")
+    assert max(tasks_by_stage(spark, lambda: audits.overlapping_enrolments(stays).collect())) > 1
