@@ -75,3 +75,7 @@ def test_the_stays_of_overlapping_enrolments_are_not_merged_into_one_task(spark,
     keys = (f"xxhash64(id, '{name}') AS {name}" for name in ("student_id", "district_code", "location_id"))
     stays = spark.range(600_000, numPartitions=1).selectExpr(*keys, "2024 AS school_year", "9D AS total_days_enrolled")
     assert max(tasks_by_stage(spark, lambda: audits.overlapping_enrolments(stays).collect())) > 1
+
+
+def test_snapshots_are_taken_in_small_tasks(spark, data_dir):
+    assert FILES in tasks_by_stage(spark, cleaning.student_snapshot(spark, data_dir).collect)
