@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from panelcast.plans.histories import due_a_forecast
 from panelcast.plans.merging import REPAIR_YEAR, of_year
-from panelcast.queries.inputs import Study, trained_model
+from panelcast.queries.inputs import Study, clean_histories, trained_model
 from panelcast.schema import RECORD_ID, STUDENT
 from panelcast.sources.releases import Release
-from panelcast.sources.scratch import scratch_folder
+from panelcast.sources.scratch import materialise, scratch_folder
 from panelcast.sources.tables import read_table, stream_table
 from panelcast.streaming import corrections, records, workbooks
 
@@ -59,6 +60,8 @@ def stream_refresh_forecasts(spark: SparkSession, data_dir: str, study: Study =
     """Every student's forecast after the corrections, by a model trained before them."""
     changes, out_dir = stream_table(spark, data_dir, "resubmissions"), scratch_folder(spark)
     enrolments, exclusions = read_table(spark, data_dir, "enrolments"), read_table(spark, data_dir, "excluded_years")
-    model_dir = trained_model(spark, data_dir, study).folder
-    corrections.refresh_forecasts(changes, enrolments, model_dir, out_dir, exclusions).awaitTermination()
+    cleaned = materialise(due_a_forecast(clean_histories(spark, data_dir, study), study.years))
+    model_dir = trained_model(spark, data_dir, study, cleaned).folder
+    stream = corrections.refresh_forecasts(changes, enrolments, model_dir, out_dir, exclusions, cleaned_records=cleaned)
+    stream.awaitTermination()
     return Release(spark, out_dir).read("forecasts")

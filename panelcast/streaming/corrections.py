@@ -83,18 +83,22 @@ def refresh_forecasts(
     out_dir: str,
     exclusions: DataFrame | None = None,
     interval: str | None = None,
+    cleaned_records: DataFrame | None = None,
 ) -> StreamingQuery:
     """Keep ``forecasts`` over the corrected ``records``, with the model in ``model_dir`` as it is at the start.
 
     Only the students that a batch touches are cleaned and scored again. The blend moves for their peers too, so it
-    is redone for all short histories, which are stored for that.
+    is redone for all short histories, which are stored for that. A caller that has stored the clean histories of
+    ``records`` already, such as for training, passes them as ``cleaned_records`` and spares a first run that shuffle.
     """
     spark = records.sparkSession
     trained = Release(spark, model_dir)
     model, years = load_model(trained), years_of(trained)
 
-    def forecast(out: Draft, their_records: DataFrame, students: DataFrame | None) -> None:
-        cleaned = materialise(histories.due_a_forecast(clean_histories(their_records, years, exclusions), years))
+    def clean(their_records: DataFrame) -> DataFrame:
+        return materialise(histories.due_a_forecast(clean_histories(their_records, years, exclusions), years))
+
+    def forecast(out: Draft, cleaned: DataFrame, students: DataFrame | None) -> None:
         out.upsert("short", histories.short_history(cleaned, years).select(*BLEND_COLUMNS), [STUDENT], clear=students)
         modelled = score_next_year(model, build_features(histories.training_wide(cleaned, years), years), years)
         forecasts = modelled.selectExpr(STUDENT, "'model' AS source", PREDICTION).union(
@@ -102,10 +106,13 @@ def refresh_forecasts(
         )
         out.upsert("forecasts", forecasts, [STUDENT], clear=students)
 
-    _start_from(records, out_dir, lambda first: forecast(first, records, None))
+    def start(first: Draft) -> None:
+        forecast(first, clean(records) if cleaned_records is None else cleaned_records, None)
+
+    _start_from(records, out_dir, start)
 
     def revise(out: Draft, batch: DataFrame) -> None:
         students = Lookup.of(merge_changes(out, materialise(batch, spark)))
-        forecast(out, read_records(out, students), students.table)
+        forecast(out, clean(read_records(out, students)), students.table)
 
     return publish_batches(changes, out_dir, revise, interval)
