@@ -73,9 +73,17 @@ def test_the_stays_of_overlapping_enrolments_are_not_merged_into_one_task(spark,
     merging = {"advisoryPartitionSizeInBytes": "1g", "coalescePartitions.parallelismFirst": "false"}
     configure({f"spark.sql.adaptive.{name}": value for name, value in merging.items()})
     keys = (f"xxhash64(id, '{name}') AS {name}" for name in ("student_id", "district_code", "location_id"))
-    stays = spark.range(600_000, numPartitions=1).selectExpr(*keys, "2024 AS school_year", "9D AS total_days_enrolled")
-    assert max(tasks_by_stage(spark, lambda: audits.overlapping_enrolments(stays).collect())) > 1
+    stays = spark.range(900_000, numPartitions=2).selectExpr(*keys, "2024 AS school_year", "9D AS total_days_enrolled")
+    assert max(tasks_by_stage(spark, lambda: audits.overlapping_enrolments(stays).collect())) > 2
 
 
 def test_snapshots_are_taken_in_small_tasks(spark, data_dir):
     assert FILES in tasks_by_stage(spark, cleaning.student_snapshot(spark, data_dir).collect)
+
+
+def test_a_fit_merges_its_histograms_in_one_task_per_core_however_many_partitions_it_has(spark):
+    cores = spark.sparkContext.defaultParallelism
+    rows = spark.range(500, numPartitions=2 * cores + 1).selectExpr("double(id) AS label")
+    vectors = rows.withColumn("features", array_to_vector(F.array("label")))
+    assert cores in tasks_by_stage(spark, lambda: fit_trees(vectors, Settings(trees=1, max_leaves=2)))
+    assert not spark.sparkContext.getConf().contains("spark.default.parallelism")
