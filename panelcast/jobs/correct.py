@@ -32,8 +32,8 @@ def merge_changes(out: Draft, changes: DataFrame, key: Sequence[str] = (STUDENT,
     """Merge changes into the stored records, and return each ``key`` that lost or gained a record by them."""
     named = Lookup.of(changes.select(RECORD_ID).distinct())
     first, last = named.table.select(F.min(RECORD_ID), F.max(RECORD_ID)).first()
-    # Too many ids to broadcast are no use as a filter: the join that follows would shuffle the store a second time.
-    stored = out.read("records", named.as_filter([RECORD_ID])) if named.is_small else out.read("records")
+    # Too many ids to broadcast only screen the store: the join that follows is exact, and shuffles what is left once.
+    stored = out.read("records", named.as_filter([RECORD_ID]) if named.is_small else named.as_screen())
     stored = stored.where(F.col(RECORD_ID).between(first, last))
     accepted = materialise(corrections.accepted_changes(stored, changes, remember=key))
     out.upsert("records", accepted.drop("before", "alters"), [RECORD_ID])
