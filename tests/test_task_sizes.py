@@ -77,6 +77,11 @@ def test_the_stays_of_overlapping_enrolments_are_not_merged_into_one_task(spark,
     assert max(tasks_by_stage(spark, lambda: audits.overlapping_enrolments(stays).collect())) > 2
 
 
+def test_exported_files_are_read_back_in_small_tasks(spark, data_dir):
+    exported = inputs.published("numbers", spark.range(FILES, numPartitions=FILES), "csv")
+    assert exported.rdd.getNumPartitions() == FILES
+
+
 def test_snapshots_are_taken_in_small_tasks(spark, data_dir):
     assert FILES in tasks_by_stage(spark, cleaning.student_snapshot(spark, data_dir).collect)
 
