@@ -82,6 +82,10 @@ def test_exported_files_are_read_back_in_small_tasks(spark, data_dir):
     assert exported.rdd.getNumPartitions() == FILES
 
 
+def test_a_published_table_is_read_back_in_small_tasks(spark, data_dir):
+    assert inputs.published("numbers", spark.range(FILES, numPartitions=FILES)).rdd.getNumPartitions() == FILES
+
+
 def test_snapshots_are_taken_in_small_tasks(spark, data_dir):
     assert FILES in tasks_by_stage(spark, cleaning.student_snapshot(spark, data_dir).collect)
 
