@@ -45,3 +45,7 @@ def most_tasks(spark, action: Callable[[], object]) -> int:
 def test_student_years_are_summed_in_as_many_tasks_as_the_records_call_for(spark, data_dir):
     assert most_tasks(spark, lambda: cleaning.collapse_student_years(spark, data_dir).collect()) == PARTITIONS
     assert spark.conf.get("spark.sql.shuffle.partitions") == "2"
+
+
+def test_snapshots_are_put_together_in_as_many_tasks_as_the_records_call_for(spark, data_dir):
+    assert most_tasks(spark, lambda: cleaning.student_snapshot(spark, data_dir).collect()) == PARTITIONS
