@@ -15,6 +15,7 @@ from panelcast.plans.cleaning import clean_panel
 from panelcast.schema import EXTRACT_YEAR, RECORD_ID, STUDENT, STUDENT_YEAR, YEAR, YearRange
 from panelcast.sources.releases import Draft, Release, publish
 from panelcast.sources.scratch import materialise, scratch_scope
+from panelcast.sources.tasks import in_small_tasks
 
 
 def write_records(out: Draft, records: DataFrame) -> None:
@@ -35,7 +36,7 @@ def merge_changes(out: Draft, changes: DataFrame, key: Sequence[str] = (STUDENT,
     # Too many ids to broadcast only screen the store: the join that follows is exact, and shuffles what is left once.
     stored = out.read("records", named.as_filter([RECORD_ID]) if named.is_small else named.as_screen())
     stored = stored.where(F.col(RECORD_ID).between(first, last))
-    accepted = materialise(corrections.accepted_changes(stored, changes, remember=key))
+    accepted = materialise(in_small_tasks(corrections.accepted_changes(stored, changes, remember=key)))
     out.upsert("records", accepted.drop("before", "alters"), [RECORD_ID])
     return corrections.affected_keys(accepted)
 

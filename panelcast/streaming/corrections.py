@@ -21,6 +21,7 @@ from panelcast.plans.features import build_features
 from panelcast.schema import DISTRICT, ENROLLED, PREDICTION, PRESENT, SCHOOL, STUDENT, YEAR, YearRange
 from panelcast.sources.releases import Draft, Release, publish
 from panelcast.sources.scratch import materialise, scratch_scope
+from panelcast.sources.tasks import computed_in_small_tasks
 from panelcast.streaming.batches import publish_batches
 
 
@@ -71,7 +72,8 @@ def track_school_totals(
 
     def revise(out: Draft, batch: DataFrame) -> None:
         schools = Lookup.of(merge_changes(out, materialise(batch, out.spark), SCHOOL))
-        out.upsert("school_totals", _school_totals(read_records(out, schools), years), SCHOOL, clear=schools.table)
+        totals = computed_in_small_tasks(_school_totals(read_records(out, schools), years))
+        out.upsert("school_totals", totals, SCHOOL, clear=schools.table)
 
     return publish_batches(changes, out_dir, revise, interval)
 

@@ -9,6 +9,10 @@ import pytest
 from panelcast.queries import cleaning
 from panelcast.queries.inputs import YEARS
 from panelcast.sources import tasks
+from panelcast.sources.releases import Release
+from panelcast.sources.tables import read_table, stream_table
+from panelcast.streaming.corrections import track_school_totals
+from tests.support.compare import rows_of
 from tests.support.records import change, record, write_tables
 
 STUDENTS = 5
@@ -49,3 +53,12 @@ def test_student_years_are_summed_in_as_many_tasks_as_the_records_call_for(spark
 
 def test_snapshots_are_put_together_in_as_many_tasks_as_the_records_call_for(spark, data_dir):
     assert most_tasks(spark, lambda: cleaning.student_snapshot(spark, data_dir).collect()) == PARTITIONS
+
+
+def test_corrected_schools_are_summed_in_as_many_tasks_as_the_store_calls_for(spark, data_dir, tmp_path):
+    changes, records = stream_table(spark, data_dir, "resubmissions"), read_table(spark, data_dir, "enrolments")
+    stream = track_school_totals(changes, records, YEARS, f"{tmp_path}/out")
+    stream.awaitTermination()
+    assert most_tasks_in(spark, str(stream.runId)) >= PARTITIONS
+    totals = Release(spark, f"{tmp_path}/out").read("school_totals")
+    assert rows_of(totals, "school_year", "records") == [(year, STUDENTS - (year == YEARS.first)) for year in YEARS]
