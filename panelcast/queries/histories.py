@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.operators.ordering import in_file_order, number_rows
+from panelcast.jobs.prepare import ordered_histories
+from panelcast.operators.ordering import number_rows
 from panelcast.operators.profile import count_filled
 from panelcast.plans import audits, histories
 from panelcast.queries.inputs import (
@@ -15,8 +16,7 @@ from panelcast.queries.inputs import (
     short_table,
     wide_table,
 )
-from panelcast.schema import STUDENT
-from panelcast.sources.scratch import checkpoint
+from panelcast.sources.tables import read_table
 
 
 def assign_cohorts(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
@@ -41,9 +41,9 @@ def short_history(spark: SparkSession, data_dir: str, study: Study = Study()) ->
 
 def export_sorted_histories(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
     """The long table exported as ordered CSV files and read back, with each row's place in those files."""
-    in_order = in_file_order(histories.due_a_forecast(clean_histories(spark, data_dir, study), study.years), [STUDENT])
-    exported = published("long", histories.training_long(checkpoint(in_order), study.years), "csv")
-    return number_rows(exported, F.input_file_name(), "row_position", start=1)
+    records, exclusions = read_table(spark, data_dir, "enrolments"), read_table(spark, data_dir, "excluded_years")
+    long = histories.training_long(ordered_histories(records, study.years, exclusions, guide=records), study.years)
+    return number_rows(published("long", long, "csv"), F.input_file_name(), "row_position", start=1)
 
 
 def history_gaps(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:

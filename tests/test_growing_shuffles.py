@@ -6,7 +6,8 @@ from uuid import uuid4
 
 import pytest
 
-from panelcast.queries import cleaning
+from panelcast.operators import ordering
+from panelcast.queries import cleaning, histories
 from panelcast.queries.inputs import YEARS
 from panelcast.sources import tasks
 from panelcast.sources.releases import Release
@@ -62,3 +63,17 @@ def test_corrected_schools_are_summed_in_as_many_tasks_as_the_store_calls_for(sp
     assert most_tasks_in(spark, str(stream.runId)) >= PARTITIONS
     totals = Release(spark, f"{tmp_path}/out").read("school_totals")
     assert rows_of(totals, "school_year", "records") == [(year, STUDENTS - (year == YEARS.first)) for year in YEARS]
+
+
+def test_exported_histories_are_cleaned_in_as_many_tasks_as_the_records_call_for(spark, data_dir):
+    assert most_tasks(spark, lambda: histories.export_sorted_histories(spark, data_dir)) >= PARTITIONS
+
+
+@pytest.mark.parametrize("guide_key", ["id", "id + 90", "7L", "bigint(NULL)"])
+def test_a_guide_decides_neither_the_rows_nor_their_order(spark, monkeypatch, guide_key):
+    monkeypatch.setattr(ordering, "MIN_RANGE_ROWS", 10)
+    monkeypatch.setattr(ordering, "MAX_RANGE_ROWS", 20)
+    keys = [None, -(2**63), *range(50), 50, *range(50, 100), 2**63 - 2, 2**63 - 1]
+    rows = spark.createDataFrame([(key,) for key in reversed(keys)], "id bigint")
+    in_order = ordering.in_guided_order(rows, "id", spark.range(100).selectExpr(f"{guide_key} AS id"))
+    assert [key for (key,) in in_order.collect()] == keys
