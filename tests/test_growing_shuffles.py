@@ -6,8 +6,9 @@ from uuid import uuid4
 
 import pytest
 
+from panelcast.jobs import predict
 from panelcast.operators import ordering
-from panelcast.queries import cleaning, histories
+from panelcast.queries import cleaning, histories, inputs
 from panelcast.queries.inputs import YEARS
 from panelcast.sources import tasks
 from panelcast.sources.releases import Release
@@ -77,3 +78,11 @@ def test_a_guide_decides_neither_the_rows_nor_their_order(spark, monkeypatch, gu
     rows = spark.createDataFrame([(key,) for key in reversed(keys)], "id bigint")
     in_order = ordering.in_guided_order(rows, "id", spark.range(100).selectExpr(f"{guide_key} AS id"))
     assert [key for (key,) in in_order.collect()] == keys
+
+
+def test_alerts_are_rebuilt_in_as_many_tasks_as_the_predictions_call_for(spark, data_dir, tmp_path, configure):
+    cleaned, out_dir = inputs.clean_histories(spark, data_dir), f"{tmp_path}/out"
+    assert most_tasks(spark, lambda: predict.predict_without_model(cleaned, YEARS, out_dir)) >= PARTITIONS
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    assert most_tasks(spark, lambda: predict.rebuild_alerts(spark, out_dir)) >= PARTITIONS
+    assert Release(spark, out_dir).read("alerts").count() == STUDENTS * len(YEARS)
