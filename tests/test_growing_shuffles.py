@@ -86,3 +86,7 @@ def test_alerts_are_rebuilt_in_as_many_tasks_as_the_predictions_call_for(spark,
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     assert most_tasks(spark, lambda: predict.rebuild_alerts(spark, out_dir)) >= PARTITIONS
     assert Release(spark, out_dir).read("alerts").count() == STUDENTS * len(YEARS)
+
+
+def test_the_table_to_train_on_is_cleaned_in_as_many_tasks_as_the_records_call_for(spark, data_dir):
+    assert most_tasks(spark, lambda: inputs.wide_table_dir(spark, data_dir)) >= PARTITIONS
