@@ -5,11 +5,14 @@ from pathlib import Path
 from uuid import uuid4
 
 import pytest
+from pyspark.sql import functions as F
 
 from panelcast.jobs import predict
 from panelcast.operators import ordering
+from panelcast.plans import predictions
 from panelcast.queries import cleaning, histories, inputs
 from panelcast.queries.inputs import YEARS
+from panelcast.schema import LONG_COLUMNS, STUDENT, STUDENT_YEAR
 from panelcast.sources import tasks
 from panelcast.sources.releases import Release
 from panelcast.sources.tables import read_table, stream_table
@@ -90,3 +93,17 @@ def test_alerts_are_rebuilt_in_as_many_tasks_as_the_predictions_call_for(spark,
 
 def test_the_table_to_train_on_is_cleaned_in_as_many_tasks_as_the_records_call_for(spark, data_dir):
     assert most_tasks(spark, lambda: inputs.wide_table_dir(spark, data_dir)) >= PARTITIONS
+
+
+def test_predictions_are_computed_once_on_their_way_into_order(spark, monkeypatch):
+    monkeypatch.setattr(ordering, "MIN_RANGE_ROWS", 10)
+    monkeypatch.setattr(ordering, "MAX_RANGE_ROWS", 20)
+    computed = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda student: computed.add(1) or student, "bigint").asNondeterministic()
+    students = spark.range(100).selectExpr("id * 7 % 50 AS student_id", "2025 - id DIV 50 AS school_year")
+    others = {name: F.col(STUDENT) for name in (*LONG_COLUMNS[2:], *predictions.FORECAST_COLUMNS)}
+    rows = students.withColumns({**others, STUDENT: counted(STUDENT)})
+    for table, years in zip(predictions.predictions_and_alerts(rows, YEARS, students), ([2024, 2025], [2024])):
+        found = [tuple(row) for row in table.select(*STUDENT_YEAR, "predictions").collect()]
+        assert found == [(student, year, student) for student in range(50) for year in years]
+    assert computed.value == 100
