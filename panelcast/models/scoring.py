@@ -30,8 +30,12 @@ def forecast_years_ahead(model: Forecaster, features: DataFrame, years: YearRang
     forecasts = []
     for years_ahead in range(1, horizon + 1):
         scored = model.predict(scoring_matrix(features, years))
-        wide = materialise(with_forecast_year(scored, years, F.col(PREDICTION)))
-        features = build_features(wide, years)
+        wide = with_forecast_year(scored, years, F.col(PREDICTION))
+        if years_ahead < horizon:
+            wide = materialise(wide)
+            features = build_features(wide, years)
+        else:
+            wide = materialise(wide.select(STUDENT, dated(GRADE, years.last), dated(RATE, years.last)))
         grade = F.col(dated(GRADE, years.last))
         forecasts.append(
             wide.select(

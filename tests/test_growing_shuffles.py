@@ -2,12 +2,15 @@
 
 from collections.abc import Callable
 from pathlib import Path
+from types import SimpleNamespace
 from uuid import uuid4
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.jobs import predict
+from panelcast.models import scoring
 from panelcast.operators import ordering
 from panelcast.plans import predictions
 from panelcast.queries import cleaning, histories, inputs
@@ -107,3 +110,13 @@ def test_predictions_are_computed_once_on_their_way_into_order(spark, monkeypatc
         found = [tuple(row) for row in table.select(*STUDENT_YEAR, "predictions").collect()]
         assert found == [(student, year, student) for student in range(50) for year in years]
     assert computed.value == 100
+
+
+def test_the_last_year_ahead_stores_no_inputs_for_a_further_one(spark, data_dir):
+    def with_prediction(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("prediction", F.lit(0.5))
+
+    model = SimpleNamespace(predict=with_prediction)
+    ahead = scoring.forecast_years_ahead(model, inputs.feature_table(spark, data_dir), YEARS, horizon=1)
+    assert rows_of(ahead, STUDENT, "expected_grade", "prediction") == [(each, 4, 0.5) for each in range(STUDENTS)]
+    assert len(spark.read.parquet(*ahead.inputFiles()).columns) == 3
