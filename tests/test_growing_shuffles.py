@@ -13,7 +13,7 @@ from panelcast.jobs import predict
 from panelcast.models import scoring
 from panelcast.operators import ordering
 from panelcast.plans import predictions
-from panelcast.queries import cleaning, histories, inputs
+from panelcast.queries import cleaning, forecasts, histories, inputs
 from panelcast.queries.inputs import YEARS
 from panelcast.schema import LONG_COLUMNS, STUDENT, STUDENT_YEAR
 from panelcast.sources import tasks
@@ -120,3 +120,8 @@ def test_the_last_year_ahead_stores_no_inputs_for_a_further_one(spark, data_dir)
     ahead = scoring.forecast_years_ahead(model, inputs.feature_table(spark, data_dir), YEARS, horizon=1)
     assert rows_of(ahead, STUDENT, "expected_grade", "prediction") == [(each, 4, 0.5) for each in range(STUDENTS)]
     assert len(spark.read.parquet(*ahead.inputFiles()).columns) == 3
+
+
+def test_a_backtest_cleans_in_as_many_tasks_as_the_records_call_for(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(forecasts.tuning, "backtest", lambda features, *_: features)
+    assert most_tasks(spark, lambda: forecasts.backtest_forecaster(spark, data_dir)) >= PARTITIONS
